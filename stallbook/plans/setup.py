@@ -1,0 +1,33 @@
+"""What the entry points start from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stallbook.channels import MARKETPLACES, Channel, ChannelRegistry
+from stallbook.scratch import scratch_folder
+from stallbook.sources.landing import Landing
+from stallbook.transforms.orders import OrderBatch
+from stallbook.transforms.star import LandedTables
+from stallbook.warehouse import Warehouse
+from stallbook.warehouse.store import TableReader
+from stallbook.warehouse.tables import Table
+
+
+def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts as long as the application."""
+    return Warehouse(spark, scratch_folder(spark))
+
+
+def landed_orders(spark: SparkSession, folder: str, *channels: type[Channel]) -> OrderBatch:
+    """All landed orders of these channels, or of both marketplaces."""
+    registry = ChannelRegistry(*channels) if channels else MARKETPLACES
+    return OrderBatch.landed(Landing(spark, folder), registry)
+
+
+def landed_tables(spark: SparkSession, folder: str) -> LandedTables:
+    """The star schema of a landing folder, for a report that joins several of its tables."""
+    return LandedTables(Landing(spark, folder))
+
+
+def published(tables: TableReader, table: Table, *more: str) -> DataFrame:
+    """A table's rows as dashboards see them, plus `more` of its provenance columns."""
+    return tables.read(table).select(*table.columns, *more)
