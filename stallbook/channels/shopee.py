@@ -98,15 +98,21 @@ class Shopee(Channel):
             "order.*",
         )
 
-    def listed_orders(self) -> DataFrame:
-        """The order numbers that each run found, with how often it listed each."""
+    def order_lists(self) -> DataFrame:
+        """The pages of each run's order search, each with the order `numbers` on it."""
         numbers = F.transform(
             js.member("$.response.order_list", js.records("order_sn")),
             lambda entry: js.filled(js.text, entry["order_sn"]),
         )
+        return current_responses(
+            self.landing, SHOPEE_ORDER_PAGES, "order_list", numbers=F.array_compact(numbers)
+        )
+
+    def listed_orders(self) -> DataFrame:
+        """The order numbers that each run found, with how often it listed each."""
         return (
-            current_responses(self.landing, SHOPEE_ORDER_PAGES, "order_list", numbers=numbers)
-            .select(*RUN, F.explode(F.array_compact("numbers")).alias("order_id"))
+            self.order_lists()
+            .select(*RUN, F.explode("numbers").alias("order_id"))
             .groupBy(*RUN, "order_id")
             .agg(F.count("*").alias("times_listed"))
         )

@@ -77,11 +77,14 @@ def shift_days(instant: Column | str, days: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + days * F.lit(MICROS_PER_DAY))
 
 
+def utc_text(instant: Column | str) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' in UTC, followed by the fraction if there is one."""
+    micros_of_day = F.pmod(F.unix_micros(instant), F.lit(MICROS_PER_DAY))
+    midnight = utc_day(instant).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", micros_of_day, midnight).cast("string")
+
+
 def api_time_text(instant: Column | str) -> Column:
     """An instant as the order search takes it: whole UTC seconds and a fixed suffix."""
-    wall_clock = F.timestamp_add(
-        "SECOND",
-        F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY)),
-        utc_day(instant).cast("timestamp_ntz"),
-    )
-    return F.concat(F.translate(wall_clock.cast("string"), " ", "T"), F.lit(".000-00:00"))
+    whole_seconds = F.substring(utc_text(instant), 1, 19)
+    return F.concat(F.translate(whole_seconds, " ", "T"), F.lit(".000-00:00"))

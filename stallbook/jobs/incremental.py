@@ -8,33 +8,45 @@ from pyspark.sql import functions as F
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.functions.dates import shift_days
 from stallbook.jobs.orders import load_batch, receive_orders
+from stallbook.jobs.products import merge_sold_products
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
 from stallbook.scratch import materialize
 from stallbook.sources.inputs import EXTRACT_RUNS
 from stallbook.sources.landing import Landing
 from stallbook.transforms import periods
-from stallbook.transforms.orders import CHANNEL_RUN, ORDER, SIGHTING, OrderBatch
+from stallbook.transforms.orders import CHANNEL_RUN, ORDER, SIGHTING
 from stallbook.warehouse import Warehouse
 from stallbook.warehouse.tables import FACT_ORDER, ORDER_CURSOR
 
 
 def load_new_orders(
-    warehouse: Warehouse, landing: Landing, channels: ChannelRegistry = MARKETPLACES
-) -> OrderBatch:
+    warehouse: Warehouse,
+    landing: Landing,
+    channels: ChannelRegistry = MARKETPLACES,
+    with_products: bool = False,
+) -> None:
     """Load the runs that came since the last call, each taking orders from its cursor onward.
 
     There is one cursor per store and channel: the creation time of the newest order taken. Late
-    orders and changes behind it are left to `restate_orders`. A run must have landed completely
-    before it is listed in the run log. Cursors move last, so a load that stopped is simply redone.
+    orders and changes behind it are left to `restate_orders`. Cursors move last, after the sold
+    products if those are wanted, so a load that stopped is simply redone. A run must have landed
+    completely before it is in the run log of a load.
     """
     runs = landing.read(EXTRACT_RUNS)
     pending = periods.pending_runs(runs, warehouse.read(ORDER_CURSOR), channels)
-    received = receive_orders(warehouse, landing.for_runs(pending), channels)
+    first_run_id = pending.agg(F.min("run_id")).first()[0]
+    if first_run_id is None:
+        return
+    received = receive_orders(warehouse, landing.from_run(first_run_id), channels)
+
     starts = materialize(periods.incremental_starts(received.sightings, pending))
     is_new = F.expr("start IS NULL OR created_at >= start")
     taken = received.transform(lambda rows: lookup(rows, starts, CHANNEL_RUN, "left_semi", is_new))
+    taken = taken.saved()
     load_batch(warehouse, taken)
+    if with_products:
+        merge_sold_products(warehouse, landing, taken.listings)
 
     cursors = (
         union_all([pending, starts.withColumnRenamed("newest", "cursor")])
@@ -42,7 +54,6 @@ def load_new_orders(
         .agg(F.max("cursor").alias("cursor"), F.max("run_id").alias("last_run_id"))
     )
     warehouse.upsert(ORDER_CURSOR, cursors)
-    return taken
 
 
 def restate_orders(
@@ -66,11 +77,11 @@ def restate_orders(
     else:
         candidates = received.last_sightings.withColumn("as_of", F.lit(as_of))
     in_reach = F.col("created_at").between(shift_days("as_of", -days), F.col("as_of"))
-    restated = materialize(candidates.where(in_reach).select(*SIGHTING))
+    restated = received.matching(candidates.where(in_reach).select(*SIGHTING)).saved()
 
     before = warehouse.read(FACT_ORDER)
-    load_batch(warehouse, received.matching(restated))
-    return _with_actions(before, warehouse.read(FACT_ORDER), restated)
+    load_batch(warehouse, restated)
+    return _with_actions(before, warehouse.read(FACT_ORDER), restated.sightings)
 
 
 def _with_actions(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:

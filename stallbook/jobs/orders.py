@@ -109,7 +109,7 @@ def report_violations(warehouse: Warehouse, tables: SavedTables) -> None:
     """
     violations = [quality.column_violations(table, rows) for table, rows in tables.rows.items()]
     violations.append(quality.key_violations(FACT_FEE, tables.read(FACT_FEE)))
-    orphans = quality.check_references(tables).where("row_key IS NOT NULL")
+    orphans = quality.check_links(quality.foreign_keys(tables)).where("row_key IS NOT NULL")
     run_together(
         warehouse.spark,
         [

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,12 +12,9 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     Spark applies a row-number limit on both sides of the shuffle, so a key with a third of all
     rows sends one row per task. Unlike `max_by` over a struct, unused columns are still pruned.
     """
-    latest_first = Window.partitionBy(*key).orderBy(*[F.desc(name) for name in order])
-    return (
-        rows.withColumn("_recency", F.row_number().over(latest_first))
-        .where("_recency = 1")
-        .drop("_recency")
-    )
+    latest_first = ", ".join(f"{name} DESC" for name in order)
+    recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {latest_first})"
+    return rows.selectExpr("*", f"{recency} AS _recency").where("_recency = 1").drop("_recency")
 
 
 def upsert(

@@ -28,6 +28,7 @@ from stallbook.warehouse.tables import (
     FACT_FEE,
     FACT_ORDER,
     FACT_ORDER_ITEM,
+    ORDER_TABLES,
     Table,
 )
 
@@ -167,7 +168,8 @@ def refresh_single_store(
     landing, warehouse = Landing(spark, folder), new_warehouse(spark)
     runs = landing.read(EXTRACT_RUNS)
     first_runs = runs.groupBy("tenant").agg(F.min("run_id").alias("run_id"))
-    order_job.load_orders(warehouse, landing.for_runs(first_runs))
+    first_load = OrderBatch.landed(landing).matching(first_runs).saved()
+    order_job.merge_batch(warehouse, first_load, ORDER_TABLES)
 
     if store_name is None:
         store_name = runs.agg(F.max_by("store_name", "run_id")).first()[0]

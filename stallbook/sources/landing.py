@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from stallbook import files
 from stallbook.functions.text import WHITE_SPACE, fold_name
 from stallbook.operators.frames import conform, ddl, empty_frame
-from stallbook.operators.joins import lookup
-from stallbook.scratch import materialize
-from stallbook.sources.inputs import EXTRACT_RUNS, RUN, Input
+from stallbook.sources.inputs import EXTRACT_RUNS, Input
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +35,6 @@ class Landing:
     spark: SparkSession
     folder: str
     tenant: str | None = None
-    runs: DataFrame | None = None
     first_run_id: int | None = None
     overrides: Mapping[Input, DataFrame] = field(default_factory=dict)
 
@@ -56,9 +53,8 @@ class Landing:
         """Keep the rows of the store and runs that this landing was narrowed to, if it was."""
         if self.tenant is not None and "tenant" in rows.columns:
             rows = rows.where(F.col("tenant") == self.tenant)
-        if self.runs is not None and "run_id" in rows.columns:
-            recent = rows.where(F.col("run_id") >= self.first_run_id)
-            rows = lookup(recent, self.runs, RUN, "left_semi")
+        if self.first_run_id is not None and "run_id" in rows.columns:
+            rows = rows.where(F.col("run_id") >= self.first_run_id)
         return rows
 
     def for_store(self, store_name: str) -> Landing:
@@ -71,10 +67,13 @@ class Landing:
             raise ValueError(f"Unknown store: {store_name!r}")
         return narrowed
 
-    def for_runs(self, runs: DataFrame) -> Landing:
-        """The inputs of these runs. Files that hold only earlier runs are not even read."""
-        runs = materialize(runs.select(*RUN).distinct())
-        return replace(self, runs=runs, first_run_id=runs.agg(F.min("run_id")).first()[0])
+    def from_run(self, run_id: int) -> Landing:
+        """The inputs of this run and later ones. Parquet files of earlier runs are not read."""
+        return replace(self, first_run_id=run_id)
+
+    def unrestricted(self) -> Landing:
+        """The inputs of all stores and runs again."""
+        return replace(self, tenant=None, first_run_id=None)
 
     def with_inputs(self, overrides: Mapping[Input, DataFrame]) -> Landing:
         """Take some inputs from DataFrames instead of the folder."""
@@ -110,7 +109,7 @@ class Landing:
     def _scan(self, source: Input) -> DataFrame:
         found = self._locate(source)
         if found is None:
-            log.warning("%s has no %s", self.folder, source.name)
+            log.info("%s has no %s", self.folder, source.name)
             return empty_frame(self.spark, source.columns)
         path, file_format = found
         rows = self.spark.read.load(path, file_format, ddl(source.columns), mode="FAILFAST")

@@ -67,7 +67,7 @@ def current_responses(landing: Landing, feed: Feed, *endpoints: str, **fields: C
     )
 
 
-def envelopes(responses: DataFrame, feed: Feed) -> DataFrame:
+def envelopes(responses: DataFrame, feed: Feed, *more: str) -> DataFrame:
     """Responses in a layout common to all feeds, with the request columns as one JSON text."""
     return responses.select(
         F.lit(feed.name).alias("feed"),
@@ -78,6 +78,7 @@ def envelopes(responses: DataFrame, feed: Feed) -> DataFrame:
         F.to_json(F.struct(*feed.request)).alias("request"),
         "http_status",
         "body",
+        *more,
     )
 
 

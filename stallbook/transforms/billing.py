@@ -97,16 +97,21 @@ def _charges() -> Column:
     )
 
 
-def billing_charges(landing: Landing) -> DataFrame:
-    """Every charge of each run's periods: from the summary, or from the details if it has none."""
-    responses = (
-        current_responses(landing, BILLING_RESPONSES, "summary", "details", charges=_charges())
+def charge_lists(landing: Landing, *sources: str) -> DataFrame:
+    """The current 'summary' or 'details' responses that have `charges`, with their `period`."""
+    return (
+        current_responses(landing, BILLING_RESPONSES, *sources, charges=_charges())
         .where("size(charges) > 0")
         .withColumns({"period": strict_date(F.col("period_key")), "source": F.col("endpoint")})
     )
+
+
+def billing_charges(landing: Landing) -> DataFrame:
+    """Every charge of each run's periods: from the summary, or from the details if it has none."""
     is_summary = F.col("source") == "summary"
     return (
-        responses.join(select_periods(landing).select(*BILL), BILL, "left_semi")
+        charge_lists(landing, "summary", "details")
+        .join(select_periods(landing).select(*BILL), BILL, "left_semi")
         .withColumn("_summarised", F.bool_or(is_summary).over(Window.partitionBy(*BILL)))
         .where(is_summary == F.col("_summarised"))
         .select("*", F.posexplode("charges").alias("position", "charge"))

@@ -95,7 +95,7 @@ class OrderBatch:
 
     def matching(self, keys: DataFrame) -> OrderBatch:
         """The payloads that match a row of `keys` on all its columns."""
-        return self.transform(lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        return self.transform(lambda rows: lookup(rows, keys, keys.columns, "left_semi"))
 
     @cached_property
     def identities(self) -> DataFrame:

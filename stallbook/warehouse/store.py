@@ -11,6 +11,7 @@ import threading
 import uuid
 from collections.abc import Callable
 from typing import Protocol
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,17 @@ class Warehouse:
             path = f"{self.folder}/{table.name}/_versions/{version + 1:010d}.json"
             files.publish_text(self.spark, path, json.dumps(kept | written, indent=0))
 
+    def record_progress(self, job: str, step: int) -> None:
+        """Note durably that a step of a long job is done."""
+        files.publish_text(self.spark, f"{self._progress_folder(job)}/{step}.done", "")
+
+    def finished_steps(self, job: str) -> set[int]:
+        notes = files.list_sizes(self.spark, f"{self._progress_folder(job)}/*.done")
+        return {int(name.removesuffix(".done")) for name in notes}
+
+    def _progress_folder(self, job: str) -> str:
+        return f"{self.folder}/_progress/{quote(job, safe='')}"
+
     def _latest_version(self, table: Table) -> tuple[int, FileSizes]:
         folder = f"{self.folder}/{table.name}/_versions"
         name = max(files.list_sizes(self.spark, f"{folder}/*.json"), default=None)
@@ -118,8 +130,10 @@ class Warehouse:
     def _write_files(self, table: Table, rows: DataFrame) -> FileSizes:
         batch = uuid.uuid4().hex
         folder = f"{self.folder}/{table.name}/{batch}"
-        order = [F.expr(term) for term in dict.fromkeys([*table.cluster_by, *table.key])]
-        clustered = table.conform(rows).repartitionByRange(*order).sortWithinPartitions(*order)
-        clustered.write.parquet(folder)
+        rows = table.conform(rows)
+        if table.cluster_by:
+            order = [F.expr(term) for term in dict.fromkeys([*table.cluster_by, *table.key])]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet(folder)
         sizes = files.list_sizes(self.spark, f"{folder}/*.parquet")
         return {f"{batch}/{name}": size for name, size in sizes.items()}

@@ -17,8 +17,10 @@ class Table:
 
     `columns` are what dashboards see. `provenance` columns record where a row came from, which is
     what makes merges repeatable. Of two rows with one `key`, the greater `version` wins, except in
-    the `fixed` columns. Files are ordered by `cluster_by` and then by key, so that a load of recent
-    data, or of one store, touches few of them. `required` and `widths` are checked and reported.
+    the `fixed` columns. `required` and `widths` are checked and reported.
+
+    Files are ordered by `cluster_by` and then by key, so that a load of recent data, or of one
+    store, touches few of them. Tables that mostly grow and seldom change do without.
     """
 
     name: str
@@ -89,6 +91,7 @@ DIM_LISTING = Table(
     },
     version=("last_seen",),
     fixed=("first_seen", "channel_id"),
+    cluster_by=("tenant",),
     widths={"listing_id": 50, "sku": 100, "title": 255, "listing_type": 50},
 )
 DIM_PRODUCT = Table(
@@ -106,6 +109,7 @@ DIM_PRODUCT = Table(
         "cost_source": "string",
         "cost_file": "struct<saved_at: timestamp, file_id: bigint>",
     },
+    cluster_by=("tenant",),
     required=("description",),
     widths={"product_id": 50, "sku": 100, "description": 255},
 )
@@ -207,7 +211,6 @@ QUARANTINED_RESPONSES = Table(
     "quarantined_responses",
     key=("feed", "fetch_seq"),
     columns={**ENVELOPE_COLUMNS, "reason": "string"},
-    cluster_by=("run_id",),
 )
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
@@ -222,7 +225,6 @@ QUARANTINED_RECORDS = Table(
         "reason": "string",
         "record": "string",
     },
-    cluster_by=("run_id",),
 )
 QUARANTINED_COST_FILES = Table(
     "quarantined_cost_files",
@@ -263,7 +265,6 @@ DETAIL_GAP_REPORT = Table(
         "times_listed": "bigint",
         "reason": "string",
     },
-    cluster_by=("run_id",),
 )
 COST_SOURCE_REPORT = Table(
     "cost_source_report",
@@ -282,7 +283,6 @@ BILLING_RUN_REPORT = Table(
         "by_label": "bigint",
         "amount": MONEY,
     },
-    cluster_by=("run_id",),
 )
 ORDER_CURSOR = Table(
     "order_cursor",
@@ -295,9 +295,3 @@ ORDER_CURSOR = Table(
     },
     version=("last_run_id",),
 )
-BACKFILL_PROGRESS = Table(
-    "backfill_progress",
-    key=("backfill",),
-    columns={"backfill": "string", "last_batch_no": "int"},
-    version=("last_batch_no",),
-)

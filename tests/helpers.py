@@ -40,11 +40,19 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
-def assert_rows(frame: DataFrame, expected: list[dict]) -> None:
-    """The frame has exactly the expected rows, in its own columns. Doubles may differ by rounding."""
-    inexact = [name for name, kind in frame.dtypes if kind == "double"]
-    exact = [name for name in frame.columns if name not in inexact]
-    actual = rows_of(frame)
+class Result:
+    """A frame's column types and collected rows."""
+
+    def __init__(self, frame: DataFrame):
+        self.types, self.rows = dict(frame.dtypes), rows_of(frame)
+
+
+def assert_rows(result: DataFrame | Result, expected: list[dict]) -> None:
+    """The result has exactly the expected rows, in its own columns. Doubles may be a little off."""
+    result = result if isinstance(result, Result) else Result(result)
+    inexact = [name for name, kind in result.types.items() if kind == "double"]
+    exact = [name for name in result.types if name not in inexact]
+    actual = result.rows
 
     def identity(row):
         return tuple(row[name] for name in exact)
