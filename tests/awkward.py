@@ -200,7 +200,7 @@ class _Writer:
 
     def ads(self):
         def ml_record():
-            days = {key: self.one_of(str(self.ad_day()), "", "2026-1-1") for key in ("date", "day")}
+            days = {key: self.one_of(*[str(self.ad_day())] * 4, "", "2026-1-1") for key in ("date", "day")}
             amounts = "cost consumed_budget amount_total amount gmv"
             return self.some(**days, **self.measures("impressions prints clicks", amounts))
 
@@ -218,13 +218,13 @@ class _Writer:
             "ml_advertisers": lambda: self.wrapped(
                 "advertisers", lambda: self.record(advertiser_id=self.number(0, 9)), 6
             ),
-            "ml_campaigns": lambda: self.wrapped("results", campaign, 3),
+            "ml_campaigns": lambda: self.wrapped("results", campaign, 6),
             "shopee_campaigns": lambda: self.shopee_body(
                 campaign_list=self.several(lambda: campaign("campaign_"), 5)
             ),
         }
         for endpoint, build in lists.items():
-            for day in self.one_of([None], [None, self.ad_day()]):
+            for day in (None, self.ad_day()):
                 self.respond("ad_responses", build, endpoint=endpoint, date_from=day)
         metrics = {
             "ml_campaign_metrics": lambda: self.wrapped("results", ml_record, 2),
@@ -233,7 +233,7 @@ class _Writer:
                 performance_list=self.several(shopee_record, 4)
             ),
         }
-        for endpoint, build in [*metrics.items()] * 5:
+        for endpoint, build in [*metrics.items()] * 7:
             day = self.one_of(None, *[self.ad_day()] * 9)
             request = {"campaign_id": self.one_of("1", "2", "3", None), "date_to": day}
             request["date_from"] = day and day - timedelta(days=self.one_of(0, 14))

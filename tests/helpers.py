@@ -1,12 +1,17 @@
 """Reading test tables, and comparing DataFrames with expected rows."""
 
+import io
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from stallbook import files
 
 
 def data_folder(scale: str) -> str:
@@ -68,3 +73,40 @@ def assert_rows(result: DataFrame | Result, expected: list[dict]) -> None:
         for name in inexact:
             a, b = row[name], counterparts[identity(row)][name]
             assert a == b or (None not in (a, b) and math.isclose(a, b, rel_tol=1e-9)), (row, name, b)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(BaseException):
+    """Stands for the application being killed: no job's error handling catches it."""
+
+
+@contextmanager
+def stopping_at(table_name: str, error: type[BaseException] = Stopped):
+    """Make writes to a table fail after their files are written, but before they are published."""
+    publish = files.publish_text
+
+    def publish_or_stop(spark, path, text):
+        if f"/{table_name}/" in path:
+            raise error(f"stopped at {table_name}")
+        publish(spark, path, text)
+
+    with patch.object(files, "publish_text", publish_or_stop):
+        yield
