@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, MONEY
 from stallbook.functions.text import cut
-from stallbook.sources.inputs import Feed
+from stallbook.sources.inputs import RUN, Feed
 from stallbook.sources.landing import Landing
 
 # Shown in place of a buyer's nickname when the marketplace gives none.
@@ -141,6 +141,21 @@ class ChannelRegistry:
         return F.try_element_at(values, F.col("channel_id"))
 
 
+def page_orders(pages: DataFrame, channel_id: int, *parts: str) -> DataFrame:
+    """One payload for each of a page's `headers`, with its element of the parallel arrays `parts`.
+
+    Held as separate columns, the parts that a query does not use are neither read nor shuffled.
+    """
+    return pages.selectExpr("*", "posexplode(headers) AS (position, header)").selectExpr(
+        *RUN,
+        f"{channel_id} AS channel_id",
+        "fetch_seq",
+        "position",
+        "header.*",
+        *[f"get({part}, position) AS {part}" for part in parts],
+    )
+
+
 def buyers(orders: DataFrame) -> DataFrame:
     """The customers mapping for payloads with a `customer_id` and a nullable `nickname`."""
     return orders.withColumns(
@@ -150,8 +165,8 @@ def buyers(orders: DataFrame) -> DataFrame:
 
 def nested_lines(orders: DataFrame) -> DataFrame:
     """The items and listings mappings for payloads that hold an array of standard `lines`."""
-    exploded = orders.select(*PAYLOAD, F.posexplode("lines").alias("line_no", "line"))
-    return exploded.select(*PAYLOAD, "line_no", "line.*")
+    exploded = orders.selectExpr(*PAYLOAD, "posexplode(lines) AS (line_no, line)")
+    return exploded.selectExpr(*PAYLOAD, "line_no", "line.*")
 
 
 def fee_id(prefix: str) -> Column:

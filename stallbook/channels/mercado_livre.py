@@ -13,6 +13,7 @@ from stallbook.channels.base import (
     buyers,
     fee_id,
     nested_lines,
+    page_orders,
 )
 from stallbook.functions import loose_json as js
 from stallbook.functions.dates import iso_time
@@ -26,55 +27,58 @@ from stallbook.sources.responses import current_responses
 FREIGHT_TYPES = ("shipping_fee", "shipping_cost")
 UNTYPED_FEE = "OUTROS"
 
-_ORDERS_SHAPE = """array<struct<
+_HEADER_SHAPE = """struct<
     id: variant, date_created: variant, status: variant,
     total_amount: variant, paid_amount: variant,
     buyer: struct<id: variant, nickname: variant>,
-    shipping: struct<id: variant>,
-    order_items: array<struct<
-        item: struct<id: variant, title: variant, seller_sku: variant, listing_type_id: variant>,
-        quantity: variant, unit_price: variant, sale_fee: variant>>,
-    fee_details: array<struct<type: variant, amount: variant>>>>"""
+    shipping: struct<id: variant>>"""
+_LINE_SHAPE = """struct<
+    item: struct<id: variant, title: variant, seller_sku: variant, listing_type_id: variant>,
+    quantity: variant, unit_price: variant, sale_fee: variant>"""
+_FEE_SHAPE = js.record("type", "amount")
 
 
 def _read_line(line: Column) -> Column:
     item = line["item"]
     return F.struct(
-        js.filled(js.text, item["id"]).alias("listing_id"),
-        F.coalesce(js.filled(js.whole, line["quantity"]), F.lit(1)).alias("quantity"),
+        js.filled_text(item["id"]).alias("listing_id"),
+        F.coalesce(js.filled_whole(line["quantity"]), F.lit(1)).alias("quantity"),
         or_zero(js.amount(line["unit_price"])).alias("unit_price"),
         js.amount(line["sale_fee"]).alias("sale_fee"),
-        cut(js.filled(js.text, item["seller_sku"]), 100).alias("sku"),
-        cut(js.filled(js.text, item["title"]), 255).alias("title"),
-        cut(js.filled(js.text, item["listing_type_id"]), 50).alias("listing_type"),
+        cut(js.filled_text(item["seller_sku"]), 100).alias("sku"),
+        cut(js.filled_text(item["title"]), 255).alias("title"),
+        cut(js.filled_text(item["listing_type_id"]), 50).alias("listing_type"),
     )
 
 
 def _read_fee(fee: Column) -> Column:
     return F.struct(
-        F.coalesce(js.filled(js.text, fee["type"]), F.lit(UNTYPED_FEE)).alias("type"),
+        F.coalesce(js.filled_text(fee["type"]), F.lit(UNTYPED_FEE)).alias("type"),
         or_zero(js.amount(fee["amount"])).alias("amount"),
     )
 
 
-def _read_order(order: Column) -> Column:
+def _read_header(order: Column) -> Column:
     return F.struct(
-        js.filled(js.text, order["id"]).alias("order_id"),
+        js.filled_text(order["id"]).alias("order_id"),
         strip(js.text(order["date_created"])).alias("date_created"),
         js.first_present(js.text, [order["status"]], "").alias("status"),
         or_zero(js.whole(order["buyer"]["id"])).alias("customer_id"),
-        js.filled(js.text, order["buyer"]["nickname"]).alias("nickname"),
+        js.filled_text(order["buyer"]["nickname"]).alias("nickname"),
         money(or_zero(js.amount(order["total_amount"]))).alias("goods_amount"),
         money(or_zero(js.amount(order["paid_amount"]))).alias("paid_amount"),
-        js.filled(js.text, order["shipping"]["id"]).alias("shipment_id"),
-        F.transform(order["order_items"], _read_line).alias("lines"),
-        F.transform(order["fee_details"], _read_fee).alias("fee_details"),
+        js.filled_text(order["shipping"]["id"]).alias("shipment_id"),
     )
 
 
 @cache
-def _page_orders() -> Column:
-    return F.transform(js.member("$.results", _ORDERS_SHAPE), _read_order)
+def _page_fields() -> dict[str, Column]:
+    orders = "$.results"
+    return {
+        "headers": F.transform(js.member(orders, f"array<{_HEADER_SHAPE}>"), _read_header),
+        "lines": js.nested_lists(orders, "order_items", _LINE_SHAPE, _read_line),
+        "fee_details": js.nested_lists(orders, "fee_details", _FEE_SHAPE, _read_fee),
+    }
 
 
 def _charge(category: Column, **amounts: Column) -> Column:
@@ -107,16 +111,9 @@ class MercadoLivre(Channel):
     feeds = (ML_ORDER_PAGES, ML_SHIPMENTS)
 
     def payloads(self) -> DataFrame:
-        pages = current_responses(self.landing, ML_ORDER_PAGES, orders=_page_orders())
-        orders = pages.select(*RUN, "fetch_seq", F.posexplode("orders").alias("position", "order"))
-        return orders.select(
-            *RUN,
-            F.lit(self.channel_id).alias("channel_id"),
-            "fetch_seq",
-            "position",
-            iso_time(F.col("order.date_created")).alias("created_at"),
-            "order.*",
-        )
+        pages = current_responses(self.landing, ML_ORDER_PAGES, **_page_fields())
+        orders = page_orders(pages, self.channel_id, "lines", "fee_details")
+        return orders.withColumn("created_at", iso_time(F.col("date_created")))
 
     def shipments(self) -> DataFrame:
         """The cost of each shipment that a run fetched: its list cost if positive, else its base."""

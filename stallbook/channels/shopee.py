@@ -13,6 +13,7 @@ from stallbook.channels.base import (
     buyers,
     fee_id,
     nested_lines,
+    page_orders,
 )
 from stallbook.functions import loose_json as js
 from stallbook.functions.dates import epoch_time, utc_day
@@ -32,46 +33,49 @@ FEE_CATEGORIES = {
     "order_ams_commission_fee": "AFILIADOS",
 }
 
-_ORDERS_SHAPE = """array<struct<
-    order_sn: variant, create_time: variant, order_status: variant, total_amount: variant,
-    buyer_user_id: variant, buyer_username: variant,
-    item_list: array<struct<
-        item_id: variant, item_name: variant, item_sku: variant,
-        model_quantity_purchased: variant, model_discounted_price: variant>>>>"""
+_HEADER_SHAPE = js.record(
+    "order_sn", "create_time", "order_status", "total_amount", "buyer_user_id", "buyer_username"
+)
+_LINE_SHAPE = js.record(
+    "item_id", "item_name", "item_sku", "model_quantity_purchased", "model_discounted_price"
+)
 
 
 def _read_line(line: Column) -> Column:
-    quantity = js.filled(js.whole, line["model_quantity_purchased"])
+    quantity = js.filled_whole(line["model_quantity_purchased"])
     return F.struct(
-        js.filled(js.text, line["item_id"]).alias("listing_id"),
+        js.filled_text(line["item_id"]).alias("listing_id"),
         F.coalesce(quantity, F.lit(1)).alias("quantity"),
         or_zero(js.amount(line["model_discounted_price"])).alias("unit_price"),
-        cut(js.filled(js.text, line["item_sku"]), 100).alias("sku"),
-        cut(js.filled(js.text, line["item_name"]), 255).alias("title"),
+        cut(js.filled_text(line["item_sku"]), 100).alias("sku"),
+        cut(js.filled_text(line["item_name"]), 255).alias("title"),
     )
 
 
-def _read_order(order: Column) -> Column:
+def _read_header(order: Column) -> Column:
     return F.struct(
-        js.filled(js.text, order["order_sn"]).alias("order_id"),
-        js.filled(js.whole, order["create_time"]).alias("create_time"),
+        js.filled_text(order["order_sn"]).alias("order_id"),
+        js.filled_whole(order["create_time"]).alias("create_time"),
         js.first_present(js.text, [order["order_status"]], "").alias("status"),
         or_zero(js.whole(order["buyer_user_id"])).alias("customer_id"),
-        js.filled(js.text, order["buyer_username"]).alias("nickname"),
+        js.filled_text(order["buyer_username"]).alias("nickname"),
         or_zero(js.amount(order["total_amount"])).alias("total_amount"),
-        F.transform(order["item_list"], _read_line).alias("lines"),
     )
 
 
 @cache
-def _page_orders() -> Column:
-    return F.transform(js.member("$.response.order_list", _ORDERS_SHAPE), _read_order)
+def _page_fields() -> dict[str, Column]:
+    orders = "$.response.order_list"
+    return {
+        "headers": F.transform(js.member(orders, f"array<{_HEADER_SHAPE}>"), _read_header),
+        "lines": js.nested_lists(orders, "item_list", _LINE_SHAPE, _read_line),
+    }
 
 
 @cache
 def _settlement_fields() -> dict[str, Column]:
     totals = [
-        js.filled(js.amount, js.member(f"$.response.{part}.buyer_total_amount"))
+        js.filled_amount(js.member(f"$.response.{part}.buyer_total_amount"))
         for part in ("buyer_payment_info", "order_income")
     ]
     fees = {name: js.amount(js.member(f"$.response.order_income.{name}")) for name in FEE_CATEGORIES}
@@ -86,23 +90,16 @@ class Shopee(Channel):
 
     def payloads(self) -> DataFrame:
         pages = current_responses(
-            self.landing, SHOPEE_ORDER_PAGES, "order_detail", orders=_page_orders()
-        )
-        orders = pages.select(*RUN, "fetch_seq", F.posexplode("orders").alias("position", "order"))
-        return orders.select(
-            *RUN,
-            F.lit(self.channel_id).alias("channel_id"),
-            "fetch_seq",
-            "position",
-            epoch_time(F.col("order.create_time")).alias("created_at"),
-            "order.*",
+            self.landing, SHOPEE_ORDER_PAGES, "order_detail", **_page_fields()
         )
+        orders = page_orders(pages, self.channel_id, "lines")
+        return orders.withColumn("created_at", epoch_time(F.col("create_time")))
 
     def order_lists(self) -> DataFrame:
         """The pages of each run's order search, each with the order `numbers` on it."""
         numbers = F.transform(
             js.member("$.response.order_list", js.records("order_sn")),
-            lambda entry: js.filled(js.text, entry["order_sn"]),
+            lambda entry: js.filled_text(entry["order_sn"]),
         )
         return current_responses(
             self.landing, SHOPEE_ORDER_PAGES, "order_list", numbers=F.array_compact(numbers)

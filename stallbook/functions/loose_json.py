@@ -3,6 +3,9 @@
 A body is parsed once, into a *document*. `member` picks parts of it as variants, which still tell
 an absent key (SQL null) from a JSON null and `0` from `"0"`. The readers below then turn a variant
 into text or a number; what does not read as the wanted type is null, never an error.
+
+Marketplaces also send "" or a bare 0 for "not known". The `filled_` readers make those null too,
+while a quoted zero stays a real value.
 """
 
 from collections.abc import Callable
@@ -10,13 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.money import AMOUNT
+from stallbook.functions.money import parse_amount, parse_whole
 
 Reader = Callable[[Column], Column]
 
 _END_MARK = "end of body"
-_INTEGER = r"\A[+-]?\d+\z"
-_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
 # Integers beyond 64 bits are held as wide decimals; a narrower decimal was written with a fraction.
 _TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
 
@@ -56,34 +57,58 @@ def records(*keys: str) -> str:
     return f"array<{record(*keys)}>"
 
 
+def nested_lists(path: str, key: str, shape: str, read: Reader) -> Column:
+    """For each object in the list at `path`, `read` the elements of its own list under `key`."""
+    parents = member(path, f"array<struct<`{key}`: array<{shape}>>>")
+    return F.transform(parents, lambda parent: F.transform(parent[key], read))
+
+
+def _is_text(value: Column) -> Column:
+    return F.schema_of_variant(value).rlike(_TEXT_TYPES)
+
+
+def _read_once(value: Column, parse: Reader) -> Column:
+    """Apply `parse` to the value as it is written.
+
+    Turning a variant into a string is the dearest step of a read, and inside an array lambda Spark
+    would repeat it for every use. A one-element `transform` binds it to a name instead.
+    """
+    return F.transform(F.array(value.try_cast("string")), parse)[0]
+
+
+def _read_filled(value: Column, parse: Reader) -> Column:
+    def unless_blank(written: Column) -> Column:
+        bare_zero = written.isin("0", "0.0", "-0.0") & (F.schema_of_variant(value) != "STRING")
+        return F.when((written != "") & ~bare_zero, parse(written))
+
+    return _read_once(value, unless_blank)
+
+
 def text(value: Column) -> Column:
     """A JSON string, or the digits of a JSON integer."""
-    return F.when(F.schema_of_variant(value).rlike(_TEXT_TYPES), value.try_cast("string"))
+    return F.when(_is_text(value), value.try_cast("string"))
 
 
 def amount(value: Column) -> Column:
-    """A decimal numeral, bare or quoted, to six decimals. Also reads plain string columns."""
-    numeral = value.try_cast("string")
-    return F.when(numeral.rlike(_NUMERAL), numeral.try_cast(AMOUNT))
+    """A decimal numeral, bare or quoted, to six decimals."""
+    return _read_once(value, parse_amount)
 
 
 def whole(value: Column) -> Column:
     """A numeral, bare or quoted, whose value is a whole number of at most 64 bits."""
-    numeral = value.try_cast("string")
-    exact = numeral.try_cast("decimal(38,18)")
-    return F.when(numeral.rlike(_INTEGER), numeral.try_cast("bigint")).when(
-        numeral.rlike(_NUMERAL) & (exact % 1 == 0), exact.try_cast("bigint")
-    )
+    return _read_once(value, parse_whole)
 
 
-def filled(read: Reader, value: Column) -> Column:
-    """Read a value unless it is blank: marketplaces send "" or a bare 0 for "not known".
+def filled_text(value: Column) -> Column:
+    return F.when(_is_text(value), _read_filled(value, lambda written: written))
 
-    A quoted zero is a real value.
-    """
-    written = value.try_cast("string")
-    bare_zero = written.isin("0", "0.0", "-0.0") & (F.schema_of_variant(value) != "STRING")
-    return F.when((written != "") & ~bare_zero, read(value))
+
+def filled_amount(value: Column) -> Column:
+    return _read_filled(value, parse_amount)
+
+
+def filled_whole(value: Column) -> Column:
+    return _read_filled(value, parse_whole)
 
 
 def first_present(read: Reader, values: list[Column], default: Column | int | str) -> Column:

@@ -3,9 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stallbook.functions.text import strip
+
 AMOUNT = "decimal(18,6)"
 MONEY = "decimal(18,2)"
 
+_INTEGER = r"\A[+-]?\d+\z"
+_NUMERAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\z"
+
+
+def parse_amount(text: Column) -> Column:
+    """A plain decimal numeral, to six decimals; null for anything else, or if it is too large."""
+    return F.when(text.rlike(_NUMERAL), text.try_cast(AMOUNT))
+
+
+def parse_decimal_comma(text: Column) -> Column:
+    """An amount typed with a decimal comma or point. Thousands separators make it unreadable."""
+    return parse_amount(F.translate(strip(text), ",", "."))
+
+
+def parse_whole(text: Column) -> Column:
+    """A numeral whose value is a whole number of at most 64 bits, such as '12', '12.0' or '1e3'."""
+    exact = text.try_cast("decimal(38,18)")
+    return F.when(text.rlike(_INTEGER), text.try_cast("bigint")).when(
+        text.rlike(_NUMERAL) & (exact % 1 == 0), exact.try_cast("bigint")
+    )
+
 
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))

@@ -23,6 +23,9 @@ def lookup(
     by the join key. Joining on the key's hash as well gives the join a partitioning of its own.
     Nothing is forced: Spark still broadcasts a dimension that it finds small enough.
     """
+    fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
+    if any(fact_types[name] != dimension_types[name] for name in key):
+        raise TypeError(f"Equal keys only hash alike if their types are equal: {list(key)}")
     renamed = {name: f"_matched_{name}" for name in key}
     matches = [f"`{name}` = `{other}`" for name, other in renamed.items()]
     matches.append(f"hash({', '.join(renamed)}) = hash({', '.join(renamed.values())})")

@@ -30,20 +30,19 @@ def upsert(
     never updated: they come from the row with the least `fixed[0]`. Incoming rows win ties. So the
     result depends neither on how rows are cut into batches, nor on how often a batch is merged.
     """
-    rows = stored.withColumn("_incoming", F.lit(False)).unionByName(
-        incoming.withColumn("_incoming", F.lit(True))
+    rows = stored.selectExpr("*", "false AS _incoming").unionByName(
+        incoming.selectExpr("*", "true AS _incoming")
     )
     if not fixed:
         return keep_last(rows, key, [*version, "_incoming"]).drop("_incoming")
     updated = [name for name in stored.columns if name not in (*key, *fixed)]
+    first = f"min_by(struct({', '.join(fixed)}), struct({fixed[0]}, NOT _incoming))"
+    last = f"max_by(struct({', '.join(updated)}), struct({', '.join(version)}, _incoming))"
     return (
         rows.groupBy(*key)
-        .agg(
-            F.min_by(F.struct(*fixed), F.struct(fixed[0], ~F.col("_incoming"))).alias("_first"),
-            F.max_by(F.struct(*updated), F.struct(*version, "_incoming")).alias("_last"),
-        )
-        .select(*key, "_first.*", "_last.*")
-        .select(*stored.columns)
+        .agg(F.expr(f"{first} AS _first"), F.expr(f"{last} AS _last"))
+        .selectExpr(*key, "_first.*", "_last.*")
+        .selectExpr(*stored.columns)
     )
 
 

@@ -35,6 +35,12 @@ def shopee_ad_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return ads.shopee_metrics(ads.read_responses(Landing(spark, folder)))
 
 
+def shopee_ads_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's own daily sums per Shopee campaign, before later runs replace earlier ones."""
+    offered = ads.shopee_run_costs(ads.read_responses(Landing(spark, folder)))
+    return offered.select(*RUN, "metric_date", "campaign_id", "campaign_name", *ads.MEASURES)
+
+
 def superseded_account_ad_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The ML spend that a plain upsert would count twice: as account total and by campaign."""
     responses = materialize(ads.read_responses(Landing(spark, folder), *ads.ML_ENDPOINTS))

@@ -10,6 +10,11 @@ from stallbook.transforms import billing
 from stallbook.warehouse.tables import FACT_OPERATING_COST
 
 
+def scan_billing_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The billing period keys that ML listed to each run, as written."""
+    return billing.official_period_keys(Landing(spark, folder))
+
+
 def select_billing_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The billing periods that each run loads."""
     return billing.select_periods(Landing(spark, folder))
@@ -27,6 +32,11 @@ def classify_charges(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def monthly_operating_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's own amount per bill and cost type, before later runs replace earlier ones."""
+    return FACT_OPERATING_COST.conform(billing.run_costs(Landing(spark, folder)))
+
+
 def operating_cost_totals(spark: SparkSession, folder: str) -> DataFrame:
     """What each billing run found, per operating cost type."""
     return billing.run_totals(billing.run_costs(Landing(spark, folder)))

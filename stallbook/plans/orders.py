@@ -19,6 +19,7 @@ from stallbook.transforms.orders import (
     PLACE,
     SIGHTING,
     OrderBatch,
+    consolidate_lines,
     kept_payloads,
     payload_outcomes,
 )
@@ -45,6 +46,21 @@ def scan_order_payloads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def scan_ml_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """The cost of every shipment that a run fetched, whether or not an order refers to it."""
+    return MercadoLivre(Landing(spark, folder)).shipments()
+
+
+def scan_shopee_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The order numbers that each run's Shopee search found, and how often."""
+    return Shopee(Landing(spark, folder)).listed_orders()
+
+
+def scan_shopee_escrow(spark: SparkSession, folder: str) -> DataFrame:
+    """The buyer's total and the six fees of every settlement that a run fetched."""
+    return Shopee(Landing(spark, folder)).settlements()
+
+
 def _headers(channel: Channel) -> DataFrame:
     headers = channel.customers(channel.headers(kept_payloads(channel)))
     return headers.select(*RUN, "order_id", *_HEADER, "origin")
@@ -69,6 +85,11 @@ def flatten_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where("listing_id IS NOT NULL").select(*SIGHTING, "line_no", *PLACE, *details)
 
 
+def consolidate_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's items in each run that saw it, with lines of one listing merged."""
+    return consolidate_lines(landed_orders(spark, folder).lines)
+
+
 def ml_shipping_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The real shipment cost of every ML order, in each run that saw it."""
     channel = MercadoLivre(Landing(spark, folder))

@@ -20,7 +20,7 @@ def product_families(listings: DataFrame) -> DataFrame:
 
     `listings` has a row for every time a listing was seen with a SKU.
     """
-    links = (
+    links = materialize(
         listings.select(*DIM_LISTING.key, product_sku("sku").alias("sku"))
         .where("sku IS NOT NULL")
         .distinct()

@@ -13,12 +13,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A row can hold a body of hundreds of kilobytes, so the default batch of 4096 is too large.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams checkpoint a few frames per batch; let Spark drop those no plan refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With one class loader per session, generated code is compiled again for every stream batch.
+    # A load has hundreds of generated classes; with these two, later batches reuse them.
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

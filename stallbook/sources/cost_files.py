@@ -5,7 +5,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions import loose_json as js
-from stallbook.functions.text import clean_sku, fold_name, strip
+from stallbook.functions.money import parse_decimal_comma
+from stallbook.functions.text import clean_sku, fold_name
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import keep_last
@@ -79,7 +80,7 @@ def _workbook_entries(files: DataFrame) -> DataFrame:
     cells = files.select(*FILE, "content", header.alias("cost_header")).mapInPandas(
         workbook.cost_cells, workbook.CELL_SCHEMA
     )
-    return cells.withColumn("cost", js.amount(F.translate(strip("cost"), ",", ".")))
+    return cells.withColumn("cost", parse_decimal_comma(F.col("cost")))
 
 
 def _first_entry(record: Column, name: str) -> Column:

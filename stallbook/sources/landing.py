@@ -21,8 +21,8 @@ FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
 # Compressed bytes of raw bodies whose parsing is worth a task of its own.
 BYTES_PER_PARSING_TASK = 512 * 1024
-# Input per core above which Spark's own file splits keep the cluster busy.
-BYTES_PER_SPLIT = 128 * 1024 * 1024
+# The size from which it pays to count an input's real splits before deciding to shuffle it.
+BYTES_WORTH_PROBING = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -117,16 +117,17 @@ class Landing:
         return self._spread(rows, path) if needs_parsing else rows
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal the rows of a few small files out to all cores: parsing costs more than moving them.
+        """Deal out the rows of a few files that would otherwise be parsed by only a few cores.
 
-        Large inputs are never shuffled unparsed.
+        A Parquet row group cannot be split, however many bodies it holds. Large inputs have enough
+        of them, and are never shuffled unparsed.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        file_count = len(rows.inputFiles())
-        if file_count >= cores:
+        splits = len(rows.inputFiles())
+        if splits >= cores:
             return rows
         size = files.total_size(self.spark, path)
+        if size > BYTES_WORTH_PROBING:
+            splits = rows.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
         tasks = min(cores, size // BYTES_PER_PARSING_TASK)
-        if tasks <= file_count or size > cores * BYTES_PER_SPLIT:
-            return rows
-        return rows.repartition(tasks)
+        return rows.repartition(tasks) if tasks >= 2 * max(splits, 1) else rows

@@ -61,25 +61,14 @@ def current_responses(landing: Landing, feed: Feed, *endpoints: str, **fields: C
     if endpoints:
         responses = responses.where(F.col("endpoint").isin(*endpoints))
     good = parse_responses(responses).where("reason IS NULL")
-    read = [value.alias(name) for name, value in fields.items()]
-    return keep_last(
-        good.select(*feed.request_key, "fetch_seq", *read), feed.request_key, ["fetch_seq"]
-    )
+    read = good.withColumns(fields).selectExpr(*feed.request_key, "fetch_seq", *fields)
+    return keep_last(read, feed.request_key, ["fetch_seq"])
 
 
 def envelopes(responses: DataFrame, feed: Feed, *more: str) -> DataFrame:
     """Responses in a layout common to all feeds, with the request columns as one JSON text."""
-    return responses.select(
-        F.lit(feed.name).alias("feed"),
-        "fetch_seq",
-        "tenant",
-        "run_id",
-        "landed_at",
-        F.to_json(F.struct(*feed.request)).alias("request"),
-        "http_status",
-        "body",
-        *more,
-    )
+    common = {"feed": F.lit(feed.name), "request": F.to_json(F.struct(*feed.request))}
+    return responses.withColumns(common).selectExpr(*ENVELOPE_COLUMNS, *more)
 
 
 def from_envelopes(rows: DataFrame, feed: Feed) -> DataFrame:

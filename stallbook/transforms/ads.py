@@ -56,7 +56,7 @@ _ADVERTISER_PATHS = {"wrapped": "$.advertisers[0]", "list": "$[0]", "object": "$
 def _advertiser() -> Column:
     found = []
     for shape, path in _ADVERTISER_PATHS.items():
-        number = js.filled(js.whole, js.member(f"{path}.advertiser_id"))
+        number = js.filled_whole(js.member(f"{path}.advertiser_id"))
         advertiser = F.struct(number.alias("advertiser_id"), F.lit(shape).alias("shape"))
         found.append(F.when(number.isNotNull(), advertiser))
     return F.coalesce(*found)
@@ -66,7 +66,7 @@ def _campaigns(paths: list[str], id_key: str, name_key: str, unnamed: str) -> Co
     return F.transform(
         F.coalesce(*[js.member(path, js.records(id_key, name_key)) for path in paths]),
         lambda campaign: F.struct(
-            js.filled(js.text, campaign[id_key]).alias("campaign_id"),
+            js.filled_text(campaign[id_key]).alias("campaign_id"),
             F.coalesce(js.text(campaign[name_key]), F.lit(unnamed)).alias("campaign_name"),
         ),
     )
@@ -83,7 +83,7 @@ def _ml_records() -> Column:
     keys = ["date", "day", *sum(ML_MEASURES.values(), ())]
 
     def read(record: Column) -> Column:
-        written = F.coalesce(js.filled(js.text, record["date"]), js.filled(js.text, record["day"]))
+        written = F.coalesce(js.filled_text(record["date"]), js.filled_text(record["day"]))
         day = F.when(written.isNull(), F.col("date_to")).otherwise(strict_date(written))
         return F.struct(day.alias("metric_date"), *_measures(record, ML_MEASURES))
 
@@ -100,7 +100,7 @@ def _shopee_records() -> Column:
             lambda value: strict_date(js.text(value)), [record["date"]], F.col("date_to")
         )
         return F.struct(
-            js.filled(js.whole, record["timestamp"]).alias("epoch"),
+            js.filled_whole(record["timestamp"]).alias("epoch"),
             day.alias("metric_date"),
             *_measures(record, SHOPEE_MEASURES),
         )

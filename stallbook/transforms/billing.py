@@ -45,7 +45,7 @@ def official_period_keys(landing: Landing) -> DataFrame:
     shape = "array<struct<period: struct<key: variant>>>"
     keys = F.transform(
         F.coalesce(js.member("$.results", shape), js.member("$", shape)),
-        lambda entry: js.filled(js.text, entry["period"]["key"]),
+        lambda entry: js.filled_text(entry["period"]["key"]),
     )
     responses = current_responses(landing, BILLING_RESPONSES, "periods", keys=keys)
     return responses.select(*RUN, F.explode(F.array_compact("keys")).alias("key")).distinct()

@@ -9,6 +9,7 @@ are never changed or removed.
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from typing import Protocol
 from urllib.parse import quote
@@ -63,7 +64,7 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or update `rows` by the table's own merge rule."""
-        self.merge(table, rows.select(*table.key), lambda stored: table.merged(rows, stored))
+        self.merge(table, rows.selectExpr(*table.key), lambda stored: table.merged(rows, stored))
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match `scope` on its columns, and insert `rows`."""
@@ -85,8 +86,8 @@ class Warehouse:
             kept = {} if scope is None else self._files_outside(table, current, scope)
             touched = {name: size for name, size in current.items() if name not in kept}
             written = self._write_files(table, rewrite(self._read_files(table, touched)))
-            path = f"{self.folder}/{table.name}/_versions/{version + 1:010d}.json"
-            files.publish_text(self.spark, path, json.dumps(kept | written, indent=0))
+            listing = json.dumps(kept | written, indent=0)
+            files.publish_text(self.spark, self._version_path(table, version + 1), listing)
 
     def record_progress(self, job: str, step: int) -> None:
         """Note durably that a step of a long job is done."""
@@ -100,12 +101,21 @@ class Warehouse:
         return f"{self.folder}/_progress/{quote(job, safe='')}"
 
     def _latest_version(self, table: Table) -> tuple[int, FileSizes]:
-        folder = f"{self.folder}/{table.name}/_versions"
-        name = max(files.list_sizes(self.spark, f"{folder}/*.json"), default=None)
-        if name is None:
+        """Versions count up from 1 without gaps, so the last is found without listing them all."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, self._version_path(table, version))
+
+        bound = 1
+        while not is_unused(bound):
+            bound *= 2
+        version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+        if version == 0:
             return 0, {}
-        listing = files.read_text(self.spark, f"{folder}/{name}")
-        return int(name.removesuffix(".json")), json.loads(listing)
+        return version, json.loads(files.read_text(self.spark, self._version_path(table, version)))
+
+    def _version_path(self, table: Table, version: int) -> str:
+        return f"{self.folder}/{table.name}/_versions/{version:010d}.json"
 
     def _read_files(self, table: Table, names: FileSizes) -> DataFrame:
         if not names:

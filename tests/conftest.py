@@ -15,7 +15,6 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "4",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Far from UTC on purpose: no result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         }

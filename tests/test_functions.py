@@ -117,7 +117,7 @@ def test_whole_numbers_keep_all_64_bits(spark):
 
 def test_a_bare_zero_is_blank_but_a_quoted_one_is_not(spark):
     cases = {None: None, "null": None, "0": None, "0.0": None, '""': None, '"0"': 0, "3": 3}
-    check_json(spark, lambda value: js.filled(js.whole, value), cases)
+    check_json(spark, js.filled_whole, cases)
 
 
 def test_the_first_present_key_wins_even_if_null(spark):

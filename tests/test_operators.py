@@ -54,6 +54,11 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_dimension(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        lookup(spark.range(1), spark.range(1).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_running_totals_carry_across_ranges(spark):
     rng = random.Random(1)
     rows = [(rng.choice("aaaabc"), place, rng.choice([None, *range(-5, 50)])) for place in range(400)]

@@ -56,9 +56,10 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, pri
 
 
 def test_small_files_do_not_pile_up(warehouse, prices):
-    for sku in "xyz":
+    for sku in "tuvwxyz":
         warehouse.upsert(PRICES, prices(("a", sku, 1, 1)))
     assert len(warehouse.current_files(PRICES)) == 1
+    assert warehouse.read(PRICES).count() == 7
 
 
 def test_an_interrupted_merge_leaves_the_table_as_it_was(warehouse, prices):
