@@ -64,7 +64,7 @@ class Invocation(argparse.Namespace):
     spark: SparkSession
 
     def open_landing(self) -> Landing:
-        landing = Landing(self.spark, self.input)
+        landing = Landing(self.spark, self.input, first_run_id=self.from_run)
         return landing if self.store is None else landing.for_store(self.store)
 
     def open_warehouse(self) -> Warehouse:
@@ -86,9 +86,16 @@ def instant(typed: str) -> datetime:
 
 def _refresh(call: Invocation) -> None:
     """load orders, products, costs, ads and bills into the nine tables"""
-    refresh.refresh_warehouse(
-        call.spark, call.input, call.warehouse, call.store, call.period, call.incremental
-    ).raise_failures()
+    outcome = refresh.refresh_warehouse(
+        call.spark,
+        call.input,
+        call.warehouse,
+        call.store,
+        call.period,
+        incremental=call.incremental,
+        first_run_id=call.from_run,
+    )
+    outcome.raise_failures()
 
 
 def _backfill(call: Invocation) -> None:
@@ -176,6 +183,7 @@ def build_parser() -> argparse.ArgumentParser:
     reads, stores, dated, connects = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     reads.add_argument("--input", required=True, help="the landing folder")
     reads.add_argument("--store", help="one store's name; all stores by default")
+    reads.add_argument("--from-run", type=int, help="skip the input of earlier runs unread")
     stores.add_argument("--warehouse", required=True, help="the warehouse folder")
     dated.add_argument("--period", type=period, help="DAYS or START,END; everything by default")
     connects.add_argument("--connections", type=int, default=8)

@@ -42,16 +42,17 @@ def latest_files(files: DataFrame) -> DataFrame:
 
 
 def parse_cost_files(files: DataFrame, *kinds: str) -> DataFrame:
-    """Open every file of these kinds once, giving its `verdict` with each `row_no`, `sku`, `cost`.
+    """Open all files, or those of some kinds, giving one entry per `row_no`, `sku` and `cost`.
 
-    A file without rows, such as a broken one, gives one entry that holds only its verdict:
-    'unreadable', 'missing_column' or 'ok'.
+    Entries carry their file's `verdict`: 'unreadable', 'missing_column' or 'ok'. A file without
+    rows, such as a broken one, gives one entry that holds only that.
     """
-    workbook_kinds = [kind for kind in kinds if kind != JSON]
+    if kinds:
+        files = files.where(F.col("kind").isin(*kinds))
     entries = []
-    if workbook_kinds:
-        entries.append(_workbook_entries(files.where(F.col("kind").isin(workbook_kinds))))
-    if JSON in kinds:
+    if kinds != (JSON,):
+        entries.append(_workbook_entries(files.where(F.col("kind") != JSON)))
+    if not kinds or JSON in kinds:
         entries.append(_json_entries(files.where(F.col("kind") == JSON)))
     return union_all(entries).withColumn("sku", clean_sku("sku"))
 
@@ -68,7 +69,7 @@ def file_verdicts(entries: DataFrame) -> DataFrame:
 def check_files(files: DataFrame) -> DataFrame:
     """Every file's verdict, and whether it is its store's newest of that kind."""
     newest = files.groupBy("tenant", "kind").agg(F.max(F.struct(*FILE_VERSION)).alias("newest"))
-    verdicts = file_verdicts(parse_cost_files(files, *COST_HEADERS))
+    verdicts = file_verdicts(parse_cost_files(files))
     is_latest = F.col("file_id") == F.col("newest.file_id")
     return lookup(verdicts, newest, ["tenant", "kind"]).select(
         "file_id", "tenant", "kind", "verdict", is_latest.alias("is_latest")

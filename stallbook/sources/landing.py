@@ -62,10 +62,9 @@ class Landing:
         tenant = store_name.strip(WHITE_SPACE).lower()
         if not tenant:
             raise ValueError("The store name is empty")
-        narrowed = replace(self, tenant=tenant)
-        if narrowed.read(EXTRACT_RUNS).isEmpty():
+        if replace(self, tenant=tenant, first_run_id=None).read(EXTRACT_RUNS).isEmpty():
             raise ValueError(f"Unknown store: {store_name!r}")
-        return narrowed
+        return replace(self, tenant=tenant)
 
     def from_run(self, run_id: int) -> Landing:
         """The inputs of this run and later ones. Parquet files of earlier runs are not read."""

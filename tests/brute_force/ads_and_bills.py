@@ -189,7 +189,7 @@ class AdsAndBills:
         ]
 
     @cached_property
-    def refresh_shopee_ad_costs(self):
+    def shopee_ads_daily(self):
         records = ordered(self._of_listed_campaigns(self.shopee_ad_metrics), "run_id")
         sums = []
         for row, rows in groups(records, "tenant run_id metric_date campaign_id campaign_name"):
@@ -197,7 +197,11 @@ class AdsAndBills:
                 row[name] = None if all(x[name] is None for x in rows) else total(rows, name)
             row.update(campaign_id=f"SHP_{row['campaign_id']}", channel_id=2)
             sums += [_in_cents(row)] if row["metric_date"] else []
-        return list(indexed(sums, "tenant metric_date campaign_id").values())
+        return sums
+
+    @property
+    def refresh_shopee_ad_costs(self):
+        return list(indexed(self.shopee_ads_daily, "tenant metric_date campaign_id").values())
 
     @property
     def ad_costs(self):
@@ -233,16 +237,21 @@ class AdsAndBills:
             result.append(dict(key, last_answered_run=max(runs, default=None)))
         return result
 
+    @property
+    def scan_billing_periods(self):
+        rows = [
+            dict(response, key=filled(text, get(entry, "period", "key")))
+            for response in self.current("billing_responses", "periods")
+            for entry in _bare_or_results(response["document"])
+        ]
+        return [row for row in indexed(rows, "tenant run_id key").values() if row["key"] is not None]
+
     @cached_property
     def select_billing_periods(self):
-        listings = grouped(self.current("billing_responses", "periods"), "tenant run_id")
+        listed = grouped(self.scan_billing_periods, "tenant run_id")
         result = []
         for run in self.valid_runs:
-            keys = {
-                filled(text, get(entry, "period", "key"))
-                for response in listings[key_of(run, "tenant run_id")]
-                for entry in _bare_or_results(response["document"])
-            } - {None}
+            keys = {row["key"] for row in listed[key_of(run, "tenant run_id")]}
             span = days_between(month_of(run["day_from"]), month_of(run["day_to"]))
             periods = [day for day in span if (day.isoformat() in keys if keys else day.day == 1)]
             result += [
@@ -294,13 +303,17 @@ class AdsAndBills:
         ]
 
     @cached_property
-    def refresh_operating_costs(self):
-        sums = [
+    def monthly_operating_costs(self):
+        return [
             dict(key, metric_date=key["period"], amount=cents(total(rows, "amount")))
             for key, rows in groups(self.classify_charges, "tenant run_id period cost_type")
             if key["cost_type"]
         ]
-        return list(indexed(ordered(sums, "run_id"), "tenant period cost_type").values())
+
+    @property
+    def refresh_operating_costs(self):
+        by_run = ordered(self.monthly_operating_costs, "run_id")
+        return list(indexed(by_run, "tenant period cost_type").values())
 
     @property
     def unclassified_charges(self):

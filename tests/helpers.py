@@ -1,13 +1,14 @@
 """Reading test tables, and comparing DataFrames with expected rows."""
 
-import io
 import math
 import os
 from collections import Counter
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from pathlib import Path
 from unittest.mock import patch
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,10 +47,11 @@ def _nulls_first(row: tuple) -> list:
 
 
 class Result:
-    """A frame's column types and collected rows."""
+    """A frame's column types, collected rows and physical plan."""
 
     def __init__(self, frame: DataFrame):
         self.types, self.rows = dict(frame.dtypes), rows_of(frame)
+        self.plan = physical_plan(frame)
 
 
 def assert_rows(result: DataFrame | Result, expected: list[dict]) -> None:
@@ -76,9 +78,22 @@ def assert_rows(result: DataFrame | Result, expected: list[dict]) -> None:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def sql_rows(statement: str, folder: str) -> list[dict]:
+    """Run DuckDB SQL over the Parquet files of a folder. Its timestamps are taken as UTC."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        result = connection.sql(statement)
+        return [
+            {
+                name: value.replace(tzinfo=timezone.utc) if isinstance(value, datetime) else value
+                for name, value in zip(result.columns, row)
+            }
+            for row in result.fetchall()
+        ]
 
 
 @contextmanager

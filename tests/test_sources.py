@@ -13,7 +13,7 @@ from tests.helpers import tuples_of
 
 
 def parsed(inputs):
-    return cost_files.parse_cost_files(inputs.landing().read(COST_FILES), *cost_files.COST_HEADERS)
+    return cost_files.parse_cost_files(inputs.landing().read(COST_FILES))
 
 
 def test_reasons_for_refusing_a_response(inputs):
@@ -114,6 +114,7 @@ def test_file_verdicts(inputs):
         ("sheet", workbook([[], ["sku", "custo"]]), "missing_column"),
         ("sheet", workbook([["sku", "custo"]])[:-30], "unreadable"),
         ("bulk", None, "unreadable"),
+        ("unheard of", workbook([["sku", "preco_custo"]]), "ok"),
         ("json", b'[{"sku": null}, {"preco_custo": null}]', "ok"),
         ("json", b"[]", "missing_column"),
         ("json", b'{"sku": "A", "preco_custo": 1}', "unreadable"),
