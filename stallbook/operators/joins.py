@@ -20,15 +20,16 @@ def lookup(
 
     Spark only splits a skewed join if both sides come straight from a shuffle and nothing after it
     relies on its partitioning. That fails in the usual case of a dimension that was just grouped
-    by the join key. Joining on the key's hash as well gives the join a partitioning of its own.
-    Nothing is forced: Spark still broadcasts a dimension that it finds small enough.
+    by the join key. Also joining on a hash of the key, seeded differently for each pair of inputs,
+    gives the join a partitioning of its own. Spark still broadcasts a dimension if it is small.
     """
     fact_types, dimension_types = dict(facts.dtypes), dict(dimension.dtypes)
     if any(fact_types[name] != dimension_types[name] for name in key):
         raise TypeError(f"Equal keys only hash alike if their types are equal: {list(key)}")
     renamed = {name: f"_matched_{name}" for name in key}
     matches = [f"`{name}` = `{other}`" for name, other in renamed.items()]
-    matches.append(f"hash({', '.join(renamed)}) = hash({', '.join(renamed.values())})")
+    seed = zlib.crc32(" ".join([*fact_types, *dimension_types]).encode())
+    matches.append(" = ".join(f"hash({seed}, {', '.join(side)})" for side in (key, renamed.values())))
     on = F.expr(" AND ".join(matches))
     if condition is not None:
         on &= condition

@@ -40,7 +40,7 @@ def test_upsert_is_independent_of_batching_and_repetition(spark):
         assert tuples_of(stored) == [("a", 1, "one", 3, None)]
 
 
-def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_dimension(spark):
+def test_chained_lookups_let_spark_split_a_hot_key_against_grouped_dimensions(spark):
     facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id < 20000, 0, id) AS key", "md5(string(id))")
     small_thresholds = {
         "spark.sql.shuffle.partitions": "16",
@@ -49,9 +49,10 @@ def test_lookup_lets_spark_split_a_hot_key_against_a_grouped_dimension(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, small_thresholds):
-        joined = lookup(facts, facts.groupBy("key").count(), ["key"])
+        counted = lookup(facts, facts.groupBy("key").count(), ["key"])
+        joined = lookup(counted, facts.groupBy("key").agg(F.count("*").alias("again")), ["key"])
         assert Counter(row["count"] for row in joined.collect()) == {20_000: 20_000, 1: 40_000}
-        assert "skew=true" in physical_plan(joined)
+        assert physical_plan(joined).count("skew=true") == 2
 
 
 def test_lookup_refuses_keys_of_different_types(spark):
