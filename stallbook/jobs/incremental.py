@@ -1,13 +1,14 @@
 """Loading only new orders by cursor, and looking back for what the cursor missed."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.functions.dates import shift_days
-from stallbook.jobs.orders import load_batch, receive_orders
+from stallbook.jobs.orders import load_batch, received_orders
 from stallbook.jobs.products import merge_sold_products
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
@@ -38,13 +39,10 @@ def load_new_orders(
     first_run_id = pending.agg(F.min("run_id")).first()[0]
     if first_run_id is None:
         return
-    received = receive_orders(warehouse, landing.from_run(first_run_id), channels)
-
-    starts = materialize(periods.incremental_starts(received.sightings, pending))
-    is_new = F.expr("start IS NULL OR created_at >= start")
-    taken = received.transform(lambda rows: lookup(rows, starts, CHANNEL_RUN, "left_semi", is_new))
-    taken = taken.saved()
-    load_batch(warehouse, taken)
+    with received_orders(warehouse, landing.from_run(first_run_id), channels) as received:
+        starts = materialize(periods.incremental_starts(received.sightings, pending))
+        taken = received.transform(partial(_from_start_on, starts)).saved()
+        load_batch(warehouse, taken)
     if with_products:
         merge_sold_products(warehouse, landing, taken.listings)
 
@@ -70,20 +68,27 @@ def restate_orders(
     """
     if days < 0:
         raise ValueError("The number of days must not be negative")
-    received = receive_orders(warehouse, landing, channels)
-    if as_of is None:
-        ends = landing.read(EXTRACT_RUNS).groupBy("tenant").agg(F.max("started_at").alias("as_of"))
-        candidates = lookup(received.last_sightings, ends, ["tenant"], "inner")
-    else:
-        candidates = received.last_sightings.withColumn("as_of", F.lit(as_of))
-    in_reach = F.col("created_at").between(shift_days("as_of", -days), F.col("as_of"))
-    restated = received.matching(candidates.where(in_reach).select(*SIGHTING)).saved()
-
     before = warehouse.read(FACT_ORDER)
-    load_batch(warehouse, restated)
+    in_reach = F.col("created_at").between(shift_days("as_of", -days), F.col("as_of"))
+    with received_orders(warehouse, landing, channels) as received:
+        chosen = _with_as_of(received.last_sightings, landing, as_of).where(in_reach)
+        restated = received.matching(chosen.select(*SIGHTING)).saved()
+        load_batch(warehouse, restated)
     return _with_actions(before, warehouse.read(FACT_ORDER), restated.sightings)
 
 
+def _from_start_on(starts: DataFrame, payloads: DataFrame) -> DataFrame:
+    is_new = F.expr("start IS NULL OR created_at >= start")
+    return lookup(payloads, starts, CHANNEL_RUN, "left_semi", is_new)
+
+
+def _with_as_of(sightings: DataFrame, landing: Landing, as_of: datetime | None) -> DataFrame:
+    if as_of is not None:
+        return sightings.withColumn("as_of", F.lit(as_of))
+    ends = landing.read(EXTRACT_RUNS).groupBy("tenant").agg(F.max("started_at").alias("as_of"))
+    return lookup(sightings, ends, ["tenant"], "inner")
+
+
 def _with_actions(before: DataFrame, after: DataFrame, restated: DataFrame) -> DataFrame:
     state = F.struct("status", "paid_amount")
     action = (

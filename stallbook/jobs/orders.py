@@ -1,6 +1,7 @@
 """The order job, common to all channels: quarantine, check, then merge the five order tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.jobs.quarantine import quarantine_payloads, quarantine_responses
 from stallbook.operators.frames import union_all
-from stallbook.session import run_together
+from stallbook.session import alongside, run_together
 from stallbook.sources.landing import Landing
 from stallbook.transforms import quality
 from stallbook.transforms.orders import CHANNEL_RUN, LOAD_ORDER, ORDER, OrderBatch
@@ -44,10 +45,10 @@ def load_orders(
 
     Returns the batch that was loaded, from which the product job takes its listings.
     """
-    batch = receive_orders(warehouse, landing, channels)
-    if period is not None:
-        batch = batch.where(period.has_instant("created_at"))
-    load_batch(warehouse, batch)
+    with received_orders(warehouse, landing, channels) as batch:
+        if period is not None:
+            batch = batch.where(period.has_instant("created_at"))
+        load_batch(warehouse, batch)
     return batch
 
 
@@ -64,18 +65,16 @@ def refresh_store(
     return store.tenant
 
 
-def receive_orders(warehouse: Warehouse, landing: Landing, channels: ChannelRegistry) -> OrderBatch:
-    """Parse the landed orders once, and put on record what is unusable or missing."""
-    batch, _ = run_together(
-        warehouse.spark,
-        [
-            OrderBatch.landed(landing, channels).saved,
-            partial(quarantine_responses, warehouse, landing, channels.feeds),
-        ],
-    )
-    reports = (quarantine_payloads, report_detail_gaps)
-    run_together(warehouse.spark, [partial(report, warehouse, batch) for report in reports])
-    return batch
+@contextmanager
+def received_orders(
+    warehouse: Warehouse, landing: Landing, channels: ChannelRegistry
+) -> Iterator[OrderBatch]:
+    """The landed orders, parsed once. What is unusable or missing is recorded while they load."""
+    with alongside(landing.spark, partial(quarantine_responses, warehouse, landing, channels.feeds)):
+        batch = OrderBatch.landed(landing, channels).saved()
+        reports = (quarantine_payloads, report_detail_gaps)
+        with alongside(landing.spark, *[partial(report, warehouse, batch) for report in reports]):
+            yield batch
 
 
 def load_batch(warehouse: Warehouse, batch: OrderBatch) -> None:

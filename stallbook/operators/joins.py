@@ -1,5 +1,6 @@
 """Joins whose many-side may be dominated by one key, such as a store's best seller."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window

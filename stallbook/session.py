@@ -1,7 +1,8 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,11 +34,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("stallbook").config(map=merged).getOrCreate()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent actions at once, so that one's last tasks don't idle the cluster.
+@contextmanager
+def alongside(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
+    """Run independent actions while the block runs, so that no one's last tasks idle the cluster.
 
-    All of them finish before the first failure, if any, is raised.
+    The block is only left when all have finished, and then raises the first failure, if any.
     """
     with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent actions side by side, and return their results in order."""
+    with alongside(spark, *actions) as futures:
+        return [future.result() for future in futures]
