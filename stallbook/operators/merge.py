@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.joins import lookup
+
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest `order` for each `key`.
@@ -48,4 +50,4 @@ def upsert(
 
 def replace(stored: DataFrame, scope: DataFrame, incoming: DataFrame) -> DataFrame:
     """Swap the stored rows that match `scope` on all its columns for `incoming`, even for none."""
-    return stored.join(scope, scope.columns, "left_anti").unionByName(incoming)
+    return lookup(stored, scope, scope.columns, "left_anti").unionByName(incoming)

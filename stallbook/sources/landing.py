@@ -113,7 +113,7 @@ class Landing:
         path, file_format = found
         rows = self.spark.read.load(path, file_format, ddl(source.columns), mode="FAILFAST")
         needs_parsing = "body" in source.columns or "content" in source.columns
-        return self._spread(rows, path) if needs_parsing else rows
+        return self._spread(rows, path) if needs_parsing and file_format == "parquet" else rows
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Deal out the rows of a few files that would otherwise be parsed by only a few cores.

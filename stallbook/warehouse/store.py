@@ -11,15 +11,19 @@ import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import files
-from stallbook.operators.frames import ddl
+from stallbook.operators.frames import conform, ddl
+from stallbook.operators.joins import lookup
 from stallbook.operators.merge import replace
+from stallbook.scratch import materialize
 from stallbook.warehouse.tables import Table
 
 FileSizes = dict[str, int]
@@ -52,6 +56,11 @@ class Warehouse:
         """The table as it is now; later merges don't show in this frame. Empty if never written."""
         return self._read_files(table, self.current_files(table))
 
+    def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
+        """The rows that match `scope` on its columns, read only from the files that hold any."""
+        holding = self._files_holding(table, self.current_files(table), scope)
+        return lookup(self._read_files(table, holding), scope, scope.columns, "left_semi")
+
     def current_files(self, table: Table) -> FileSizes:
         """The files that make up the table, relative to its folder. All others there are history."""
         return self._latest_version(table)[1]
@@ -64,7 +73,8 @@ class Warehouse:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert or update `rows` by the table's own merge rule."""
-        self.merge(table, rows.selectExpr(*table.key), lambda stored: table.merged(rows, stored))
+        keys = conform(rows, {name: table.columns[name] for name in table.key}, table.name)
+        self.merge(table, keys, lambda stored: table.merged(rows, stored))
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match `scope` on its columns, and insert `rows`."""
@@ -83,8 +93,8 @@ class Warehouse:
         """
         with self._locks.setdefault(table.name, threading.Lock()):
             version, current = self._latest_version(table)
-            kept = {} if scope is None else self._files_outside(table, current, scope)
-            touched = {name: size for name, size in current.items() if name not in kept}
+            touched = current if scope is None else self._files_holding(table, current, scope)
+            kept = {name: size for name, size in current.items() if name not in touched}
             written = self._write_files(table, rewrite(self._read_files(table, touched)))
             listing = json.dumps(kept | written, indent=0)
             files.publish_text(self.spark, self._version_path(table, version + 1), listing)
@@ -123,19 +133,20 @@ class Warehouse:
         paths = [f"{self.folder}/{table.name}/{name}" for name in names]
         return self.spark.read.schema(ddl(table.stored_columns)).parquet(*paths)
 
-    def _files_outside(self, table: Table, current: FileSizes, scope: DataFrame) -> FileSizes:
-        """The full-sized files that hold no row of `scope`. Only its columns are read to tell."""
+    def _files_holding(self, table: Table, current: FileSizes, scope: DataFrame) -> FileSizes:
+        """The files that hold a row of `scope`, and all small ones.
+
+        Only the scope's columns are read to tell, and only from row groups within its bounds.
+        """
         large = {name: size for name, size in current.items() if size >= self.small_file_bytes}
         if not large:
-            return {}
+            return current
+        scope = materialize(scope.distinct())
         file_name = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        matching = (
-            self._read_files(table, large)
-            .select(*scope.columns, file_name)
-            .join(scope, scope.columns, "left_semi")
-        )
-        touched = set(matching.agg(F.collect_set("_file")).first()[0])
-        return {name: size for name, size in large.items() if name not in touched}
+        keys = self._read_files(table, large).where(_within_bounds(scope))
+        matching = lookup(keys.select(*scope.columns, file_name), scope, scope.columns, "left_semi")
+        found = set(matching.agg(F.collect_set("_file")).first()[0])
+        return {name: size for name, size in current.items() if name in found or name not in large}
 
     def _write_files(self, table: Table, rows: DataFrame) -> FileSizes:
         batch = uuid.uuid4().hex
@@ -147,3 +158,10 @@ class Warehouse:
         rows.write.parquet(folder)
         sizes = files.list_sizes(self.spark, f"{folder}/*.parquet")
         return {f"{batch}/{name}": size for name, size in sizes.items()}
+
+
+def _within_bounds(scope: DataFrame) -> Column:
+    """A filter that Parquet statistics can answer: between the scope's least and greatest ids."""
+    ids = [name for name, kind in scope.dtypes if kind in ("string", "bigint", "int")]
+    bounds = scope.select(*[F.array(F.min(name), F.max(name)) for name in ids]).first() or ()
+    return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(ids, bounds)], F.lit(True))

@@ -55,6 +55,17 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, pri
     assert [price for _, _, price, _ in tuples_of(warehouse.read(PRICES))] == [1, 1, 2, 1, 1, 1]
 
 
+def test_matching_rows_are_read_from_their_own_files_only(spark, tmp_path, prices):
+    warehouse = Warehouse(spark, str(tmp_path), small_file_bytes=0)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        warehouse.upsert(PRICES, prices(*[(tenant, sku, 1, 1) for sku in "xy" for tenant in "abc"]))
+    scope = prices(("a", "x", 0, 0), ("c", "y", 0, 0)).select("tenant", "sku")
+    matching = warehouse.read_matching(PRICES, scope)
+    assert tuples_of(matching) == [("a", "x", 1, 1), ("c", "y", 1, 1)]
+    assert len(matching.inputFiles()) == 2
+    assert warehouse.read_matching(PRICES, scope.limit(0)).isEmpty()
+
+
 def test_small_files_do_not_pile_up(warehouse, prices):
     for sku in "tuvwxyz":
         warehouse.upsert(PRICES, prices(("a", sku, 1, 1)))
