@@ -6,12 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.channels import MARKETPLACES
 from stallbook.extract.client import Client
 from stallbook.extract.fetch import fetch_responses
-from stallbook.jobs import ads, billing, incremental, orders, products, refresh
+from stallbook.jobs import ads, audit, billing, incremental, orders, products, refresh
 from stallbook.reports import catalogue, contents, fees, profit, sales
 from stallbook.reports import products as product_reports
 from stallbook.session import build_session
@@ -47,6 +47,11 @@ REPORTS = {
     "bought-together": product_reports.bought_together,
     "sku-suggestions": catalogue.suggest_skus,
 }
+AUDITS = {
+    "responses": audit.audit_responses,
+    "constraints": audit.audit_constraints,
+    "orphans": audit.audit_references,
+}
 STREAMS = {
     "responses": responses.stream_landed_responses,
     "feed-health": responses.stream_feed_health,
@@ -70,6 +75,20 @@ class Invocation(argparse.Namespace):
     def open_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse)
 
+    def deliver(self, rows: DataFrame) -> None:
+        if self.output is None:
+            rows.show(truncate=False)
+        else:
+            rows.write.parquet(self.output)
+
+
+def entry_point(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A function of `stallbook.plans`, named as 'module.function'."""
+    try:
+        return resolve_name(f"stallbook.plans.{name}")
+    except AttributeError as error:
+        raise ValueError(name) from error
+
 
 def period(typed: str) -> Period:
     """'START,END' as two days, or a number of days back from now."""
@@ -158,11 +177,17 @@ def _stream(call: Invocation) -> None:
 
 def _report(call: Invocation) -> None:
     """compute a report from the stored tables"""
-    rows = REPORTS[call.name](call.open_warehouse())
-    if call.output is None:
-        rows.show(truncate=False)
-    else:
-        rows.write.parquet(call.output)
+    call.deliver(REPORTS[call.name](call.open_warehouse()))
+
+
+def _audit(call: Invocation) -> None:
+    """check the landed data, and record the findings in the warehouse"""
+    call.deliver(AUDITS[call.name](call.open_warehouse(), call.open_landing()))
+
+
+def _query(call: Invocation) -> None:
+    """run an entry point of stallbook.plans straight on a landing folder"""
+    call.deliver(call.function(call.spark, call.input))
 
 
 def _fetch(call: Invocation) -> None:
@@ -180,13 +205,14 @@ def _publish(call: Invocation) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    reads, stores, dated, connects = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    reads, stores, dated, connects, shows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--input", required=True, help="the landing folder")
     reads.add_argument("--store", help="one store's name; all stores by default")
     reads.add_argument("--from-run", type=int, help="skip the input of earlier runs unread")
     stores.add_argument("--warehouse", required=True, help="the warehouse folder")
     dated.add_argument("--period", type=period, help="DAYS or START,END; everything by default")
     connects.add_argument("--connections", type=int, default=8)
+    shows.add_argument("--output", help="a new Parquet folder; by default, show the first rows")
 
     parser = argparse.ArgumentParser(prog="stallbook")
     jobs = parser.add_subparsers(required=True, metavar="job")
@@ -215,9 +241,11 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
     command.add_argument("--files-per-batch", type=int)
-    command = job("report", _report, stores)
-    command.add_argument("name", choices=REPORTS)
-    command.add_argument("--output", help="a new Parquet folder; by default, show the first rows")
+    job("report", _report, stores, shows).add_argument("name", choices=REPORTS)
+    job("audit", _audit, reads, stores, shows).add_argument("name", choices=AUDITS)
+    command = job("query", _query, shows)
+    command.add_argument("function", type=entry_point, help="such as audit.fee_restatements")
+    command.add_argument("--input", required=True, help="the landing folder")
     command = job("fetch", _fetch, reads, connects)
     command.add_argument("--accounts", type=resolve_name, required=True, metavar="MODULE:FUNCTION")
     target = job("publish", _publish, stores, connects).add_mutually_exclusive_group(required=True)

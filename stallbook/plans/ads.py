@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs import ads as ad_job
-from stallbook.plans.setup import new_warehouse, published
+from stallbook.plans.common import new_warehouse, published
 from stallbook.scratch import materialize
 from stallbook.sources.inputs import AD_RESPONSES, RUN
 from stallbook.sources.landing import Landing

@@ -8,7 +8,7 @@ from stallbook.channels import Shopee
 from stallbook.models.charge_classes import predict_charge_classes
 from stallbook.models.demand import forecast_units
 from stallbook.models.pending_fees import estimate_fees
-from stallbook.plans.setup import landed_tables
+from stallbook.plans.common import landed_tables
 from stallbook.reports.products import product_sales
 from stallbook.sources.landing import Landing
 from stallbook.transforms import billing

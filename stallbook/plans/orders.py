@@ -9,7 +9,7 @@ from stallbook.jobs import incremental
 from stallbook.jobs import orders as order_job
 from stallbook.jobs.quarantine import quarantine_payloads
 from stallbook.operators.frames import union_all
-from stallbook.plans.setup import landed_orders, new_warehouse, published
+from stallbook.plans.common import landed_orders, new_warehouse, published
 from stallbook.reports import contents
 from stallbook.reports.common import fee_totals, item_totals, with_totals
 from stallbook.sources.inputs import EXTRACT_RUNS, RUN

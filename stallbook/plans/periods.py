@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.channels import MARKETPLACES, Shopee
-from stallbook.plans.setup import landed_orders
+from stallbook.plans.common import landed_orders
 from stallbook.sources.inputs import EXTRACT_RUNS
 from stallbook.sources.landing import Landing
 from stallbook.transforms import ads, periods

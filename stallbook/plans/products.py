@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.jobs import products as product_job
 from stallbook.jobs.quarantine import quarantine_cost_files
-from stallbook.plans.setup import landed_orders, new_warehouse, published
+from stallbook.plans.common import landed_orders, new_warehouse, published
 from stallbook.scratch import materialize
 from stallbook.sources import cost_files
 from stallbook.sources.cost_files import BULK, JSON, SHEET

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.channels import MercadoLivre
 from stallbook.operators.merge import keep_last
-from stallbook.plans.setup import landed_orders, landed_tables
+from stallbook.plans.common import landed_orders, landed_tables
 from stallbook.reports import catalogue, fees, products, profit, sales
 from stallbook.scratch import stage
 from stallbook.sources import cost_files

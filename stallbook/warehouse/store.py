@@ -80,9 +80,6 @@ class Warehouse:
         """Delete the stored rows that match `scope` on its columns, and insert `rows`."""
         self.merge(table, scope, lambda stored: replace(stored, scope, table.conform(rows)))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self.merge(table, None, lambda _: rows)
-
     def merge(
         self, table: Table, scope: DataFrame | None, rewrite: Callable[[DataFrame], DataFrame]
     ) -> None:
