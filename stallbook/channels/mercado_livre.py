@@ -81,6 +81,11 @@ def _page_fields() -> dict[str, Column]:
     }
 
 
+@cache
+def _created_at() -> Column:
+    return iso_time(F.col("date_created"))
+
+
 def _charge(category: Column, **amounts: Column) -> Column:
     """One contribution to a ledger row, filed under how it counts: summed, floor or stated."""
     slots = [
@@ -113,7 +118,7 @@ class MercadoLivre(Channel):
     def payloads(self) -> DataFrame:
         pages = current_responses(self.landing, ML_ORDER_PAGES, **_page_fields())
         orders = page_orders(pages, self.channel_id, "lines", "fee_details")
-        return orders.withColumn("created_at", iso_time(F.col("date_created")))
+        return orders.withColumn("created_at", _created_at())
 
     def shipments(self) -> DataFrame:
         """The cost of each shipment that a run fetched: its list cost if positive, else its base."""
@@ -151,7 +156,7 @@ class MercadoLivre(Channel):
         Commission is the sum of the lines' sale fees, not multiplied by quantity. Freight is the
         sum of the freight fees, but at least the shipment's cost. Any other fee is summed under
         its upper-cased type, and overrules those two if it has their name. Fees are dated in the
-        order's own time zone, as the seller's statement dates them.
+        order's own time zone.
         """
         fee_date = F.substring("date_created", 1, 10).try_cast("date").alias("fee_date")
         computed = F.greatest(or_zero(F.sum("summed")), F.max("floor"))

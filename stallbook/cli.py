@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallbook.channels import MARKETPLACES
 from stallbook.extract.client import Client
 from stallbook.extract.fetch import fetch_responses
+from stallbook.functions.text import is_store
 from stallbook.jobs import ads, audit, billing, incremental, orders, products, refresh
 from stallbook.reports import catalogue, contents, fees, profit, sales
 from stallbook.reports import products as product_reports
@@ -21,8 +22,10 @@ from stallbook.streaming import costs, facts, responses
 from stallbook.streaming.runner import Pace
 from stallbook.transforms.orders import OrderBatch
 from stallbook.transforms.periods import Period
+from stallbook.transforms.star import StoreTables
 from stallbook.warehouse import Warehouse, publish
 from stallbook.warehouse.database import SqliteFiles
+from stallbook.warehouse.store import TableReader
 
 REPORTS = {
     "table-totals": contents.table_totals,
@@ -75,6 +78,10 @@ class Invocation(argparse.Namespace):
     def open_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse)
 
+    def open_tables(self) -> TableReader:
+        warehouse = self.open_warehouse()
+        return warehouse if self.store is None else StoreTables(warehouse, self.store)
+
     def deliver(self, rows: DataFrame) -> None:
         if self.output is None:
             rows.show(truncate=False)
@@ -146,6 +153,8 @@ def _products(call: Invocation) -> None:
 def _bulk_costs(call: Invocation) -> None:
     """update product costs from a folder of bulk price workbooks"""
     workbooks = cost_files.read_cost_folder(call.spark, call.workbooks, cost_files.BULK)
+    if call.store is not None:
+        workbooks = workbooks.where(is_store(call.store))
     products.apply_bulk_costs(call.open_warehouse(), workbooks)
 
 
@@ -177,7 +186,7 @@ def _stream(call: Invocation) -> None:
 
 def _report(call: Invocation) -> None:
     """compute a report from the stored tables"""
-    call.deliver(REPORTS[call.name](call.open_warehouse()))
+    call.deliver(REPORTS[call.name](call.open_tables()))
 
 
 def _audit(call: Invocation) -> None:
@@ -201,15 +210,15 @@ def _publish(call: Invocation) -> None:
         target = SqliteFiles(call.sqlite), publish.SQLITE
     else:
         target = call.mysql, publish.MYSQL
-    publish.publish(call.open_warehouse(), *target, call.connections)
+    publish.publish(call.open_tables(), *target, call.connections)
 
 
 def build_parser() -> argparse.ArgumentParser:
     reads, stores, dated, connects, shows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     reads.add_argument("--input", required=True, help="the landing folder")
-    reads.add_argument("--store", help="one store's name; all stores by default")
     reads.add_argument("--from-run", type=int, help="skip the input of earlier runs unread")
     stores.add_argument("--warehouse", required=True, help="the warehouse folder")
+    stores.add_argument("--store", help="one store's name; all stores by default")
     dated.add_argument("--period", type=period, help="DAYS or START,END; everything by default")
     connects.add_argument("--connections", type=int, default=8)
     shows.add_argument("--output", help="a new Parquet folder; by default, show the first rows")
@@ -247,6 +256,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("function", type=entry_point, help="such as audit.fee_restatements")
     command.add_argument("--input", required=True, help="the landing folder")
     command = job("fetch", _fetch, reads, connects)
+    command.add_argument("--store", help="one store's name; all stores by default")
     command.add_argument("--accounts", type=resolve_name, required=True, metavar="MODULE:FUNCTION")
     target = job("publish", _publish, stores, connects).add_mutually_exclusive_group(required=True)
     target.add_argument("--sqlite", metavar="FOLDER")

@@ -21,6 +21,11 @@ def fold_name(text: Column | str) -> Column:
     return F.lower(strip(text))
 
 
+def is_store(store_name: str) -> Column:
+    """Whether a row belongs to the store of this name, however it was typed."""
+    return F.col("tenant") == fold_name(F.lit(store_name))
+
+
 def cut(text: Column | str, width: int, default: str = "") -> Column:
     """The first `width` characters, or `default` for null."""
     return F.coalesce(F.substring(text, 1, width), F.lit(default))

@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams checkpoint a few frames per batch; let Spark drop those no plan refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of an expression takes more JVM calls than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load has hundreds of generated classes; with these two, later batches reuse them.
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,5 +1,7 @@
 """Reading the stores' product cost lists: workbooks and JSON files, from their bytes."""
 
+from functools import cache
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,12 +91,11 @@ def _first_entry(record: Column, name: str) -> Column:
     return F.get(F.filter(F.map_entries(record), lambda entry: fold_name(entry.key) == name), 0)
 
 
-def _json_entries(files: DataFrame) -> DataFrame:
-    parsed = files.select(*FILE, F.try_validate_utf8(F.col("content").cast("string")).alias("text"))
-    parsed = parsed.withColumn("document", js.parse_document(F.col("text")))
+@cache
+def _json_records() -> Column:
+    """The SKU and cost entry of each object in a file; null unless it is a whole list of objects."""
     readable = js.is_whole() & F.forall(js.member("$", js.records("sku")), F.isnotnull)
-
-    # Variants sort their keys, and a key's place in the object decides between equal names.
+    # Variants sort their keys, but a key's place in the object decides between equal names.
     records = F.transform(
         F.from_json("text", "array<map<string, variant>>"),
         lambda record: F.struct(
@@ -102,12 +103,16 @@ def _json_entries(files: DataFrame) -> DataFrame:
             _first_entry(record, COST_HEADERS[JSON]).alias("cost"),
         ),
     )
+    return F.when(readable, records)
+
+
+def _json_entries(files: DataFrame) -> DataFrame:
     has_columns = F.exists("records.sku", F.isnotnull) & F.exists("records.cost", F.isnotnull)
-    verdict = (
-        F.when(F.isnull("records"), "unreadable").when(has_columns, "ok").otherwise("missing_column")
-    )
+    verdict = F.when(F.isnull("records"), "unreadable").when(has_columns, "ok").otherwise("missing_column")
     return (
-        parsed.select(*FILE, F.when(readable, records).alias("records"))
+        files.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
+        .withColumn("document", js.parse_document(F.col("text")))
+        .withColumn("records", _json_records())
         .withColumn("verdict", verdict)
         .select(*FILE, "verdict", F.posexplode_outer("records").alias("place", "record"))
         .select(

@@ -80,40 +80,43 @@ class Landing:
 
     def read_stream(self, source: Input, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an input as a stream of the files that appear in its folder."""
-        found = self._locate(source)
-        if found is None:
+        suffix = self._suffix(source)
+        if suffix is None:
             raise FileNotFoundError(f"{self.folder} has no folder to stream {source.name} from")
         reader = self.spark.readStream.option("mode", "FAILFAST")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self.restrict(reader.load(*found, ddl(source.columns)))
+        return self.restrict(reader.load(self._path(source, suffix), FORMATS[suffix], ddl(source.columns)))
 
     def append(self, source: Input, rows: DataFrame, suffix: str = "parquet") -> None:
-        """Land more rows of an input, as new files in its folder."""
+        """Land more rows as new files in an input's folder. `suffix` is the format of a new input."""
+        suffix = self._suffix(source) or suffix
         conform(rows, source.columns, f"A batch for {source.name}").write.save(
-            f"{self.folder}/{source.name}.{suffix}",
+            self._path(source, suffix),
             FORMATS[suffix],
             "append",
             timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         )
 
-    def _locate(self, source: Input) -> tuple[str, str] | None:
-        """The path and format of an input, if it is there."""
-        for suffix, file_format in FORMATS.items():
-            path = f"{self.folder}/{source.name}.{suffix}"
-            if files.exists(self.spark, path):
-                return path, file_format
-        return None
+    def _path(self, source: Input, suffix: str) -> str:
+        return f"{self.folder}/{source.name}.{suffix}"
+
+    def _suffix(self, source: Input) -> str | None:
+        """The format in which an input is there, if it is."""
+        found = [suffix for suffix in FORMATS if files.exists(self.spark, self._path(source, suffix))]
+        if len(found) > 1:
+            raise ValueError(f"{self.folder} has {source.name} in more than one format")
+        return found[0] if found else None
 
     def _scan(self, source: Input) -> DataFrame:
-        found = self._locate(source)
-        if found is None:
+        suffix = self._suffix(source)
+        if suffix is None:
             log.info("%s has no %s", self.folder, source.name)
             return empty_frame(self.spark, source.columns)
-        path, file_format = found
-        rows = self.spark.read.load(path, file_format, ddl(source.columns), mode="FAILFAST")
+        path = self._path(source, suffix)
+        rows = self.spark.read.load(path, FORMATS[suffix], ddl(source.columns), mode="FAILFAST")
         needs_parsing = "body" in source.columns or "content" in source.columns
-        return self._spread(rows, path) if needs_parsing and file_format == "parquet" else rows
+        return self._spread(rows, path) if needs_parsing and suffix == "parquet" else rows
 
     def _spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Deal out the rows of a few files that would otherwise be parsed by only a few cores.

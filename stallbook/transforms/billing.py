@@ -40,15 +40,17 @@ LABEL_KEYWORDS = {
 BILL = [*RUN, "period"]
 
 
+@cache
+def _period_keys() -> Column:
+    shape = "array<struct<period: struct<key: variant>>>"
+    entries = F.coalesce(js.member("$.results", shape), js.member("$", shape))
+    return F.array_compact(F.transform(entries, lambda entry: js.filled_text(entry["period"]["key"])))
+
+
 def official_period_keys(landing: Landing) -> DataFrame:
     """The distinct period keys that ML listed to each run, over all billing groups, junk too."""
-    shape = "array<struct<period: struct<key: variant>>>"
-    keys = F.transform(
-        F.coalesce(js.member("$.results", shape), js.member("$", shape)),
-        lambda entry: js.filled_text(entry["period"]["key"]),
-    )
-    responses = current_responses(landing, BILLING_RESPONSES, "periods", keys=keys)
-    return responses.select(*RUN, F.explode(F.array_compact("keys")).alias("key")).distinct()
+    responses = current_responses(landing, BILLING_RESPONSES, "periods", keys=_period_keys())
+    return responses.select(*RUN, F.explode("keys").alias("key")).distinct()
 
 
 def select_periods(landing: Landing) -> DataFrame:
@@ -119,24 +121,29 @@ def billing_charges(landing: Landing) -> DataFrame:
     )
 
 
+@cache
+def _type_by_code() -> Column:
+    return F.coalesce(*[F.when(F.col("_code").isin(*codes), name) for name, codes in TYPE_CODES.items()])
+
+
+@cache
+def _type_by_label() -> Column:
+    matches = [
+        F.when(reduce(or_, map(F.col("_label").contains, keywords)), name)
+        for name, keywords in LABEL_KEYWORDS.items()
+    ]
+    return F.coalesce(*matches)
+
+
 def classify(charges: DataFrame) -> DataFrame:
     """Add `cost_type`, by type code or else by label, what it was `matched_by`, and the `cost`.
 
-    The cost is the amount without its sign, since bills show charges with either sign.
+    The cost is the amount without its sign, so credits raise costs too.
     """
-    by_type = F.coalesce(
-        *[F.when(F.col("_code").isin(*codes), name) for name, codes in TYPE_CODES.items()]
-    )
-    by_label = F.coalesce(
-        *[
-            F.when(reduce(or_, map(F.col("_label").contains, keywords)), name)
-            for name, keywords in LABEL_KEYWORDS.items()
-        ]
-    )
-    matched_by = F.when(by_type.isNotNull(), "type").when(F.isnotnull("cost_type"), "label")
+    matched_by = F.when(F.isnotnull(_type_by_code()), "type").when(F.isnotnull("cost_type"), "label")
     return (
         charges.withColumns({"_code": F.upper(strip("charge_type")), "_label": F.lower("label")})
-        .withColumn("cost_type", F.coalesce(by_type, by_label))
+        .withColumn("cost_type", F.coalesce(_type_by_code(), _type_by_label()))
         .withColumns({"matched_by": matched_by, "cost": or_zero(F.abs("amount"))})
         .drop("_code", "_label")
     )

@@ -1,4 +1,4 @@
-"""The star schema without a warehouse: tables that are derived or held in intermediate storage."""
+"""Readers of the star schema other than a warehouse: derived, narrowed or saved tables."""
 
 from collections.abc import Sequence
 from functools import cached_property
@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from stallbook.channels import MARKETPLACES, ChannelRegistry
+from stallbook.functions.text import is_store
 from stallbook.scratch import materialize, materialize_all
 from stallbook.sources.inputs import COST_FILES, STORED_PRODUCTS
 from stallbook.sources.landing import Landing
@@ -45,6 +46,17 @@ class LandedTables:
         return products.apply_costs(merged, products.merge_cost_sources(entries))
 
 
+class StoreTables:
+    """One store's rows of another reader."""
+
+    def __init__(self, source: TableReader, store_name: str) -> None:
+        self.source = source
+        self.store_name = store_name
+
+    def read(self, table: Table) -> DataFrame:
+        return self.source.read(table).where(is_store(self.store_name))
+
+
 class SavedTables:
     """Some tables of another reader, computed once and side by side, for repeated use."""
 

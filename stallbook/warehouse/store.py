@@ -77,7 +77,7 @@ class Warehouse:
         self.merge(table, keys, lambda stored: table.merged(rows, stored))
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
-        """Delete the stored rows that match `scope` on its columns, and insert `rows`."""
+        """Delete the stored rows that match `scope` on its columns; insert `rows`, which lie in it."""
         self.merge(table, scope, lambda stored: replace(stored, scope, table.conform(rows)))
 
     def merge(

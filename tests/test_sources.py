@@ -60,6 +60,16 @@ def test_json_lines_round_trip(spark, awkward, tmp_path):
     assert tuples_of(copy.read(AD_RESPONSES)) == tuples_of(original)
 
 
+def test_an_input_keeps_to_one_format(spark, awkward, tmp_path):
+    runs, landing = awkward.landing().read(EXTRACT_RUNS), Landing(spark, str(tmp_path))
+    landing.append(EXTRACT_RUNS, runs, "jsonl")
+    landing.append(EXTRACT_RUNS, runs)
+    assert landing.read(EXTRACT_RUNS).count() == 2 * runs.count()
+    (tmp_path / "extract_runs.parquet").mkdir()
+    with pytest.raises(ValueError, match="more than one format"):
+        landing.read(EXTRACT_RUNS)
+
+
 def test_a_store_is_found_however_its_name_is_typed(inputs):
     landing = inputs.run(1, "\tLOJA ").run(2, "other").landing()
     assert tuples_of(landing.for_store(" Loja\xa0").read(EXTRACT_RUNS), "run_id") == [(1,)]
