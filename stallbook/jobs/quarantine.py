@@ -9,7 +9,7 @@ from stallbook.operators.frames import union_all
 from stallbook.sources import cost_files
 from stallbook.sources.inputs import RUN, Feed
 from stallbook.sources.landing import Landing
-from stallbook.sources.responses import inspected_responses
+from stallbook.sources.responses import inspect_feeds
 from stallbook.transforms.orders import OrderBatch, rejection
 from stallbook.warehouse import Warehouse
 from stallbook.warehouse.tables import (
@@ -36,7 +36,7 @@ def quarantine_responses(warehouse: Warehouse, landing: Landing, feeds: Iterable
     """Store the responses of these feeds that are not good, with their raw bodies."""
     feeds = list(feeds)
     if feeds:
-        bad = inspected_responses(landing, feeds).where("reason IS NOT NULL")
+        bad = inspect_feeds(landing, feeds).where("reason IS NOT NULL")
         warehouse.upsert(QUARANTINED_RESPONSES, bad)
 
 

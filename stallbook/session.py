@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Estimates from compressed JSON run far too low, so mostly broadcast only what was measured.
+    "spark.sql.autoBroadcastJoinThreshold": "2m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # A row can hold a body of hundreds of kilobytes, so the default batch of 4096 is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams checkpoint a few frames per batch; let Spark drop those no plan refers to any more.

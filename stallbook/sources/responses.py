@@ -27,7 +27,7 @@ ENVELOPE_COLUMNS = {
 }
 
 REQUEST = ["feed", "tenant", "run_id", "request"]
-"""What identifies a request among `envelopes`."""
+"""What identifies a request in the envelope layout."""
 
 
 @cache
@@ -65,23 +65,25 @@ def current_responses(landing: Landing, feed: Feed, *endpoints: str, **fields: C
     return keep_last(read, feed.request_key, ["fetch_seq"])
 
 
-def envelopes(responses: DataFrame, feed: Feed, *more: str) -> DataFrame:
-    """Responses in a layout common to all feeds, with the request columns as one JSON text."""
+def inspect_responses(responses: DataFrame, feed: Feed, *more: str) -> DataFrame:
+    """Responses with their `reason`, in the envelope layout that is common to all feeds.
+
+    The request columns become one JSON text. `more` names other columns to keep.
+    """
     common = {"feed": F.lit(feed.name), "request": F.to_json(F.struct(*feed.request))}
-    return responses.withColumns(common).selectExpr(*ENVELOPE_COLUMNS, *more)
+    return parse_responses(responses).withColumns(common).selectExpr(*ENVELOPE_COLUMNS, "reason", *more)
+
+
+def inspect_feeds(landing: Landing, feeds: Iterable[Feed]) -> DataFrame:
+    """`inspect_responses` for all that several feeds have landed, copies included."""
+    return union_all(inspect_responses(landing.read(feed), feed) for feed in feeds)
 
 
 def from_envelopes(rows: DataFrame, feed: Feed) -> DataFrame:
-    """The inverse of `envelopes`, for the rows of one feed."""
+    """One feed's rows among envelopes, in its own layout again."""
     return (
         rows.where(F.col("feed") == feed.name)
         .withColumn("request", F.from_json("request", ddl(feed.request)))
         .select("*", "request.*")
         .select(*feed.columns)
     )
-
-
-def inspected_responses(landing: Landing, feeds: Iterable[Feed]) -> DataFrame:
-    """The `envelopes` of several feeds, copies included, each with its `reason`."""
-    rows = union_all(envelopes(landing.read(feed), feed) for feed in feeds)
-    return parse_responses(rows).drop("document")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stallbook.operators.frames import union_all
 from stallbook.sources.inputs import Feed
 from stallbook.sources.landing import Landing
-from stallbook.sources.responses import envelopes, parse_responses
+from stallbook.sources.responses import inspect_responses
 from stallbook.warehouse import Warehouse
 
 
@@ -35,8 +35,9 @@ def stream_state(warehouse: Warehouse, name: str) -> Warehouse:
 
 def inspected_stream(landing: Landing, feeds: Iterable[Feed], pace: Pace) -> DataFrame:
     """The responses of several feeds as they land, each with the `reason` why it is unusable."""
-    arriving = (envelopes(landing.read_stream(feed, pace.files_per_batch), feed) for feed in feeds)
-    return parse_responses(union_all(arriving)).drop("document")
+    return union_all(
+        inspect_responses(landing.read_stream(feed, pace.files_per_batch), feed) for feed in feeds
+    )
 
 
 def start_stream(

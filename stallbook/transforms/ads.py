@@ -15,6 +15,7 @@ from stallbook.functions.dates import epoch_time, strict_date, utc_day
 from stallbook.functions.money import money, money_sum, or_zero
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
+from stallbook.operators.merge import upsert
 from stallbook.sources.inputs import AD_RESPONSES, RUN
 from stallbook.sources.landing import Landing
 from stallbook.sources.responses import current_responses
@@ -234,15 +235,24 @@ def run_costs(responses: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def merge_costs(offered: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Upsert offered rows, then drop the account totals of days that have campaign rows.
+    """Upsert offered rows, and drop the account totals of days that have campaign rows.
 
-    Without the second step, spend that one run knew only in total and another by campaign would
-    count twice.
+    Otherwise spend that one run knew only in total and another by campaign would count twice. Both
+    happen in one shuffle: an ML campaign row also competes for its day's account slot, beats any
+    total there, and is then discarded.
     """
-    costs = FACT_AD_COST.merged(offered, stored)
-    is_account = F.col("campaign_id") == ACCOUNT_ID
-    campaign_days = costs.where(~is_account).select(*AD_DAY).distinct()
-    return lookup(costs, campaign_days, AD_DAY, "left_anti", condition=is_account)
+    if stored is None:
+        stored = FACT_AD_COST.empty(offered.sparkSession)
+    contenders = [_in_slots(FACT_AD_COST.conform(rows)) for rows in (stored, offered)]
+    winners = upsert(*contenders, [*AD_DAY, "_slot"], ["_is_campaign", *FACT_AD_COST.version])
+    return winners.where("_slot = campaign_id").drop("_slot", "_is_campaign")
+
+
+def _in_slots(costs: DataFrame) -> DataFrame:
+    is_campaign = F.col("campaign_id") != ACCOUNT_ID
+    account_slot = F.when(is_campaign & (F.col("channel_id") == MercadoLivre.channel_id), ACCOUNT_ID)
+    slots = F.array_compact(F.array("campaign_id", account_slot))
+    return costs.withColumns({"_is_campaign": is_campaign, "_slot": F.explode(slots)})
 
 
 def superseded_account_costs(offered: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from stallbook.sources import cost_files
 from stallbook.sources.inputs import AD_RESPONSES, COST_FILES, EXTRACT_RUNS, ML_SHIPMENTS
 from stallbook.sources.landing import Landing
-from stallbook.sources.responses import current_responses, inspected_responses
+from stallbook.sources.responses import current_responses, inspect_feeds
 from tests.builders import workbook
 from tests.helpers import tuples_of
 
@@ -34,7 +34,7 @@ def test_reasons_for_refusing_a_response(inputs):
     ]
     for status, body, _ in cases:
         inputs.respond("ml_shipments", body, status, shipment_id="1")
-    inspected = inspected_responses(inputs.landing(), [ML_SHIPMENTS])
+    inspected = inspect_feeds(inputs.landing(), [ML_SHIPMENTS])
     found = tuples_of(inspected, "fetch_seq", "http_status", "body", "reason")
     assert [row[1:] for row in found] == cases
 
