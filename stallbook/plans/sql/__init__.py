@@ -32,6 +32,7 @@ READERS = {
     "epoch": "(CASE WHEN @ BETWEEN -62135596800 AND 253402300799 THEN epoch_ms(@ * 1000) END)",
     "utc": "make_timestamp(epoch_us(@))",
     "month": "CAST(date_trunc('month', @) AS DATE)",
+    "exported": "TRY_CAST(CAST(@ AS VARCHAR) AS DECIMAL(18,2))",
     "money": "CAST(round(@, 2) AS DECIMAL(18,2))",
     "money_sum": "CAST(round(coalesce(sum(@), 0), 2) AS DECIMAL(18,2))",
 }

@@ -11,7 +11,8 @@ WITH by_campaign AS (
 )
 SELECT DISTINCT ON (tenant, metric_date, campaign_id)
     tenant, metric_date, campaign_id, campaign_name, impressions, clicks,
-    {money(cost)} AS cost, {money(revenue)} AS revenue, run_id, campaign_id = 'CONSOLIDADO' AS is_account
+    {money(cost)} AS cost, {money(revenue)} AS revenue,
+    run_id, request_day, campaign_id = 'CONSOLIDADO' AS is_account
 FROM offered
 JOIN ml_advertisers USING (tenant, run_id)
 WHERE advertiser_id IS NOT NULL AND metric_date IS NOT NULL
