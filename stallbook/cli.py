@@ -53,7 +53,7 @@ REPORTS = {
 AUDITS = {
     "responses": audit.audit_responses,
     "constraints": audit.audit_constraints,
-    "orphans": audit.audit_references,
+    "orphans": audit.audit_orphans,
 }
 STREAMS = {
     "responses": responses.stream_landed_responses,

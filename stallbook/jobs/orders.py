@@ -31,7 +31,7 @@ from stallbook.warehouse.tables import (
     Table,
 )
 
-# Parents go before their children, so that no reference dangles wherever a load stops.
+# Parents go before their children, so that no foreign key dangles wherever a load stops.
 WRITE_STEPS = ((DIM_CUSTOMER, DIM_LISTING), (FACT_ORDER,), (FACT_ORDER_ITEM, FACT_FEE))
 
 
@@ -101,7 +101,7 @@ def consecutive_batches(batch: OrderBatch, count: int) -> list[OrderBatch]:
 
 
 def report_violations(warehouse: Warehouse, tables: SavedTables) -> None:
-    """Record the rows that break a key, required column, width or reference.
+    """Record the rows that break a key, required column, width or foreign key.
 
     They are loaded all the same: Parquet has no such limits, and dropping them would lose sales.
     Only fees need their key checked, since the other tables are grouped by theirs.

@@ -15,29 +15,29 @@ def ml_advertisers(spark: SparkSession, folder: str) -> DataFrame:
     """Each run that asked for its ML advertising account, with the account it found, if any."""
     landing = Landing(spark, folder)
     asking = landing.read(AD_RESPONSES).where("endpoint = 'ml_advertisers'").select(*RUN).distinct()
-    found = ads.advertisers(ads.read_responses(landing))
+    found = ads.advertisers(ads.read_responses(landing, "ml_advertisers"))
     return asking.join(found, RUN, "left").fillna({"shape": "none"})
 
 
 def ad_campaigns(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's advertising campaigns on both marketplaces."""
-    responses = ads.read_responses(Landing(spark, folder))
+    responses = ads.read_responses(Landing(spark, folder), "ml_campaigns", "shopee_campaigns")
     return ads.ml_campaigns(responses).unionByName(ads.shopee_campaigns(responses))
 
 
 def ml_ad_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """ML campaign and account records in one layout, whatever their shape and spelling."""
-    return ads.ml_metrics(ads.read_responses(Landing(spark, folder)))
+    return ads.ml_metrics(ads.read_responses(Landing(spark, folder), *ads.ML_METRIC_ENDPOINTS))
 
 
 def shopee_ad_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Shopee campaign records in one layout, whatever their date form and spelling."""
-    return ads.shopee_metrics(ads.read_responses(Landing(spark, folder)))
+    return ads.shopee_metrics(ads.read_responses(Landing(spark, folder), "shopee_campaign_metrics"))
 
 
 def shopee_ads_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's own daily sums per Shopee campaign, before later runs replace earlier ones."""
-    offered = ads.shopee_run_costs(ads.read_responses(Landing(spark, folder)))
+    offered = ads.shopee_run_costs(ads.read_responses(Landing(spark, folder), *ads.SHOPEE_ENDPOINTS))
     return offered.select(*RUN, "metric_date", "campaign_id", "campaign_name", *ads.MEASURES)
 
 

@@ -37,10 +37,11 @@ def order_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
 def ad_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's 15-day windows for Shopee ads, and how many campaigns answered for each."""
     windows = periods.backward_windows(resolve_run_periods(spark, folder))
-    return ads.answered_windows(windows, ads.read_responses(Landing(spark, folder)))
+    responses = ads.read_responses(Landing(spark, folder), "shopee_campaign_metrics")
+    return ads.answered_windows(windows, responses)
 
 
 def ad_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """For each store and day, how many runs asked for ML ad metrics and how many got any."""
     asked = periods.day_spine(resolve_run_periods(spark, folder))
-    return ads.day_coverage(asked, ads.read_responses(Landing(spark, folder)))
+    return ads.day_coverage(asked, ads.read_responses(Landing(spark, folder), *ads.ML_METRIC_ENDPOINTS))

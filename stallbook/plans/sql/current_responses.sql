@@ -1 +1 @@
-SELECT * FROM judged_responses WHERE fetch_seq = current_seq
+SELECT * FROM inspected_responses WHERE fetch_seq = current_seq

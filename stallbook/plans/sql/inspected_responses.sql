@@ -8,7 +8,7 @@ WITH landed AS (
     UNION BY NAME SELECT 'billing_responses' AS feed, * FROM billing_responses
 ), parsed AS (
     SELECT *, CAST(CASE WHEN json_valid(body) THEN body ELSE 'null' END AS JSON) AS doc FROM landed
-), judged AS (
+), inspected AS (
     SELECT *, CASE
         WHEN http_status IS NULL THEN 'no_answer'
         WHEN http_status <> 200 THEN 'http_error'
@@ -20,7 +20,7 @@ WITH landed AS (
 SELECT *,
     max(fetch_seq) FILTER (reason IS NULL) OVER request AS current_seq,
     count(*) OVER request AS attempts
-FROM judged
+FROM inspected
 WINDOW request AS (
     PARTITION BY feed, tenant, run_id, endpoint, page_no, shipment_id, order_sn,
         campaign_id, date_from, date_to, bill_group, period_key

@@ -1,6 +1,6 @@
 WITH answers AS (
     SELECT tenant, run_id, last(doc ORDER BY fetch_seq) FILTER (reason IS NULL) AS doc
-    FROM judged_responses
+    FROM inspected_responses
     WHERE endpoint = 'ml_advertisers'
     GROUP BY ALL
 ), ids AS (

@@ -1,3 +1,3 @@
 SELECT feed, fetch_seq, tenant, run_id, http_status, reason, current_seq IS NOT NULL AS recovered
-FROM judged_responses
+FROM inspected_responses
 WHERE reason IS NOT NULL

@@ -21,7 +21,8 @@ from stallbook.sources.landing import Landing
 from stallbook.sources.responses import current_responses
 from stallbook.warehouse.tables import FACT_AD_COST
 
-ML_ENDPOINTS = ("ml_advertisers", "ml_campaigns", "ml_campaign_metrics", "ml_account_metrics")
+ML_METRIC_ENDPOINTS = ("ml_campaign_metrics", "ml_account_metrics")
+ML_ENDPOINTS = ("ml_advertisers", "ml_campaigns", *ML_METRIC_ENDPOINTS)
 SHOPEE_ENDPOINTS = ("shopee_campaigns", "shopee_campaign_metrics")
 
 # The keys under which each marketplace may send each measure, in order of preference.
@@ -73,6 +74,14 @@ def _campaigns(paths: list[str], id_key: str, name_key: str, unnamed: str) -> Co
     )
 
 
+def _ml_campaigns() -> Column:
+    return _campaigns(["$.results", "$"], "id", "name", ML_UNNAMED)
+
+
+def _shopee_campaigns() -> Column:
+    return _campaigns(["$.response.campaign_list"], "campaign_id", "campaign_name", SHOPEE_UNNAMED)
+
+
 def _measures(record: Column, spellings: Mapping[str, tuple[str, ...]]) -> list[Column]:
     return [
         js.first_present(_READERS[name], [record[key] for key in keys], 0).alias(name)
@@ -109,27 +118,27 @@ def _shopee_records() -> Column:
     return F.transform(js.member("$.response.performance_list", js.records(*keys)), read)
 
 
+# The typed columns of a response, each with the endpoints whose bodies fill it, and its reader.
+_FIELDS = {
+    "advertiser": (("ml_advertisers",), _advertiser),
+    "ml_campaigns": (("ml_campaigns",), _ml_campaigns),
+    "ml_records": (ML_METRIC_ENDPOINTS, _ml_records),
+    "shopee_campaigns": (("shopee_campaigns",), _shopee_campaigns),
+    "shopee_records": (("shopee_campaign_metrics",), _shopee_records),
+}
+
+
 @cache
-def _fields() -> dict[str, Column]:
-    endpoint = F.col("endpoint")
-    ml_campaigns = _campaigns(["$.results", "$"], "id", "name", ML_UNNAMED)
-    shopee_campaigns = _campaigns(
-        ["$.response.campaign_list"], "campaign_id", "campaign_name", SHOPEE_UNNAMED
-    )
-    is_ml_metrics = endpoint.isin("ml_campaign_metrics", "ml_account_metrics")
-    return {
-        "advertiser": F.when(endpoint == "ml_advertisers", _advertiser()),
-        "campaigns": F.when(endpoint == "ml_campaigns", ml_campaigns).when(
-            endpoint == "shopee_campaigns", shopee_campaigns
-        ),
-        "ml_records": F.when(is_ml_metrics, _ml_records()),
-        "shopee_records": F.when(endpoint == "shopee_campaign_metrics", _shopee_records()),
-    }
+def _field(name: str) -> Column:
+    endpoints, read = _FIELDS[name]
+    return F.when(F.col("endpoint").isin(*endpoints), read())
 
 
 def read_responses(landing: Landing, *endpoints: str) -> DataFrame:
     """The current ad responses, of all endpoints by default, with their bodies as typed columns."""
-    return current_responses(landing, AD_RESPONSES, *endpoints, **_fields())
+    wanted = set(endpoints or ML_ENDPOINTS + SHOPEE_ENDPOINTS)
+    fields = {name: _field(name) for name, (sources, _) in _FIELDS.items() if wanted & set(sources)}
+    return current_responses(landing, AD_RESPONSES, *endpoints, **fields)
 
 
 def advertisers(responses: DataFrame) -> DataFrame:
@@ -147,7 +156,7 @@ def _listed(responses: DataFrame, endpoint: str, channel_id: int) -> DataFrame:
     last_name = F.max_by("campaign.campaign_name", F.struct("fetch_seq", "position"))
     return (
         responses.where(F.col("endpoint") == endpoint)
-        .select(*RUN, "fetch_seq", F.posexplode("campaigns").alias("position", "campaign"))
+        .select(*RUN, "fetch_seq", F.posexplode(endpoint).alias("position", "campaign"))
         .where("campaign.campaign_id IS NOT NULL")
         .withColumn("channel_id", F.lit(channel_id))
         .groupBy(*RUN, "channel_id", "campaign.campaign_id")
@@ -169,7 +178,7 @@ def ml_metrics(responses: DataFrame) -> DataFrame:
     """One row per ML record of `level` 'campaign' or 'account'. A garbled date is null."""
     level = F.when(F.col("endpoint") == "ml_account_metrics", "account").otherwise("campaign")
     return (
-        responses.where("endpoint IN ('ml_campaign_metrics', 'ml_account_metrics')")
+        responses.where(F.col("endpoint").isin(*ML_METRIC_ENDPOINTS))
         .where("date_to IS NOT NULL")
         .select("*", F.posexplode("ml_records").alias("position", "record"))
         .withColumns({"level": level, "request_day": F.col("date_to")})

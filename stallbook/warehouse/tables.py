@@ -201,7 +201,7 @@ ORDER_TABLES = (DIM_CUSTOMER, DIM_LISTING, FACT_ORDER, FACT_ORDER_ITEM, FACT_FEE
 STAR_SCHEMA = (DIM_CHANNEL, DIM_PRODUCT, *ORDER_TABLES, FACT_AD_COST, FACT_OPERATING_COST)
 
 # Foreign keys, by name: a child table, and the parent whose key it holds.
-REFERENCES = {
+FOREIGN_KEYS = {
     "order_customer": (FACT_ORDER, DIM_CUSTOMER),
     "item_order": (FACT_ORDER_ITEM, FACT_ORDER),
     "item_listing": (FACT_ORDER_ITEM, DIM_LISTING),
