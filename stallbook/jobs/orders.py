@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.jobs.quarantine import quarantine_payloads, quarantine_responses
 from stallbook.operators.frames import union_all
+from stallbook.scratch import materialize
 from stallbook.session import alongside, run_together
 from stallbook.sources.landing import Landing
 from stallbook.transforms import quality
@@ -31,9 +32,6 @@ from stallbook.warehouse.tables import (
     Table,
 )
 
-# Parents go before their children, so that no foreign key dangles wherever a load stops.
-WRITE_STEPS = ((DIM_CUSTOMER, DIM_LISTING), (FACT_ORDER,), (FACT_ORDER_ITEM, FACT_FEE))
-
 
 def load_orders(
     warehouse: Warehouse,
@@ -136,23 +134,33 @@ def load_channels(warehouse: Warehouse, tenants: DataFrame, channels: ChannelReg
 
 
 def _merge(warehouse: Warehouse, batch: OrderBatch, incoming: Mapping[Table, DataFrame]) -> None:
-    """Upsert dimensions and headers, then replace the items and fees of the batch's orders.
+    """Upsert dimensions, then headers, then replace the items and fees of the batch's orders.
 
-    Orders of which the warehouse already holds a later sighting keep their items and fees, so
-    loading an old run again does no harm.
+    Parents go first, so that no foreign key dangles wherever a load stops.
     """
-    outdated = (
-        batch.last_sightings.join(warehouse.read(FACT_ORDER).select(*ORDER, "last_seen"), ORDER)
+    children = [table for table in (FACT_ORDER_ITEM, FACT_FEE) if table in incoming]
+    outdated = _outdated_orders(warehouse, batch) if children else None
+    for step in ((DIM_CUSTOMER, DIM_LISTING), (FACT_ORDER,)):
+        upserts = [partial(warehouse.upsert, table, incoming[table]) for table in step if table in incoming]
+        run_together(warehouse.spark, upserts)
+
+    def replace_children(table: Table) -> None:
+        reloaded = batch.last_sightings.select(*ORDER).join(outdated, ORDER, "left_anti")
+        warehouse.replace(table, reloaded, incoming[table].join(outdated, ORDER, "left_anti"))
+
+    run_together(warehouse.spark, [partial(replace_children, table) for table in children])
+
+
+def _outdated_orders(warehouse: Warehouse, batch: OrderBatch) -> DataFrame:
+    """The batch's orders of which the warehouse holds a later sighting.
+
+    They keep their items and fees, so loading an old run again does no harm.
+    """
+    if not warehouse.current_files(FACT_ORDER):
+        return FACT_ORDER.empty(warehouse.spark).select(*ORDER)
+    stored = warehouse.read_matching(FACT_ORDER, batch.last_sightings.select(*ORDER))
+    return materialize(
+        batch.last_sightings.join(stored.select(*ORDER, "last_seen"), ORDER)
         .where(F.col("last_seen") > F.struct(*LOAD_ORDER))
         .select(*ORDER)
     )
-    reloaded = batch.last_sightings.select(*ORDER).join(outdated, ORDER, "left_anti")
-
-    def write(table: Table) -> None:
-        if table.version:
-            warehouse.upsert(table, incoming[table])
-        else:
-            warehouse.replace(table, reloaded, incoming[table].join(outdated, ORDER, "left_anti"))
-
-    for step in WRITE_STEPS:
-        run_together(warehouse.spark, [partial(write, table) for table in step if table in incoming])

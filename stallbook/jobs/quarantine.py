@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.frames import union_all
+from stallbook.scratch import materialize
 from stallbook.sources import cost_files
 from stallbook.sources.inputs import RUN, Feed
 from stallbook.sources.landing import Landing
@@ -37,7 +38,7 @@ def quarantine_responses(warehouse: Warehouse, landing: Landing, feeds: Iterable
     feeds = list(feeds)
     if feeds:
         bad = inspect_feeds(landing, feeds).where("reason IS NOT NULL")
-        warehouse.upsert(QUARANTINED_RESPONSES, bad)
+        warehouse.upsert(QUARANTINED_RESPONSES, materialize(bad))
 
 
 def quarantine_payloads(warehouse: Warehouse, batch: OrderBatch) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.dates import month_label, utc_day, utc_month
-from stallbook.functions.money import floor_divide, money_sum, ratio
+from stallbook.functions.money import floor_divide, money, money_sum, ratio
 from stallbook.operators.joins import lookup
 from stallbook.operators.running import preceding_sums
 from stallbook.reports.common import known_buyer_orders, live_orders
@@ -155,7 +155,7 @@ def customer_rfm_scores(tables: TableReader) -> DataFrame:
             *CUSTOMER,
             (F.col("last_day") - F.col("recency_value")).cast("int").alias("recency_days"),
             F.col("frequency_value").cast("bigint").alias("order_count"),
-            F.col("spend_value").cast(customers.schema["spend"].dataType).alias("spend"),
+            money(F.col("spend_value")).alias("spend"),
             *[f"{name}_score" for name in measures],
         )
     )

@@ -66,8 +66,8 @@ class Landing:
             raise ValueError(f"Unknown store: {store_name!r}")
         return replace(self, tenant=tenant)
 
-    def from_run(self, run_id: int) -> Landing:
-        """The inputs of this run and later ones. Parquet files of earlier runs are not read."""
+    def from_run(self, run_id: int | None) -> Landing:
+        """The inputs from this run on, or of all runs. Parquet files of earlier runs are not read."""
         return replace(self, first_run_id=run_id)
 
     def unrestricted(self) -> Landing:
