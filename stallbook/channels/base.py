@@ -170,4 +170,5 @@ def nested_lines(orders: DataFrame) -> DataFrame:
 
 
 def fee_id(prefix: str) -> Column:
+    """'<prefix>-<order>-<category>', which stays the same however often an order is reloaded."""
     return F.concat_ws("-", F.lit(prefix), "order_id", "category")

@@ -111,6 +111,8 @@ def _order_charges() -> Column:
 
 
 class MercadoLivre(Channel):
+    """Orders are loaded with or without their shipment, which only affects their freight."""
+
     channel_id = 1
     name = "Mercado Livre"
     feeds = (ML_ORDER_PAGES, ML_SHIPMENTS)

@@ -83,6 +83,8 @@ def _settlement_fields() -> dict[str, Column]:
 
 
 class Shopee(Channel):
+    """Orders are loaded with or without a settlement; only those with one have fees."""
+
     channel_id = 2
     name = "Shopee"
     feeds = (SHOPEE_ORDER_PAGES, SHOPEE_ESCROWS)

@@ -28,6 +28,7 @@ def lacks_cost() -> Column:
 
 
 def live_orders(tables: TableReader) -> DataFrame:
+    """The orders that were not cancelled."""
     return tables.read(FACT_ORDER).where(is_live())
 
 

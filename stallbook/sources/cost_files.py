@@ -65,6 +65,7 @@ def cost_rows(entries: DataFrame) -> DataFrame:
 
 
 def file_verdicts(entries: DataFrame) -> DataFrame:
+    """One row per parsed file, with its verdict."""
     return entries.select(*FILE, "verdict").distinct()
 
 
@@ -80,10 +81,14 @@ def check_files(files: DataFrame) -> DataFrame:
 
 def _workbook_entries(files: DataFrame) -> DataFrame:
     header = F.when(F.col("kind") == SHEET, COST_HEADERS[SHEET]).otherwise(COST_HEADERS[BULK])
-    cells = files.select(*FILE, "content", header.alias("cost_header")).mapInPandas(
-        workbook.cost_cells, workbook.CELL_SCHEMA
+    # pandas gets timestamps as local times, which repeat when clocks go back, so send a number.
+    return (
+        files.select(*FILE, "content", header.alias("cost_header"))
+        .withColumn("saved_at", F.unix_micros("saved_at"))
+        .mapInPandas(workbook.cost_cells, workbook.CELL_SCHEMA)
+        .withColumn("saved_at", F.timestamp_micros("saved_at"))
+        .withColumn("cost", parse_decimal_comma(F.col("cost")))
     )
-    return cells.withColumn("cost", parse_decimal_comma(F.col("cost")))
 
 
 def _first_entry(record: Column, name: str) -> Column:

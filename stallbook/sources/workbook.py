@@ -14,7 +14,7 @@ from xml.etree import ElementTree
 import pandas as pd
 
 CELL_SCHEMA = (
-    "file_id bigint, tenant string, kind string, saved_at timestamp, "
+    "file_id bigint, tenant string, kind string, saved_at bigint, "
     "verdict string, row_no int, sku string, cost string"
 )
 

@@ -27,7 +27,7 @@ def test_clean_sku_strips_and_drops_one_float_suffix(spark):
         "1010003.0": "1010003",
         "  ABC ": "ABC",
         "\tXYZ\n": "XYZ",
-        "\xa0999.0 ": "999",
+        "\xa0999.0\u2003": "999",
         "PROD.5.X": "PROD.5.X",
         "1.0.0": "1.0",
         "10.00": "10.00",

@@ -8,7 +8,7 @@ from stallbook.sources import cost_files
 from stallbook.sources.inputs import AD_RESPONSES, COST_FILES, EXTRACT_RUNS, ML_SHIPMENTS
 from stallbook.sources.landing import Landing
 from stallbook.sources.responses import current_responses, inspect_feeds
-from tests.builders import workbook
+from tests.builders import utc, workbook
 from tests.helpers import tuples_of
 
 
@@ -105,6 +105,13 @@ def test_a_long_workbook_is_read_whole(inputs):
     assert cost_files.cost_rows(parsed(inputs)).count() == 60_002
 
 
+def test_saving_times_survive_the_hour_in_which_clocks_go_back(inputs):
+    times = ["2026-04-04T13:30", "2026-04-04T14:30"]
+    for saved in times:
+        inputs.cost_file("sheet", workbook([["sku", "custo"]]), saved)
+    assert tuples_of(parsed(inputs), "saved_at") == [(utc(saved),) for saved in times]
+
+
 def test_json_costs_take_the_first_of_equal_keys_and_no_decimal_comma(inputs):
     objects = [
         {"sku": "007", " SKU": "later key", "Preco_Custo ": "3.5"},
