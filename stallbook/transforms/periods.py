@@ -234,6 +234,9 @@ def backward_windows(runs: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
 
 
 def day_spine(runs: DataFrame) -> DataFrame:
-    """One row per resolved run and `day` that it asks for."""
+    """One row per resolved run and `day` that it asks for.
+
+    The run log is compact enough to be read by one task, so it is spread before it is multiplied.
+    """
     days = F.explode(F.sequence("day_from", "day_to")).alias("day")
-    return runs.where("day_from <= day_to").select(*RUN, days)
+    return runs.where("day_from <= day_to").repartition(*RUN).select(*RUN, days)
