@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority spelled out, as readers other than Spark need it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     """The number of bytes in a file, or in all files below a folder."""
     file_system, location = _locate(spark, path)
