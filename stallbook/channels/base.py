@@ -43,7 +43,13 @@ MAPPING_COLUMNS = {
         "paid_amount": MONEY,
         "origin": "string",
     },
-    "items": {"line_no": "int", "listing_id": "string", "quantity": "bigint", "unit_price": AMOUNT},
+    "items": {
+        "created_at": "timestamp",
+        "line_no": "int",
+        "listing_id": "string",
+        "quantity": "bigint",
+        "unit_price": AMOUNT,
+    },
     "fees": {"category": "string", "fee_id": "string", "fee_date": "date", "amount": MONEY},
     "listings": {
         "line_no": "int",
@@ -165,8 +171,8 @@ def buyers(orders: DataFrame) -> DataFrame:
 
 def nested_lines(orders: DataFrame) -> DataFrame:
     """The items and listings mappings for payloads that hold an array of standard `lines`."""
-    exploded = orders.selectExpr(*PAYLOAD, "posexplode(lines) AS (line_no, line)")
-    return exploded.selectExpr(*PAYLOAD, "line_no", "line.*")
+    exploded = orders.selectExpr(*PAYLOAD, "created_at", "posexplode(lines) AS (line_no, line)")
+    return exploded.selectExpr(*PAYLOAD, "created_at", "line_no", "line.*")
 
 
 def fee_id(prefix: str) -> Column:

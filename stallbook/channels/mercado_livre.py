@@ -17,7 +17,7 @@ from stallbook.channels.base import (
 )
 from stallbook.functions import loose_json as js
 from stallbook.functions.dates import iso_time
-from stallbook.functions.money import AMOUNT, money, or_zero
+from stallbook.functions.money import money, or_zero
 from stallbook.functions.text import cut, strip
 from stallbook.operators.joins import lookup
 from stallbook.sources.inputs import ML_ORDER_PAGES, ML_SHIPMENTS, RUN
@@ -27,6 +27,8 @@ from stallbook.sources.responses import current_responses
 FREIGHT_TYPES = ("shipping_fee", "shipping_cost")
 UNTYPED_FEE = "OUTROS"
 
+_SUM = "decimal(28,6)"
+
 _HEADER_SHAPE = """struct<
     id: variant, date_created: variant, status: variant,
     total_amount: variant, paid_amount: variant,
@@ -86,28 +88,37 @@ def _created_at() -> Column:
     return iso_time(F.col("date_created"))
 
 
-def _charge(category: Column, **amounts: Column) -> Column:
-    """One contribution to a ledger row, filed under how it counts: summed, floor or stated."""
-    slots = [
-        amounts.get(slot, F.lit(None)).cast(AMOUNT).alias(slot)
-        for slot in ("summed", "floor", "stated")
-    ]
-    return F.struct(category.alias("category"), *slots)
+def _total(amounts: Column) -> Column:
+    zero = F.lit(0).cast(_SUM)
+    return F.coalesce(F.aggregate(amounts, zero, lambda total, amount: (total + or_zero(amount)).cast(_SUM)), zero)
+
+
+def _charge(category: Column, amount: Column) -> Column:
+    return F.struct(category.alias("category"), amount.alias("amount"))
 
 
 @cache
-def _order_charges() -> Column:
-    def detail(fee: Column) -> Column:
-        freight = _charge(F.lit(FREIGHT), summed=fee["amount"])
-        other = _charge(F.upper(fee["type"]), stated=fee["amount"])
-        return F.when(fee["type"].isin(*FREIGHT_TYPES), freight).otherwise(other)
-
-    groups = F.array(
-        F.array(_charge(F.lit(FREIGHT), floor=F.col("shipping_cost"))),
-        F.transform("lines.sale_fee", lambda fee: _charge(F.lit(COMMISSION), summed=fee)),
-        F.transform("fee_details", detail),
-    )
-    return F.flatten(F.array_compact(groups))
+def _stated_fees() -> Column:
+    """The fees that are not freight, each under its upper-cased type."""
+    others = F.filter(F.coalesce("fee_details", F.array()), lambda fee: ~fee["type"].isin(*FREIGHT_TYPES))
+    return F.transform(others, lambda fee: _charge(F.upper(fee["type"]), fee["amount"]))
+
+
+@cache
+def _ledger() -> Column:
+    """An order's charges, one per category. They are summed within its row, without a shuffle."""
+    freight = _total(F.filter("fee_details", lambda fee: fee["type"].isin(*FREIGHT_TYPES))["amount"])
+
+    def charge(category: Column) -> Column:
+        stated = F.filter("stated", lambda fee: fee["category"] == category)
+        amount = (
+            F.when(F.size(stated) > 0, _total(stated["amount"]))
+            .when(category == COMMISSION, _total(F.col("lines.sale_fee")))
+            .otherwise(F.greatest(freight, "shipping_cost"))
+        )
+        return _charge(category, amount)
+
+    return F.transform(F.array_union(F.lit([COMMISSION, FREIGHT]), "stated.category"), charge)
 
 
 class MercadoLivre(Channel):
@@ -161,12 +172,10 @@ class MercadoLivre(Channel):
         order's own time zone.
         """
         fee_date = F.substring("date_created", 1, 10).try_cast("date").alias("fee_date")
-        computed = F.greatest(or_zero(F.sum("summed")), F.max("floor"))
         return (
             self.with_shipping_cost(orders)
-            .select(*PAYLOAD, fee_date, F.inline(_order_charges()))
-            .groupBy(*PAYLOAD, "fee_date", "category")
-            .agg(F.coalesce(F.sum("stated"), computed).alias("amount"))
+            .withColumn("stated", _stated_fees())
+            .select(*PAYLOAD, fee_date, F.inline(_ledger()))
             .where("amount != 0")
             .withColumns({"amount": money(F.col("amount")), "fee_id": fee_id("ML")})
         )

@@ -7,9 +7,10 @@ from datetime import datetime, timezone
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stallbook.channels import MARKETPLACES
-from stallbook.extract.client import Client
+from stallbook.extract.client import DONE, Client
 from stallbook.extract.fetch import fetch_responses
 from stallbook.functions.text import is_store
 from stallbook.jobs import ads, audit, billing, incremental, orders, products, refresh
@@ -21,7 +22,7 @@ from stallbook.sources.landing import Landing
 from stallbook.streaming import costs, facts, responses
 from stallbook.streaming.runner import Pace
 from stallbook.transforms.orders import OrderBatch
-from stallbook.transforms.periods import Period
+from stallbook.transforms.periods import DEFAULT_LOOKBACK_DAYS, Period
 from stallbook.transforms.star import StoreTables
 from stallbook.warehouse import Warehouse, publish
 from stallbook.warehouse.database import SqliteFiles
@@ -82,6 +83,10 @@ class Invocation(argparse.Namespace):
         warehouse = self.open_warehouse()
         return warehouse if self.store is None else StoreTables(warehouse, self.store)
 
+    def store_cost_lists(self) -> None:
+        if self.cost_folder is not None:
+            products.store_cost_lists(self.open_warehouse(), self.cost_folder, self.store)
+
     def deliver(self, rows: DataFrame) -> None:
         if self.output is None:
             rows.show(truncate=False)
@@ -112,21 +117,26 @@ def instant(typed: str) -> datetime:
 
 def _refresh(call: Invocation) -> None:
     """load orders, products, costs, ads and bills into the nine tables"""
-    outcome = refresh.refresh_warehouse(
-        call.spark,
-        call.input,
-        call.warehouse,
-        call.store,
-        call.period,
-        incremental=call.incremental,
-        first_run_id=call.from_run,
-    )
+    call.store_cost_lists()
+    target = (call.spark, call.input, call.warehouse, call.store)
+    if call.incremental:
+        outcome = refresh.refresh_daily(*target, call.days, first_run_id=call.from_run)
+    else:
+        outcome = refresh.refresh_warehouse(*target, call.period, first_run_id=call.from_run)
     outcome.raise_failures()
 
 
+def _runs(call: Invocation) -> None:
+    """load each new run's orders and products in the mode that it asked for"""
+    call.store_cost_lists()
+    call.deliver(incremental.load_logged_runs(call.open_warehouse(), call.open_landing()))
+
+
 def _backfill(call: Invocation) -> None:
     """load the orders, ads and bills between two days"""
-    outcome = refresh.backfill(call.open_warehouse(), call.open_landing(), call.start, call.end)
+    outcome = refresh.backfill(
+        call.open_warehouse(), call.open_landing(), call.start, call.end, with_products=call.with_products
+    )
     outcome.raise_failures()
 
 
@@ -139,17 +149,23 @@ def _orders(call: Invocation) -> None:
 def _restate(call: Invocation) -> None:
     """reload the orders of the trailing days"""
     restated = incremental.restate_orders(
-        call.open_warehouse(), call.open_landing(), call.days, call.as_of
+        call.open_warehouse(), call.open_landing(), call.days, call.as_of, with_products=call.with_products
     )
     restated.groupBy("action").count().show()
 
 
 def _products(call: Invocation) -> None:
     """merge sold products and apply the latest cost lists"""
+    call.store_cost_lists()
     landing = call.open_landing()
     products.refresh_products(call.open_warehouse(), landing, OrderBatch.landed(landing).listings)
 
 
+def _costs(call: Invocation) -> None:
+    """update product costs from the workbook and JSON list in each store's folder"""
+    products.ingest_cost_folders(call.open_warehouse(), call.cost_folder, call.store)
+
+
 def _bulk_costs(call: Invocation) -> None:
     """update product costs from a folder of bulk price workbooks"""
     workbooks = cost_files.read_cost_folder(call.spark, call.workbooks, cost_files.BULK)
@@ -201,7 +217,11 @@ def _query(call: Invocation) -> None:
 
 def _fetch(call: Invocation) -> None:
     """fetch and land the responses that logged runs still lack"""
-    fetch_responses(call.open_landing(), Client(call.accounts), call.connections)
+    log = fetch_responses(call.open_landing(), Client(call.accounts), call.connections)
+    unfinished = log.where(F.col("outcome") != DONE)
+    if not unfinished.isEmpty():
+        unfinished.show(truncate=False)
+        raise RuntimeError(f"{unfinished.count()} calls did not finish; the next fetch tries them again")
 
 
 def _publish(call: Invocation) -> None:
@@ -214,12 +234,14 @@ def _publish(call: Invocation) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    reads, stores, dated, connects, shows = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    reads, stores, dated, costed, sells, connects, shows = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     reads.add_argument("--input", required=True, help="the landing folder")
     reads.add_argument("--from-run", type=int, help="skip the input of earlier runs unread")
     stores.add_argument("--warehouse", required=True, help="the warehouse folder")
     stores.add_argument("--store", help="one store's name; all stores by default")
     dated.add_argument("--period", type=period, help="DAYS or START,END; everything by default")
+    costed.add_argument("--cost-folder", help="first take in the cost lists in its folder per store")
+    sells.add_argument("--with-products", action="store_true", help="then merge sold products and apply costs")
     connects.add_argument("--connections", type=int, default=8)
     shows.add_argument("--output", help="a new Parquet folder; by default, show the first rows")
 
@@ -231,16 +253,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = job("refresh", _refresh, reads, stores, dated)
-    command.add_argument("--incremental", action="store_true", help="take orders by cursor")
-    command = job("backfill", _backfill, reads, stores)
+    command = job("refresh", _refresh, reads, stores, costed)
+    mode = command.add_mutually_exclusive_group()
+    mode.add_argument("--period", type=period, help="DAYS or START,END; everything by default")
+    mode.add_argument("--incremental", action="store_true", help="new runs only: orders by cursor")
+    command.add_argument("--days", type=int, default=DEFAULT_LOOKBACK_DAYS, help="of ads and bills, if incremental")
+    job("runs", _runs, reads, stores, costed, shows)
+    command = job("backfill", _backfill, reads, stores, sells)
     command.add_argument("start")
     command.add_argument("end")
     job("orders", _orders, reads, stores, dated).add_argument("--channel", action="append")
-    command = job("restate", _restate, reads, stores)
+    command = job("restate", _restate, reads, stores, sells)
     command.add_argument("--days", type=int, required=True)
     command.add_argument("--as-of", type=instant, help="each store's latest run by default")
-    job("products", _products, reads, stores)
+    job("products", _products, reads, stores, costed)
+    job("costs", _costs, stores).add_argument("cost_folder", help="has a folder per store")
     job("bulk-costs", _bulk_costs, stores).add_argument("workbooks", help="has a folder per store")
     job("ml-ads", _ml_ads, reads, stores, dated)
     job("shopee-ads", _shopee_ads, reads, stores, dated).add_argument("--zone", default="UTC")

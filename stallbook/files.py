@@ -21,17 +21,10 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """The number of bytes in a file, or in all files below a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
-def list_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """The name and size of every file that matches a glob pattern."""
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The name of every file or folder that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location) or []
-    return {status.getPath().getName(): status.getLen() for status in found}
+    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

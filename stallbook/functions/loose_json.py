@@ -17,7 +17,6 @@ from stallbook.functions.money import parse_amount, parse_whole
 
 Reader = Callable[[Column], Column]
 
-_END_MARK = "end of body"
 # Integers beyond 64 bits are held as wide decimals; a narrower decimal was written with a fraction.
 _TEXT_TYPES = r"\A(?:STRING|BIGINT|DECIMAL\((?:19|[23]\d),0\))\z"
 
@@ -29,13 +28,18 @@ def parse_document(body: Column) -> Column:
     it, which would parse each body several times. Spark's parser stops after the first value, so
     the body is wrapped in a list with an end mark, which `is_whole` looks for.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))
+    wrapped = F.concat(F.lit("["), body, F.lit(","), _end_mark(body), F.lit("]"))
     return F.explode(F.array(F.when(body.rlike(r"\A[ \t\r\n]*[\[{]"), F.try_parse_json(wrapped))))
 
 
-def is_whole(document: Column | str = "document") -> Column:
-    """Whether the body was one valid JSON object or list, with nothing after it."""
-    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_END_MARK)
+def is_whole(body: Column, document: Column | str = "document") -> Column:
+    """Whether the body of a document was one valid JSON object or list, with nothing after it."""
+    return F.try_variant_get(document, "$[1]", "string").eqNullSafe(_end_mark(body))
+
+
+def _end_mark(body: Column) -> Column:
+    """The body's own hash, which it cannot very well contain."""
+    return F.xxhash64(body).cast("string")
 
 
 def member(path: str, shape: str = "variant", document: Column | str = "document") -> Column:

@@ -1,5 +1,6 @@
-"""Loading only new orders by cursor, and looking back for what the cursor missed."""
+"""Loading only new runs, by cursor or as each one asked, and looking back for what was missed."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.functions.dates import shift_days
+from stallbook.functions.money import money_sum
 from stallbook.jobs.orders import load_batch, received_orders
-from stallbook.jobs.products import merge_sold_products
+from stallbook.jobs.products import merge_sold_products, refresh_products
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
 from stallbook.scratch import materialize
-from stallbook.sources.inputs import EXTRACT_RUNS
+from stallbook.sources.inputs import EXTRACT_RUNS, RUN
 from stallbook.sources.landing import Landing
 from stallbook.transforms import periods
-from stallbook.transforms.orders import CHANNEL_RUN, ORDER, SIGHTING
+from stallbook.transforms.orders import CHANNEL_RUN, ORDER, OrderBatch
 from stallbook.warehouse import Warehouse
-from stallbook.warehouse.tables import FACT_ORDER, ORDER_CURSOR
+from stallbook.warehouse.tables import DIM_PRODUCT, FACT_ORDER, LOADED_RUNS, ORDER_CURSOR
 
 
 def load_new_orders(
@@ -34,24 +36,29 @@ def load_new_orders(
     products if those are wanted, so a load that stopped is simply redone. A run must have landed
     completely before it is in the run log of a load.
     """
-    runs = landing.read(EXTRACT_RUNS)
-    pending = periods.pending_runs(runs, warehouse.read(ORDER_CURSOR), channels)
-    first_run_id = pending.agg(F.min("run_id")).first()[0]
-    if first_run_id is None:
-        return
-    with received_orders(warehouse, landing.from_run(first_run_id), channels) as received:
-        starts = materialize(periods.incremental_starts(received.sightings, pending))
-        taken = received.transform(partial(_from_start_on, starts)).saved()
-        load_batch(warehouse, taken)
-    if with_products:
-        merge_sold_products(warehouse, landing, taken.listings)
 
-    cursors = (
-        union_all([pending, starts.withColumnRenamed("newest", "cursor")])
-        .groupBy(*ORDER_CURSOR.key)
-        .agg(F.max("cursor").alias("cursor"), F.max("run_id").alias("last_run_id"))
-    )
-    warehouse.upsert(ORDER_CURSOR, cursors)
+    def follow_up(_: DataFrame, taken: OrderBatch) -> None:
+        if with_products:
+            merge_sold_products(warehouse, landing, taken.listings)
+
+    runs = periods.with_choice(landing.read(EXTRACT_RUNS), days=None)
+    _load_pending_runs(warehouse, landing, channels, runs, follow_up)
+
+
+def load_logged_runs(warehouse: Warehouse, landing: Landing, channels: ChannelRegistry = MARKETPLACES) -> DataFrame:
+    """Load each new run in the mode it asked for, then its products, then their costs.
+
+    A look-back or range run takes the orders of its period, and moves the cursor just as an
+    incremental one does. Returns the stored log of all loaded runs: how many payloads each took,
+    and how many orders and products, worth how much, it was the first to bring.
+    """
+
+    def follow_up(pending: DataFrame, taken: OrderBatch) -> None:
+        refresh_products(warehouse, landing, taken.listings)
+        warehouse.upsert(LOADED_RUNS, materialize(_run_totals(warehouse, pending, taken)))
+
+    _load_pending_runs(warehouse, landing, channels, landing.read(EXTRACT_RUNS), follow_up)
+    return warehouse.read(LOADED_RUNS)
 
 
 def restate_orders(
@@ -60,26 +67,82 @@ def restate_orders(
     days: int,
     as_of: datetime | None = None,
     channels: ChannelRegistry = MARKETPLACES,
+    with_products: bool = False,
 ) -> DataFrame:
     """Reload the latest state of the orders created in the `days` up to `as_of`.
 
-    Without `as_of`, each store looks back from the start of its latest run. Returns the stored
-    orders with the `action` taken on each: 'inserted', 'changed', 'same' or 'untouched'.
+    Without `as_of`, each store looks back from the start of its latest run. `with_products` then
+    runs the product job on those orders. Returns the stored orders with the `action` taken on each:
+    'inserted', 'changed', 'same' or 'untouched'.
     """
     if days < 0:
         raise ValueError("The number of days must not be negative")
     before = warehouse.read(FACT_ORDER)
     in_reach = F.col("created_at").between(shift_days("as_of", -days), F.col("as_of"))
     with received_orders(warehouse, landing, channels) as received:
-        chosen = _with_as_of(received.last_sightings, landing, as_of).where(in_reach)
-        restated = received.matching(chosen.select(*SIGHTING)).saved()
+        recent = received.latest.transform(lambda rows: _with_as_of(rows, landing, as_of).where(in_reach).drop("as_of"))
+        restated = recent.ready()
         load_batch(warehouse, restated)
+    if with_products:
+        refresh_products(warehouse, landing, restated.listings)
     return _with_actions(before, warehouse.read(FACT_ORDER), restated.sightings)
 
 
-def _from_start_on(starts: DataFrame, payloads: DataFrame) -> DataFrame:
-    is_new = F.expr("start IS NULL OR created_at >= start")
-    return lookup(payloads, starts, CHANNEL_RUN, "left_semi", is_new)
+def _load_pending_runs(
+    warehouse: Warehouse,
+    landing: Landing,
+    channels: ChannelRegistry,
+    runs: DataFrame,
+    follow_up: Callable[[DataFrame, OrderBatch], None],
+) -> None:
+    """Load the runs past the cursors, hand them and their orders to `follow_up`, and move the cursors."""
+    pending = materialize(periods.pending_runs(periods.resolve_runs(runs), warehouse.read(ORDER_CURSOR), channels))
+    first_run_id = pending.agg(F.min("run_id")).first()[0]
+    if first_run_id is None:
+        return
+    with received_orders(warehouse, landing.from_run(first_run_id), channels) as received:
+        spans = materialize(periods.taken_spans(received.sightings, pending))
+        taken = received.transform(partial(_within_spans, spans)).ready()
+        load_batch(warehouse, taken)
+    follow_up(pending, taken)
+
+    cursors = (
+        union_all([pending, spans.withColumnRenamed("newest", "cursor")])
+        .groupBy(*ORDER_CURSOR.key)
+        .agg(F.max("cursor").alias("cursor"), F.max("run_id").alias("last_run_id"))
+    )
+    warehouse.upsert(ORDER_CURSOR, cursors)
+
+
+def _within_spans(spans: DataFrame, payloads: DataFrame) -> DataFrame:
+    created_at = F.col("created_at")
+    is_taken = created_at.between(F.coalesce("start", created_at), F.coalesce("end", created_at))
+    return lookup(payloads, spans, CHANNEL_RUN, "left_semi", is_taken)
+
+
+def _run_totals(warehouse: Warehouse, pending: DataFrame, taken: OrderBatch) -> DataFrame:
+    """Stored rows remember the run that brought them, so a load that is redone counts the same."""
+    orders = warehouse.read_matching(FACT_ORDER, taken.sightings.select(*ORDER))
+    products = warehouse.read_matching(DIM_PRODUCT, pending.selectExpr("tenant", "run_id AS first_run_id"))
+    counted = [
+        pending.select(*RUN, "mode"),
+        taken.sightings.select(*RUN, "position"),
+        orders.select("tenant", "first_seen.run_id", "order_id", "goods_amount"),
+        products.selectExpr("tenant", "first_run_id AS run_id", "product_id", "unit_cost"),
+    ]
+    return (
+        union_all(counted)
+        .groupBy(*RUN)
+        .agg(
+            F.max("mode").alias("mode"),
+            F.count("position").alias("taken"),
+            F.count("order_id").alias("new_orders"),
+            money_sum("goods_amount").alias("new_goods_amount"),
+            F.count("product_id").alias("new_products"),
+            money_sum("unit_cost").alias("new_unit_costs"),
+        )
+        .where("mode IS NOT NULL")
+    )
 
 
 def _with_as_of(sightings: DataFrame, landing: Landing, as_of: datetime | None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.jobs.quarantine import quarantine_payloads, quarantine_responses
 from stallbook.operators.frames import union_all
-from stallbook.scratch import materialize
+from stallbook.scratch import stage
 from stallbook.session import alongside, run_together
 from stallbook.sources.landing import Landing
 from stallbook.transforms import quality
@@ -43,9 +43,9 @@ def load_orders(
 
     Returns the batch that was loaded, from which the product job takes its listings.
     """
-    with received_orders(warehouse, landing, channels) as batch:
+    with received_orders(warehouse, landing, channels, loaded_whole=period is None) as batch:
         if period is not None:
-            batch = batch.where(period.has_instant("created_at"))
+            batch = batch.where(period.has_instant("created_at")).ready()
         load_batch(warehouse, batch)
     return batch
 
@@ -65,14 +65,20 @@ def refresh_store(
 
 @contextmanager
 def received_orders(
-    warehouse: Warehouse, landing: Landing, channels: ChannelRegistry
+    warehouse: Warehouse, landing: Landing, channels: ChannelRegistry, loaded_whole: bool = False
 ) -> Iterator[OrderBatch]:
     """The landed orders, parsed once. What is unusable or missing is recorded while they load."""
-    with alongside(landing.spark, partial(quarantine_responses, warehouse, landing, channels.feeds)):
-        batch = OrderBatch.landed(landing, channels).saved()
-        reports = (quarantine_payloads, report_detail_gaps)
-        with alongside(landing.spark, *[partial(report, warehouse, batch) for report in reports]):
-            yield batch
+    landing = landing.parsing_once()
+    with alongside(landing.spark, *[channel(landing).side_responses for channel in channels]):
+        landed = OrderBatch.landed(landing, channels)
+        batch = landed.ready() if loaded_whole else landed.saved()
+
+    def report_responses() -> None:
+        report_detail_gaps(warehouse, batch)
+        quarantine_responses(warehouse, landing, channels.feeds)
+
+    with alongside(landing.spark, partial(quarantine_payloads, warehouse, batch), report_responses):
+        yield batch
 
 
 def load_batch(warehouse: Warehouse, batch: OrderBatch) -> None:
@@ -138,29 +144,28 @@ def _merge(warehouse: Warehouse, batch: OrderBatch, incoming: Mapping[Table, Dat
 
     Parents go first, so that no foreign key dangles wherever a load stops.
     """
-    children = [table for table in (FACT_ORDER_ITEM, FACT_FEE) if table in incoming]
-    outdated = _outdated_orders(warehouse, batch) if children else None
-    for step in ((DIM_CUSTOMER, DIM_LISTING), (FACT_ORDER,)):
-        upserts = [partial(warehouse.upsert, table, incoming[table]) for table in step if table in incoming]
-        run_together(warehouse.spark, upserts)
-
-    def replace_children(table: Table) -> None:
-        reloaded = batch.last_sightings.select(*ORDER).join(outdated, ORDER, "left_anti")
-        warehouse.replace(table, reloaded, incoming[table].join(outdated, ORDER, "left_anti"))
-
-    run_together(warehouse.spark, [partial(replace_children, table) for table in children])
-
-
-def _outdated_orders(warehouse: Warehouse, batch: OrderBatch) -> DataFrame:
+    dimensions = [table for table in (DIM_CUSTOMER, DIM_LISTING) if table in incoming]
+    run_together(warehouse.spark, [partial(warehouse.upsert, table, incoming[table]) for table in dimensions])
+    has_history = bool(warehouse.partitions(FACT_ORDER))
+    merged = warehouse.upsert(FACT_ORDER, incoming[FACT_ORDER]) if FACT_ORDER in incoming else None
+    children = {table: incoming[table] for table in (FACT_ORDER_ITEM, FACT_FEE) if table in incoming}
+    if not children:
+        return
+    reloaded = batch.latest.sightings.select(*ORDER)
+    if has_history:
+        outdated = _outdated_orders(batch, merged or warehouse.read_matching(FACT_ORDER, reloaded))
+        reloaded = reloaded.join(outdated, ORDER, "left_anti")
+        children = {table: rows.join(outdated, ORDER, "left_anti") for table, rows in children.items()}
+    run_together(warehouse.spark, [partial(warehouse.replace, table, reloaded, children[table]) for table in children])
+
+
+def _outdated_orders(batch: OrderBatch, stored: DataFrame) -> DataFrame:
     """The batch's orders of which the warehouse holds a later sighting.
 
     They keep their items and fees, so loading an old run again does no harm.
     """
-    if not warehouse.current_files(FACT_ORDER):
-        return FACT_ORDER.empty(warehouse.spark).select(*ORDER)
-    stored = warehouse.read_matching(FACT_ORDER, batch.last_sightings.select(*ORDER))
-    return materialize(
-        batch.last_sightings.join(stored.select(*ORDER, "last_seen"), ORDER)
+    return stage(
+        batch.latest.sightings.join(stored.select(*ORDER, "last_seen"), ORDER)
         .where(F.col("last_seen") > F.struct(*LOAD_ORDER))
         .select(*ORDER)
     )

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.frames import union_all
-from stallbook.scratch import materialize
 from stallbook.sources import cost_files
 from stallbook.sources.inputs import RUN, Feed
 from stallbook.sources.landing import Landing
-from stallbook.sources.responses import inspect_feeds
+from stallbook.sources.responses import unusable_responses
 from stallbook.transforms.orders import OrderBatch, rejection
 from stallbook.warehouse import Warehouse
 from stallbook.warehouse.tables import (
@@ -34,11 +33,12 @@ def _rejects(rows: DataFrame, kind: str, place: Sequence[str], reason: Column) -
 
 
 def quarantine_responses(warehouse: Warehouse, landing: Landing, feeds: Iterable[Feed]) -> None:
-    """Store the responses of these feeds that are not good, with their raw bodies."""
-    feeds = list(feeds)
-    if feeds:
-        bad = inspect_feeds(landing, feeds).where("reason IS NOT NULL")
-        warehouse.upsert(QUARANTINED_RESPONSES, materialize(bad))
+    """Store the responses of these feeds that are not good, with their raw bodies.
+
+    Call it with a landing that is `parsing_once`, after the job has read the good ones from it.
+    """
+    if bad := [unusable_responses(landing, feed) for feed in feeds]:
+        warehouse.upsert(QUARANTINED_RESPONSES, union_all(bad))
 
 
 def quarantine_payloads(warehouse: Warehouse, batch: OrderBatch) -> None:

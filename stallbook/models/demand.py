@@ -12,26 +12,26 @@ from stallbook.functions.money import floor_divide
 from stallbook.scratch import materialize
 from stallbook.transforms.products import PRODUCT
 
-HISTORY_SPANS = 4
-"""How many horizons of past sales a forecast looks at."""
-
 _FEATURES = ["recent_units", "earlier_units", "recent_orders", "earlier_orders"]
 
 
-def forecast_units(sales: DataFrame, cut_off: datetime, horizon_days: int) -> DataFrame:
+def forecast_units(sales: DataFrame, cut_off: datetime, horizon_days: int, history_spans: int = 4) -> DataFrame:
     """Forecast the units of the `horizon_days` from `cut_off`, for each product sold before it.
 
     Time is cut into spans of one horizon, numbered from 0 at the cut-off. One linear model for all
     products learns how span -1 followed from the spans before it, and is then moved on by a span.
     Order counts are among its inputs because one bulk purchase says little about the next month.
+    A forecast weighs the last `history_spans`; raise that for products that sell steadily but seldom.
     `actual_units` is returned for comparison, as far as such sales are known.
     """
+    if history_spans < 2:
+        raise ValueError("A forecast needs at least two spans of history")
     elapsed = F.unix_micros("created_at") - F.unix_micros(F.lit(cut_off))
     span = floor_divide(elapsed, F.lit(horizon_days * MICROS_PER_DAY)).alias("span")
     spans = materialize(
         sales.groupBy(*PRODUCT, span).agg(F.sum("quantity").alias("units"), F.count("*").alias("orders"))
     )
-    training, scoring = _as_known_before(spans, -1), _as_known_before(spans, 0)
+    training, scoring = (_as_known_before(spans, target, history_spans) for target in (-1, 0))
     forecast = F.col("recent_units") if training.isEmpty() else _fit(training)
     return scoring.select(
         *PRODUCT,
@@ -41,7 +41,7 @@ def forecast_units(sales: DataFrame, cut_off: datetime, horizon_days: int) -> Da
     )
 
 
-def _as_known_before(spans: DataFrame, target: int) -> DataFrame:
+def _as_known_before(spans: DataFrame, target: int, history_spans: int) -> DataFrame:
     """The products sold before span `target`: their sales until then, and their units in it."""
 
     def summed(measure: str, first: int, last: int) -> Column:
@@ -50,7 +50,7 @@ def _as_known_before(spans: DataFrame, target: int) -> DataFrame:
     history = [
         summed(measure, first, last).alias(f"{age}_{measure}")
         for measure in ("units", "orders")
-        for age, first, last in (("recent", -1, -1), ("earlier", -HISTORY_SPANS, -2))
+        for age, first, last in (("recent", -1, -1), ("earlier", -history_spans, -2))
     ]
     return (
         spans.groupBy(*PRODUCT)

@@ -34,6 +34,7 @@ def forecast_product_demand(
     folder: str,
     cut_off: datetime = datetime(2026, 3, 1, tzinfo=timezone.utc),
     horizon_days: int = 28,
+    history_spans: int = 4,
 ) -> DataFrame:
     """Each product's forecast units for the weeks after the cut-off, beside what really sold."""
-    return forecast_units(product_sales(landed_tables(spark, folder)), cut_off, horizon_days)
+    return forecast_units(product_sales(landed_tables(spark, folder)), cut_off, horizon_days, history_spans)

@@ -189,7 +189,7 @@ def refresh_single_store(
     landing, warehouse = Landing(spark, folder), new_warehouse(spark)
     runs = landing.read(EXTRACT_RUNS)
     first_runs = runs.groupBy("tenant").agg(F.min("run_id").alias("run_id"))
-    first_load = OrderBatch.landed(landing).matching(first_runs).saved()
+    first_load = OrderBatch.landed(landing).matching(first_runs).ready()
     order_job.merge_batch(warehouse, first_load, ORDER_TABLES)
 
     if store_name is None:

@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # A row can hold a body of hundreds of kilobytes, so the default batch of 4096 is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A table is read as a list of partition folders; listing a few hundred is not worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams checkpoint a few frames per batch; let Spark drop those no plan refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of an expression takes more JVM calls than building it.

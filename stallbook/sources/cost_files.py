@@ -38,6 +38,24 @@ def read_cost_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     )
 
 
+def new_versions(found: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each store's newest `found` file of a kind, if it differs from the last one `stored`.
+
+    Both have a `sha256` of their content. A list that is gone or emptied, which Spark cannot tell
+    apart, gets a version without content, so that the one before it no longer counts. A version is
+    always dated after its predecessor, even if an old file was restored.
+    """
+    known = latest_files(stored).selectExpr("tenant", "kind", "saved_at AS known_at", "sha256 AS known_sha256")
+    just_after = F.timestamp_micros(F.unix_micros("known_at") + 1)
+    return (
+        latest_files(found)
+        .join(known, ["tenant", "kind"], "full")
+        .where("sha256 IS DISTINCT FROM known_sha256")
+        .withColumn("saved_at", F.greatest("saved_at", just_after))
+        .withColumn("file_id", F.xxhash64("tenant", "kind", "saved_at"))
+    )
+
+
 def latest_files(files: DataFrame) -> DataFrame:
     """Each store's newest file of each kind, usable or not."""
     return keep_last(files, ["tenant", "kind"], FILE_VERSION)
@@ -99,7 +117,7 @@ def _first_entry(record: Column, name: str) -> Column:
 @cache
 def _json_records() -> Column:
     """The SKU and cost entry of each object in a file; null unless it is a whole list of objects."""
-    readable = js.is_whole() & F.forall(js.member("$", js.records("sku")), F.isnotnull)
+    readable = js.is_whole(F.col("text")) & F.forall(js.member("$", js.records("sku")), F.isnotnull)
     # Variants sort their keys, but a key's place in the object decides between equal names.
     records = F.transform(
         F.from_json("text", "array<map<string, variant>>"),

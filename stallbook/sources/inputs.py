@@ -45,8 +45,9 @@ SHOPEE_ESCROWS = _feed("shopee_escrows", order_sn="string")
 AD_RESPONSES = _feed(
     "ad_responses", endpoint="string", campaign_id="string", date_from="date", date_to="date"
 )
+# Only the further pages of a long bill have a page number.
 BILLING_RESPONSES = _feed(
-    "billing_responses", endpoint="string", bill_group="string", period_key="string"
+    "billing_responses", endpoint="string", bill_group="string", period_key="string", page_no="int"
 )
 FEEDS = (
     ML_ORDER_PAGES,
@@ -66,6 +67,29 @@ EXTRACT_RUNS = Input(
         "started_at": "timestamp",
     },
 )
+ORDER_WINDOWS = Input(
+    "order_windows",
+    {
+        "tenant": "string",
+        "run_id": "bigint",
+        "channel_id": "int",
+        "window_from": "timestamp",
+        "window_to": "timestamp",
+    },
+)
+FETCH_LOG = Input(
+    "fetch_log",
+    {
+        "tenant": "string",
+        "run_id": "bigint",
+        "feed": "string",
+        "call": "string",
+        "outcome": "string",
+        "pages": "int",
+        "fetch_seq": "bigint",
+        "landed_at": "timestamp",
+    },
+)
 COST_FILES = Input(
     "cost_files",
     {

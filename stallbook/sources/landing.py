@@ -19,10 +19,9 @@ log = logging.getLogger(__name__)
 # File name suffixes of an input, in order of preference, with the Spark format that reads them.
 FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
-# Compressed bytes of raw bodies whose parsing is worth a task of its own.
-BYTES_PER_PARSING_TASK = 512 * 1024
-# The size from which it pays to count an input's real splits before deciding to shuffle it.
-BYTES_WORTH_PROBING = 16 * 1024 * 1024
+PARSE_TASKS = "spark.stallbook.parseTasks"
+"""A setting for inputs of too few row groups to occupy the cores: deal their raw bodies out to this
+many tasks before parsing. Unset, bodies are parsed where they are read and never shuffled."""
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,7 @@ class Landing:
     tenant: str | None = None
     first_run_id: int | None = None
     overrides: Mapping[Input, DataFrame] = field(default_factory=dict)
+    saved_parses: dict[tuple, DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         if not files.exists(self.spark, self.folder):
@@ -78,6 +78,15 @@ class Landing:
         """Take some inputs from DataFrames instead of the folder."""
         return replace(self, overrides={**self.overrides, **overrides})
 
+    def parsing_once(self) -> Landing:
+        """The same inputs, for a job that reads responses several times and quarantines the bad ones.
+
+        `sources.responses` then saves what it parses. A landing derived from this one saves nothing.
+        """
+        landing = replace(self)
+        object.__setattr__(landing, "saved_parses", {})
+        return landing
+
     def read_stream(self, source: Input, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an input as a stream of the files that appear in its folder."""
         suffix = self._suffix(source)
@@ -115,21 +124,5 @@ class Landing:
             return empty_frame(self.spark, source.columns)
         path = self._path(source, suffix)
         rows = self.spark.read.load(path, FORMATS[suffix], ddl(source.columns), mode="FAILFAST")
-        needs_parsing = "body" in source.columns or "content" in source.columns
-        return self._spread(rows, path) if needs_parsing and suffix == "parquet" else rows
-
-    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal out the rows of a few files that would otherwise be parsed by only a few cores.
-
-        A Parquet row group cannot be split, however many bodies it holds. Large inputs have enough
-        of them, and are never shuffled unparsed.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = len(rows.inputFiles())
-        if splits >= cores:
-            return rows
-        size = files.total_size(self.spark, path)
-        if size > BYTES_WORTH_PROBING:
-            splits = rows.select("_metadata.file_path", "_metadata.file_block_start").distinct().count()
-        tasks = min(cores, size // BYTES_PER_PARSING_TASK)
-        return rows.repartition(tasks) if tasks >= 2 * max(splits, 1) else rows
+        tasks = int(self.spark.conf.get(PARSE_TASKS, "0"))
+        return rows.repartition(tasks) if tasks and {"body", "content"} & source.columns.keys() else rows

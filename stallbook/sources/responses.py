@@ -1,6 +1,6 @@
 """Deciding which landed responses can be used, and which of several attempts counts."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions import loose_json as js
 from stallbook.operators.frames import ddl, union_all
 from stallbook.operators.merge import keep_last
+from stallbook.scratch import stage
 from stallbook.sources.inputs import Feed
 from stallbook.sources.landing import Landing
 
@@ -42,7 +43,7 @@ def _reason() -> Column:
     return (
         F.when(status.isNull(), "no_answer")
         .when(status != HTTP_OK, "http_error")
-        .when(~js.is_whole(), "bad_json")
+        .when(~js.is_whole(F.col("body")), "bad_json")
         .when(reports_error, "api_error")
     )
 
@@ -57,21 +58,44 @@ def current_responses(landing: Landing, feed: Feed, *endpoints: str, **fields: C
 
     `fields` are read from the `document` before the shuffle, so bodies never cross the network.
     """
-    responses = landing.read(feed).where(f"http_status = {HTTP_OK}")
+    good = _parsed(landing, feed, endpoints, fields).where(f"http_status = {HTTP_OK} AND reason IS NULL")
+    return keep_last(good.selectExpr(*feed.request_key, "fetch_seq", *fields), feed.request_key, ["fetch_seq"])
+
+
+def unusable_responses(landing: Landing, feed: Feed) -> DataFrame:
+    """A feed's responses that are not good, as envelopes. Only those not parsed yet are parsed."""
+    saved = {key[1]: rows for key, rows in dict(landing.saved_parses or {}).items() if key[0] is feed}
+    parsed = list(saved.values())
+    if () not in saved:
+        is_parsed = F.col("endpoint").isin(*set().union(*saved)) if saved else F.lit(False)
+        parsed.append(parse_responses(landing.read(feed).where(~is_parsed)))
+    return union_all(_as_envelopes(rows.where("reason IS NOT NULL"), feed) for rows in parsed)
+
+
+def _parsed(landing: Landing, feed: Feed, endpoints: tuple[str, ...], fields: Mapping[str, Column]) -> DataFrame:
+    """Responses with their `reason` and `fields`. Only the bad ones keep their body."""
+    key, saved = (feed, endpoints, *fields), landing.saved_parses
+    if saved and key in saved:
+        return saved[key]
+    responses = landing.read(feed)
     if endpoints:
         responses = responses.where(F.col("endpoint").isin(*endpoints))
-    good = parse_responses(responses).where("reason IS NULL")
-    read = good.withColumns(fields).selectExpr(*feed.request_key, "fetch_seq", *fields)
-    return keep_last(read, feed.request_key, ["fetch_seq"])
+    bad_body = F.when(F.isnotnull("reason"), F.col("body"))
+    rows = parse_responses(responses).withColumns({**fields, "body": bad_body}).drop("document")
+    return rows if saved is None else saved.setdefault(key, stage(rows))
 
 
-def inspect_responses(responses: DataFrame, feed: Feed, *more: str) -> DataFrame:
+def _as_envelopes(parsed: DataFrame, feed: Feed) -> DataFrame:
+    common = {"feed": F.lit(feed.name), "request": F.to_json(F.struct(*feed.request))}
+    return parsed.withColumns(common).selectExpr(*ENVELOPE_COLUMNS, "reason")
+
+
+def inspect_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     """Responses with their `reason`, in the envelope layout that is common to all feeds.
 
-    The request columns become one JSON text. `more` names other columns to keep.
+    The request columns become one JSON text.
     """
-    common = {"feed": F.lit(feed.name), "request": F.to_json(F.struct(*feed.request))}
-    return parse_responses(responses).withColumns(common).selectExpr(*ENVELOPE_COLUMNS, "reason", *more)
+    return _as_envelopes(parse_responses(responses), feed)
 
 
 def inspect_feeds(landing: Landing, feeds: Iterable[Feed]) -> DataFrame:

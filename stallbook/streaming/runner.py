@@ -30,7 +30,7 @@ CATCH_UP = Pace()
 def stream_state(warehouse: Warehouse, name: str) -> Warehouse:
     """Where a stream keeps the tables that only it uses, beside its checkpoint."""
     folder = f"{warehouse.folder}/_streams/{name}"
-    return Warehouse(warehouse.spark, folder, warehouse.small_file_bytes)
+    return Warehouse(warehouse.spark, folder, warehouse.store_buckets)
 
 
 def inspected_stream(landing: Landing, feeds: Iterable[Feed], pace: Pace) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.channels import MARKETPLACES, Channel, ChannelRegistry
@@ -66,14 +66,15 @@ def kept_payloads(channel: Channel) -> DataFrame:
 class OrderBatch:
     """The payloads of some runs, by channel, and the standard rows that they map to."""
 
-    def __init__(self, payloads: Mapping[Channel, DataFrame]) -> None:
+    def __init__(self, payloads: Mapping[Channel, DataFrame], latest: OrderBatch | None = None) -> None:
         self.payloads = payloads
+        self._latest = latest
 
     @classmethod
     def with_repeats(cls, landing: Landing, channels: ChannelRegistry = MARKETPLACES) -> OrderBatch:
         """Every landed payload. For auditing; apply `drop_repeats` before mapping it to rows."""
         opened = [channel(landing) for channel in channels]
-        return cls({channel: channel.payloads() for channel in opened})
+        return cls(dict(zip(opened, run_together(landing.spark, [channel.payloads for channel in opened]))))
 
     @classmethod
     def landed(cls, landing: Landing, channels: ChannelRegistry = MARKETPLACES) -> OrderBatch:
@@ -90,6 +91,10 @@ class OrderBatch:
         saved = run_together(frames[0].sparkSession, [partial(save, rows) for rows in frames])
         return OrderBatch(dict(zip(self.payloads, saved)))
 
+    def ready(self) -> OrderBatch:
+        """Like `saved`, for a batch whose items and fees are wanted: marks the last sightings first."""
+        return self._marking_latest(lambda rows: stage(rows, "_channel"))
+
     def where(self, condition: Column) -> OrderBatch:
         return self.transform(lambda rows: rows.where(condition))
 
@@ -108,9 +113,9 @@ class OrderBatch:
         return self.identities.where(USABLE)
 
     @cached_property
-    def last_sightings(self) -> DataFrame:
+    def latest(self) -> OrderBatch:
         """Each order's last sighting, the only one whose items and fees count."""
-        return keep_last(self.sightings, ORDER, LOAD_ORDER)
+        return self._latest or self._marking_latest(lambda rows: rows).latest
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -140,9 +145,9 @@ class OrderBatch:
     def incoming(self, table: Table) -> DataFrame:
         """The rows that this batch hands to one of the five order tables."""
         if table is FACT_ORDER_ITEM:
-            return consolidate_lines(self._last_only.lines)
+            return consolidate_lines(self.latest.lines, F.max("created_at").alias("ordered_at"))
         if table is FACT_FEE:
-            return self._last_only.fees
+            return self.latest.fees
         if table is DIM_CUSTOMER:
             return with_provenance(self.customers, *PLACE)
         if table is DIM_LISTING:
@@ -156,9 +161,31 @@ class OrderBatch:
         rows = self.incoming(table)
         return table.merged(rows) if table.version else table.conform(rows)
 
-    @cached_property
-    def _last_only(self) -> OrderBatch:
-        return self.matching(self.last_sightings.select(*SIGHTING))
+    def _marking_latest(self, save: Callable[[DataFrame], DataFrame]) -> OrderBatch:
+        """Channels may share order ids, so all their payloads meet in one shuffle, side by side.
+
+        An order has at most one payload per run and channel, and rejected payloads stay apart.
+        """
+        names = {
+            channel: {name: f"_{channel.channel_id}_{name}" for name in rows.columns}
+            for channel, rows in self.payloads.items()
+        }
+        order = F.struct(*ORDER, F.when(~F.expr(USABLE), F.struct(*PLACE))).alias("_order")
+        common = [order, F.col("run_id").alias("_run"), F.col("channel_id").alias("_channel")]
+        recency = F.row_number().over(Window.partitionBy("_order").orderBy(F.desc("_run"), F.desc("_channel")))
+        together = union_all(
+            rows.select(*common, *(rows[name].alias(alias) for name, alias in names[channel].items()))
+            for channel, rows in self.payloads.items()
+        )
+        marked = save(together.withColumn("_is_last", recency == 1).drop("_order", "_run"))
+
+        def by_channel(rows: DataFrame) -> dict[Channel, DataFrame]:
+            return {
+                channel: rows.where(F.col("_channel") == channel.channel_id).select(*own.values()).toDF(*own)
+                for channel, own in names.items()
+            }
+
+        return OrderBatch(by_channel(marked), latest=OrderBatch(by_channel(marked.where("_is_last"))))
 
     def _mapped(self, mapping: str) -> DataFrame:
         columns = {**PAYLOAD_COLUMNS, **MAPPING_COLUMNS[mapping]}
@@ -179,10 +206,10 @@ def with_provenance(rows: DataFrame, *within_run: str) -> DataFrame:
     )
 
 
-def consolidate_lines(lines: DataFrame) -> DataFrame:
-    """One item per sighting and listing: the summed quantity, at the greatest price."""
+def consolidate_lines(lines: DataFrame, *more: Column) -> DataFrame:
+    """One item per sighting and listing: the summed quantity, the greatest price and `more` aggregates."""
     return lines.groupBy(*SIGHTING, "listing_id").agg(
-        F.try_sum("quantity").alias("quantity"), money(F.max("unit_price")).alias("unit_price")
+        F.try_sum("quantity").alias("quantity"), money(F.max("unit_price")).alias("unit_price"), *more
     )
 
 

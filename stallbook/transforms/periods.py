@@ -118,6 +118,13 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
     )
 
 
+def with_choice(runs: DataFrame, days: int | None) -> DataFrame:
+    """Logged runs as if each had asked for so many trailing days, or else for an incremental load."""
+    if days is not None and not 0 <= days <= 9999:
+        raise ValueError("The number of days must lie between 0 and 9999")
+    return runs.withColumn("period_choice", F.lit(days).cast("string"))
+
+
 def orders_in_period(sightings: DataFrame, runs: DataFrame, channels: ChannelRegistry) -> DataFrame:
     """The sightings created in the period that their own resolved run asked for, with its mode."""
     first_load_start = shift_days("order_to", -channels.setting("first_load_days").cast("int"))
@@ -148,30 +155,34 @@ def order_cursors(orders: DataFrame, tenants: DataFrame, channels: ChannelRegist
 
 
 def pending_runs(runs: DataFrame, cursors: DataFrame, channels: ChannelRegistry) -> DataFrame:
-    """One row per run and channel that comes after the stored cursor.
+    """One row per resolved run and channel that comes after the stored cursor.
 
-    `floor` is the earliest creation time it could take: the stored cursor, else the start of the
-    channel's first load, else null.
+    `floor` is the earliest creation time it could take. For an incremental run that is the stored
+    cursor, else the start of the channel's first load, else null.
     """
     channel_ids = F.lit([channel.channel_id for channel in channels])
-    first_load_start = shift_days("started_at", -channels.setting("first_load_days").cast("int"))
+    first_load_start = shift_days("order_to", -channels.setting("first_load_days").cast("int"))
+    floor = F.coalesce("order_from", "cursor", first_load_start).alias("floor")
+    end = F.when(F.col("mode") != INCREMENTAL, F.col("order_to")).alias("end")
     return (
         lookup(runs.withColumn("channel_id", F.explode(channel_ids)), cursors, STORE_CHANNEL)
         .where("last_run_id IS NULL OR run_id > last_run_id")
-        .select(*RUN, "channel_id", "cursor", F.coalesce("cursor", first_load_start).alias("floor"))
+        .select(*RUN, "channel_id", "mode", "cursor", floor, end)
     )
 
 
-def incremental_starts(sightings: DataFrame, pending: DataFrame) -> DataFrame:
-    """The `start` from which each pending run takes orders, and the `newest` order that it saw.
+def taken_spans(sightings: DataFrame, pending: DataFrame) -> DataFrame:
+    """From which `start` to which `end` each pending run takes orders, and the `newest` within reach.
 
-    Runs need not be replayed one by one. A run that reaches its floor leaves the cursor at or
-    after its newest order, so from the first such run on the cursor is a running maximum.
+    A null bound is open, and a run without a row takes nothing. Runs need not be replayed one by
+    one. A run that reaches its floor leaves the cursor at or after its newest order, so from the
+    first such run on the cursor is a running maximum.
     """
     seen = (
-        sightings.groupBy(*RUN, "channel_id")
+        lookup(sightings, pending.where(F.col("mode") != INVALID), [*RUN, "channel_id"], "inner")
+        .where("`end` IS NULL OR created_at <= `end`")
+        .groupBy(*pending.columns)
         .agg(F.max("created_at").alias("newest"))
-        .join(pending, [*RUN, "channel_id"])
     )
     opening = (
         seen.where("floor IS NULL OR newest >= floor")
@@ -179,8 +190,9 @@ def incremental_starts(sightings: DataFrame, pending: DataFrame) -> DataFrame:
         .agg(F.min("run_id").alias("opening_run"))
     )
     active = lookup(seen, opening, STORE_CHANNEL, "inner").where("run_id >= opening_run")
+    from_cursor = F.when(F.col("mode") == INCREMENTAL, F.greatest("reached", "cursor"))
     return preceding_max(active, STORE_CHANNEL, ["run_id"], reached=F.col("newest")).select(
-        *RUN, "channel_id", F.coalesce("reached", "floor").alias("start"), "newest"
+        *RUN, "channel_id", F.coalesce(from_cursor, "floor").alias("start"), "end", "newest"
     )
 
 

@@ -36,13 +36,15 @@ def consolidate_products(listings: DataFrame) -> DataFrame:
 
 def opening_products(stored_products: DataFrame) -> DataFrame:
     """Products that were kept before this warehouse existed, as rows of the product table."""
-    provenance = {"run_id": F.lit(None), "cost_source": F.lit("stored"), "cost_file": F.lit(None)}
+    provenance = dict.fromkeys(DIM_PRODUCT.provenance, F.lit(None)) | {"cost_source": F.lit("stored")}
     return DIM_PRODUCT.conform(stored_products.withColumns(provenance))
 
 
 def merge_products(products: DataFrame, consolidated: DataFrame) -> DataFrame:
     """Refresh the SKU and description of sold products, never their cost. New ones cost 0."""
-    sold = consolidated.groupBy(*PRODUCT).agg(F.max(F.struct("run_id", "description")).alias("sold"))
+    sold = consolidated.groupBy(*PRODUCT).agg(
+        F.max(F.struct("run_id", "description")).alias("sold"), F.min("run_id").alias("first_sold")
+    )
     is_new = F.isnull("cost_source")
     is_refreshed = F.col("sold.run_id") >= F.coalesce("run_id", "sold.run_id")
     refreshed = {"sku": "product_id", "description": "sold.description", "run_id": "sold.run_id"}
@@ -52,7 +54,8 @@ def merge_products(products: DataFrame, consolidated: DataFrame) -> DataFrame:
     }
     changes["unit_cost"] = F.when(is_new, money(F.lit(0))).otherwise(F.col("unit_cost"))
     changes["cost_source"] = F.coalesce("cost_source", F.lit("default"))
-    return products.join(sold, PRODUCT, "full").withColumns(changes).drop("sold")
+    changes["first_run_id"] = F.when(is_new | F.isnotnull("first_run_id"), F.least("first_run_id", "first_sold"))
+    return products.join(sold, PRODUCT, "full").withColumns(changes).drop("sold", "first_sold")
 
 
 def latest_cost_entries(files: DataFrame) -> DataFrame:
@@ -72,15 +75,19 @@ def newest_costs(entries: DataFrame) -> DataFrame:
     return keep_last(cost_files.cost_rows(entries), SKU, [*cost_files.FILE_VERSION, "row_no"])
 
 
-def apply_costs(products: DataFrame, costs: DataFrame, keep_newer: bool = False) -> DataFrame:
+def apply_costs(
+    products: DataFrame, costs: DataFrame, keep_newer: bool = False, pass_no: int | None = None
+) -> DataFrame:
     """Give products the cost of their stored SKU, matched exactly. Never adds or drops a product.
 
     `costs` has one row per SKU. With `keep_newer`, a cost from a later file is not overwritten.
+    `pass_no` is that of the pass over the stores' cost folders, if the costs come from one.
     """
     offered = {
         "unit_cost": money(F.col("cost")),
         "cost_source": F.col("kind"),
         "cost_file": F.struct(*cost_files.FILE_VERSION),
+        "cost_pass": F.lit(pass_no).cast("int"),
     }
     offer = F.struct(*[value.alias(name) for name, value in offered.items()]).alias("offer")
     applies = F.isnotnull("offer")

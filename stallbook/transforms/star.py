@@ -25,7 +25,7 @@ class LandedTables:
 
     @cached_property
     def batch(self) -> OrderBatch:
-        return OrderBatch.landed(self.landing, self.channels).saved()
+        return OrderBatch.landed(self.landing, self.channels).ready()
 
     def read(self, table: Table) -> DataFrame:
         if table is DIM_PRODUCT:

@@ -1,18 +1,19 @@
-"""Merging into tables that are plain Parquet files.
+"""Merging into tables that are plain Parquet folders, partitioned by store bucket and period.
 
 Spark cannot MERGE into Parquet, and overwriting a folder is not safe to interrupt. So a merge
-writes new files beside the old ones, then publishes a short list of the files that now make up the
-table. Until then readers see the previous list, which makes each merge all-or-nothing. Stored files
-are never changed or removed.
+writes the partitions that it touches anew, beside the old ones, and then publishes a short list of
+the folder that now holds each partition. Until then readers see the previous list, which makes each
+merge all-or-nothing. Stored files are never changed or removed.
 """
 
 import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import Protocol
 from urllib.parse import quote
 
@@ -20,15 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import files
-from stallbook.operators.frames import conform, ddl
+from stallbook.operators.frames import ddl
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import replace
-from stallbook.scratch import materialize
 from stallbook.warehouse.tables import Table
 
-FileSizes = dict[str, int]
+STORE_BUCKETS = 8
 
-SMALL_FILE_BYTES = 4 * 1024 * 1024
+# Ids that grow with time, so that Parquet statistics on them rule out the partitions of other times.
+SERIAL_IDS = ("run_id", "order_id")
+LONGEST_ID = 50
 
 
 class TableReader(Protocol):
@@ -37,128 +39,155 @@ class TableReader(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+@dataclass(frozen=True)
+class _Version:
+    """One state of a table: the folder of each partition, named `<bucket>_<period>`."""
+
+    number: int
+    store_buckets: int
+    folders: dict[str, str]
+
+
 class Warehouse:
     """The tables below one folder. One application at a time may write to a table.
 
-    Files smaller than `small_file_bytes` are folded into the next merge, so that frequent small
-    loads don't pile them up.
+    A new table spreads its stores over `store_buckets`, and keeps that number for good.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, small_file_bytes: int = SMALL_FILE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, store_buckets: int | None = None) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.small_file_bytes = small_file_bytes
+        self.store_buckets = store_buckets or int(spark.conf.get("spark.stallbook.storeBuckets", f"{STORE_BUCKETS}"))
         self._locks: dict[str, threading.Lock] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now; later merges don't show in this frame. Empty if never written."""
-        return self._read_files(table, self.current_files(table))
+        return self._read_folders(table, self.partitions(table).values())
 
     def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
-        """The rows that match `scope` on its columns, read only from the files that hold any."""
-        holding = self._files_holding(table, self.current_files(table), scope)
-        return lookup(self._read_files(table, holding), scope, scope.columns, "left_semi")
+        """The rows that match `scope` on its columns. Partitions that cannot hold any are not read."""
+        return self._matching(table, self._latest_version(table), scope)
 
-    def current_files(self, table: Table) -> FileSizes:
-        """The files that make up the table, relative to its folder. All others there are history."""
-        return self._latest_version(table)[1]
+    def partitions(self, table: Table) -> dict[str, str]:
+        """The folder of each partition, relative to the table's. All other folders are history."""
+        return self._latest_version(table).folders
 
     def create(self, *tables: Table) -> None:
-        """Give each table that does not exist yet an empty file with its declared schema."""
+        """Give each table that has no file yet an empty one with its declared schema."""
         for table in tables:
-            if not self.current_files(table):
-                self.merge(table, None, lambda stored: stored)
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert or update `rows` by the table's own merge rule."""
-        keys = conform(rows, {name: table.columns[name] for name in table.key}, table.name)
-        self.merge(table, keys, lambda stored: table.merged(rows, stored))
+            version = self._latest_version(table)
+            if not version.folders:
+                folder = uuid.uuid4().hex
+                table.empty(self.spark).write.parquet(f"{self.folder}/{table.name}/{folder}")
+                self._publish(table, version, {"schema": folder})
+
+    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Insert or update `rows` by the table's own merge rule. Returns what `merge` does."""
+        rows = table.conform(rows)
+        return self.merge(table, rows.select(*table.key), lambda stored: table.merged(rows, stored), rows)
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that match `scope` on its columns; insert `rows`, which lie in it."""
-        self.merge(table, scope, lambda stored: replace(stored, scope, table.conform(rows)))
+        rows = table.conform(rows)
+        self.merge(table, scope, lambda stored: replace(stored, scope, rows), rows)
 
     def merge(
-        self, table: Table, scope: DataFrame | None, rewrite: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Swap some stored rows for what `rewrite` makes of them.
-
-        `rewrite` gets every row that matches `scope` on its columns (all rows if it is None), and
-        other rows of the same files, which it must pass on. The remaining files stay as they are.
+        self,
+        table: Table,
+        scope: DataFrame,
+        rewrite: Callable[[DataFrame], DataFrame],
+        incoming: DataFrame | None = None,
+    ) -> DataFrame:
+        """Swap the partitions that `scope` touches for what `rewrite` makes of them, and return that.
+
+        `rewrite` gets whole partitions, and must pass on the rows that `scope` does not match. If
+        the scope's columns do not tell the period, its rows are searched for in their stores'
+        buckets, and `incoming` has to show the rows that `rewrite` adds.
         """
         with self._locks.setdefault(table.name, threading.Lock()):
-            version, current = self._latest_version(table)
-            touched = current if scope is None else self._files_holding(table, current, scope)
-            kept = {name: size for name, size in current.items() if name not in touched}
-            written = self._write_files(table, rewrite(self._read_files(table, touched)))
-            listing = json.dumps(kept | written, indent=0)
-            files.publish_text(self.spark, self._version_path(table, version + 1), listing)
+            version = self._latest_version(table)
+            touched = self._touched(table, version, scope, incoming) if version.folders else set()
+            if version.folders and not touched:
+                return table.empty(self.spark)
+            kept = {name: folder for name, folder in version.folders.items() if name not in touched}
+            stored = self._read_folders(table, set(version.folders.values()) - set(kept.values()))
+            written = self._write_partitions(table, version, rewrite(stored))
+            if strays := written.keys() & kept.keys():
+                raise ValueError(f"A merge into {table.name} wrote outside its scope, to {sorted(strays)}")
+            self._publish(table, version, kept | written)
+            return self._read_folders(table, written.values())
 
     def record_progress(self, job: str, step: int) -> None:
         """Note durably that a step of a long job is done."""
         files.publish_text(self.spark, f"{self._progress_folder(job)}/{step}.done", "")
 
     def finished_steps(self, job: str) -> set[int]:
-        notes = files.list_sizes(self.spark, f"{self._progress_folder(job)}/*.done")
+        notes = files.list_names(self.spark, f"{self._progress_folder(job)}/*.done")
         return {int(name.removesuffix(".done")) for name in notes}
 
     def _progress_folder(self, job: str) -> str:
         return f"{self.folder}/_progress/{quote(job, safe='')}"
 
-    def _latest_version(self, table: Table) -> tuple[int, FileSizes]:
+    def _latest_version(self, table: Table) -> _Version:
         """Versions count up from 1 without gaps, so the last is found without listing them all."""
 
-        def is_unused(version: int) -> bool:
-            return not files.exists(self.spark, self._version_path(table, version))
+        def is_unused(number: int) -> bool:
+            return not files.exists(self.spark, self._version_path(table, number))
 
         bound = 1
         while not is_unused(bound):
             bound *= 2
-        version = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
-        if version == 0:
-            return 0, {}
-        return version, json.loads(files.read_text(self.spark, self._version_path(table, version)))
-
-    def _version_path(self, table: Table, version: int) -> str:
-        return f"{self.folder}/{table.name}/_versions/{version:010d}.json"
+        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
+        if number == 0:
+            return _Version(0, self.store_buckets, {})
+        return _Version(**json.loads(files.read_text(self.spark, self._version_path(table, number))))
+
+    def _publish(self, table: Table, previous: _Version, folders: dict[str, str]) -> None:
+        version = _Version(previous.number + 1, previous.store_buckets, folders)
+        files.publish_text(self.spark, self._version_path(table, version.number), json.dumps(asdict(version), indent=0))
+
+    def _version_path(self, table: Table, number: int) -> str:
+        return f"{self.folder}/{table.name}/_versions/{number:010d}.json"
+
+    def _read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.folder}/{table.name}/{folder}" for folder in folders]
+        return self.spark.read.schema(ddl(table.stored_columns)).parquet(*paths) if paths else table.empty(self.spark)
+
+    def _matching(self, table: Table, version: _Version, scope: DataFrame) -> DataFrame:
+        prefixes, within_bounds = _reach(scope, table.partition(version.store_buckets, scope.columns))
+        folders = [folder for name, folder in version.folders.items() if name.startswith(prefixes)]
+        return lookup(self._read_folders(table, folders).where(within_bounds), scope, scope.columns, "left_semi")
+
+    def _touched(self, table: Table, version: _Version, scope: DataFrame, incoming: DataFrame | None) -> set[str]:
+        """The partitions to rewrite. There are no more of them than buckets times periods."""
+        if table.dated_by and table.dated_by not in scope.columns:
+            found = self._matching(table, version, scope)
+            scope = found if incoming is None else found.unionByName(incoming)
+        return set(scope.agg(F.collect_set(table.partition(version.store_buckets, scope.columns))).first()[0])
+
+    def _write_partitions(self, table: Table, version: _Version, rows: DataFrame) -> dict[str, str]:
+        """Rebalancing gives a small partition one file, and splits a large store's between tasks."""
+        batch = uuid.uuid4().hex
+        folder = f"{self.folder}/{table.name}/{batch}"
+        (
+            table.conform(rows)
+            .withColumn("part", table.partition(version.store_buckets, table.stored_columns))
+            .hint("rebalance", "part")
+            .sortWithinPartitions("part", *sorted(table.key, key=lambda name: name not in SERIAL_IDS))
+            .write.parquet(folder, partitionBy="part")
+        )
+        written = files.list_names(self.spark, f"{folder}/part=*")
+        return {name.removeprefix("part="): f"{batch}/{name}" for name in written}
 
-    def _read_files(self, table: Table, names: FileSizes) -> DataFrame:
-        if not names:
-            return table.empty(self.spark)
-        paths = [f"{self.folder}/{table.name}/{name}" for name in names]
-        return self.spark.read.schema(ddl(table.stored_columns)).parquet(*paths)
 
-    def _files_holding(self, table: Table, current: FileSizes, scope: DataFrame) -> FileSizes:
-        """The files that hold a row of `scope`, and all small ones.
+def _reach(scope: DataFrame, partition: Column) -> tuple[tuple[str, ...], Column]:
+    """How the names of the scope's partitions begin, and a filter on the ranges of its serial ids.
 
-        Only the scope's columns are read to tell, and only from row groups within its bounds.
-        """
-        large = {name: size for name, size in current.items() if size >= self.small_file_bytes}
-        if not large:
-            return current
-        scope = materialize(scope.distinct())
-        file_name = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
-        keys = self._read_files(table, large).where(_within_bounds(scope))
-        matching = lookup(keys.select(*scope.columns, file_name), scope, scope.columns, "left_semi")
-        found = set(matching.agg(F.collect_set("_file")).first()[0])
-        return {name: size for name, size in current.items() if name in found or name not in large}
-
-    def _write_files(self, table: Table, rows: DataFrame) -> FileSizes:
-        batch = uuid.uuid4().hex
-        folder = f"{self.folder}/{table.name}/{batch}"
-        rows = table.conform(rows)
-        if table.cluster_by:
-            order = [F.expr(term) for term in dict.fromkeys([*table.cluster_by, *table.key])]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.parquet(folder)
-        sizes = files.list_sizes(self.spark, f"{folder}/*.parquet")
-        return {f"{batch}/{name}": size for name, size in sizes.items()}
-
-
-def _within_bounds(scope: DataFrame) -> Column:
-    """A filter that Parquet statistics can answer: between the scope's least and greatest ids."""
-    ids = [name for name, kind in scope.dtypes if kind in ("string", "bigint", "int")]
-    bounds = scope.select(*[F.array(F.min(name), F.max(name)) for name in ids]).first() or ()
-    return reduce(and_, [F.col(name).between(*ends) for name, ends in zip(ids, bounds)], F.lit(True))
+    Each marketplace numbers orders in a format of its own, so ids of each length get their own range.
+    """
+    ids = [name for name in SERIAL_IDS if name in scope.columns]
+    formats = [F.least(F.length("order_id"), F.lit(LONGEST_ID))] if "order_id" in ids else []
+    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in ids]
+    groups = scope.groupBy(*formats).agg(F.collect_set(partition).alias("prefixes"), *ranges).collect()
+    within = [reduce(and_, [F.col(name).between(*group[name]) for name in ids], F.lit(True)) for group in groups]
+    return tuple({prefix for group in groups for prefix in group["prefixes"]}), reduce(or_, within, F.lit(False))

@@ -1,15 +1,21 @@
 """Declared schemas of the star schema, and of the tables that jobs keep beside it."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stallbook.functions.dates import utc_day
 from stallbook.functions.money import MONEY
 from stallbook.operators.frames import Columns, conform, empty_frame
 from stallbook.operators.merge import upsert
+from stallbook.sources.inputs import COST_FILES
 from stallbook.sources.responses import ENVELOPE_COLUMNS
 
+# The periods that a table can be partitioned into, as the length of their names: YYYY-MM(-DD).
+MONTH, DAY = 7, 10
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -19,8 +25,8 @@ class Table:
     what makes merges repeatable. Of two rows with one `key`, the greater `version` wins, except in
     the `fixed` columns. `required` and `widths` are checked and reported.
 
-    Files are ordered by `cluster_by` and then by key, so that a load of recent data, or of one
-    store, touches few of them. Tables that mostly grow and seldom change do without.
+    Rows are partitioned by a hash of their tenant, and by the UTC `period` of the column `dated_by`
+    if there is one. So a load of recent data, or of one store, touches few partitions.
     """
 
     name: str
@@ -29,7 +35,8 @@ class Table:
     provenance: Columns = field(default_factory=dict)
     version: tuple[str, ...] = ()
     fixed: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    dated_by: str | None = None
+    period: int = MONTH
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
 
@@ -37,6 +44,15 @@ class Table:
     def stored_columns(self) -> Columns:
         return {**self.columns, **self.provenance}
 
+    def partition(self, store_buckets: int, known_columns: Container[str]) -> Column:
+        """The name of a row's partition, or only its beginning if the row's date is not known."""
+        period = F.lit("")
+        if self.dated_by in known_columns:
+            is_day = self.stored_columns[self.dated_by] == "date"
+            day = F.col(self.dated_by) if is_day else utc_day(self.dated_by)
+            period = F.coalesce(F.substring(day.cast("string"), 1, self.period), F.lit("undated"))
+        return F.concat_ws("_", F.pmod(F.hash("tenant"), F.lit(store_buckets)), period)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         return empty_frame(spark, self.stored_columns)
 
@@ -70,7 +86,6 @@ DIM_CUSTOMER = Table(
     },
     provenance={"last_seen": f"struct<{_IN_PAGE}>"},
     version=("last_seen",),
-    cluster_by=("last_seen.run_id",),
     required=("nickname",),
     widths={"nickname": 100, "full_name": 255},
 )
@@ -91,7 +106,6 @@ DIM_LISTING = Table(
     },
     version=("last_seen",),
     fixed=("first_seen", "channel_id"),
-    cluster_by=("tenant",),
     widths={"listing_id": 50, "sku": 100, "title": 255, "listing_type": 50},
 )
 DIM_PRODUCT = Table(
@@ -105,11 +119,12 @@ DIM_PRODUCT = Table(
         "unit_cost": MONEY,
     },
     provenance={
+        "first_run_id": "bigint",
         "run_id": "bigint",
         "cost_source": "string",
         "cost_file": "struct<saved_at: timestamp, file_id: bigint>",
+        "cost_pass": "int",
     },
-    cluster_by=("tenant",),
     required=("description",),
     widths={"product_id": 50, "sku": 100, "description": 255},
 )
@@ -130,7 +145,7 @@ FACT_ORDER = Table(
     provenance={"first_seen": f"struct<{_IN_RUN}>", "last_seen": f"struct<{_IN_RUN}>"},
     version=("last_seen",),
     fixed=("first_seen", "channel_id", "customer_id", "created_at", "goods_amount"),
-    cluster_by=("date_trunc('month', created_at)",),
+    dated_by="created_at",
     required=("created_at", "status", "goods_amount", "paid_amount"),
     widths={"order_id": 50, "status": 50, "origin": 100},
 )
@@ -144,8 +159,8 @@ FACT_ORDER_ITEM = Table(
         "quantity": "bigint",
         "unit_price": MONEY,
     },
-    provenance={"run_id": "bigint"},
-    cluster_by=("run_id",),
+    provenance={"run_id": "bigint", "ordered_at": "timestamp"},
+    dated_by="ordered_at",
     required=("quantity", "unit_price"),
 )
 FACT_FEE = Table(
@@ -160,7 +175,7 @@ FACT_FEE = Table(
         "fee_date": "date",
         "amount": MONEY,
     },
-    cluster_by=("trunc(fee_date, 'month')",),
+    dated_by="fee_date",
     widths={"category": 50},
 )
 FACT_AD_COST = Table(
@@ -184,7 +199,7 @@ FACT_AD_COST = Table(
         "request_day": "date",
     },
     version=("run_id", "fetch_seq", "position"),
-    cluster_by=("trunc(metric_date, 'month')", "channel_id"),
+    dated_by="metric_date",
     widths={"campaign_id": 50, "campaign_name": 255},
 )
 FACT_OPERATING_COST = Table(
@@ -193,7 +208,7 @@ FACT_OPERATING_COST = Table(
     columns={"tenant": "string", "metric_date": "date", "cost_type": "string", "amount": MONEY},
     provenance={"run_id": "bigint"},
     version=("run_id",),
-    cluster_by=("metric_date",),
+    dated_by="metric_date",
     widths={"cost_type": 100},
 )
 
@@ -209,8 +224,9 @@ FOREIGN_KEYS = {
 
 QUARANTINED_RESPONSES = Table(
     "quarantined_responses",
-    key=("feed", "fetch_seq"),
+    key=("tenant", "landed_at", "feed", "fetch_seq"),
     columns={**ENVELOPE_COLUMNS, "reason": "string"},
+    dated_by="landed_at",
 )
 QUARANTINED_RECORDS = Table(
     "quarantined_records",
@@ -228,7 +244,7 @@ QUARANTINED_RECORDS = Table(
 )
 QUARANTINED_COST_FILES = Table(
     "quarantined_cost_files",
-    key=("file_id",),
+    key=("tenant", "file_id"),
     columns={
         "file_id": "bigint",
         "tenant": "string",
@@ -295,3 +311,30 @@ ORDER_CURSOR = Table(
     },
     version=("last_run_id",),
 )
+DAILY_CURSOR = Table(
+    "daily_cursor",
+    key=("tenant",),
+    columns={"tenant": "string", "last_run_id": "bigint"},
+    version=("last_run_id",),
+)
+LOADED_RUNS = Table(
+    "loaded_runs",
+    key=("tenant", "run_id"),
+    columns={
+        "run_id": "bigint",
+        "tenant": "string",
+        "mode": "string",
+        "taken": "bigint",
+        "new_orders": "bigint",
+        "new_goods_amount": MONEY,
+        "new_products": "bigint",
+        "new_unit_costs": MONEY,
+    },
+)
+COST_FILE_VERSIONS = Table(
+    "cost_file_versions",
+    key=("tenant", "kind", "saved_at"),
+    columns=COST_FILES.columns,
+    provenance={"sha256": "string"},
+    dated_by="saved_at",
+)
