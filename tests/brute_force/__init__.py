@@ -3,12 +3,55 @@
 `Expected(tables)` has one attribute per entry point, of the same name, holding a list of dicts.
 """
 
+from functools import cached_property
+
 from tests.brute_force.ads_and_bills import AdsAndBills
 from tests.brute_force.loads import Loads
 from tests.brute_force.orders import Orders
 from tests.brute_force.products import Products
 from tests.brute_force.reports import Reports
+from tests.brute_force.values import indexed, key_of
 
 
 class Expected(Orders, Products, AdsAndBills, Loads, Reports):
-    pass
+    @cached_property
+    def daily(self):
+        return _Daily(self.tables)
+
+    @property
+    def refresh_warehouse_incremental(self):
+        return self.daily.refresh_warehouse
+
+    @property
+    def replay_run_log(self):
+        return _Replayed(self.tables).run_log
+
+
+class _Replayed(Expected):
+    """Only the orders that each run takes, in the mode it asked for."""
+
+    @cached_property
+    def sightings(self):
+        return self.taken_in_turn(Expected(self.tables).sightings)
+
+
+class _Daily(_Replayed):
+    """Every run counts as incremental, and only for the ads of its own days."""
+
+    @cached_property
+    def resolve_run_periods(self):
+        runs = [dict(run, period_choice=None) for run in self.tables["extract_runs"]]
+        return Expected({"extract_runs": runs}).resolve_run_periods
+
+    @cached_property
+    def ml_ad_metrics(self):
+        return self._on_own_days(super().ml_ad_metrics, "request_day")
+
+    @cached_property
+    def shopee_ad_metrics(self):
+        return self._on_own_days(super().shopee_ad_metrics, "metric_date")
+
+    def _on_own_days(self, rows, day):
+        runs = indexed(self.resolve_run_periods, "tenant run_id")
+        owned = [(row, runs.get(key_of(row, "tenant run_id"))) for row in rows if row[day]]
+        return [row for row, run in owned if run and run["day_from"] <= row[day] <= run["day_to"]]

@@ -93,6 +93,35 @@ class Loads:
     def load_orders_incremental(self):
         return self._load_incrementally().summaries()
 
+    def taken_in_turn(self, sightings):
+        landed, taken, cursors = grouped(sightings, "tenant run_id channel_id"), [], {}
+        for run in self.valid_runs:
+            for channel_id, default in ((1, None), (2, run["started_at"] - DAY * 15)):
+                key = (run["tenant"], channel_id)
+                start = run["order_from"] or cursors.get(key, default)
+                for order in landed[run["tenant"], run["run_id"], channel_id]:
+                    created = order["created_at"]
+                    if created >= (start or created) and (run["mode"] == "incremental" or created <= run["order_to"]):
+                        taken.append(order)
+                        cursors[key] = max(cursors.get(key, created), created)
+        return taken
+
+    @property
+    def run_log(self):
+        taken, sold = grouped(self.sightings, "run_id"), grouped(self.consolidate_products, "run_id")
+        costs = indexed(self.merge_cost_sources, "tenant sku")
+        orders, products, result = {}, set(indexed(self.tables["stored_products"], "tenant product_id")), []
+        for run in self.resolve_run_periods:
+            own = sorted(taken[run["run_id"],], key=lambda order: order["channel_id"])
+            new_orders = [x for x in own if orders.setdefault(key_of(x, "tenant order_id"), x) is x]
+            new_products = set(indexed(sold[run["run_id"],], "tenant product_id")) - products
+            products |= new_products
+            row = dict(run, taken=len(own), new_orders=len(new_orders), new_products=len(new_products))
+            row["new_goods_amount"] = total(new_orders, "goods_amount")
+            row["new_unit_costs"] = sum(cents(costs[key]["cost"]) for key in new_products if key in costs)
+            result.append(row)
+        return result
+
     @property
     def restate_lookback(self):
         tables = self._load_incrementally()

@@ -148,6 +148,18 @@ class Products:
                 product.update(unit_cost=cents(match["cost"]), cost_source=match["source"])
         return list(products.values())
 
+    def costs_after_passes(self, *moments):
+        """The stored products after a pass over the lists that were the latest before each moment."""
+        products = [dict(row, cost_source="stored", last_pass=None) for row in self.tables["stored_products"]]
+        by_sku = grouped(products, "tenant sku")
+        for pass_no, moment in enumerate(moments, 1):
+            latest = indexed([file for file in self.check_cost_files if file["saved_at"] < moment], "tenant kind")
+            for kind in ("sheet", "json"):
+                for row in (row for file in latest.values() if file["kind"] == kind for row in file["rows"]):
+                    for product in by_sku[key_of(row, "tenant sku")]:
+                        product.update(unit_cost=cents(row["cost"]), cost_source=kind, last_pass=pass_no)
+        return products
+
     @property
     def bulk_cost_update(self):
         stored = self.tables["stored_products"]

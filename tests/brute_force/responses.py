@@ -12,7 +12,7 @@ REQUEST_COLUMNS = {
     "shopee_order_pages": "endpoint page_no",
     "shopee_escrows": "order_sn",
     "ad_responses": "endpoint campaign_id date_from date_to",
-    "billing_responses": "endpoint bill_group period_key",
+    "billing_responses": "endpoint bill_group period_key page_no",
 }
 
 
@@ -33,7 +33,7 @@ class Responses:
     def responses(self):
         rows = []
         for feed, request in REQUEST_COLUMNS.items():
-            once = {row["fetch_seq"]: dict(row, feed=feed) for row in self.tables[feed]}
+            once = {row["fetch_seq"]: {"page_no": None, **row, "feed": feed} for row in self.tables[feed]}
             for attempts in grouped(once.values(), f"tenant run_id {request}").values():
                 for row in attempts:
                     row["document"] = parse_json(row["body"])

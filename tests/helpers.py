@@ -10,12 +10,15 @@ from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stallbook import files
 
 
 def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -81,6 +84,52 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+class DoesNotScale(BaseException):
+    """A plan pairs all rows, or runs on one task or row by row in Python. No job catches it."""
+
+
+def assert_scales(plan: str) -> None:
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
+        if operator in plan:
+            raise DoesNotScale(f"{operator} in\n{plan}")
+
+
+@contextmanager
+def checking_saved_plans(spark: SparkSession):
+    """Apply `assert_scales` to everything that is written or checkpointed, in any thread."""
+    frame_type = type(spark.range(0))
+    write, checkpoint = DataFrameWriter.parquet, frame_type.checkpoint
+
+    def checked_write(writer, *arguments, **options):
+        assert_scales(physical_plan(writer._df))
+        return write(writer, *arguments, **options)
+
+    def checked_checkpoint(frame):
+        assert_scales(physical_plan(frame))
+        return checkpoint(frame)
+
+    with (
+        patch.object(DataFrameWriter, "parquet", checked_write),
+        patch.object(frame_type, "checkpoint", checked_checkpoint),
+    ):
+        yield
+
+
+def rows_read_by(spark: SparkSession, action) -> int:
+    """How many rows all stages read from files while `action` ran."""
+    context = spark.sparkContext
+
+    def newest_stage() -> int:
+        [stage] = context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()
+        return stage
+
+    before = newest_stage()
+    action()
+    stages = range(before + 1, newest_stage())
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def sql_rows(statement: str, folder: str) -> list[dict]:
     """Run DuckDB SQL over the Parquet files of a folder. Its timestamps are taken as UTC."""
     with duckdb.connect() as connection:
@@ -99,14 +148,17 @@ def sql_rows(statement: str, folder: str) -> list[dict]:
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class Stopped(BaseException):

@@ -26,6 +26,7 @@ def test_reasons_for_refusing_a_response(inputs):
         (200, '{"a": 1} and more', "bad_json"),
         (200, '{"a": 1}]', "bad_json"),
         (200, "{}, {}", "bad_json"),
+        (200, '{"results":[]},"end of body"] junk', "bad_json"),
         (200, "12", "bad_json"),
         (200, '{"error": "denied"}', "api_error"),
         (200, '{"error": ""}', None),

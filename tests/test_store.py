@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,7 +7,7 @@ import pytest
 from stallbook import files, scratch
 from stallbook.warehouse import Warehouse
 from stallbook.warehouse.tables import Table
-from tests.helpers import Stopped, settings, stopping_at, tuples_of
+from tests.helpers import Stopped, rows_read_by, stopping_at, tuples_of
 
 PRICES = Table(
     "prices",
@@ -14,7 +15,12 @@ PRICES = Table(
     columns={"tenant": "string", "sku": "string", "price": "int"},
     provenance={"run_id": "int"},
     version=("run_id",),
-    cluster_by=("tenant",),
+)
+SALES = Table(
+    "sales",
+    key=("tenant", "order_id"),
+    columns={"tenant": "string", "order_id": "string", "day": "date"},
+    dated_by="day",
 )
 
 
@@ -23,9 +29,14 @@ def prices(spark):
     return lambda *rows: spark.createDataFrame(rows, "tenant string, sku string, price int, run_id int")
 
 
+@pytest.fixture
+def sales(spark):
+    return lambda *rows: spark.createDataFrame(rows, "tenant string, order_id string, day date")
+
+
 def test_a_missing_table_is_created_empty_with_its_schema(spark, warehouse):
     warehouse.create(PRICES)
-    [name] = warehouse.current_files(PRICES)
+    [name] = warehouse.partitions(PRICES).values()
     written = spark.read.parquet(f"{warehouse.folder}/prices/{name}")
     assert dict(written.dtypes) == PRICES.stored_columns and written.isEmpty()
 
@@ -42,23 +53,22 @@ def test_replacing_a_scope_with_nothing_deletes_it(warehouse, prices):
     assert tuples_of(warehouse.read(PRICES)) == [("b", "x", 2, 1)]
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, prices):
-    warehouse = Warehouse(spark, str(tmp_path / "folder with spaces"), small_file_bytes=0)
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        warehouse.upsert(PRICES, prices(*[(tenant, sku, 1, 1) for sku in "xy" for tenant in "abc"]))
-    before = warehouse.current_files(PRICES)
+def test_a_merge_rewrites_only_its_stores_bucket(spark, tmp_path, prices):
+    folder = str(tmp_path / "folder with spaces")
+    Warehouse(spark, folder, store_buckets=64).upsert(PRICES, prices(*[(t, sku, 1, 1) for sku in "xy" for t in "abc"]))
+    warehouse = Warehouse(spark, folder, store_buckets=5)
+    before = set(warehouse.partitions(PRICES).values())
     warehouse.upsert(PRICES, prices(("b", "x", 2, 2)))
-    after = warehouse.current_files(PRICES)
+    after = set(warehouse.partitions(PRICES).values())
 
-    assert (len(before), len(after), len(before.keys() & after.keys())) == (3, 3, 2)
-    assert all(Path(warehouse.folder, "prices", name).exists() for name in before)
+    assert (len(before), len(after), len(before & after)) == (3, 3, 2)
+    assert all(Path(folder, "prices", name).exists() for name in before)
     assert [price for _, _, price, _ in tuples_of(warehouse.read(PRICES))] == [1, 1, 2, 1, 1, 1]
 
 
-def test_matching_rows_are_read_from_their_own_files_only(spark, tmp_path, prices):
-    warehouse = Warehouse(spark, str(tmp_path), small_file_bytes=0)
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
-        warehouse.upsert(PRICES, prices(*[(tenant, sku, 1, 1) for sku in "xy" for tenant in "abc"]))
+def test_matching_rows_are_read_from_their_own_partitions_only(spark, tmp_path, prices):
+    warehouse = Warehouse(spark, str(tmp_path), store_buckets=64)
+    warehouse.upsert(PRICES, prices(*[(tenant, sku, 1, 1) for sku in "xy" for tenant in "abc"]))
     scope = prices(("a", "x", 0, 0), ("c", "y", 0, 0)).select("tenant", "sku")
     matching = warehouse.read_matching(PRICES, scope)
     assert tuples_of(matching) == [("a", "x", 1, 1), ("c", "y", 1, 1)]
@@ -66,10 +76,33 @@ def test_matching_rows_are_read_from_their_own_files_only(spark, tmp_path, price
     assert warehouse.read_matching(PRICES, scope.limit(0)).isEmpty()
 
 
+def test_a_row_whose_date_changes_leaves_its_old_partition(warehouse, sales):
+    january, march = date(2026, 1, 31), date(2026, 3, 1)
+    warehouse.upsert(SALES, sales(("a", "1", january), ("a", "2", march), ("a", "3", None)))
+    warehouse.upsert(SALES, sales(("a", "1", march)))
+    assert tuples_of(warehouse.read(SALES), "order_id", "day") == [("1", march), ("2", march), ("3", None)]
+    assert sorted(name.partition("_")[2] for name in warehouse.partitions(SALES)) == ["2026-03", "undated"]
+
+
+def test_a_search_by_id_skips_the_periods_of_other_ids(spark, warehouse, sales):
+    prefixes_by_month = enumerate(["11", "12", "S-1", "S-2"], 1)
+    rows = [("a", f"{prefix}{n:03}", date(2026, month, 1)) for month, prefix in prefixes_by_month for n in range(50)]
+    warehouse.upsert(SALES, sales(*rows))
+    scope = sales(rows[0], rows[-1]).select(*SALES.key)
+    assert rows_read_by(spark, lambda: warehouse.read_matching(SALES, scope).collect()) == 100
+
+
+def test_a_rewrite_that_strays_into_other_partitions_is_refused(warehouse, sales):
+    warehouse.upsert(SALES, sales(("a", "1", date(2026, 1, 1)), ("a", "2", None)))
+    with pytest.raises(ValueError, match="outside its scope"):
+        warehouse.merge(SALES, sales(("a", "1", None)).select(*SALES.key), sales(("a", "3", None)).union)
+    assert warehouse.read(SALES).count() == 2
+
+
 def test_small_files_do_not_pile_up(warehouse, prices):
     for sku in "tuvwxyz":
         warehouse.upsert(PRICES, prices(("a", sku, 1, 1)))
-    assert len(warehouse.current_files(PRICES)) == 1
+    assert len(warehouse.read(PRICES).inputFiles()) == 1
     assert warehouse.read(PRICES).count() == 7
 
 
@@ -86,7 +119,7 @@ def test_a_merge_that_another_writer_overtook_is_refused(spark, warehouse, price
         return stored
 
     with pytest.raises(FileExistsError):
-        warehouse.merge(PRICES, None, rewrite)
+        warehouse.merge(PRICES, prices().select("tenant"), rewrite)
     assert warehouse.read(PRICES).count() == 1
 
 
