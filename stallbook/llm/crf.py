@@ -5,13 +5,16 @@ Arrays of scores have one row per label and one column per token.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from stallbook.llm import arrays
 
+REMEMBERED_STEPS = 5
+
 
 @dataclass(frozen=True)
 class Features:
@@ -71,29 +74,34 @@ class ChainCrf:
         offsets: np.ndarray,
         labels: np.ndarray,
         shape: tuple[int, int],
-        epochs: int,
+        iterations: int,
         l2: float = 1.0,
-        step_size: float = 0.2,
     ) -> ChainCrf:
-        """Maximise the penalised conditional likelihood by Adam. `shape` is that of the weights."""
+        """Maximise the penalised conditional likelihood of `labels`. `shape` is that of the weights."""
         n_labels, n_features = shape
-        parameters = np.zeros((n_labels, n_features + n_labels), np.float32)
-        model, lattice = cls(parameters[:, :n_features], parameters[:, n_features:]), _Lattice(offsets)
-        truth = (labels == np.arange(n_labels)[:, None]).astype(np.float32)
+        lattice, truth = _Lattice(offsets), (labels == np.arange(n_labels)[:, None]).astype(np.float32)
         true_pairs = (truth * lattice.has_next) @ np.roll(truth, -1, axis=1).T
-        mean = variance = np.zeros_like(parameters)
-        for epoch in range(1, epochs + 1):
-            marginals, pairs = model._forward_backward(model._scores(features), lattice)
-            by_feature = sum(view.totals(truth - marginals, n_features) for view in features)
-            gradient = np.hstack([by_feature, true_pairs - pairs], dtype=np.float32) - l2 * parameters
-            mean, variance = 0.9 * mean + 0.1 * gradient, 0.99 * variance + 0.01 * gradient**2
-            scale = np.sqrt(variance / (1 - 0.99**epoch)) + 1e-6
-            parameters += step_size * mean / (1 - 0.9**epoch) / scale
-        return model
+
+        def as_model(parameters: np.ndarray) -> ChainCrf:
+            return cls(*np.hsplit(parameters.reshape(n_labels, -1), [n_features]))
+
+        def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+            model = as_model(parameters)
+            scores = model._scores(features)
+            posterior = _Posterior(scores, model.transitions, lattice)
+            true_score = np.sum(truth * scores, dtype=float) + np.sum(true_pairs * model.transitions, dtype=float)
+            surplus = posterior.marginals - truth
+            by_feature = sum(view.totals(surplus, n_features) for view in features)
+            gradient = np.hstack([by_feature, posterior.pair_counts() - true_pairs], dtype=np.float32).ravel()
+            penalty = l2 / 2 * float(parameters @ parameters)
+            return posterior.log_partition() - true_score + penalty, gradient + l2 * parameters
+
+        start = np.zeros(n_labels * (n_features + n_labels), np.float32)
+        return as_model(_minimize(loss_and_gradient, start, iterations))
 
     def marginals(self, features: Sequence[Features], offsets: np.ndarray) -> np.ndarray:
         """The probability of each label at each token, given its whole sequence."""
-        return self._forward_backward(self._scores(features), _Lattice(offsets))[0]
+        return _Posterior(self._scores(features), self.transitions, _Lattice(offsets)).marginals
 
     def viterbi(self, features: Sequence[Features], offsets: np.ndarray) -> np.ndarray:
         """Each token's label in the best labelling of its sequence. Ties go to the lower label."""
@@ -114,21 +122,34 @@ class ChainCrf:
             total += view.scores(self.weights)
         return total
 
-    def _forward_backward(self, scores: np.ndarray, lattice: _Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """The marginals of all tokens, and the expected count of each pair of neighbouring labels."""
+
+class _Posterior:
+    """The forward-backward algorithm, on probabilities that are rescaled at every token."""
+
+    def __init__(self, scores: np.ndarray, transitions: np.ndarray, lattice: _Lattice) -> None:
+        self._has_next, self._peaks, self._moves = lattice.has_next, scores.max(axis=0), np.exp(transitions)
         # The floor keeps products clear of subnormal numbers, which are very slow.
-        potentials = np.exp(np.maximum(scores - scores.max(axis=0), -40))
-        moves = np.exp(self.transitions)
-        forward = _sweep(potentials, moves.T.copy(), lattice.forward, lattice)
-        following = np.roll(_sweep(potentials, moves, lattice.backward, lattice), -1, axis=1)
-        joint = forward * np.where(lattice.has_next, moves @ following, 1)
-        total = joint.sum(axis=0)
-        return joint / total, moves * ((forward * (lattice.has_next / total)) @ following.T)
+        self._potentials = np.exp(np.maximum(scores - self._peaks, -40))
+        self._forward = _sweep(self._potentials, self._moves.T.copy(), lattice.forward, lattice)
+        self._following = np.roll(_sweep(self._potentials, self._moves, lattice.backward, lattice), -1, axis=1)
+        self.marginals = self._forward * np.where(self._has_next, self._moves @ self._following, 1)
+        self._totals = self.marginals.sum(axis=0)
+        self.marginals /= self._totals
+
+    def pair_counts(self) -> np.ndarray:
+        """How often each label is expected to follow each other."""
+        return self._moves * ((self._forward * (self._has_next / self._totals)) @ self._following.T)
+
+    def log_partition(self) -> float:
+        """The log of the summed weight of all labellings, over all sequences."""
+        arriving = np.roll(np.where(self._has_next, self._moves.T @ self._forward, 1), 1, axis=1)
+        return np.sum(np.log((arriving * self._potentials).sum(axis=0)) + self._peaks, dtype=float)
 
 
 def _sweep(potentials: np.ndarray, moves: np.ndarray, order: np.ndarray, lattice: _Lattice) -> np.ndarray:
     """Each token's label probabilities given itself and the tokens before it in `order`."""
     beliefs = potentials.take(order, axis=1)
+    beliefs /= beliefs.sum(axis=0)
     for before, now in lattice.steps:
         belief = beliefs[:, now]
         belief *= moves @ beliefs[:, before]
@@ -136,3 +157,36 @@ def _sweep(potentials: np.ndarray, moves: np.ndarray, order: np.ndarray, lattice
     in_place = np.empty_like(beliefs)
     in_place[:, order] = beliefs
     return in_place
+
+
+def _minimize(
+    loss_and_gradient: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int
+) -> np.ndarray:
+    """Limited-memory BFGS. A step that does not lower the loss is tried again at a quarter its length."""
+    history, length = deque(maxlen=REMEMBERED_STEPS), 1.0
+    loss, gradient = loss_and_gradient(point)
+    for _ in range(iterations):
+        step = -length * _newton_step(gradient, history)
+        new_loss, new_gradient = loss_and_gradient(point + step)
+        if not new_loss < loss:
+            length /= 4
+            continue
+        if step @ (change := new_gradient - gradient) > 0:
+            history.append((step, change))
+        point, loss, gradient, length = point + step, new_loss, new_gradient, 1.0
+    return point
+
+
+def _newton_step(gradient: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The gradient times the inverse curvature that recent steps and their changes of gradient imply."""
+    if not history:
+        return gradient / max(np.linalg.norm(gradient), 1)
+    direction, shares = gradient.copy(), []
+    for step, change in reversed(history):
+        shares.append(step @ direction / (step @ change))
+        direction -= shares[-1] * change
+    step, change = history[-1]
+    direction *= step @ change / (change @ change)
+    for step, change in history:
+        direction += step * (shares.pop() - change @ direction / (step @ change))
+    return direction

@@ -26,7 +26,7 @@ MAX_LANGUAGES = 100
 HASH_BITS = 16
 LONGEST_GRAM = 3
 LEXICON_WORDS = 300
-TRAINING_EPOCHS = 25
+TRAINING_STEPS = 25
 LONGEST_TRAINING_RUN, TRAINING_SEQUENCE_WORDS = 30, 40
 LATTICE_BYTES = 12 * 1024 * 1024
 
@@ -38,7 +38,7 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 300, excer
 
     Each language gives at most `texts_per_language` distinct excerpts of `excerpt_chars`, chosen by
     their content alone. Rows with a null language or without a letter are left out. With no other
-    rows, the model calls every text undetermined.
+    rows, the model calls every text undetermined. More than `MAX_LANGUAGES` are refused.
     """
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
@@ -127,7 +127,7 @@ class LanguageModel:
         lexicons = [_commonest(words, labels == label) for label in range(len(languages))]
         offsets = np.append(np.arange(0, len(labels), TRAINING_SEQUENCE_WORDS), len(labels))
         shape = (len(languages), 2**HASH_BITS + len(languages))
-        return cls(languages, lexicons, ChainCrf.fit(words.features(lexicons), offsets, labels, shape, TRAINING_EPOCHS))
+        return cls(languages, lexicons, ChainCrf.fit(words.features(lexicons), offsets, labels, shape, TRAINING_STEPS))
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         words, names = _Words(texts.to_pylist()), pa.array([*self.languages, UNDETERMINED])

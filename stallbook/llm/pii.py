@@ -28,7 +28,7 @@ SPANS = "array<struct<kind: string, start: long, end: long, proven: boolean>>"
 ARROW_SPANS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("proven", pa.bool_())])
 )
-TRAINING_EPOCHS = 80
+TRAINING_STEPS = 80
 NEIGHBOURS = (-2, -1, 0, 1, 2)
 
 # Words that announce personal data, or are part of it.
@@ -139,7 +139,7 @@ class PiiTagger:
             for kind, start, end in own:
                 labels[tokens.touching(text, start, end)] = kinds.index(kind) + 1
         shape = (len(kinds) + 1, len(NEIGHBOURS) * len(trait_ids))
-        crf = ChainCrf.fit(tokens.features(trait_ids), tokens.spans.offsets, labels, shape, TRAINING_EPOCHS, l2=0.2)
+        crf = ChainCrf.fit(tokens.features(trait_ids), tokens.spans.offsets, labels, shape, TRAINING_STEPS, l2=0.2)
         return cls(kinds, trait_ids, crf)
 
     def spans(self, texts: pa.Array) -> pa.ListArray:

@@ -25,7 +25,7 @@ def test_marginals_and_viterbi_equal_enumerating_every_labelling():
 def test_transitions_are_learned_where_tokens_say_nothing():
     features, offsets = one_feature_each([0, 1, 1, 1, 1, 1] * 50, 2), np.arange(0, 301, 6)
     labels = np.array([0, 1, 2] * 100)
-    crf = ChainCrf.fit(features, offsets, labels, (3, 2), epochs=40)
+    crf = ChainCrf.fit(features, offsets, labels, (3, 2), iterations=40)
     assert (crf.viterbi(features, offsets) == labels).all()
 
 
