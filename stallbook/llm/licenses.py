@@ -66,7 +66,10 @@ def _gram_hash(words: str, position: str, k: Column | int) -> Column:
 
 
 def _votes(docs: DataFrame, catalogue: DataFrame, shortest: int, max_gap: int) -> DataFrame:
-    """Grams of all lengths are found in one join, whose key is the hash of their first words."""
+    """Grams of all lengths are found in one join, whose key is the hash of their first words.
+
+    From the explode to the last select all is one generated loop, which never copies a text's words.
+    """
     places = catalogue.withColumn("place", F.explode(F.expr("sequence(0, size(wording) - k)"))).select(
         "template",
         "place",

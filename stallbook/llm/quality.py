@@ -112,7 +112,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns."""
-    return docs.where(bind(text_statistics("text"), lambda statistics: _rejected_by(statistics, rules).isNull()))
+    statistics = F.array(text_statistics("text"))
+    return docs.where(F.exists(statistics, lambda own: _rejected_by(own, rules).isNull()))
 
 
 def _fails_base(statistics: Column) -> Column:

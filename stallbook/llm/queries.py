@@ -63,7 +63,7 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licenses and best match. The `base` columns count only plain license names."""
     docs = read_table(spark, folder, "documents")
     is_name = F.col("template") < len(NAMES)
-    found = licenses.find_licenses(docs, NAMES + NOTICES).groupBy("doc_id").agg(
+    found = licenses.find_licenses(docs, NAMES + NOTICES).groupBy(F.col("doc_id").alias("found_id")).agg(
         F.count_if(is_name).alias("n_base"),
         F.min(F.when(is_name, F.col("start"))).alias("first_word"),
         F.max(F.when(is_name, F.col("start"))).alias("last_word"),
@@ -74,7 +74,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     n_words = F.regexp_count(or_empty("text"), F.lit(word_pattern(NON_ALPHANUMERIC)))
     return (
         docs.select("doc_id", n_words.cast("long").alias("n_words"))
-        .join(found, "doc_id", "left")
+        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+        .drop("found_id")
         .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
     )
 
