@@ -1,16 +1,17 @@
 """Reading test tables, and comparing DataFrames with expected rows."""
 
+import json
 import math
 import os
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from stallbook import files
@@ -116,18 +117,23 @@ def checking_saved_plans(spark: SparkSession):
 
 
 def rows_read_by(spark: SparkSession, action) -> int:
-    """How many rows all stages read from files while `action` ran."""
-    context = spark.sparkContext
-
-    def newest_stage() -> int:
-        [stage] = context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()
-        return stage
-
-    before = newest_stage()
-    action()
-    stages = range(before + 1, newest_stage())
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    return sum(context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    """How many rows all tasks read from files while `action` ran, by an event log of that time."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
 def sql_rows(statement: str, folder: str) -> list[dict]:
