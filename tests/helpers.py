@@ -132,7 +132,7 @@ def rows_read_by(spark: SparkSession, action) -> int:
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "events").read_text().splitlines())
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
     return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
 
 
