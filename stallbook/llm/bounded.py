@@ -1,4 +1,4 @@
-"""The ways in which rows and files may reach the driver or every executor, each with a size bound."""
+"""The ways in which rows and files may be gathered in one place or sent everywhere, each with a bound."""
 
 import os
 from collections.abc import Callable
