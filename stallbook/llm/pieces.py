@@ -6,7 +6,7 @@ there, and each relaxes the best score of that position.
 A unigram model's scores are log probabilities, so the best path is its encoding. A BPE model's
 scores are only merge ranks. But its encoding is the one path on which every two neighbours would
 stay apart if they were merged alone, so there that test decides which pieces may relax a position.
-Either way, the ids are those of the sentencepiece library.
+Either way the ids are those of the sentencepiece library, unless rounding decides a unigram path.
 """
 
 import math
