@@ -28,6 +28,8 @@ DEFAULT_SETTINGS = {
     # A load has hundreds of generated classes; with these two, later batches reuse them.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes the plan anew after every stage, even with nobody to read it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
