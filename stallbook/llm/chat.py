@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from stallbook.llm.bounded import broadcast_if_small
 from stallbook.llm.columns import or_empty
+from stallbook.scratch import stage
 
 ROWS_PER_BATCH = 64
 FORMATTED = pa.schema(
@@ -31,6 +33,7 @@ FORMATTED = pa.schema(
         "conv_id": pa.int64(),
         "section": pa.int64(),
         "part": pa.int64(),
+        "is_whole": pa.bool_(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
     }
@@ -45,6 +48,7 @@ DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+DIGEST_OR_PART = pa.schema({"digest": pa.struct(DIGESTS), "part": pa.struct(FORMATTED)})
 
 
 class Turn(NamedTuple):
@@ -134,10 +138,11 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, in the order of `turn`.
 
-    Returns `conv_id`, `section`, `part`, the formatted `text`, and `loss_spans`: where the texts of
-    `trained_role` stand in it, in code points. An ordinary conversation is one row. A huge one is
-    spread over tasks by sections of turn numbers, and cut between turns once a part reaches
-    `chars_per_part`; its text is that of its rows in (section, part) order, null section last.
+    Returns `conv_id`, `section`, `part`, `is_whole`, the formatted `text`, and `loss_spans`: where the
+    texts of `trained_role` stand in it, in code points. An ordinary conversation is one row, which
+    `is_whole`. A huge one is spread over tasks by sections of turn numbers, and cut between turns
+    once a part reaches `chars_per_part`; its text is that of its rows in (section, part) order, null
+    section last.
 
     A null role or text is empty, and null turns come last. Rows with equal turns are all kept,
     ordered by role and text. Null ids form one conversation. Other columns are ignored.
@@ -149,8 +154,14 @@ def format_conversations(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
+    sections = rows.groupBy(F.col("conv_id").alias("spread_id")).agg(
+        F.count_distinct(F.struct("section")).alias("n_sections")
+    )
+    spread = broadcast_if_small(stage(sections.where("n_sections > 1")))
     return (
-        rows.repartition("conv_id", "section")
+        rows.join(spread, F.col("conv_id").eqNullSafe(F.col("spread_id")), "left")
+        .select(*rows.columns, F.isnull("n_sections").alias("is_only_section"))
+        .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
         .mapInArrow(partial(_format_partition, template, trained_role, chars_per_part), from_arrow_schema(FORMATTED))
     )
@@ -161,14 +172,19 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
 
     Per conversation: `n_turns`, `turns_sha256` (of role, newline, text, newline for each turn),
     `loss_chars` and `loss_sha256` (of the unescaped text under the loss spans), `formatted_chars`.
-    A checksum must see a conversation's parts in order, but holds only one at a time.
+    A whole conversation is summed up where it lies. Only the parts of the others are shuffled: a
+    checksum must see them in order, but holds only one at a time.
     """
-    return (
-        formatted.select(*FORMATTED.names)
+    settle = partial(_digest_whole_rows, template)
+    settled = stage(formatted.select(*FORMATTED.names).mapInArrow(settle, from_arrow_schema(DIGEST_OR_PART)))
+    reassembled = (
+        settled.where("part IS NOT NULL")
+        .select("part.*")
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "part")
         .mapInArrow(partial(_digest_partition, template), from_arrow_schema(DIGESTS))
     )
+    return settled.where("digest IS NOT NULL").select("digest.*").unionByName(reassembled)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -183,12 +199,15 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
 def _format_partition(
     template: ChatTemplate, trained_role: str, chars_per_part: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (*key, part, text, [turn[2:] for turn in parsed if turn.role == trained_role])
-        for key, turns in groupby(_rows(batches), itemgetter("conv_id", "section"))
-        for part, (text, parsed) in enumerate(_parts(template, map(itemgetter("role", "text"), turns), chars_per_part))
-    )
-    return _batches(rows, FORMATTED)
+    def rows() -> Iterator[tuple]:
+        sections = groupby(_rows(batches), itemgetter("conv_id", "section", "is_only_section"))
+        for (conv_id, section, is_only_section), turns in sections:
+            parts = _parts(template, map(itemgetter("role", "text"), turns), chars_per_part)
+            for part, ((text, parsed), following) in enumerate(pairwise(chain(parts, [None]))):
+                is_whole = is_only_section and part == 0 and following is None
+                yield conv_id, section, part, is_whole, text, [turn[2:] for turn in parsed if turn.role == trained_role]
+
+    return _batches(rows(), FORMATTED)
 
 
 def _parts(
@@ -210,6 +229,13 @@ def _parts(
         yield text, parsed
 
 
+def _digest_whole_rows(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(row: dict) -> tuple[tuple | None, dict | None]:
+        return ((row["conv_id"], *_digest(template, [row])), None) if row["is_whole"] else (None, row)
+
+    return _batches(map(settle, _rows(batches)), DIGEST_OR_PART)
+
+
 def _digest_partition(template: ChatTemplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     conversations = groupby(_rows(batches), itemgetter("conv_id"))
     return _batches(((conv_id, *_digest(template, parts)) for conv_id, parts in conversations), DIGESTS)

@@ -84,5 +84,25 @@ def test_a_huge_conversation_is_cut_up_without_loss(spark):
     assert digests == {"conv_id": 1, **expected_digests(turns), "formatted_chars": length}
 
 
+def test_a_row_is_whole_exactly_if_its_conversation_has_no_other(spark):
+    by_conversation = {
+        1: [(0, "a"), (1, "b")],
+        2: [(0, "a"), (10, "in a later section")],
+        3: [(0, "a"), (None, "in the null section")],
+        4: [(0, "fills a part " * 10)],
+        5: [(0, "fills a part " * 10), (1, "in a second part")],
+        6: [(70, "starts late")],
+        None: [(0, "a"), (10, "b")],
+    }
+    rows = [(conv_id, turn, "assistant", text) for conv_id, own in by_conversation.items() for turn, text in own]
+    formatted = format_conversations(table(spark, rows, TURNS), turns_per_section=10, chars_per_part=100)
+    assert {row["conv_id"] for row in rows_of(formatted) if row["is_whole"]} == {1, 4, 6}
+    digests = rows_of(conversation_digests(formatted.repartition(3)))
+    assert len(digests) == len(by_conversation)
+    for found in digests:
+        turns = [("assistant", text) for _, text in by_conversation[found["conv_id"]]]
+        assert expected_digests(turns).items() <= found.items()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert conversation_digests(format_conversations(table(spark, [], TURNS))).isEmpty()
