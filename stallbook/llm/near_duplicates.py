@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays
+from stallbook.llm.bounded import broadcast_if_small
 from stallbook.llm.columns import WHITE_SPACE
 from stallbook.llm.set_sketch import SetSketch
 from stallbook.operators.components import connected_components
@@ -62,8 +63,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Words lie between ASCII white space, with A-Z lower-cased, and shingles are compared by their
     64-bit hashes. A text with fewer words than a shingle is one shingle. A null or wordless text
     has none and stays alone; long texts are used whole. A pair exactly at the threshold is linked.
-    Rows that share an id are one node, and each comes back. A row with a null id links nothing, has
-    a null component and is kept. Other columns are ignored.
+    Rows that share an id are one node with the links of all their texts, and each comes back. A row
+    with a null id links nothing, has a null component and is kept. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = stage(_sketch(texts, similarity))
@@ -72,27 +73,26 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         .groupBy("fingerprint", "size", "registers")
         .agg(F.min("doc_id").alias("doc_id"))
     )
+    copies = representatives.select("fingerprint", F.col("doc_id").alias("group"))
+    shared_ids = broadcast_if_small(stage(sketched.groupBy("doc_id").count().where("count > 1").select("doc_id")))
     buckets = stage(_shared_buckets(representatives, similarity))
-    sets = stage(_shingle_sets(texts.join(buckets.select("doc_id"), "doc_id", "left_semi"), similarity))
+    candidates = _without_repeats(texts, shared_ids).join(buckets.select("doc_id"), "doc_id", "left_semi")
+    sets = stage(_shingle_sets(candidates, similarity))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return stage(_verify(_screen(pairs, representatives, similarity), sets, similarity))
 
-    stars = connected_components(confirmed(_pairs_with_centres(buckets)), [], "doc_id", "other_id")
+    by_id = lookup(sketched.join(shared_ids, "doc_id", "left_semi"), copies, ["fingerprint"], "inner")
+    links = confirmed(_pairs_with_centres(buckets)).unionByName(by_id.selectExpr("doc_id", "`group` AS other_id"))
+    stars = connected_components(links, [], "doc_id", "other_id")
     members = _follow(buckets.withColumn("group", F.col("doc_id")), stars)
     entries = _split_crowded(stage(_unsettled(members)), sets, similarity)
     bridges = confirmed(_pairs_across_groups(stage(entries), similarity))
     merged = connected_components(bridges, [], "group", "other_group")
 
-    copies = representatives.select("fingerprint", F.col("doc_id").alias("group"))
-    grouped = _follow(_follow(lookup(sketched.drop("registers"), copies, ["fingerprint"]), stars), merged)
-    component = F.coalesce("group", "doc_id")
-    return grouped.select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    rows = lookup(sketched.drop("registers"), copies, ["fingerprint"])
+    grouped = _follow(_follow(rows.withColumn("group", F.coalesce("group", "doc_id")), stars), merged)
+    return grouped.selectExpr("doc_id", "size AS n_shingles", "`group` AS component_id", "`group` <=> doc_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -149,6 +149,12 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return sketched.selectExpr("doc_id", "sketch.size", fingerprint, "sketch.registers")
 
 
+def _without_repeats(texts: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """The distinct rows. Only those whose id occurs several times are shuffled to find them."""
+    repeatable = texts.join(shared_ids, "doc_id", "left_semi")
+    return texts.join(shared_ids, "doc_id", "left_anti").unionByName(repeatable.distinct())
+
+
 def _shingle_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     shingle_words = similarity.shingle_words
 

@@ -88,6 +88,21 @@ def test_long_texts_repeated_rows_null_ids_and_extra_columns(spark):
     assert tuples_of(kept, "doc_id", "kept") == [(doc_id, "extra") for doc_id in (None, 4, 6, 7, 9)]
 
 
+def test_a_shared_id_joins_the_groups_of_all_its_texts(spark):
+    first, second, third = (prose(seed, 100) for seed in range(3))
+    rows = [(1, first), (2, second), (5, first), (5, second), (5, third), (5, None), (6, f"{third} end"), (7, "alone")]
+    docs = table(spark, rows)
+    found = tuples_of(near_duplicate_groups(docs), "doc_id", "component_id")
+    assert found == [(1, 1), (2, 1), *[(5, 1)] * 4, (6, 1), (7, 7)]
+
+
+def test_much_repeated_rows_are_compared_once(spark):
+    near_copies = table(spark, [(1, prose(1, 100)), (2, f"{prose(1, 100)} end")])
+    docs = near_copies.selectExpr("*", "explode(sequence(1, 20000)) AS copy")
+    found = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    assert tuples_of(found) == [(1, 1, 20_000), (2, 1, 20_000)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
