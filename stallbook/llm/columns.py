@@ -15,6 +15,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_hash(text: Column | str) -> Column:
+    """Beside `doc_id`, this tells documents apart whose ids are equal or null."""
+    return F.xxhash64(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else. `lower` is much faster, and the same for ASCII text."""
     by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

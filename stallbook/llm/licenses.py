@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.columns import computed_once, search_words
+from stallbook.llm.columns import computed_once, search_words, text_hash
 from stallbook.llm.license_templates import NAMES, NOTICES, Template
 
+DOCUMENT = ("doc_id", "text_hash")
 MAX_TEMPLATE_WORDS = 20_000
 MAX_TOTAL_CHARS = 1_000_000
 
@@ -35,8 +36,8 @@ def find_licenses(
     of its occurrences is a span. Words further than `max_gap` from a vote count as edits.
 
     Null and empty texts have no spans, and long texts are scanned whole. Templates that fit the
-    same place are all reported. Rows that share a `doc_id`, null too, pool their votes, so a
-    repeated row adds nothing. Other columns are ignored.
+    same place are all reported. A repeated row adds nothing. Different texts with one `doc_id`, null
+    too, are scanned apart, and a span names its own by `text_hash`. Other columns are ignored.
     """
     catalogue = _catalogue(docs.sparkSession, templates, gram_words)
     shortest, longest = catalogue.agg(F.min(F.size("wording")), F.max(F.size("wording"))).first()
@@ -79,7 +80,7 @@ def _votes(docs: DataFrame, catalogue: DataFrame, shortest: int, max_gap: int) -
         _gram_hash("wording", "place", F.col("k")).alias("gram"),
     )
     grams = (
-        docs.select("doc_id", computed_once(search_words("text")).alias("words"))
+        docs.select("doc_id", text_hash("text").alias("text_hash"), computed_once(search_words("text")).alias("words"))
         .where(F.size("words") >= shortest)
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)))
     )
@@ -87,20 +88,20 @@ def _votes(docs: DataFrame, catalogue: DataFrame, shortest: int, max_gap: int) -
     same_gram = _gram_hash("words", "position", F.col("k")) == F.col("gram")
     vote = F.struct("position", F.slice("words", F.col("position") + 1, F.col("k") + max_gap).alias("words"))
     return grams.join(F.broadcast(places), same_head & same_gram).select(
-        "doc_id", "template", "max_drift", F.expr("position - place AS diagonal"), vote.alias("vote")
+        *DOCUMENT, "template", "max_drift", F.expr("position - place AS diagonal"), vote.alias("vote")
     )
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
     """The `votes` of each band of neighbouring diagonals, in text order."""
-    in_order = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    in_order = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_drift")
     return (
-        votes.groupBy("doc_id", "template", "max_drift", "diagonal")
+        votes.groupBy(*DOCUMENT, "template", "max_drift", "diagonal")
         .agg(F.collect_set("vote").alias("votes"))
         .withColumn("starts_band", is_apart)
         .withColumn("band", F.count_if("starts_band").over(in_order))
-        .groupBy("doc_id", "template", "band")
+        .groupBy(*DOCUMENT, "template", "band")
         .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
     )
 
@@ -124,7 +125,7 @@ def _verify(bands: DataFrame, catalogue: DataFrame, longest: int) -> DataFrame:
         .withColumn("edits", computed_once(edits))
         .where("edits <= max_edits")
         .select(
-            "doc_id",
+            *DOCUMENT,
             "template",
             "label",
             start.cast("long").alias("start"),

@@ -64,6 +64,15 @@ def test_repeated_rows_null_ids_and_extra_columns(spark):
     assert tuples_of(found, "doc_id", "label", "start") == [(None, "cc-by", 1), (None, "cc-by-nc", 1), (1, "mit", 0)]
 
 
+def test_texts_with_one_id_do_not_pool_their_votes(spark, tmp_path):
+    halves = [WORDING[:30], [*["filler"] * 30, *WORDING[30:]]]
+    assert find_licenses(table(spark, [(None, " ".join(words)) for words in halves]), NOTICE).isEmpty()
+    rows = [(1, "MIT license"), (1, "the Apache License"), (1, "none")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.license_labels(spark, str(tmp_path))
+    assert tuples_of(found, "n_words", "base_labels") == [(1, ""), (2, "mit"), (3, "apache")]
+
+
 def test_empty_tables_and_unusable_templates(spark):
     assert find_licenses(documents(spark, [])).isEmpty()
     for templates in ([], [Template("wordless", "...")]):
