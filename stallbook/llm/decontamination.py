@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm.bounded import broadcast_if_small
-from stallbook.llm.columns import computed_once, search_words
+from stallbook.llm.columns import computed_once, search_words, text_hash
 from stallbook.llm.positional_index import PositionalIndex
 from stallbook.scratch import scratch_folder, stage
 
@@ -40,17 +40,17 @@ def find_contamination(
     of them), `item_ids` (distinct, sorted as text) and `contaminated`.
 
     A null or empty text has no words, and texts of any length are searched whole. Repeated items
-    count once. An item with a null id gives hits but is not listed. Rows that share a `doc_id`,
-    null too, each come back with the hits of all of them. An empty benchmark leaves all clean.
+    count once. An item with a null id gives hits but is not listed. Every row comes back with the
+    hits of its own text, also if its `doc_id` is shared or null. An empty benchmark leaves all clean.
     """
     matches = index.search(benchmark_windows(benchmark, window_words), slop)
-    found = matches.groupBy(F.col("doc_id").alias("found_id")).agg(
+    found = matches.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("hits"),
         F.sort_array(F.collect_set("phrase_id")).alias("item_ids"),
     )
     return (
         index.documents()
-        .join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left")
+        .join(found, F.expr("doc_id <=> found_id AND text_hash = found_hash"), "left")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("hits", "item_ids")})
         .select("doc_id", "n_words", "hits", _words_covered(F.col("hits")).alias("n_hit"), "item_ids")
         .withColumn("contaminated", F.size("hits") > 0)
@@ -62,8 +62,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, in which `find_contamination` finds nothing."""
     matches = scratch_index(docs).search(benchmark_windows(benchmark, window_words), slop)
-    leaked = broadcast_if_small(stage(matches.select("doc_id").distinct()))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    leaked = broadcast_if_small(stage(matches.select("doc_id", "text_hash").distinct()))
+    is_leaked = docs["doc_id"].eqNullSafe(leaked["doc_id"]) & (text_hash(docs["text"]) == leaked["text_hash"])
+    return docs.join(leaked, is_leaked, "left_anti")
 
 
 def _words_covered(sorted_spans: Column) -> Column:

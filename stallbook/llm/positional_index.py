@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm import arrays
 from stallbook.llm.bounded import broadcast_if_small
-from stallbook.llm.columns import NON_ALPHANUMERIC, or_empty
+from stallbook.llm.columns import NON_ALPHANUMERIC, or_empty, text_hash
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
 from stallbook.scratch import stage
@@ -33,9 +33,9 @@ CANDIDATES_AT_ONCE = 1_000_000
 # Positions count the words of the whole segment, and are stored as the gaps between them.
 INDEX_COLUMNS = (
     "segment long, term string, frequency long, gaps array<int>, "
-    "doc_ids array<long>, doc_lengths array<long>"
+    "doc_ids array<long>, text_hashes array<long>, doc_lengths array<long>"
 )
-MATCH_COLUMNS = "phrase_id string, doc_id long, start long, end long"
+MATCH_COLUMNS = "phrase_id string, doc_id long, text_hash long, start long, end long"
 
 
 class PositionalIndex:
@@ -44,7 +44,7 @@ class PositionalIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         rows = spark.read.schema(INDEX_COLUMNS).parquet(path)
         self._postings = rows.where("term IS NOT NULL").select("segment", "term", "frequency", "gaps")
-        self._contents = rows.where("term IS NULL").select("segment", "doc_ids", "doc_lengths")
+        self._contents = rows.where("term IS NULL").select("segment", "doc_ids", "text_hashes", "doc_lengths")
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
@@ -53,23 +53,25 @@ class PositionalIndex:
         A null text has no words. A document longer than `segment_bytes` gets a segment of its own.
         Repeated rows are each indexed, and columns besides `doc_id` and `text` are ignored.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+        texts = docs.select(
+            F.col("doc_id").cast("long"), text_hash("text").alias("text_hash"), or_empty("text").alias("text")
+        )
         texts.mapInArrow(partial(_index_partition, segment_bytes), INDEX_COLUMNS).write.parquet(path)
         return cls(docs.sparkSession, path)
 
     def documents(self) -> DataFrame:
-        """`doc_id` and `n_words` of every indexed row."""
-        return self._contents.select(F.inline(F.arrays_zip("doc_ids", "doc_lengths"))).toDF(
-            "doc_id", "n_words"
+        """`doc_id`, `text_hash` and `n_words` of every indexed row."""
+        return self._contents.select(F.inline(F.arrays_zip("doc_ids", "text_hashes", "doc_lengths"))).toDF(
+            "doc_id", "text_hash", "n_words"
         )
 
     def search(self, phrases: DataFrame, slop: int = 0, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
         """Every place where a phrase's `words` stand in order, with at most `slop` others between.
 
-        Returns `phrase_id` as text, `doc_id`, and the word positions `start` and `end` (from 0, end
-        exclusive) of the shortest match from each start. Several phrases may share an id. Repeated
-        phrases count once, and a null or empty one matches nothing. Phrases meet the index in blocks
-        of about `words_per_block`, which bounds what a task holds.
+        Returns `phrase_id` as text, `doc_id`, `text_hash`, and the word positions `start` and `end`
+        (from 0, end exclusive) of the shortest match from each start. Several phrases may share an id.
+        Repeated phrases count once, and a null or empty one matches nothing. Phrases meet the index in
+        blocks of about `words_per_block`, which bounds what a task holds.
         """
         if slop < 0:
             raise ValueError("slop cannot be negative")
@@ -110,25 +112,26 @@ def _index_partition(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> I
     segments = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
         for part in arrays.slices_within(arrays.byte_lengths(batch["text"]), segment_bytes):
-            yield _invert(next(segments), batch["doc_id"][part], batch["text"][part])
+            yield _invert(next(segments), batch[part])
 
 
-def _invert(segment: int, doc_ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-    words, word_offsets = arrays.lower_case_words(texts, NON_ALPHANUMERIC)
+def _invert(segment: int, docs: pa.RecordBatch) -> pa.RecordBatch:
+    words, word_offsets = arrays.lower_case_words(docs["text"], NON_ALPHANUMERIC)
     n_terms, codes = len(words.dictionary), words.indices.to_numpy().astype(np.int64)
     positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
     frequencies = np.bincount(codes, minlength=n_terms + 1)
     list_starts = arrays.offsets_of(frequencies)
     gaps = np.diff(positions, prepend=np.int32(0))
     gaps[list_starts[:n_terms]] = positions[list_starts[:n_terms]]
-    in_last_row = np.append(np.zeros(n_terms + 1, np.int64), len(doc_ids))
+    in_last_row = np.append(np.zeros(n_terms + 1, np.int64), len(docs))
     return pa.record_batch(
         {
             "segment": np.full(n_terms + 1, segment),
             "term": pa.concat_arrays([words.dictionary.cast(pa.string()), pa.nulls(1, pa.string())]),
             "frequency": frequencies,
             "gaps": arrays.list_array(list_starts, gaps),
-            "doc_ids": arrays.list_array(in_last_row, doc_ids),
+            "doc_ids": arrays.list_array(in_last_row, docs["doc_id"]),
+            "text_hashes": arrays.list_array(in_last_row, docs["text_hash"]),
             "doc_lengths": arrays.list_array(in_last_row, np.diff(word_offsets)),
         }
     )
@@ -215,6 +218,7 @@ def _match_segment(segment: pa.Table, plans: pa.Table, slop: int) -> pa.Table:
     matches = {
         "phrase_id": plans["phrase_id"].take(phrase),
         "doc_id": pc.list_flatten(contents["doc_ids"]).take(doc),
+        "text_hash": pc.list_flatten(contents["text_hashes"]).take(doc),
         "start": start - doc_starts[doc],
         "end": end - doc_starts[doc],
     }
