@@ -43,6 +43,13 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
+def row_chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in order, in chunks that hold `budget` bytes of `text`, or one longer text."""
+    for rows in batches:
+        for part in slices_within(byte_lengths(rows["text"]), budget):
+            yield rows[part]
+
+
 def text_chunks(batches: Iterable[pa.Array], budget: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """The same texts, whole and in order, in chunks that bound a task's memory. Null turns empty."""
     for texts in batches:
@@ -129,3 +136,14 @@ def lower_case_words(texts: pa.Array, separators: bytes) -> tuple[pa.DictionaryA
     in_word[list(separators)] = False
     words = Spans.runs(in_word[data], text_offsets)
     return words.of(data).dictionary_encode(), words.offsets
+
+
+def united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's least connected node, given those so far and more edges between `left` and `right`."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(onward := roots[roots], roots):
+            roots = onward
+    return roots

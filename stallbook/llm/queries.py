@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from stallbook.llm import (
     decontamination,
+    fill_in_middle,
     language,
     licenses,
     near_duplicates,
     pieces,
     pii,
     quality,
+    ranked_search,
+    simhash,
     token_files,
     urls,
 )
@@ -134,6 +137,31 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash of four-word shingles, and its group at four or fewer differing bits."""
+    groups = simhash.simhash_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut and rearranged, with digests of the result and of the text restored from it."""
+    examples = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents")).drop("text")
+    return fill_in_middle.restore_texts(examples).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("fim_text", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
 def _sorted_list(value: Column) -> Column:
     return F.array_join(F.sort_array(F.collect_set(value)), ",")
 

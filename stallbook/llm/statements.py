@@ -1,4 +1,4 @@
-"""What two of the queries compute, stated plainly in DuckDB SQL, to check them against."""
+"""What some of the queries compute, stated plainly in DuckDB SQL, to check them against."""
 
 BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
@@ -62,3 +62,63 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM shingle_sets JOIN components USING (doc_id)
 """
+
+BEST_DOCUMENTS_PER_ITEM = r"""
+WITH texts AS (
+    SELECT true AS is_document, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT DISTINCT false, item_id, text FROM benchmark
+), occurrences AS (
+    SELECT is_document, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), counts AS MATERIALIZED (
+    SELECT is_document, id, term, count(*) AS tf FROM occurrences GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS length, count(*) OVER (PARTITION BY term) AS df
+    FROM counts WHERE is_document
+), corpus AS (
+    SELECT count(DISTINCT id) AS n_documents, sum(tf) AS total_length FROM counts WHERE is_document
+), scores AS (
+    SELECT item.id AS item_id, doc_id, sum(
+        item.tf * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * postings.tf // (1000 * postings.tf + 12 * (75 + 25 * length * n_documents // total_length)))
+    )::BIGINT AS score
+    FROM counts AS item JOIN postings USING (term), corpus
+    WHERE NOT item.is_document
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 20
+"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+           regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens,
+           len(tokens) AS n,
+           [('0x' || sha256('42:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS draws
+    FROM documents
+), cut AS (
+    SELECT *, list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 50 THEN 'plain'
+                WHEN draws[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(tokens[1 : cuts[1]], ''), '') AS prefix,
+           coalesce(array_to_string(tokens[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(tokens[cuts[2] + 1 : n], ''), '') AS suffix
+    FROM cut
+)
+SELECT doc_id, n, form,
+       CASE WHEN form != 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form != 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
