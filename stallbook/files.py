@@ -1,5 +1,6 @@
 """Small operations on whichever file system Spark reads a path from (HDFS, S3, local...)."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,10 +22,31 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def list_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The name of every file or folder that matches a glob pattern."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority spelled out, and nothing escaped."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def glob_literal(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, location = _locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Every file or folder that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -46,6 +46,44 @@ def upsert(
     )
 
 
-def replace(stored: DataFrame, scope: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Swap the stored rows that match `scope` on all its columns for `incoming`, even for none."""
-    return stored.join(scope, scope.columns, "left_anti").unionByName(incoming)
+def change_rows(stored: DataFrame, wanted: DataFrame, key: Sequence[str], counts: Observation) -> DataFrame:
+    """What turns `stored` into `wanted`: for each key that differs, its old rows as `withdrawn`, and its new ones.
+
+    `counts` observes how many wanted rows were `received`, and how many are `deleted` for good.
+    """
+    others = [name for name in wanted.columns if name not in key]
+    row = f"struct({', '.join(others or key)})"
+    return (
+        wanted.selectExpr(*key, f"{row} AS _new")
+        .unionByName(stored.selectExpr(*key, f"{row} AS _old"), allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(*(F.expr(f"sort_array(collect_list({side})) AS {side}") for side in ("_old", "_new")))
+        .observe(
+            counts,
+            F.expr("zeroifnull(sum(size(_new))) AS received"),
+            F.expr("zeroifnull(sum(if(size(_new) = 0, size(_old), 0))) AS deleted"),
+        )
+        .where("_old != _new")
+        .selectExpr(*key, "size(_old) AS _olds", "posexplode(concat(_old, _new)) AS (_place, _row)")
+        .selectExpr(*key, *(f"_row.{name}" for name in others), "_place < _olds AS withdrawn")
+    )
+
+
+def resolve_changes(
+    changes: DataFrame, key: Sequence[str], version: Sequence[str] = (), fixed: Sequence[str] = ()
+) -> DataFrame:
+    """The rows that result if change rows are applied in the order of their `load_no`.
+
+    A `withdrawn` row voids all that earlier loads hold of its key. The others follow `upsert`. Only
+    windows by key are used, so Spark moves filters and semi-joins on the key below their one shuffle.
+    """
+    by_key, load_no = Window.partitionBy(*key), F.col("load_no")
+    recency = F.struct(*version, load_no)
+    firsts = {name: F.min_by(name, F.struct(fixed[0], -load_no)).over(by_key) for name in fixed}
+    return (
+        changes.withColumn("_voided_by", F.max(F.when(F.col("withdrawn"), load_no)).over(by_key))
+        .where("NOT withdrawn AND load_no >= zeroifnull(_voided_by)")
+        .withColumns({"_wins": recency == F.max(recency).over(by_key), **firsts})
+        .where("_wins")
+        .drop("_voided_by", "_wins")
+    )

@@ -3,7 +3,7 @@
 import tempfile
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stallbook import files
 from stallbook.session import run_together
@@ -45,3 +45,10 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`stage` rows, and work out some aggregates of them in the same job."""
+    observation = Observation()
+    staged = stage(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return staged, observation.get

@@ -19,7 +19,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # A row can hold a body of hundreds of kilobytes, so the default batch of 4096 is too large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # A table is read as a list of partition folders; listing a few hundred is not worth a Spark job.
+    # A merge joins stored rows to its batch's keys. Where those are too many to broadcast, these
+    # let Spark still prune partitions and build a Bloom filter from them, before the shuffle.
+    "spark.sql.optimizer.dynamicPartitionPruning.reuseBroadcastOnly": "false",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1g",
+    # Listing a few hundred partition folders is not worth a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Streams checkpoint a few frames per batch; let Spark drop those no plan refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,13 +14,20 @@ from pyspark.sql import functions as F
 from stallbook import files
 from stallbook.functions.text import WHITE_SPACE, fold_name
 from stallbook.operators.frames import conform, ddl, empty_frame
-from stallbook.sources.inputs import EXTRACT_RUNS, Input
+from stallbook.scratch import stage_observing
+from stallbook.sources.inputs import EXTRACT_RUNS, RUN, Input
 
 log = logging.getLogger(__name__)
 
 # File name suffixes of an input, in order of preference, with the Spark format that reads them.
 FORMATS = {"parquet": "parquet", "jsonl": "json"}
 
+# What tells a file from others and from its earlier contents, as Spark's `_metadata` names it.
+FILE_COLUMNS = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
+_FILE = [f"_metadata.{name}" for name in FILE_COLUMNS]
+
+RUN_RANGES = 64
+
 PARSE_TASKS = "spark.stallbook.parseTasks"
 """A setting for inputs of too few row groups to occupy the cores: deal their raw bodies out to this
 many tasks before parsing. Unset, bodies are parsed where they are read and never shuffled."""
@@ -35,6 +44,7 @@ class Landing:
     folder: str
     tenant: str | None = None
     first_run_id: int | None = None
+    run_ranges: tuple[tuple[int, int], ...] | None = None
     overrides: Mapping[Input, DataFrame] = field(default_factory=dict)
     saved_parses: dict[tuple, DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
@@ -55,6 +65,8 @@ class Landing:
             rows = rows.where(F.col("tenant") == self.tenant)
         if self.first_run_id is not None and "run_id" in rows.columns:
             rows = rows.where(F.col("run_id") >= self.first_run_id)
+        if self.run_ranges is not None and "run_id" in rows.columns:
+            rows = rows.where(reduce(or_, [F.col("run_id").between(*own) for own in self.run_ranges], F.lit(False)))
         return rows
 
     def for_store(self, store_name: str) -> Landing:
@@ -68,11 +80,25 @@ class Landing:
 
     def from_run(self, run_id: int | None) -> Landing:
         """The inputs from this run on, or of all runs. Parquet files of earlier runs are not read."""
-        return replace(self, first_run_id=run_id)
+        return replace(self, first_run_id=run_id, run_ranges=None)
+
+    def of_runs(self, runs: DataFrame) -> tuple[Landing, DataFrame]:
+        """The inputs of some `runs` and of few others, and those runs once they are saved.
+
+        Their ids become up to `RUN_RANGES` ranges that reach Parquet as filters. So no body has to
+        go through a join, and one old run among new ones does not bring in all that lie between.
+        """
+        runs, ids = stage_observing(runs, first=F.min("run_id"), last=F.max("run_id"))
+        ranges = []
+        if ids["first"] is not None:
+            width = (ids["last"] - ids["first"]) // RUN_RANGES + 1
+            bins = runs.groupBy(F.expr(f"(run_id - {ids['first']}BD) div {width}L"))
+            ranges = bins.agg(F.min("run_id"), F.max("run_id")).take(RUN_RANGES)
+        return replace(self, run_ranges=tuple(sorted((first, last) for _, first, last in ranges))), runs
 
     def unrestricted(self) -> Landing:
         """The inputs of all stores and runs again."""
-        return replace(self, tenant=None, first_run_id=None)
+        return replace(self, tenant=None, first_run_id=None, run_ranges=None)
 
     def with_inputs(self, overrides: Mapping[Input, DataFrame]) -> Landing:
         """Take some inputs from DataFrames instead of the folder."""
@@ -87,6 +113,18 @@ class Landing:
         object.__setattr__(landing, "saved_parses", {})
         return landing
 
+    def files(self, source: Input) -> DataFrame:
+        """The `FILE_COLUMNS` of all files of an input. None of them is opened."""
+        suffix = self._suffix(source)
+        if suffix is None:
+            return empty_frame(self.spark, FILE_COLUMNS)
+        return self.spark.read.load(self._path(source, suffix), "binaryFile").select(*_FILE)
+
+    def runs_by_file(self, source: Input, since_micros: int) -> DataFrame:
+        """The run and file of every row in the files that were written at or after an instant."""
+        recent = F.col("_metadata.file_modification_time") >= F.timestamp_micros(F.lit(since_micros))
+        return self._load(source, self._suffix(source)).where(recent).select(*RUN, *_FILE)
+
     def read_stream(self, source: Input, files_per_batch: int | None = None) -> DataFrame:
         """The rows of an input as a stream of the files that appear in its folder."""
         suffix = self._suffix(source)
@@ -117,12 +155,14 @@ class Landing:
             raise ValueError(f"{self.folder} has {source.name} in more than one format")
         return found[0] if found else None
 
+    def _load(self, source: Input, suffix: str) -> DataFrame:
+        return self.spark.read.load(self._path(source, suffix), FORMATS[suffix], ddl(source.columns), mode="FAILFAST")
+
     def _scan(self, source: Input) -> DataFrame:
         suffix = self._suffix(source)
         if suffix is None:
             log.info("%s has no %s", self.folder, source.name)
             return empty_frame(self.spark, source.columns)
-        path = self._path(source, suffix)
-        rows = self.spark.read.load(path, FORMATS[suffix], ddl(source.columns), mode="FAILFAST")
+        rows = self._load(source, suffix)
         tasks = int(self.spark.conf.get(PARSE_TASKS, "0"))
         return rows.repartition(tasks) if tasks and {"body", "content"} & source.columns.keys() else rows

@@ -1,36 +1,37 @@
-"""Merging into tables that are plain Parquet folders, partitioned by store bucket and period.
+"""Merging into Parquet tables by appending change rows.
 
-Spark cannot MERGE into Parquet, and overwriting a folder is not safe to interrupt. So a merge
-writes the partitions that it touches anew, beside the old ones, and then publishes a short list of
-the folder that now holds each partition. Until then readers see the previous list, which makes each
-merge all-or-nothing. Stored files are never changed or removed.
+Spark cannot MERGE into Parquet. So a merge appends what is new and marks what is withdrawn, which
+costs as much as the batch, whatever the table's size. Reads apply the table's merge rule to the
+buckets and periods that have several loads, and scan all others plainly. `fold` turns the first
+kind into the second.
 """
 
-import json
+from __future__ import annotations
+
 import threading
-import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass
-from functools import reduce
-from operator import and_, or_
+from collections import Counter, defaultdict
+from collections.abc import Callable, Sequence
+from copy import copy
+from datetime import date
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import files
-from stallbook.operators.frames import ddl
+from stallbook.functions.text import fold_name
+from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
-from stallbook.operators.merge import replace
-from stallbook.warehouse.tables import Table
+from stallbook.operators.merge import change_rows, resolve_changes
+from stallbook.warehouse.catalog import CHANGES, FOLD, CatalogTable, Partition
+from stallbook.warehouse.pruning import NEAR, SERIAL_IDS, reach
+from stallbook.warehouse.tables import PLACE, Table, store_bucket
 
 STORE_BUCKETS = 8
 
-# Ids that grow with time, so that Parquet statistics on them rule out the partitions of other times.
-SERIAL_IDS = ("run_id", "order_id")
-LONGEST_ID = 50
+Counts = dict[str, Counter]
+"""By table name, the rows that merges `received`, how many of those were `written`, and how many `deleted`."""
 
 
 class TableReader(Protocol):
@@ -39,155 +40,152 @@ class TableReader(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
-@dataclass(frozen=True)
-class _Version:
-    """One state of a table: the folder of each partition, named `<bucket>_<period>`."""
-
-    number: int
-    store_buckets: int
-    folders: dict[str, str]
-
-
 class Warehouse:
     """The tables below one folder. One application at a time may write to a table.
 
-    A new table spreads its stores over `store_buckets`, and keeps that number for good.
+    A new warehouse spreads its stores over `store_buckets`, and keeps that number for good.
     """
 
     def __init__(self, spark: SparkSession, folder: str, store_buckets: int | None = None) -> None:
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.store_buckets = store_buckets or int(spark.conf.get("spark.stallbook.storeBuckets", f"{STORE_BUCKETS}"))
-        self._locks: dict[str, threading.Lock] = {}
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it is now; later merges don't show in this frame. Empty if never written."""
-        return self._read_folders(table, self.partitions(table).values())
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self._asked_buckets = store_buckets or spark.conf.get("spark.stallbook.storeBuckets", f"{STORE_BUCKETS}")
+        self._tables: dict[str, CatalogTable] = {}
+        self._tallies: list[Counts] = [defaultdict(Counter)]
+        self._lock = threading.Lock()
+
+    @property
+    def store_buckets(self) -> int:
+        path = f"{self.folder}/_store_buckets"
+        with self._lock:
+            if not files.exists(self.spark, path):
+                files.publish_text(self.spark, path, str(self._asked_buckets))
+        return int(files.read_text(self.spark, path))
+
+    @property
+    def counts(self) -> Counts:
+        """What was merged through this object. Spark counts it while it writes, in no job of its own."""
+        return self._tallies[-1]
+
+    def counting(self) -> Warehouse:
+        """The same warehouse, with `counts` that start afresh."""
+        view = copy(self)
+        view._tallies = [*self._tallies, defaultdict(Counter)]
+        return view
+
+    def stored(self, table: Table) -> CatalogTable:
+        with self._lock:
+            if table.name not in self._tables:
+                self._tables[table.name] = CatalogTable(self.spark, self.folder, table)
+            return self._tables[table.name]
+
+    def partitions(self, table: Table) -> list[Partition]:
+        return self.stored(table).catch_up()[0]
+
+    def read(self, table: Table, store: str | None = None, days: tuple[date, date] | None = None) -> DataFrame:
+        """The table as it is now; later merges don't show in this frame. Empty if never written.
+
+        A `store` name, and for a dated table a first and last day, become partition filters.
+        """
+        partitions = self.partitions(table)
+        if not partitions:
+            return table.empty(self.spark)
+        rows = self._current(table, partitions)
+        if store is not None:
+            tenant = fold_name(F.lit(store))
+            rows = rows.where((rows.store_bucket == store_bucket(tenant, self.store_buckets)) & (rows.tenant == tenant))
+        if days is not None and table.dated_by:
+            rows = rows.where(table.is_within(*days))
+        return rows.drop(*PLACE)
 
     def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
-        """The rows that match `scope` on its columns. Partitions that cannot hold any are not read."""
-        return self._matching(table, self._latest_version(table), scope)
-
-    def partitions(self, table: Table) -> dict[str, str]:
-        """The folder of each partition, relative to the table's. All other folders are history."""
-        return self._latest_version(table).folders
-
-    def create(self, *tables: Table) -> None:
-        """Give each table that has no file yet an empty one with its declared schema."""
-        for table in tables:
-            version = self._latest_version(table)
-            if not version.folders:
-                folder = uuid.uuid4().hex
-                table.empty(self.spark).write.parquet(f"{self.folder}/{table.name}/{folder}")
-                self._publish(table, version, {"schema": folder})
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or update `rows` by the table's own merge rule. Returns what `merge` does."""
+        """The rows that match `scope` on its columns, which may include `period`. See `pruning.reach`."""
+        if partitions := self.partitions(table):
+            scope = table.placed(scope, self.store_buckets)
+            partitions, within_bounds = reach(scope, partitions)
+        if not partitions:
+            return table.empty(self.spark)
+        rows, scope = self._current(table, partitions).where(within_bounds), scope.drop(NEAR)
+        return lookup(rows, scope, scope.columns, "left_semi").drop(*PLACE)
+
+    def upsert(self, table: Table, rows: DataFrame) -> Counter:
+        """Insert or update `rows` by the table's merge rule. Reads nothing, unless a row can change its date."""
         rows = table.conform(rows)
-        return self.merge(table, rows.select(*table.key), lambda stored: table.merged(rows, stored), rows)
+        if table.dated_by and table.dated_by not in table.key:
+            scope = rows.select(*table.key, table.period_name().alias(NEAR))
+            return self.merge(table, scope, lambda stored: table.merged(rows, stored))
+        return self.merge(table, None, lambda _: table.merged(rows))
 
-    def replace(self, table: Table, scope: DataFrame, rows: DataFrame) -> None:
+    def replace(self, table: Table, scope: DataFrame | None, rows: DataFrame) -> Counter:
         """Delete the stored rows that match `scope` on its columns; insert `rows`, which lie in it."""
-        rows = table.conform(rows)
-        self.merge(table, scope, lambda stored: replace(stored, scope, rows), rows)
-
-    def merge(
-        self,
-        table: Table,
-        scope: DataFrame,
-        rewrite: Callable[[DataFrame], DataFrame],
-        incoming: DataFrame | None = None,
-    ) -> DataFrame:
-        """Swap the partitions that `scope` touches for what `rewrite` makes of them, and return that.
-
-        `rewrite` gets whole partitions, and must pass on the rows that `scope` does not match. If
-        the scope's columns do not tell the period, its rows are searched for in their stores'
-        buckets, and `incoming` has to show the rows that `rewrite` adds.
+        return self.merge(table, scope, lambda _: rows)
+
+    def merge(self, table: Table, scope: DataFrame | None, rewrite: Callable[[DataFrame], DataFrame]) -> Counter:
+        """Swap the rows that match `scope` for what `rewrite` makes of them. No scope matches none.
+
+        Only the differences are written. Returns the table's `Counts`.
         """
-        with self._locks.setdefault(table.name, threading.Lock()):
-            version = self._latest_version(table)
-            touched = self._touched(table, version, scope, incoming) if version.folders else set()
-            if version.folders and not touched:
-                return table.empty(self.spark)
-            kept = {name: folder for name, folder in version.folders.items() if name not in touched}
-            stored = self._read_folders(table, set(version.folders.values()) - set(kept.values()))
-            written = self._write_partitions(table, version, rewrite(stored))
-            if strays := written.keys() & kept.keys():
-                raise ValueError(f"A merge into {table.name} wrote outside its scope, to {sorted(strays)}")
-            self._publish(table, version, kept | written)
-            return self._read_folders(table, written.values())
+        with self.stored(table).writing:
+            partitions, load_no = self.stored(table).catch_up()
+            if partitions and scope is not None:
+                before, compared = self.read_matching(table, scope), Observation()
+                changes = change_rows(before, table.conform(rewrite(before)), table.key, compared)
+                counts = Counter(written=self._append(table, load_no, CHANGES, changes), **compared.get)
+            else:
+                rows = table.conform(rewrite(table.empty(self.spark))).withColumn("withdrawn", F.lit(False))
+                counts = Counter(dict.fromkeys(("received", "written"), self._append(table, load_no, CHANGES, rows)))
+            for tally in self._tallies:
+                tally[table.name].update(counts)
+            return counts
+
+    def fold(self, table: Table, min_loads: int = 2) -> list[str]:
+        """Restate as one load each bucket and period that has `min_loads` or more. No row changes.
+
+        What the previous fold replaced leaves the catalog only now, so that frames read before it
+        still work. Returns those folders: nothing reads them any more, and they may be deleted.
+        """
+        with self.stored(table).writing:
+            retired = self.stored(table).retire()
+            partitions, load_no = self.stored(table).catch_up()
+            loads = Counter(partition.place for partition in partitions)
+            if due := [partition for partition in partitions if loads[partition.place] >= min_loads]:
+                self._append(table, load_no, FOLD, self._current(table, due).withColumn("withdrawn", F.lit(False)))
+            return retired
+
+    def merged_tables(self) -> list[Table]:
+        """The tables that have `counts`."""
+        return [self._tables[name].table for name in self.counts]
 
     def record_progress(self, job: str, step: int) -> None:
         """Note durably that a step of a long job is done."""
-        files.publish_text(self.spark, f"{self._progress_folder(job)}/{step}.done", "")
+        if not files.exists(self.spark, path := f"{self._progress_folder(job)}/{step}.done"):
+            files.publish_text(self.spark, path, "")
 
     def finished_steps(self, job: str) -> set[int]:
-        notes = files.list_names(self.spark, f"{self._progress_folder(job)}/*.done")
-        return {int(name.removesuffix(".done")) for name in notes}
+        notes = files.list_paths(self.spark, f"{files.glob_literal(self._progress_folder(job))}/*.done")
+        return {int(path.rpartition("/")[2].removesuffix(".done")) for path in notes}
 
     def _progress_folder(self, job: str) -> str:
         return f"{self.folder}/_progress/{quote(job, safe='')}"
 
-    def _latest_version(self, table: Table) -> _Version:
-        """Versions count up from 1 without gaps, so the last is found without listing them all."""
-
-        def is_unused(number: int) -> bool:
-            return not files.exists(self.spark, self._version_path(table, number))
+    def _current(self, table: Table, partitions: Sequence[Partition]) -> DataFrame:
+        loads, scan, parts = Counter(partition.place for partition in partitions), self.stored(table).scan, []
+        if settled := [partition for partition in partitions if loads[partition.place] == 1]:
+            parts.append(scan(settled))
+        if changed := [partition for partition in partitions if loads[partition.place] > 1]:
+            parts.append(resolve_changes(scan(changed), [*table.key, *PLACE], table.version, table.fixed))
+        return union_all(parts).selectExpr(*table.stored_columns, *PLACE)
 
-        bound = 1
-        while not is_unused(bound):
-            bound *= 2
-        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_unused) - 1
-        if number == 0:
-            return _Version(0, self.store_buckets, {})
-        return _Version(**json.loads(files.read_text(self.spark, self._version_path(table, number))))
-
-    def _publish(self, table: Table, previous: _Version, folders: dict[str, str]) -> None:
-        version = _Version(previous.number + 1, previous.store_buckets, folders)
-        files.publish_text(self.spark, self._version_path(table, version.number), json.dumps(asdict(version), indent=0))
-
-    def _version_path(self, table: Table, number: int) -> str:
-        return f"{self.folder}/{table.name}/_versions/{number:010d}.json"
-
-    def _read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder}/{table.name}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(table.stored_columns)).parquet(*paths) if paths else table.empty(self.spark)
-
-    def _matching(self, table: Table, version: _Version, scope: DataFrame) -> DataFrame:
-        prefixes, within_bounds = _reach(scope, table.partition(version.store_buckets, scope.columns))
-        folders = [folder for name, folder in version.folders.items() if name.startswith(prefixes)]
-        return lookup(self._read_folders(table, folders).where(within_bounds), scope, scope.columns, "left_semi")
-
-    def _touched(self, table: Table, version: _Version, scope: DataFrame, incoming: DataFrame | None) -> set[str]:
-        """The partitions to rewrite. There are no more of them than buckets times periods."""
-        if table.dated_by and table.dated_by not in scope.columns:
-            found = self._matching(table, version, scope)
-            scope = found if incoming is None else found.unionByName(incoming)
-        return set(scope.agg(F.collect_set(table.partition(version.store_buckets, scope.columns))).first()[0])
-
-    def _write_partitions(self, table: Table, version: _Version, rows: DataFrame) -> dict[str, str]:
+    def _append(self, table: Table, load_no: int, kind: str, changes: DataFrame) -> int:
         """Rebalancing gives a small partition one file, and splits a large store's between tasks."""
-        batch = uuid.uuid4().hex
-        folder = f"{self.folder}/{table.name}/{batch}"
-        (
-            table.conform(rows)
-            .withColumn("part", table.partition(version.store_buckets, table.stored_columns))
-            .hint("rebalance", "part")
-            .sortWithinPartitions("part", *sorted(table.key, key=lambda name: name not in SERIAL_IDS))
-            .write.parquet(folder, partitionBy="part")
+        written = Observation()
+        # Spark drops an empty shuffle from the plan with all that was observed below it, so one blank row rides along.
+        blank = self.spark.sql("SELECT CAST(NULL AS boolean) AS withdrawn")
+        changes = (
+            table.placed(union_all([changes, blank]), self.store_buckets)
+            .hint("rebalance", *PLACE)
+            .observe(written, F.count_if(~F.col("withdrawn")).alias("rows"))
+            .where("withdrawn IS NOT NULL")
+            .sortWithinPartitions(*PLACE, *sorted(table.key, key=lambda name: name not in SERIAL_IDS))
         )
-        written = files.list_names(self.spark, f"{folder}/part=*")
-        return {name.removeprefix("part="): f"{batch}/{name}" for name in written}
-
-
-def _reach(scope: DataFrame, partition: Column) -> tuple[tuple[str, ...], Column]:
-    """How the names of the scope's partitions begin, and a filter on the ranges of its serial ids.
-
-    Each marketplace numbers orders in a format of its own, so ids of each length get their own range.
-    """
-    ids = [name for name in SERIAL_IDS if name in scope.columns]
-    formats = [F.least(F.length("order_id"), F.lit(LONGEST_ID))] if "order_id" in ids else []
-    ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in ids]
-    groups = scope.groupBy(*formats).agg(F.collect_set(partition).alias("prefixes"), *ranges).collect()
-    within = [reduce(and_, [F.col(name).between(*group[name]) for name in ids], F.lit(True)) for group in groups]
-    return tuple({prefix for group in groups for prefix in group["prefixes"]}), reduce(or_, within, F.lit(False))
+        self.stored(table).append(load_no, kind, changes)
+        return written.get["rows"]

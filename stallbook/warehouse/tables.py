@@ -1,7 +1,8 @@
 """Declared schemas of the star schema, and of the tables that jobs keep beside it."""
 
-from collections.abc import Container, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,19 @@ from stallbook.functions.money import MONEY
 from stallbook.operators.frames import Columns, conform, empty_frame
 from stallbook.operators.merge import upsert
 from stallbook.sources.inputs import COST_FILES
+from stallbook.sources.landing import FILE_COLUMNS
 from stallbook.sources.responses import ENVELOPE_COLUMNS
 
 # The periods that a table can be partitioned into, as the length of their names: YYYY-MM(-DD).
 MONTH, DAY = 7, 10
 
+PLACE = ["store_bucket", "period"]
+"""The partition columns that follow from a row's own values."""
+
+
+def store_bucket(tenant: Column, store_buckets: int) -> Column:
+    return F.pmod(F.hash(tenant), F.lit(store_buckets))
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -44,14 +53,22 @@ class Table:
     def stored_columns(self) -> Columns:
         return {**self.columns, **self.provenance}
 
-    def partition(self, store_buckets: int, known_columns: Container[str]) -> Column:
-        """The name of a row's partition, or only its beginning if the row's date is not known."""
-        period = F.lit("")
-        if self.dated_by in known_columns:
-            is_day = self.stored_columns[self.dated_by] == "date"
-            day = F.col(self.dated_by) if is_day else utc_day(self.dated_by)
-            period = F.coalesce(F.substring(day.cast("string"), 1, self.period), F.lit("undated"))
-        return F.concat_ws("_", F.pmod(F.hash("tenant"), F.lit(store_buckets)), period)
+    def period_name(self) -> Column:
+        if self.dated_by is None:
+            return F.lit("all")
+        return F.coalesce(F.substring(self._day().cast("string"), 1, self.period), F.lit("undated"))
+
+    def placed(self, rows: DataFrame, store_buckets: int) -> DataFrame:
+        """Add each row's `store_bucket`, and its `period` if the columns tell it."""
+        place = {"store_bucket": store_bucket(F.col("tenant"), store_buckets)}
+        if self.dated_by is None or self.dated_by in rows.columns:
+            place["period"] = self.period_name()
+        return rows.withColumns(place)
+
+    def is_within(self, first: date, last: date) -> Column:
+        """Whether a placed row is dated on these days or between them."""
+        periods = (day.isoformat()[: self.period] for day in (first, last))
+        return F.col("period").between(*periods) & self._day().between(first, last)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return empty_frame(spark, self.stored_columns)
@@ -65,6 +82,9 @@ class Table:
             stored = self.empty(incoming.sparkSession)
         return upsert(stored, self.conform(incoming), self.key, self.version, self.fixed)
 
+    def _day(self) -> Column:
+        return F.col(self.dated_by) if self.stored_columns[self.dated_by] == "date" else utc_day(self.dated_by)
+
 
 _IN_RUN = "run_id: bigint, channel_id: int"
 _IN_PAGE = f"{_IN_RUN}, fetch_seq: bigint, position: int"
@@ -212,7 +232,8 @@ FACT_OPERATING_COST = Table(
     widths={"cost_type": 100},
 )
 
-ORDER_TABLES = (DIM_CUSTOMER, DIM_LISTING, FACT_ORDER, FACT_ORDER_ITEM, FACT_FEE)
+ORDER_FACTS = (FACT_ORDER, FACT_ORDER_ITEM, FACT_FEE)
+ORDER_TABLES = (DIM_CUSTOMER, DIM_LISTING, *ORDER_FACTS)
 STAR_SCHEMA = (DIM_CHANNEL, DIM_PRODUCT, *ORDER_TABLES, FACT_AD_COST, FACT_OPERATING_COST)
 
 # Foreign keys, by name: a child table, and the parent whose key it holds.
@@ -308,14 +329,34 @@ ORDER_CURSOR = Table(
         "channel_id": "int",
         "cursor": "timestamp",
         "last_run_id": "bigint",
+        "complete_until": "timestamp",
     },
     version=("last_run_id",),
 )
-DAILY_CURSOR = Table(
-    "daily_cursor",
-    key=("tenant",),
-    columns={"tenant": "string", "last_run_id": "bigint"},
-    version=("last_run_id",),
+ORDER_COVERAGE = Table(
+    "order_coverage",
+    key=("tenant", "channel_id", "stretch_no"),
+    columns={
+        "tenant": "string",
+        "channel_id": "int",
+        "stretch_no": "int",
+        "covered_from": "timestamp",
+        "covered_to": "timestamp",
+        "searches": "bigint",
+        "gap_to": "timestamp",
+        "complete_until": "timestamp",
+    },
+)
+SYNC_REPORT = Table(
+    "sync_report",
+    key=("tenant", "pass_no", "channel_id", "table_name"),
+    columns={
+        "pass_no": "int",
+        "tenant": "string",
+        "channel_id": "int",
+        "table_name": "string",
+        "loaded_rows": "bigint",
+    },
 )
 LOADED_RUNS = Table(
     "loaded_runs",
@@ -338,3 +379,45 @@ COST_FILE_VERSIONS = Table(
     provenance={"sha256": "string"},
     dated_by="saved_at",
 )
+
+# What the jobs remember for themselves.
+_RUN = {"tenant": "string", "run_id": "bigint"}
+_CHANNEL_RUN = {**_RUN, "channel_id": "int"}
+
+
+def _set_of(name: str, dated_by: str | None = None, **columns: str) -> Table:
+    return Table(name, tuple(columns), columns, dated_by=dated_by)
+
+
+LANDED_FILES = _set_of("landed_files", **_RUN, feed="string", **FILE_COLUMNS)
+JOB_PROGRESS = Table("job_progress", (*_RUN, "job"), {**_RUN, "job": "string", "files": "bigint"})
+ORDER_MONTHS = _set_of("order_months", tenant="string", order_id="string", month="string")
+ORDER_SEARCHES = Table(
+    "order_searches", tuple(_CHANNEL_RUN), {**_CHANNEL_RUN, "finished": "boolean", "newest": "timestamp"}
+)
+TAKEN_SPANS = Table(
+    "taken_spans", tuple(_CHANNEL_RUN), {**_CHANNEL_RUN, **dict.fromkeys(("start", "end", "newest"), "timestamp")}
+)
+TAKEN_ORDERS = _set_of(
+    "taken_orders",
+    dated_by="created_at",
+    **_CHANNEL_RUN,
+    order_id="string",
+    fetch_seq="bigint",
+    position="int",
+    created_at="timestamp",
+)
+SEEN_COST_LISTS = Table(
+    "seen_cost_lists",
+    key=("tenant", "kind"),
+    columns={"tenant": "string", "kind": "string", "path": "string", "saved_at": "timestamp", "length": "bigint"},
+)
+
+# Each run's own ad and operating costs, before later runs replace earlier ones.
+PARSED_ML_ADS = Table(
+    "parsed_ml_ads", ("run_id", *FACT_AD_COST.key), FACT_AD_COST.stored_columns, dated_by="metric_date"
+)
+PARSED_SHOPEE_ADS = replace(PARSED_ML_ADS, name="parsed_shopee_ads")
+PARSED_BILLS = Table(
+    "parsed_bills", ("run_id", *FACT_OPERATING_COST.key), FACT_OPERATING_COST.stored_columns, dated_by="metric_date"
+)

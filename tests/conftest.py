@@ -17,7 +17,8 @@ def spark():
             "spark.driver.memory": "2g",
             # The tests run thousands of tiny jobs, which optimising compilation and checksums only slow down.
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+                "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-Djdk.lang.Process.launchMechanism=VFORK"
             ),
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "4",

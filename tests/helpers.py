@@ -117,7 +117,19 @@ def checking_saved_plans(spark: SparkSession):
 
 
 def rows_read_by(spark: SparkSession, action) -> int:
-    """How many rows all tasks read from files while `action` ran, by an event log of that time."""
+    """How many rows all tasks read from files while `action` ran."""
+    events = events_of(spark, action)
+    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+
+
+def plans_of(spark: SparkSession, action) -> list[str]:
+    """The plan of every query that was run while `action` ran."""
+    events = events_of(spark, action)
+    return [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+
+
+def events_of(spark: SparkSession, action) -> list[dict]:
+    """An event log of the time in which `action` ran."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
@@ -132,8 +144,25 @@ def rows_read_by(spark: SparkSession, action) -> int:
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    return sum(event["Task Metrics"]["Input Metrics"]["Records Read"] for event in events if "Task Metrics" in event)
+        return [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
+
+
+@contextmanager
+def unreadable(paths):
+    """Corrupt files on purpose for the length of a block, keeping their sizes and times."""
+    saved = {path: (path.read_bytes(), path.stat()) for path in paths}
+    assert saved
+
+    def overwrite(content_of):
+        for path, (content, status) in saved.items():
+            path.write_bytes(content_of(content))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    overwrite(lambda content: bytes(len(content)))
+    try:
+        yield
+    finally:
+        overwrite(lambda content: content)
 
 
 def sql_rows(statement: str, folder: str) -> list[dict]:
@@ -173,13 +202,19 @@ class Stopped(BaseException):
 
 @contextmanager
 def stopping_at(table_name: str, error: type[BaseException] = Stopped):
-    """Make writes to a table fail after their files are written, but before they are published."""
-    publish = files.publish_text
+    """Make writes to a table fail after their files are written, but before they are marked as complete."""
+    publish, write = files.publish_text, DataFrameWriter.parquet
+
+    def write_or_stop(writer, path, **options):
+        write(writer, path, **options)
+        if f"/{table_name}/" in path:
+            Path(path.removeprefix("file:"), "_SUCCESS").unlink()
+            raise error(f"stopped at {table_name}")
 
     def publish_or_stop(spark, path, text):
         if f"/{table_name}/" in path:
             raise error(f"stopped at {table_name}")
         publish(spark, path, text)
 
-    with patch.object(files, "publish_text", publish_or_stop):
+    with patch.object(files, "publish_text", publish_or_stop), patch.object(DataFrameWriter, "parquet", write_or_stop):
         yield

@@ -1,13 +1,19 @@
+import random
+import re
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from stallbook import files, scratch
+from stallbook.operators.frames import ddl
 from stallbook.warehouse import Warehouse
+from stallbook.warehouse.pruning import NEAR
 from stallbook.warehouse.tables import Table
-from tests.helpers import Stopped, rows_read_by, stopping_at, tuples_of
+from tests.helpers import Stopped, physical_plan, plans_of, rows_read_by, settings, stopping_at, tuples_of, unreadable
 
 PRICES = Table(
     "prices",
@@ -34,11 +40,15 @@ def sales(spark):
     return lambda *rows: spark.createDataFrame(rows, "tenant string, order_id string, day date")
 
 
+def stored_files(warehouse, pattern="*"):
+    return set(Path(warehouse.folder).glob(f"*/load_no=*/*/*/period={pattern}/*.parquet"))
+
+
 def test_a_missing_table_is_created_empty_with_its_schema(spark, warehouse):
-    warehouse.create(PRICES)
-    [name] = warehouse.partitions(PRICES).values()
-    written = spark.read.parquet(f"{warehouse.folder}/prices/{name}")
-    assert dict(written.dtypes) == PRICES.stored_columns and written.isEmpty()
+    warehouse.stored(PRICES).create()
+    created = spark.table(warehouse.stored(PRICES).name)
+    assert dict(created.dtypes).items() > PRICES.stored_columns.items() and created.isEmpty()
+    assert spark.catalog.getTable(warehouse.stored(PRICES).name).tableType == "EXTERNAL"
 
 
 def test_the_later_run_wins_even_with_a_null(warehouse, prices):
@@ -53,17 +63,41 @@ def test_replacing_a_scope_with_nothing_deletes_it(warehouse, prices):
     assert tuples_of(warehouse.read(PRICES)) == [("b", "x", 2, 1)]
 
 
-def test_a_merge_rewrites_only_its_stores_bucket(spark, tmp_path, prices):
-    folder = str(tmp_path / "folder with spaces")
-    Warehouse(spark, folder, store_buckets=64).upsert(PRICES, prices(*[(t, sku, 1, 1) for sku in "xy" for t in "abc"]))
+def test_a_merge_writes_as_many_rows_as_its_batch_and_reads_none(spark, tmp_path, prices):
+    folder = str(tmp_path / "a folder's [odd] name")
+    everything = prices(*[(tenant, f"sku{n}", 1, 1) for n in range(500) for tenant in "abc"])
+    Warehouse(spark, folder, store_buckets=64).upsert(PRICES, everything)
     warehouse = Warehouse(spark, folder, store_buckets=5)
-    before = set(warehouse.partitions(PRICES).values())
-    warehouse.upsert(PRICES, prices(("b", "x", 2, 2)))
-    after = set(warehouse.partitions(PRICES).values())
+    before = stored_files(warehouse)
+    with unreadable(before):
+        warehouse.upsert(PRICES, prices(*[(tenant, "sku0", 2, 2) for tenant in "abc"]))
+
+    assert [pq.read_metadata(path).num_rows for path in stored_files(warehouse) - before] == [1, 1, 1]
+    assert tuples_of(warehouse.read(PRICES).groupBy("price").count()) == [(1, 1497), (2, 3)]
+
 
-    assert (len(before), len(after), len(before & after)) == (3, 3, 2)
-    assert all(Path(folder, "prices", name).exists() for name in before)
-    assert [price for _, _, price, _ in tuples_of(warehouse.read(PRICES))] == [1, 1, 2, 1, 1, 1]
+def test_a_replacement_writes_and_counts_only_differences_in_no_query_of_its_own(spark, warehouse, prices):
+    warehouse.upsert(PRICES, prices(*[("a", sku, 1, 5) for sku in ("same", "changed", "gone")]))
+    wanted, counted = prices(("a", "same", 1, 5), ("a", "changed", None, 4), ("a", "new", 1, 1)), warehouse.counting()
+    plans = plans_of(spark, lambda: counted.replace(PRICES, wanted.select("tenant"), wanted))
+    assert counted.counts == {"prices": {"received": 3, "written": 2, "deleted": 1}}
+    assert sum("FileScan" in plan for plan in plans) == 1
+    assert tuples_of(warehouse.read(PRICES)) == tuples_of(wanted)
+    assert warehouse.replace(PRICES, wanted.select("tenant"), wanted) == {"received": 3, "written": 0, "deleted": 0}
+    assert warehouse.counts["prices"]["written"] == 5
+
+
+def test_one_store_and_month_are_partition_filters(spark, tmp_path, sales):
+    warehouse = Warehouse(spark, str(tmp_path), store_buckets=64)
+    warehouse.upsert(SALES, sales(*[(tenant, f"{n}", date(2026, n // 10, 9)) for n in (10, 20, 30) for tenant in "ab"]))
+    warehouse.upsert(SALES, sales(("a", "21", date(2026, 2, 28)), ("b", "22", date(2026, 2, 1))))
+    february = warehouse.read(SALES, " A", (date(2026, 2, 1), date(2026, 2, 28)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        scans = re.findall(r"PartitionFilters: (.*?), PushedFilters", physical_plan(february))
+    [bucket] = {re.search(r"store_bucket#\d+ = (\d+)", filters)[1] for filters in scans}
+    own = {path for path in stored_files(warehouse, "2026-02") if f"store_bucket={bucket}/" in str(path)}
+    with unreadable(stored_files(warehouse) - own):
+        assert tuples_of(february, "tenant", "order_id") == [("a", "20"), ("a", "21")]
 
 
 def test_matching_rows_are_read_from_their_own_partitions_only(spark, tmp_path, prices):
@@ -71,46 +105,106 @@ def test_matching_rows_are_read_from_their_own_partitions_only(spark, tmp_path,
     warehouse.upsert(PRICES, prices(*[(tenant, sku, 1, 1) for sku in "xy" for tenant in "abc"]))
     scope = prices(("a", "x", 0, 0), ("c", "y", 0, 0)).select("tenant", "sku")
     matching = warehouse.read_matching(PRICES, scope)
+    assert rows_read_by(spark, matching.collect) == 4
     assert tuples_of(matching) == [("a", "x", 1, 1), ("c", "y", 1, 1)]
-    assert len(matching.inputFiles()) == 2
     assert warehouse.read_matching(PRICES, scope.limit(0)).isEmpty()
 
 
-def test_a_row_whose_date_changes_leaves_its_old_partition(warehouse, sales):
+def test_a_match_on_other_columns_than_the_key_sees_only_current_rows(warehouse, prices):
+    warehouse.upsert(PRICES, prices(("a", "x", 1, 1), ("a", "y", 1, 1)))
+    warehouse.upsert(PRICES, prices(("a", "x", 2, 2)))
+    scope = prices(("a", "", 0, 1)).select("tenant", "run_id")
+    assert tuples_of(warehouse.read_matching(PRICES, scope), "sku") == [("y",)]
+
+
+def test_a_scope_too_large_to_broadcast_becomes_runtime_filters(spark, warehouse, sales):
+    rows = sales(*[("a", f"{n}", date(2026, 1 + n % 4, 1)) for n in range(2000)])
+    warehouse.upsert(SALES, rows)
+    scope = scratch.stage(rows.where("order_id IN ('4', '1001')").coalesce(1))
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "1",
+    }
+    with settings(spark, large):
+        matching = warehouse.read_matching(SALES, scope)
+        assert "might_contain" in physical_plan(matching)
+        assert tuples_of(matching, "order_id") == [("1001",), ("4",)]
+
+
+def test_a_row_whose_date_changes_leaves_its_old_period(warehouse, sales):
     january, march = date(2026, 1, 31), date(2026, 3, 1)
     warehouse.upsert(SALES, sales(("a", "1", january), ("a", "2", march), ("a", "3", None)))
     warehouse.upsert(SALES, sales(("a", "1", march)))
     assert tuples_of(warehouse.read(SALES), "order_id", "day") == [("1", march), ("2", march), ("3", None)]
-    assert sorted(name.partition("_")[2] for name in warehouse.partitions(SALES)) == ["2026-03", "undated"]
+    assert warehouse.read(SALES, days=(january, january)).isEmpty()
 
 
 def test_a_search_by_id_skips_the_periods_of_other_ids(spark, warehouse, sales):
-    prefixes_by_month = enumerate(["11", "12", "S-1", "S-2"], 1)
+    prefixes_by_month = enumerate(["11", "12", "13", "S-1", "S-2"], 1)
     rows = [("a", f"{prefix}{n:03}", date(2026, month, 1)) for month, prefix in prefixes_by_month for n in range(50)]
     warehouse.upsert(SALES, sales(*rows))
-    scope = sales(rows[0], rows[-1]).select(*SALES.key)
-    assert rows_read_by(spark, lambda: warehouse.read_matching(SALES, scope).collect()) == 100
-
-
-def test_a_rewrite_that_strays_into_other_partitions_is_refused(warehouse, sales):
-    warehouse.upsert(SALES, sales(("a", "1", date(2026, 1, 1)), ("a", "2", None)))
-    with pytest.raises(ValueError, match="outside its scope"):
-        warehouse.merge(SALES, sales(("a", "1", None)).select(*SALES.key), sales(("a", "3", None)).union)
-    assert warehouse.read(SALES).count() == 2
-
-
-def test_small_files_do_not_pile_up(warehouse, prices):
-    for sku in "tuvwxyz":
-        warehouse.upsert(PRICES, prices(("a", sku, 1, 1)))
-    assert len(warehouse.read(PRICES).inputFiles()) == 1
-    assert warehouse.read(PRICES).count() == 7
+    two_formats, old_and_new = sales(rows[0], rows[-1]).drop("day"), sales(rows[0], rows[149]).toDF(*SALES.key, NEAR)
+    for scope in (two_formats, old_and_new):
+        assert rows_read_by(spark, warehouse.read_matching(SALES, scope).collect) == 100
+
+
+def test_a_fold_leaves_one_file_that_is_read_without_a_shuffle(warehouse, prices):
+    for run_id, sku in enumerate("wxyzx"):
+        warehouse.upsert(PRICES, prices(("a", sku, 1, run_id)))
+    warehouse.replace(PRICES, prices(("a", "w", 0, 0)).select(*PRICES.key), prices())
+    before, expected = warehouse.read(PRICES), [("a", "x", 1, 4), ("a", "y", 1, 2), ("a", "z", 1, 3)]
+    assert warehouse.fold(PRICES) == []
+    assert len(warehouse.partitions(PRICES)) == 1 and "Exchange" not in physical_plan(warehouse.read(PRICES))
+    assert tuples_of(before) == tuples_of(warehouse.read(PRICES)) == expected
+
+    for folder in warehouse.fold(PRICES):
+        shutil.rmtree(Path(folder.removeprefix("file:")).parents[2])
+    assert len(stored_files(warehouse)) == 1
+    warehouse.spark.sql(f"DROP TABLE {warehouse.stored(PRICES).name}")
+    assert tuples_of(Warehouse(warehouse.spark, warehouse.folder).read(PRICES)) == expected
+
+
+def test_a_fold_leaves_unchanged_periods_alone(warehouse, sales):
+    warehouse.upsert(SALES, sales(("a", "1", date(2026, 1, 1)), ("a", "2", date(2026, 2, 1))))
+    warehouse.upsert(SALES, sales(("a", "3", date(2026, 2, 2))))
+    with unreadable(stored_files(warehouse, "2026-01")):
+        warehouse.fold(SALES)
+    assert [(own.load_no, own.period) for own in warehouse.partitions(SALES)] == [(1, "2026-01"), (3, "2026-02")]
+
+
+@pytest.mark.parametrize("dated_by", [None, "day"])
+def test_any_mix_of_merges_and_folds_equals_a_dictionary(spark, warehouse, dated_by):
+    columns = {"tenant": "string", "id": "int", "first": "int", "day": "date", "last": "int", "value": "int"}
+    table = Table("mixed", ("tenant", "id"), columns, version=("last",), fixed=("first", "day"), dated_by=dated_by)
+    chance, model = random.Random(dated_by or ""), {}
+    for step in "uurufuruu":
+        if step == "f":
+            warehouse.fold(table)
+            continue
+        batch = {
+            key: (chance.randrange(3), date(2026, chance.randint(1, 3), 1), chance.randrange(3), chance.randrange(99))
+            for key in chance.sample(range(30), 15)
+        }
+        rows = spark.createDataFrame([("a", key, *row) for key, row in batch.items()], ddl(columns))
+        if step == "r":
+            warehouse.replace(table, rows.select(*table.key), rows.where("value % 2 = 0"))
+            model = {key: row for key, row in (model | batch).items() if key not in batch or row[3] % 2 == 0}
+        else:
+            warehouse.upsert(table, rows)
+            for key, new in batch.items():
+                old = model.get(key, new)
+                model[key] = (new if new[0] <= old[0] else old)[:2] + (new if new[2] >= old[2] else old)[2:]
+    assert tuples_of(warehouse.read(table)) == [("a", key, *row) for key, row in sorted(model.items())]
 
 
 def test_an_interrupted_merge_leaves_the_table_as_it_was(warehouse, prices):
     warehouse.upsert(PRICES, prices(("a", "x", 1, 1)))
     with stopping_at("prices"), pytest.raises(Stopped):
         warehouse.upsert(PRICES, prices(("a", "x", 2, 2)))
-    assert tuples_of(warehouse.read(PRICES)) == [("a", "x", 1, 1)]
+    warehouse.upsert(PRICES, prices(("a", "y", 3, 3)))
+    assert tuples_of(warehouse.read(PRICES)) == [("a", "x", 1, 1), ("a", "y", 3, 3)]
+    warehouse.spark.sql(f"DROP TABLE {warehouse.stored(PRICES).name}")
+    assert tuples_of(Warehouse(warehouse.spark, warehouse.folder).read(PRICES), "price") == [(1,), (3,)]
 
 
 def test_a_merge_that_another_writer_overtook_is_refused(spark, warehouse, prices):
