@@ -1,15 +1,17 @@
 """Reading the stores' product cost lists: workbooks and JSON files, from their bytes."""
 
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.files import any_match, glob_literal, qualified
 from stallbook.functions import loose_json as js
 from stallbook.functions.money import parse_decimal_comma
-from stallbook.functions.text import clean_sku, fold_name
-from stallbook.operators.frames import union_all
+from stallbook.functions.text import clean_sku, fold_name, is_store
+from stallbook.operators.frames import empty_frame, union_all
 from stallbook.operators.joins import lookup
 from stallbook.operators.merge import keep_last
 from stallbook.sources import workbook
@@ -21,23 +23,56 @@ SHEET, BULK, JSON = "sheet", "bulk", "json"
 # The name of the cost column in each kind of file. All kinds also need a column named "sku".
 COST_HEADERS = {SHEET: "custo", BULK: "preco_custo", JSON: "preco_custo"}
 
+# The names under which a store keeps its cost workbook and its JSON list.
+LIST_NAMES = {SHEET: "custo.xlsx", JSON: "produtos_custo.json"}
+
+# How the name of the file begins that Excel keeps beside an open workbook.
+LOCK_PREFIX = "~$"
+
 FILE = ["file_id", "tenant", "kind", "saved_at"]
 FILE_VERSION = ["saved_at", "file_id"]
 
 
-def read_cost_folder(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Cost files of one kind that lie in `<folder>/<store name>/`, dated by their last change."""
-    pattern = "*.json" if kind == JSON else "*.xlsx"
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return found.select(
-        F.xxhash64("path", "modificationTime").alias("file_id"),
-        fold_name(F.element_at(F.split("path", "/"), -2)).alias("tenant"),
-        F.lit(kind).alias("kind"),
-        F.col("modificationTime").alias("saved_at"),
-        "content",
+def list_cost_folder(spark: SparkSession, folder: str, names: Mapping[str, str] = LIST_NAMES) -> DataFrame:
+    """The `tenant`, `kind`, `saved_at`, `path` and `length` of the files in `<folder>/<store name>/`.
+
+    `names` has the file name, or glob pattern, of each kind. Subfolders, other files and the lock
+    files of spreadsheet programs are left out. No file is opened.
+    """
+    stores = f"{glob_literal(qualified(spark, folder).rstrip('/'))}/*"
+    found = [_files(spark, [f"{stores}/{name}"]).withColumn("kind", F.lit(kind)) for kind, name in names.items()]
+    parts, depth = F.split("path", "/"), stores.count("/") + 2
+    return (
+        union_all(found)
+        .where((F.size(parts) == depth) & ~F.element_at(parts, -1).startswith(LOCK_PREFIX))
+        .select(fold_name(F.element_at(parts, -2)).alias("tenant"), "kind", "saved_at", "path", "length")
     )
 
 
+def with_content(listed: DataFrame) -> DataFrame:
+    """Open exactly the files of a saved listing, and return them as cost files.
+
+    Their paths pass through the driver, which has held them all before, to list them.
+    """
+    paths = [glob_literal(path) for path in listed.agg(F.collect_list("path")).first()[0]]
+    opened = _files(listed.sparkSession, paths).join(listed.select("path", "tenant", "kind"), "path")
+    return opened.select(F.xxhash64("path", "saved_at").alias("file_id"), "tenant", "kind", "saved_at", "content")
+
+
+def read_bulk_folder(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """All workbooks in `<folder>/<store name>/`, or one store's, as bulk price files dated by their last change."""
+    listed = list_cost_folder(spark, folder, {BULK: "*.xlsx"})
+    return with_content(listed if store is None else listed.where(is_store(store)))
+
+
+def _files(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """Naming the files themselves also finds those in folders that Spark would hide, such as `_shop`."""
+    if not patterns or not any_match(spark, patterns[0]):
+        return empty_frame(spark, {"path": "string", "saved_at": "timestamp", "length": "bigint", "content": "binary"})
+    found = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    return found.withColumnRenamed("modificationTime", "saved_at")
+
+
 def new_versions(found: DataFrame, stored: DataFrame) -> DataFrame:
     """Each store's newest `found` file of a kind, if it differs from the last one `stored`.
 

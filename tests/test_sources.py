@@ -150,8 +150,9 @@ def test_a_folder_of_workbooks_names_stores_by_subfolder(spark, tmp_path):
     path.parent.mkdir()
     path.write_bytes(workbook([["sku", "preco_custo"]]))
     path.with_name("notes.txt").write_text("not a workbook")
+    path.with_name("~$prices.xlsx").write_text("a made-up lock file")
     os.utime(path, (86_400, 86_400))
-    files = cost_files.read_cost_folder(spark, str(tmp_path), cost_files.BULK)
+    files = cost_files.read_bulk_folder(spark, str(tmp_path))
     assert dict(files.dtypes) == COST_FILES.columns
     [(tenant, saved_at)] = tuples_of(files, "tenant", "saved_at")
     assert (tenant, saved_at.timestamp()) == ("loja nova", 86_400)
