@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.money import AMOUNT, MONEY
 from stallbook.functions.text import cut
+from stallbook.operators.joins import lookup
 from stallbook.sources.inputs import RUN, Feed
 from stallbook.sources.landing import Landing
 
@@ -71,6 +72,11 @@ class Channel(ABC):
     channel_id: ClassVar[int]
     name: ClassVar[str]
     feeds: ClassVar[tuple[Feed, ...]] = ()
+    """The feed of its order pages, then that of its `supplements`."""
+
+    supplement_key: ClassVar[str | None] = None
+    """The column of a payload that names its supplement, if the marketplace has any."""
+
     first_load_days: ClassVar[int | None] = None
     """How far back an incremental load goes while there is no cursor; None for all history."""
 
@@ -101,6 +107,19 @@ class Channel(ABC):
     def listings(self, orders: DataFrame) -> DataFrame:
         """One row per order line, for the listing that was sold."""
 
+    def supplements(self) -> DataFrame | None:
+        """What runs fetched apart from their orders, such as shipments, by run and `supplement_key`.
+
+        Each row has the `fetch_seq` of its response as `supplement_seq`.
+        """
+        return None
+
+    def completed(self, orders: DataFrame) -> DataFrame:
+        """Payloads with the columns of their supplement, null without one. Completed ones stay as they are."""
+        if self.supplement_key is None or "supplement_seq" in orders.columns:
+            return orders
+        return lookup(orders, self.supplements(), [*RUN, self.supplement_key])
+
     def side_responses(self) -> dict[str, DataFrame]:
         """The keys of responses that only make sense beside a payload with the same keys, by link."""
         return {}

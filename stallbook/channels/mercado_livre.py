@@ -19,7 +19,6 @@ from stallbook.functions import loose_json as js
 from stallbook.functions.dates import iso_time
 from stallbook.functions.money import money, or_zero
 from stallbook.functions.text import cut, strip
-from stallbook.operators.joins import lookup
 from stallbook.sources.inputs import ML_ORDER_PAGES, ML_SHIPMENTS, RUN
 from stallbook.sources.responses import current_responses
 
@@ -127,24 +126,29 @@ class MercadoLivre(Channel):
     channel_id = 1
     name = "Mercado Livre"
     feeds = (ML_ORDER_PAGES, ML_SHIPMENTS)
+    supplement_key = "shipment_id"
 
     def payloads(self) -> DataFrame:
         pages = current_responses(self.landing, ML_ORDER_PAGES, **_page_fields())
         orders = page_orders(pages, self.channel_id, "lines", "fee_details")
         return orders.withColumn("created_at", _created_at())
 
-    def shipments(self) -> DataFrame:
+    def supplements(self) -> DataFrame:
         """The cost of each shipment that a run fetched: its list cost if positive, else its base."""
         listed = js.amount(js.member("$.shipping_option.list_cost"))
         cost = F.when(listed > 0, listed).otherwise(or_zero(js.amount(js.member("$.base_cost"))))
-        return current_responses(self.landing, ML_SHIPMENTS, shipping_cost=cost).drop("fetch_seq")
+        responses = current_responses(self.landing, ML_SHIPMENTS, shipping_cost=cost)
+        return responses.withColumnRenamed("fetch_seq", "supplement_seq")
+
+    def shipments(self) -> DataFrame:
+        return self.supplements().drop("supplement_seq")
 
     def with_shipping_cost(self, orders: DataFrame) -> DataFrame:
         """Add the cost of each order's shipment in its own run, and whether one was `found`.
 
         Orders that share a shipment each get its full cost.
         """
-        return lookup(orders, self.shipments(), [*RUN, "shipment_id"]).withColumns(
+        return self.completed(orders).withColumns(
             {"found": F.isnotnull("shipping_cost"), "shipping_cost": or_zero("shipping_cost")}
         )
 

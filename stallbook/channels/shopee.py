@@ -88,6 +88,7 @@ class Shopee(Channel):
     channel_id = 2
     name = "Shopee"
     feeds = (SHOPEE_ORDER_PAGES, SHOPEE_ESCROWS)
+    supplement_key = "order_id"
     first_load_days = 15
 
     def payloads(self) -> DataFrame:
@@ -116,10 +117,13 @@ class Shopee(Channel):
             .agg(F.count("*").alias("times_listed"))
         )
 
-    def settlements(self) -> DataFrame:
+    def supplements(self) -> DataFrame:
         """What the buyer paid and what Shopee charged, for each order that a run found settled."""
         responses = current_responses(self.landing, SHOPEE_ESCROWS, **_settlement_fields())
-        return responses.withColumnRenamed("order_sn", "order_id").drop("fetch_seq")
+        return responses.withColumnsRenamed({"order_sn": "order_id", "fetch_seq": "supplement_seq"})
+
+    def settlements(self) -> DataFrame:
+        return self.supplements().drop("supplement_seq")
 
     def side_responses(self) -> dict[str, DataFrame]:
         return {"escrow_order": self.settlements().select(*RUN, "order_id")}
@@ -135,8 +139,7 @@ class Shopee(Channel):
             lambda total, line: total + line["quantity"] * line["unit_price"],
         )
         return (
-            orders.withColumn("goods_amount", money(or_zero(goods)))
-            .join(self.settlements(), [*RUN, "order_id"], "left")
+            self.completed(orders.withColumn("goods_amount", money(or_zero(goods))))
             .withColumn("paid_amount", money(F.coalesce("buyer_total", "total_amount")))
             .withColumn("origin", F.lit(self.name.upper()))
         )
@@ -151,8 +154,9 @@ class Shopee(Channel):
         """One row per non-zero fee of the settlement that the order's own run fetched."""
         categories = [F.col(name).alias(category) for name, category in FEE_CATEGORIES.items()]
         return (
-            orders.select(*PAYLOAD, utc_day("created_at").alias("fee_date"))
-            .join(self.settlements(), [*RUN, "order_id"])
+            self.completed(orders)
+            .where("supplement_seq IS NOT NULL")
+            .withColumn("fee_date", utc_day("created_at"))
             .unpivot([*PAYLOAD, "fee_date"], categories, "category", "amount")
             .where("amount != 0")
             .withColumns({"amount": money(F.col("amount")), "fee_id": fee_id("SHP")})

@@ -10,17 +10,32 @@ from pyspark.sql import functions as F
 from stallbook.channels import MARKETPLACES, ChannelRegistry
 from stallbook.functions.dates import shift_days
 from stallbook.functions.money import money_sum
-from stallbook.jobs.orders import load_batch, received_orders
+from stallbook.jobs.backlog import Backlog
+from stallbook.jobs.orders import load_batch, parse_new_orders, parsed_orders
 from stallbook.jobs.products import merge_sold_products, refresh_products
+from stallbook.jobs.withdrawals import withdraw_untaken
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
-from stallbook.scratch import materialize
+from stallbook.scratch import materialize, stage
+from stallbook.session import alongside
 from stallbook.sources.inputs import EXTRACT_RUNS, RUN
 from stallbook.sources.landing import Landing
 from stallbook.transforms import periods
+from stallbook.transforms.completeness import covered_stretches
 from stallbook.transforms.orders import CHANNEL_RUN, ORDER, OrderBatch
-from stallbook.warehouse import Warehouse
-from stallbook.warehouse.tables import DIM_PRODUCT, FACT_ORDER, LOADED_RUNS, ORDER_CURSOR
+from stallbook.transforms.periods import STORE_CHANNEL
+from stallbook.warehouse.children import order_scope
+from stallbook.warehouse.store import Counts, Warehouse
+from stallbook.warehouse.tables import (
+    DIM_PRODUCT,
+    FACT_ORDER,
+    LOADED_RUNS,
+    ORDER_COVERAGE,
+    ORDER_CURSOR,
+    ORDER_SEARCHES,
+    TAKEN_ORDERS,
+    TAKEN_SPANS,
+)
 
 
 def load_new_orders(
@@ -28,21 +43,23 @@ def load_new_orders(
     landing: Landing,
     channels: ChannelRegistry = MARKETPLACES,
     with_products: bool = False,
-) -> None:
-    """Load the runs that came since the last call, each taking orders from its cursor onward.
+) -> Counts:
+    """Load the logged runs that are new or have landed more, each taking orders from its cursor onward.
 
-    There is one cursor per store and channel: the creation time of the newest order taken. Late
-    orders and changes behind it are left to `restate_orders`. Cursors move last, after the sold
-    products if those are wanted, so a load that stopped is simply redone. A run must have landed
-    completely before it is in the run log of a load.
+    There is one cursor per store and channel: the creation time of the newest order that earlier
+    runs took. Orders and changes behind it are left to `restate_orders`. When responses of a run
+    land late, the cursor goes back to that run. So in whatever order they land, and however often
+    this job runs or stops in between, the tables end as one load of everything would leave them.
     """
+    warehouse = warehouse.counting()
 
     def follow_up(_: DataFrame, taken: OrderBatch) -> None:
         if with_products:
             merge_sold_products(warehouse, landing, taken.listings)
 
-    runs = periods.with_choice(landing.read(EXTRACT_RUNS), days=None)
+    runs = periods.asking_for(landing, days=None).read(EXTRACT_RUNS)
     _load_pending_runs(warehouse, landing, channels, runs, follow_up)
+    return warehouse.counts
 
 
 def load_logged_runs(warehouse: Warehouse, landing: Landing, channels: ChannelRegistry = MARKETPLACES) -> DataFrame:
@@ -79,15 +96,26 @@ def restate_orders(
         raise ValueError("The number of days must not be negative")
     before = warehouse.read(FACT_ORDER)
     in_reach = F.col("created_at").between(shift_days("as_of", -days), F.col("as_of"))
-    with received_orders(warehouse, landing, channels) as received:
-        recent = received.latest.transform(lambda rows: _with_as_of(rows, landing, as_of).where(in_reach).drop("as_of"))
-        restated = recent.ready()
-        load_batch(warehouse, restated)
+    parse_new_orders(warehouse, landing, channels)
+    latest = parsed_orders(warehouse, landing, channels).latest
+    restated = latest.transform(lambda rows: _with_as_of(rows, landing, as_of).where(in_reach).drop("as_of")).ready()
+    load_batch(warehouse, restated)
     if with_products:
         refresh_products(warehouse, landing, restated.listings)
     return _with_actions(before, warehouse.read(FACT_ORDER), restated.sightings)
 
 
+def track_completeness(
+    warehouse: Warehouse, landing: Landing, stores: DataFrame, channels: ChannelRegistry = MARKETPLACES
+) -> DataFrame:
+    """Store and return the stretches of time that the parsed searches of these stores cover."""
+    scope = _with_channels(stores.select("tenant").distinct(), channels)
+    searches = materialize(warehouse.read_matching(ORDER_SEARCHES, scope))
+    stretches = materialize(covered_stretches(landing.unrestricted().read(EXTRACT_RUNS), searches, channels))
+    warehouse.replace(ORDER_COVERAGE, scope, stretches)
+    return stretches
+
+
 def _load_pending_runs(
     warehouse: Warehouse,
     landing: Landing,
@@ -95,23 +123,48 @@ def _load_pending_runs(
     runs: DataFrame,
     follow_up: Callable[[DataFrame, OrderBatch], None],
 ) -> None:
-    """Load the runs past the cursors, hand them and their orders to `follow_up`, and move the cursors."""
-    pending = materialize(periods.pending_runs(periods.resolve_runs(runs), warehouse.read(ORDER_CURSOR), channels))
-    first_run_id = pending.agg(F.min("run_id")).first()[0]
-    if first_run_id is None:
+    """Load each store's runs from the first unsettled one on, and hand them and their orders to `follow_up`."""
+    # Found before parsing, so that a file that lands in between is not settled unparsed.
+    jobs = {f"load orders {channel.channel_id}": channel.feeds for channel in channels}
+    backlog = Backlog.find(warehouse, landing, jobs, runs)
+    if not backlog:
         return
-    with received_orders(warehouse, landing.from_run(first_run_id), channels) as received:
+    with alongside(landing.spark, partial(parse_new_orders, warehouse, landing, channels)):
+        pending = stage(_reopened_runs(warehouse, backlog, periods.resolve_runs(runs), channels))
+        taken_before = stage(warehouse.read_matching(TAKEN_ORDERS, pending.select(*CHANNEL_RUN)))
+
+    with alongside(landing.spark, partial(track_completeness, warehouse, landing, pending, channels)) as [stretches]:
+        received = parsed_orders(warehouse, landing.from_run(backlog.landing.run_ranges[0][0]), channels)
         spans = materialize(periods.taken_spans(received.sightings, pending))
         taken = received.transform(partial(_within_spans, spans)).ready()
+        # Noted first, so that even what a stopped load merged can be withdrawn.
+        warehouse.upsert(TAKEN_ORDERS, taken.sightings)
         load_batch(warehouse, taken)
-    follow_up(pending, taken)
-
-    cursors = (
-        union_all([pending, spans.withColumnRenamed("newest", "cursor")])
-        .groupBy(*ORDER_CURSOR.key)
-        .agg(F.max("cursor").alias("cursor"), F.max("run_id").alias("last_run_id"))
+        if not taken_before.isEmpty():
+            withdraw_untaken(warehouse, landing, channels, taken_before, taken)
+        follow_up(pending, taken)
+
+    reached = union_all([pending, spans.withColumnRenamed("newest", "cursor"), stretches.result()])
+    cursors = reached.groupBy(*STORE_CHANNEL).agg(
+        F.max("cursor").alias("cursor"),
+        F.max("run_id").alias("last_run_id"),
+        F.max("complete_until").alias("complete_until"),
     )
-    warehouse.upsert(ORDER_CURSOR, cursors)
+    with alongside(landing.spark, partial(warehouse.replace, TAKEN_SPANS, pending.select(*CHANNEL_RUN), spans)):
+        warehouse.upsert(ORDER_CURSOR, cursors)
+    backlog.settle()
+
+
+def _reopened_runs(warehouse: Warehouse, backlog: Backlog, runs: DataFrame, channels: ChannelRegistry) -> DataFrame:
+    """Each store's runs from its first in the backlog on, with the cursors as they were before that one."""
+    firsts = backlog.runs.groupBy("tenant").agg(F.min("run_id").alias("first_run"))
+    earlier = lookup(warehouse.read(TAKEN_SPANS), firsts, ["tenant"], "left_semi", F.expr("run_id < first_run"))
+    later = lookup(runs, firsts, ["tenant"], "left_semi", F.expr("run_id >= first_run"))
+    return periods.pending_runs(later, earlier.groupBy(*STORE_CHANNEL).agg(F.max("newest").alias("cursor")), channels)
+
+
+def _with_channels(rows: DataFrame, channels: ChannelRegistry) -> DataFrame:
+    return rows.withColumn("channel_id", F.explode(F.lit([channel.channel_id for channel in channels])))
 
 
 def _within_spans(spans: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -122,7 +175,7 @@ def _within_spans(spans: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def _run_totals(warehouse: Warehouse, pending: DataFrame, taken: OrderBatch) -> DataFrame:
     """Stored rows remember the run that brought them, so a load that is redone counts the same."""
-    orders = warehouse.read_matching(FACT_ORDER, taken.sightings.select(*ORDER))
+    orders = warehouse.read_matching(FACT_ORDER, order_scope(taken.sightings))
     products = warehouse.read_matching(DIM_PRODUCT, pending.selectExpr("tenant", "run_id AS first_run_id"))
     counted = [
         pending.select(*RUN, "mode"),

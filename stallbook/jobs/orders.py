@@ -1,23 +1,28 @@
 """The order job, common to all channels: quarantine, check, then merge the five order tables."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.channels import MARKETPLACES, ChannelRegistry
+from stallbook.channels import MARKETPLACES, Channel, ChannelRegistry
+from stallbook.jobs.backlog import Backlog
 from stallbook.jobs.quarantine import quarantine_payloads, quarantine_responses
-from stallbook.operators.frames import union_all
-from stallbook.scratch import stage
+from stallbook.operators.frames import empty_frame, union_all
+from stallbook.scratch import materialize, stage
 from stallbook.session import alongside, run_together
+from stallbook.sources.inputs import RUN
 from stallbook.sources.landing import Landing
 from stallbook.transforms import quality
-from stallbook.transforms.orders import CHANNEL_RUN, LOAD_ORDER, ORDER, OrderBatch
+from stallbook.transforms.completeness import order_searches
+from stallbook.transforms.orders import CHANNEL_RUN, LOAD_ORDER, ORDER, USABLE, OrderBatch, kept_payloads
 from stallbook.transforms.periods import Period
 from stallbook.transforms.star import SavedTables
-from stallbook.warehouse import Warehouse
+from stallbook.warehouse.children import order_scope, replacing_children
+from stallbook.warehouse.store import Counts, Warehouse
 from stallbook.warehouse.tables import (
     CONSTRAINT_REPORT,
     DETAIL_GAP_REPORT,
@@ -27,27 +32,84 @@ from stallbook.warehouse.tables import (
     FACT_FEE,
     FACT_ORDER,
     FACT_ORDER_ITEM,
+    ORDER_SEARCHES,
     ORDER_TABLES,
     ORPHAN_REPORT,
     Table,
 )
 
+CHILDREN = (FACT_ORDER_ITEM, FACT_FEE)
+
+
+class OrderLoad(NamedTuple):
+    """The batch that was loaded, from which the product job takes its listings, and its rows per table."""
+
+    batch: OrderBatch
+    counts: Counts
+
 
 def load_orders(
     warehouse: Warehouse,
     landing: Landing,
     channels: ChannelRegistry = MARKETPLACES,
     period: Period | None = None,
-) -> OrderBatch:
+) -> OrderLoad:
     """Load all landed orders of these channels, or those created in `period`.
 
-    Returns the batch that was loaded, from which the product job takes its listings.
+    A period is read from the parsed orders, so only bodies that no such load has seen are parsed.
     """
-    with received_orders(warehouse, landing, channels, loaded_whole=period is None) as batch:
-        if period is not None:
-            batch = batch.where(period.has_instant("created_at")).ready()
+    warehouse = warehouse.counting()
+    if period is None:
+        with received_orders(warehouse, landing, channels, loaded_whole=True) as batch:
+            load_batch(warehouse, batch)
+    else:
+        parse_new_orders(warehouse, landing, channels)
+        batch = parsed_orders(warehouse, landing, channels, period).ready()
         load_batch(warehouse, batch)
-    return batch
+    return OrderLoad(batch, warehouse.counts)
+
+
+def parse_new_orders(warehouse: Warehouse, landing: Landing, channels: ChannelRegistry) -> None:
+    """Bring each channel's `parsed_table` up to date: parse the runs of which anything has landed since.
+
+    A channel without feeds has no bodies to parse, and only gets its unusable payloads quarantined.
+    """
+    if exported := [channel for channel in channels if not channel.feeds]:
+        quarantine_payloads(warehouse, OrderBatch.landed(landing, ChannelRegistry(*exported)))
+    fed = [channel for channel in channels if channel.feeds]
+    backlog = fed and Backlog.find(warehouse, landing, {f"parse orders {own.channel_id}": own.feeds for own in fed})
+    if not backlog:
+        return
+
+    def keep(channel: Channel, payloads: DataFrame) -> None:
+        table = parsed_table(landing, type(channel))
+        warehouse.replace(table, backlog.runs, channel.completed(payloads.where(USABLE)))
+
+    with received_orders(warehouse, backlog.landing, ChannelRegistry(*fed)) as batch:
+        writes = [partial(keep, *own) for own in batch.matching(backlog.runs).payloads.items()]
+        run_together(landing.spark, [*writes, partial(warehouse.upsert, ORDER_SEARCHES, order_searches(batch))])
+    backlog.settle()
+
+
+def parsed_orders(
+    warehouse: Warehouse, landing: Landing, channels: ChannelRegistry, period: Period | None = None
+) -> OrderBatch:
+    """The sightings that `parse_new_orders` has kept. Only the partitions of the store and period are read."""
+
+    def payloads(channel: type[Channel]) -> DataFrame:
+        if not channel.feeds:
+            return kept_payloads(channel(landing))
+        return landing.restrict(warehouse.read(parsed_table(landing, channel), landing.tenant, period and period.days))
+
+    batch = OrderBatch({channel(landing): payloads(channel) for channel in channels})
+    return batch if period is None else batch.where(period.has_instant("created_at"))
+
+
+def parsed_table(landing: Landing, channel: type[Channel]) -> Table:
+    """The table of a channel's usable payloads, typed and with their supplements, one per sighting."""
+    blank = channel(landing.with_inputs({feed: empty_frame(landing.spark, feed.columns) for feed in channel.feeds}))
+    columns = dict(blank.completed(blank.payloads()).dtypes)
+    return Table(f"parsed_orders_{channel.channel_id}", (*RUN, "order_id"), columns, dated_by="created_at")
 
 
 def refresh_store(
@@ -70,8 +132,10 @@ def received_orders(
     """The landed orders, parsed once. What is unusable or missing is recorded while they load."""
     landing = landing.parsing_once()
     with alongside(landing.spark, *[channel(landing).side_responses for channel in channels]):
-        landed = OrderBatch.landed(landing, channels)
-        batch = landed.ready() if loaded_whole else landed.saved()
+        if loaded_whole:
+            batch = OrderBatch.with_repeats(landing, channels).ready()
+        else:
+            batch = OrderBatch.landed(landing, channels).saved()
 
     def report_responses() -> None:
         report_detail_gaps(warehouse, batch)
@@ -90,7 +154,8 @@ def load_batch(warehouse: Warehouse, batch: OrderBatch) -> None:
 
 def merge_batch(warehouse: Warehouse, batch: OrderBatch, tables: Sequence[Table]) -> None:
     """Merge a saved batch into some of the order tables only, without the checks."""
-    _merge(warehouse, batch, {table: batch.incoming(table) for table in tables})
+    incoming = {table: batch.incoming(table) for table in tables}
+    _merge(warehouse, batch, incoming | {table: materialize(incoming[table]) for table in CHILDREN if table in tables})
 
 
 def consecutive_batches(batch: OrderBatch, count: int) -> list[OrderBatch]:
@@ -144,28 +209,25 @@ def _merge(warehouse: Warehouse, batch: OrderBatch, incoming: Mapping[Table, Dat
 
     Parents go first, so that no foreign key dangles wherever a load stops.
     """
+    children = {table: incoming[table] for table in CHILDREN if table in incoming}
     dimensions = [table for table in (DIM_CUSTOMER, DIM_LISTING) if table in incoming]
-    run_together(warehouse.spark, [partial(warehouse.upsert, table, incoming[table]) for table in dimensions])
-    has_history = bool(warehouse.partitions(FACT_ORDER))
-    merged = warehouse.upsert(FACT_ORDER, incoming[FACT_ORDER]) if FACT_ORDER in incoming else None
-    children = {table: incoming[table] for table in (FACT_ORDER_ITEM, FACT_FEE) if table in incoming}
-    if not children:
-        return
-    reloaded = batch.latest.sightings.select(*ORDER)
-    if has_history:
-        outdated = _outdated_orders(batch, merged or warehouse.read_matching(FACT_ORDER, reloaded))
-        reloaded = reloaded.join(outdated, ORDER, "left_anti")
-        children = {table: rows.join(outdated, ORDER, "left_anti") for table, rows in children.items()}
-    run_together(warehouse.spark, [partial(warehouse.replace, table, reloaded, children[table]) for table in children])
+    with replacing_children(warehouse, *_without_outdated(warehouse, batch, children)) if children else nullcontext():
+        run_together(warehouse.spark, [partial(warehouse.upsert, table, incoming[table]) for table in dimensions])
+        if FACT_ORDER in incoming:
+            warehouse.upsert(FACT_ORDER, incoming[FACT_ORDER])
 
 
-def _outdated_orders(batch: OrderBatch, stored: DataFrame) -> DataFrame:
-    """The batch's orders of which the warehouse holds a later sighting.
+def _without_outdated(
+    warehouse: Warehouse, batch: OrderBatch, children: Mapping[Table, DataFrame]
+) -> tuple[DataFrame, Mapping[Table, DataFrame]]:
+    """The batch's orders and their children, but for orders of which the warehouse holds a later sighting.
 
-    They keep their items and fees, so loading an old run again does no harm.
+    Those keep their items and fees, so loading an old run again does no harm.
     """
-    return stage(
-        batch.latest.sightings.join(stored.select(*ORDER, "last_seen"), ORDER)
-        .where(F.col("last_seen") > F.struct(*LOAD_ORDER))
-        .select(*ORDER)
-    )
+    orders = batch.latest.sightings
+    if not warehouse.partitions(FACT_ORDER):
+        return orders, children
+    stored = warehouse.read_matching(FACT_ORDER, order_scope(orders)).select(*ORDER, "last_seen")
+    outdated = stage(orders.join(stored, ORDER).where(F.col("last_seen") > F.struct(*LOAD_ORDER)).select(*ORDER))
+    children = {table: rows.join(outdated, ORDER, "left_anti") for table, rows in children.items()}
+    return orders.join(outdated, ORDER, "left_anti"), children

@@ -170,7 +170,7 @@ def load_custom_channel(spark: SparkSession, folder: str) -> DataFrame:
     """
     channels = MARKETPLACES.register(Partner).only("partner")
     warehouse = new_warehouse(spark)
-    batch = order_job.load_orders(warehouse, Landing(spark, folder), channels)
+    batch = order_job.load_orders(warehouse, Landing(spark, folder), channels).batch
     orders = warehouse.read(FACT_ORDER)
     order_job.load_channels(warehouse, orders, channels)
     named = orders.join(batch.customers.select(*ORDER, "nickname"), ORDER).select(
@@ -189,7 +189,7 @@ def refresh_single_store(
     landing, warehouse = Landing(spark, folder), new_warehouse(spark)
     runs = landing.read(EXTRACT_RUNS)
     first_runs = runs.groupBy("tenant").agg(F.min("run_id").alias("run_id"))
-    first_load = OrderBatch.landed(landing).matching(first_runs).ready()
+    first_load = OrderBatch.with_repeats(landing).matching(first_runs).ready()
     order_job.merge_batch(warehouse, first_load, ORDER_TABLES)
 
     if store_name is None:

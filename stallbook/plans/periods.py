@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.channels import MARKETPLACES, Shopee
 from stallbook.plans.common import landed_orders
+from stallbook.scratch import materialize
 from stallbook.sources.inputs import EXTRACT_RUNS
 from stallbook.sources.landing import Landing
-from stallbook.transforms import ads, periods
+from stallbook.transforms import ads, completeness, periods
 from stallbook.warehouse.tables import FACT_ORDER
 
 
@@ -27,6 +28,17 @@ def order_cursors(spark: SparkSession, folder: str) -> DataFrame:
     return periods.order_cursors(orders, Landing(spark, folder).read(EXTRACT_RUNS), MARKETPLACES)
 
 
+def track_order_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of time in which each store's orders were fetched without a gap, per channel."""
+    searches = materialize(completeness.order_searches(landed_orders(spark, folder)))
+    return completeness.covered_stretches(Landing(spark, folder).read(EXTRACT_RUNS), searches)
+
+
+def plan_gap_backfills(spark: SparkSession, folder: str) -> DataFrame:
+    """The range runs that each store needs to close the gaps between those stretches."""
+    return completeness.gap_backfills(track_order_completeness(spark, folder))
+
+
 def order_fetch_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The 15-day windows in which each run has to ask Shopee for its orders."""
     sightings = landed_orders(spark, folder, Shopee).sightings

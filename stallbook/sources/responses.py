@@ -57,19 +57,26 @@ def current_responses(landing: Landing, feed: Feed, *endpoints: str, **fields: C
     """The last good response to each request of each run, optionally of some endpoints only.
 
     `fields` are read from the `document` before the shuffle, so bodies never cross the network.
+    A stream cannot know which response is the last, and gives every good one.
     """
     good = _parsed(landing, feed, endpoints, fields).where(f"http_status = {HTTP_OK} AND reason IS NULL")
-    return keep_last(good.selectExpr(*feed.request_key, "fetch_seq", *fields), feed.request_key, ["fetch_seq"])
+    good = good.selectExpr(*feed.request_key, "fetch_seq", *fields)
+    return good if good.isStreaming else keep_last(good, feed.request_key, ["fetch_seq"])
 
 
-def unusable_responses(landing: Landing, feed: Feed) -> DataFrame:
-    """A feed's responses that are not good, as envelopes. Only those not parsed yet are parsed."""
+def checked_responses(landing: Landing, feed: Feed) -> DataFrame:
+    """A feed's responses as envelopes with their `reason`. Only those not parsed yet are parsed."""
     saved = {key[1]: rows for key, rows in dict(landing.saved_parses or {}).items() if key[0] is feed}
     parsed = list(saved.values())
     if () not in saved:
         is_parsed = F.col("endpoint").isin(*set().union(*saved)) if saved else F.lit(False)
         parsed.append(parse_responses(landing.read(feed).where(~is_parsed)))
-    return union_all(_as_envelopes(rows.where("reason IS NOT NULL"), feed) for rows in parsed)
+    return union_all(_as_envelopes(rows, feed) for rows in parsed)
+
+
+def unusable_responses(landing: Landing, feed: Feed) -> DataFrame:
+    """The `checked_responses` that are not good, with their bodies."""
+    return checked_responses(landing, feed).where("reason IS NOT NULL")
 
 
 def _parsed(landing: Landing, feed: Feed, endpoints: tuple[str, ...], fields: Mapping[str, Column]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stallbook.channels import MARKETPLACES, Channel, ChannelRegistry
@@ -72,7 +72,7 @@ class OrderBatch:
 
     @classmethod
     def with_repeats(cls, landing: Landing, channels: ChannelRegistry = MARKETPLACES) -> OrderBatch:
-        """Every landed payload. For auditing; apply `drop_repeats` before mapping it to rows."""
+        """Every landed payload. Apply `drop_repeats` or `ready` before mapping it to rows."""
         opened = [channel(landing) for channel in channels]
         return cls(dict(zip(opened, run_together(landing.spark, [channel.payloads for channel in opened]))))
 
@@ -92,15 +92,27 @@ class OrderBatch:
         return OrderBatch(dict(zip(self.payloads, saved)))
 
     def ready(self) -> OrderBatch:
-        """Like `saved`, for a batch whose items and fees are wanted: marks the last sightings first."""
-        return self._marking_latest(lambda rows: stage(rows, "_channel"))
+        """Like `saved`, for a batch whose items and fees are wanted.
+
+        One shuffle drops the repeats, if there are any, and marks each order's last sighting.
+        """
+        sighting = F.struct("_run", "_channel")
+        marked = stage(
+            self._side_by_side()
+            .withColumn("_next", F.lag(sighting).over(_latest_first()))
+            .where(~sighting.eqNullSafe(F.col("_next")))
+            .withColumn("_is_last", F.isnull("_next"))
+            .drop("_order", "_run", "_place", "_next"),
+            "_channel",
+        )
+        return OrderBatch(self._by_channel(marked), latest=OrderBatch(self._by_channel(marked.where("_is_last"))))
 
     def where(self, condition: Column) -> OrderBatch:
         return self.transform(lambda rows: rows.where(condition))
 
     def matching(self, keys: DataFrame) -> OrderBatch:
         """The payloads that match a row of `keys` on all its columns."""
-        return self.transform(lambda rows: rows.join(keys, keys.columns, "left_semi"))
+        return self.transform(lambda rows: lookup(rows, keys, keys.columns, "left_semi"))
 
     @cached_property
     def identities(self) -> DataFrame:
@@ -115,7 +127,10 @@ class OrderBatch:
     @cached_property
     def latest(self) -> OrderBatch:
         """Each order's last sighting, the only one whose items and fees count."""
-        return self._latest or self._marking_latest(lambda rows: rows).latest
+        if self._latest is not None:
+            return self._latest
+        ranked = self._side_by_side().withColumn("_recency", F.row_number().over(_latest_first()))
+        return OrderBatch(self._by_channel(ranked.where("_recency = 1")))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -161,31 +176,26 @@ class OrderBatch:
         rows = self.incoming(table)
         return table.merged(rows) if table.version else table.conform(rows)
 
-    def _marking_latest(self, save: Callable[[DataFrame], DataFrame]) -> OrderBatch:
-        """Channels may share order ids, so all their payloads meet in one shuffle, side by side.
-
-        An order has at most one payload per run and channel, and rejected payloads stay apart.
-        """
-        names = {
-            channel: {name: f"_{channel.channel_id}_{name}" for name in rows.columns}
-            for channel, rows in self.payloads.items()
-        }
-        order = F.struct(*ORDER, F.when(~F.expr(USABLE), F.struct(*PLACE))).alias("_order")
-        common = [order, F.col("run_id").alias("_run"), F.col("channel_id").alias("_channel")]
-        recency = F.row_number().over(Window.partitionBy("_order").orderBy(F.desc("_run"), F.desc("_channel")))
-        together = union_all(
-            rows.select(*common, *(rows[name].alias(alias) for name, alias in names[channel].items()))
+    def _side_by_side(self) -> DataFrame:
+        """Channels may share order ids, so all their payloads meet in one frame. Rejected ones stay apart."""
+        common = [
+            F.struct(*ORDER, F.when(~F.expr(USABLE), F.struct(*PLACE))).alias("_order"),
+            F.col("run_id").alias("_run"),
+            F.col("channel_id").alias("_channel"),
+            F.struct(*PLACE).alias("_place"),
+        ]
+        return union_all(
+            rows.select(*common, *(rows[name].alias(f"_{channel.channel_id}_{name}") for name in rows.columns))
             for channel, rows in self.payloads.items()
         )
-        marked = save(together.withColumn("_is_last", recency == 1).drop("_order", "_run"))
-
-        def by_channel(rows: DataFrame) -> dict[Channel, DataFrame]:
-            return {
-                channel: rows.where(F.col("_channel") == channel.channel_id).select(*own.values()).toDF(*own)
-                for channel, own in names.items()
-            }
 
-        return OrderBatch(by_channel(marked), latest=OrderBatch(by_channel(marked.where("_is_last"))))
+    def _by_channel(self, together: DataFrame) -> dict[Channel, DataFrame]:
+        return {
+            channel: together.where(F.col("_channel") == channel.channel_id)
+            .select(*(f"_{channel.channel_id}_{name}" for name in rows.columns))
+            .toDF(*rows.columns)
+            for channel, rows in self.payloads.items()
+        }
 
     def _mapped(self, mapping: str) -> DataFrame:
         columns = {**PAYLOAD_COLUMNS, **MAPPING_COLUMNS[mapping]}
@@ -199,6 +209,10 @@ class OrderBatch:
         )
 
 
+def _latest_first() -> WindowSpec:
+    return Window.partitionBy("_order").orderBy(*map(F.desc, ("_run", "_channel", "_place")))
+
+
 def with_provenance(rows: DataFrame, *within_run: str) -> DataFrame:
     """Add the columns by which merges tell the first and the last sighting of a key."""
     return rows.withColumns(

@@ -24,7 +24,8 @@ from stallbook.functions.text import strip
 from stallbook.operators.frames import union_all
 from stallbook.operators.joins import lookup
 from stallbook.operators.running import preceding_max
-from stallbook.sources.inputs import RUN
+from stallbook.sources.inputs import EXTRACT_RUNS, RUN
+from stallbook.sources.landing import Landing
 
 # The modes of a run: explicit dates, the last N days, from the cursor on, or unreadable dates.
 RANGE, LOOKBACK, INCREMENTAL, INVALID = "intervalo", "retroativo", "incremental", "invalid"
@@ -69,12 +70,14 @@ class Period:
     def has_instant(self, instant: str) -> Column:
         return F.col(instant).between(self.start, self.end)
 
-    def has_day(self, day: str) -> Column:
-        return F.col(day).between(self.start.date(), self.end.date())
+    @property
+    def days(self) -> tuple[date, date]:
+        return self.start.date(), self.end.date()
 
-    def has_billing_date(self, day: str) -> Column:
+    @property
+    def billing_days(self) -> tuple[date, date]:
         """Bills are monthly, so both ends move to the first of their month."""
-        return F.col(day).between(self.start.date().replace(day=1), self.end.date().replace(day=1))
+        return self.start.date().replace(day=1), self.end.date().replace(day=1)
 
 
 def _parse_day(text: str) -> date:
@@ -83,7 +86,7 @@ def _parse_day(text: str) -> date:
     return date.fromisoformat(text.strip())
 
 
-def resolve_runs(runs: DataFrame) -> DataFrame:
+def resolve_runs(runs: DataFrame, *kept: str) -> DataFrame:
     """Turn each run's typed period choice into a mode, with bounds for orders and for days.
 
     'start,end' is a range, a number looks back that many days, and anything else is incremental,
@@ -115,14 +118,16 @@ def resolve_runs(runs: DataFrame) -> DataFrame:
         by_mode(day_end("last"), F.col("started_at")).alias("order_to"),
         by_mode(F.col("first"), F.date_sub(today, days)).alias("day_from"),
         by_mode(F.col("last"), today).alias("day_to"),
+        *kept,
     )
 
 
-def with_choice(runs: DataFrame, days: int | None) -> DataFrame:
-    """Logged runs as if each had asked for so many trailing days, or else for an incremental load."""
+def asking_for(landing: Landing, days: int | None) -> Landing:
+    """The inputs as if each logged run had asked for so many trailing days, or else for an incremental load."""
     if days is not None and not 0 <= days <= 9999:
         raise ValueError("The number of days must lie between 0 and 9999")
-    return runs.withColumn("period_choice", F.lit(days).cast("string"))
+    runs = landing.read(EXTRACT_RUNS).withColumn("period_choice", F.lit(days).cast("string"))
+    return landing.with_inputs({EXTRACT_RUNS: runs})
 
 
 def orders_in_period(sightings: DataFrame, runs: DataFrame, channels: ChannelRegistry) -> DataFrame:
@@ -155,9 +160,9 @@ def order_cursors(orders: DataFrame, tenants: DataFrame, channels: ChannelRegist
 
 
 def pending_runs(runs: DataFrame, cursors: DataFrame, channels: ChannelRegistry) -> DataFrame:
-    """One row per resolved run and channel that comes after the stored cursor.
+    """One row per resolved run and channel, with the `cursor` that runs before all of these left.
 
-    `floor` is the earliest creation time it could take. For an incremental run that is the stored
+    `floor` is the earliest creation time it could take. For an incremental run that is this
     cursor, else the start of the channel's first load, else null.
     """
     channel_ids = F.lit([channel.channel_id for channel in channels])
@@ -166,7 +171,6 @@ def pending_runs(runs: DataFrame, cursors: DataFrame, channels: ChannelRegistry)
     end = F.when(F.col("mode") != INCREMENTAL, F.col("order_to")).alias("end")
     return (
         lookup(runs.withColumn("channel_id", F.explode(channel_ids)), cursors, STORE_CHANNEL)
-        .where("last_run_id IS NULL OR run_id > last_run_id")
         .select(*RUN, "channel_id", "mode", "cursor", floor, end)
     )
 
@@ -180,7 +184,7 @@ def taken_spans(sightings: DataFrame, pending: DataFrame) -> DataFrame:
     """
     seen = (
         lookup(sightings, pending.where(F.col("mode") != INVALID), [*RUN, "channel_id"], "inner")
-        .where("`end` IS NULL OR created_at <= `end`")
+        .where("`end` IS NULL OR created_at BETWEEN floor AND `end`")
         .groupBy(*pending.columns)
         .agg(F.max("created_at").alias("newest"))
     )

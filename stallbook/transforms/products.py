@@ -58,6 +58,14 @@ def merge_products(products: DataFrame, consolidated: DataFrame) -> DataFrame:
     return products.join(sold, PRODUCT, "full").withColumns(changes).drop("sold", "first_sold")
 
 
+def keeping_costs(products: DataFrame, stored: DataFrame) -> DataFrame:
+    """Products that were derived anew, with the cost that they have `stored` under the same SKU."""
+    priced = ["unit_cost", "cost_source", "cost_file", "cost_pass"]
+    kept = {name: F.when(F.isnull("before"), F.col(name)).otherwise(F.col("before")[name]) for name in priced}
+    before = stored.select(*PRODUCT, "sku", F.struct(*priced).alias("before"))
+    return products.join(before, [*PRODUCT, "sku"], "left").withColumns(kept).drop("before")
+
+
 def latest_cost_entries(files: DataFrame) -> DataFrame:
     """Open only each store's newest workbook and JSON list. No older one stands in for them."""
     latest = cost_files.latest_files(files)

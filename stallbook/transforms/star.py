@@ -6,13 +6,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from stallbook.channels import MARKETPLACES, ChannelRegistry
-from stallbook.functions.text import is_store
 from stallbook.scratch import materialize, materialize_all
 from stallbook.sources.inputs import COST_FILES, STORED_PRODUCTS
 from stallbook.sources.landing import Landing
 from stallbook.transforms import ads, billing, products
 from stallbook.transforms.orders import OrderBatch
-from stallbook.warehouse.store import TableReader
+from stallbook.transforms.periods import Period
+from stallbook.warehouse.store import TableReader, Warehouse
 from stallbook.warehouse.tables import DIM_PRODUCT, FACT_AD_COST, FACT_OPERATING_COST, Table
 
 
@@ -25,7 +25,7 @@ class LandedTables:
 
     @cached_property
     def batch(self) -> OrderBatch:
-        return OrderBatch.landed(self.landing, self.channels).ready()
+        return OrderBatch.with_repeats(self.landing, self.channels).ready()
 
     def read(self, table: Table) -> DataFrame:
         if table is DIM_PRODUCT:
@@ -46,15 +46,20 @@ class LandedTables:
         return products.apply_costs(merged, products.merge_cost_sources(entries))
 
 
-class StoreTables:
-    """One store's rows of another reader."""
+class ChosenTables:
+    """A warehouse's rows of one store, its facts that are dated in one period, or both.
 
-    def __init__(self, source: TableReader, store_name: str) -> None:
-        self.source = source
+    Other partitions are not read. Each fact goes by its own date, which for an ML fee is a local one.
+    """
+
+    def __init__(self, warehouse: Warehouse, store_name: str | None = None, period: Period | None = None) -> None:
+        self.warehouse = warehouse
         self.store_name = store_name
+        self.period = period
 
     def read(self, table: Table) -> DataFrame:
-        return self.source.read(table).where(is_store(self.store_name))
+        days = self.period and (self.period.billing_days if table is FACT_OPERATING_COST else self.period.days)
+        return self.warehouse.read(table, self.store_name, days)
 
 
 class SavedTables:

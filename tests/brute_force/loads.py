@@ -9,6 +9,7 @@ from tests.brute_force.orders import NO_NAME, OrderTables
 from tests.brute_force.values import (
     DAY,
     cents,
+    days_between,
     grouped,
     groups,
     indexed,
@@ -19,6 +20,7 @@ from tests.brute_force.values import (
     total,
 )
 
+DAWN = midnight(date.min)
 CONTROL_COLUMNS = {
     "dim_product": "unit_cost",
     "fact_order": "goods_amount",
@@ -77,6 +79,42 @@ class Loads:
                 start = end
         return result
 
+    @property
+    def track_order_completeness(self):
+        responses, spans = grouped(self.responses, "feed tenant run_id"), []
+        orders = grouped(self.sightings, "tenant channel_id")
+        for run in self.valid_runs:
+            for channel_id, feed in ((1, "ml_order_pages"), (2, "shopee_order_pages")):
+                own = responses[feed, run["tenant"], run["run_id"]]
+                earlier = [x["created_at"] for x in orders[run["tenant"], channel_id] if x["run_id"] < run["run_id"]]
+                default = DAWN if channel_id == 1 else run["order_to"] - DAY * 15
+                start, end = run["order_from"] or max(earlier, default=default), min(run["order_to"], run["started_at"])
+                if own and all(row["recovered"] for row in own) and start <= end:
+                    spans.append({"tenant": run["tenant"], "channel_id": channel_id, "start": start, "end": end})
+        result = []
+        for key, own in groups(spans, "tenant channel_id"):
+            stretches = []
+            for start, end in sorted(key_of(span, "start end") for span in own):
+                if not stretches or start > stretches[-1]["covered_to"] + timedelta(seconds=1):
+                    stretches.append(dict(key, covered_from=start, covered_to=end, searches=0))
+                stretches[-1].update(covered_to=max(end, stretches[-1]["covered_to"]), stretch_no=len(stretches))
+                stretches[-1]["searches"] += 1
+            for row, following in zip(stretches, [*stretches[1:], {}]):
+                row.update(gap_to=following.get("covered_from"), complete_until=stretches[0]["covered_to"])
+                result.append(dict(row, covered_from=None) if row["covered_from"] == DAWN else row)
+        return result
+
+    @property
+    def plan_gap_backfills(self):
+        result = []
+        for key, gaps in groups([row for row in self.track_order_completeness if row["gap_to"]], "tenant"):
+            days = {day for gap in gaps for day in days_between(gap["covered_to"].date(), gap["gap_to"].date())}
+            firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-DAY, DAY))
+            for first, last in zip(firsts, lasts):
+                inside = sum(first <= gap["gap_to"].date() <= last for gap in gaps)
+                result.append(dict(key, day_from=first, day_to=last, gaps=inside, period_choice=f"{first},{last}"))
+        return result
+
     def _load_incrementally(self):
         landed = grouped(self.sightings, "tenant run_id channel_id")
         tables, cursors = OrderTables(), {}
