@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current as files land, in any order and however late.
 
-None uses a watermark, which would drop late corrections. Their state lies in tables, and every
-batch is a repeatable merge, so a batch that is replayed after a stop changes nothing twice.
+None uses a watermark, which would drop late corrections. Every batch is a repeatable merge,
+so a batch that is replayed after a stop changes nothing twice.
 """

@@ -1,7 +1,6 @@
 """Applying bulk price workbooks to the product table as they arrive."""
 
-from functools import partial
-
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.jobs.products import apply_bulk_costs, import_products
@@ -17,5 +16,8 @@ def stream_cost_updates(
     """Each product remembers the file its cost came from, so an older file never overwrites it."""
     import_products(warehouse, landing)
     files = landing.read_stream(COST_FILES, pace.files_per_batch)
-    apply = partial(apply_bulk_costs, warehouse, keep_newer=True)
+
+    def apply(targets: Warehouse, _: Warehouse, arrived: DataFrame) -> None:
+        apply_bulk_costs(targets, arrived, keep_newer=True)
+
     return start_stream(warehouse, "cost_updates", files, apply, pace)

@@ -18,10 +18,12 @@ class Pace:
     """How a stream takes its input. By default it takes all that has landed, then stops.
 
     With an `interval` such as '1 minute' it keeps running. `files_per_batch` applies to each feed.
+    After `fold_every` batches it folds the change rows that they have appended.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
+    fold_every: int = 200
 
 
 CATCH_UP = Pace()
@@ -41,17 +43,26 @@ def inspected_stream(landing: Landing, feeds: Iterable[Feed], pace: Pace) -> Dat
 
 
 def start_stream(
-    warehouse: Warehouse, name: str, rows: DataFrame, apply: Callable[[DataFrame], object], pace: Pace
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    apply: Callable[[Warehouse, Warehouse, DataFrame], object],
+    pace: Pace,
 ) -> StreamingQuery:
-    """Call `apply` on each batch of `rows`, going on from where the stream `name` last stopped."""
+    """Call `apply` with the warehouse, the stream's state and each batch, from where the stream last stopped."""
+    targets, state = warehouse.counting(), stream_state(warehouse, name)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        apply(batch)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        apply(targets, state, batch)
+        if (batch_id + 1) % pace.fold_every == 0:
+            for owner in (targets, state):
+                for table in owner.merged_tables():
+                    owner.fold(table)
 
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
     return (
         rows.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{stream_state(warehouse, name).folder}/checkpoint")
+        .option("checkpointLocation", f"{state.folder}/checkpoint")
         .trigger(**trigger)
         .start()
     )
