@@ -4,16 +4,15 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stallbook.channels import MARKETPLACES
-from stallbook.extract.client import DONE, Client
-from stallbook.extract.fetch import fetch_responses
-from stallbook.functions.text import is_store
-from stallbook.jobs import ads, audit, billing, incremental, orders, products, refresh
+from stallbook.extract.client import Client
+from stallbook.extract.fetch import fetch_responses, send_calls, unfinished_calls
+from stallbook.jobs import ads, audit, billing, incremental, orders, products, refresh, sync, upkeep
 from stallbook.reports import catalogue, contents, fees, profit, sales
 from stallbook.reports import products as product_reports
 from stallbook.session import build_session
@@ -21,15 +20,21 @@ from stallbook.sources import cost_files
 from stallbook.sources.landing import Landing
 from stallbook.streaming import costs, facts, responses
 from stallbook.streaming.runner import Pace
+from stallbook.transforms.completeness import gap_backfills
 from stallbook.transforms.orders import OrderBatch
 from stallbook.transforms.periods import DEFAULT_LOOKBACK_DAYS, Period
-from stallbook.transforms.star import StoreTables
+from stallbook.transforms.star import ChosenTables
 from stallbook.warehouse import Warehouse, publish
 from stallbook.warehouse.database import SqliteFiles
-from stallbook.warehouse.store import TableReader
+from stallbook.warehouse.store import Counts, TableReader
+from stallbook.warehouse.tables import ORDER_COVERAGE, STAR_SCHEMA
+
+log = logging.getLogger(__name__)
 
 REPORTS = {
     "table-totals": contents.table_totals,
+    "completeness": lambda tables: tables.read(ORDER_COVERAGE),
+    "gap-backfills": lambda tables: gap_backfills(tables.read(ORDER_COVERAGE)),
     "monthly-fees": fees.monthly_fees,
     "item-fee-shares": fees.item_fee_shares,
     "reconciliation": fees.order_reconciliation,
@@ -79,9 +84,8 @@ class Invocation(argparse.Namespace):
     def open_warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.warehouse)
 
-    def open_tables(self) -> TableReader:
-        warehouse = self.open_warehouse()
-        return warehouse if self.store is None else StoreTables(warehouse, self.store)
+    def open_tables(self, dated_in: Period | None = None) -> TableReader:
+        return ChosenTables(self.open_warehouse(), self.store, dated_in)
 
     def store_cost_lists(self) -> None:
         if self.cost_folder is not None:
@@ -115,6 +119,24 @@ def instant(typed: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _log_counts(counts: Counts) -> None:
+    for name in sorted(counts.keys() & {table.name for table in STAR_SCHEMA}):
+        own = counts[name]
+        log.info("%s: %d rows received, %d written, %d deleted", name, own["received"], own["written"], own["deleted"])
+
+
+def _finish(outcome: refresh.Outcome) -> None:
+    _log_counts(outcome.counts)
+    outcome.raise_failures()
+
+
+def _raise_unfinished(requests: DataFrame) -> None:
+    unfinished = unfinished_calls(requests)
+    if not unfinished.isEmpty():
+        unfinished.show(truncate=False)
+        raise RuntimeError(f"{unfinished.count()} calls did not finish; the next fetch tries them again")
+
+
 def _refresh(call: Invocation) -> None:
     """load orders, products, costs, ads and bills into the nine tables"""
     call.store_cost_lists()
@@ -123,7 +145,7 @@ def _refresh(call: Invocation) -> None:
         outcome = refresh.refresh_daily(*target, call.days, first_run_id=call.from_run)
     else:
         outcome = refresh.refresh_warehouse(*target, call.period, first_run_id=call.from_run)
-    outcome.raise_failures()
+    _finish(outcome)
 
 
 def _runs(call: Invocation) -> None:
@@ -137,13 +159,13 @@ def _backfill(call: Invocation) -> None:
     outcome = refresh.backfill(
         call.open_warehouse(), call.open_landing(), call.start, call.end, with_products=call.with_products
     )
-    outcome.raise_failures()
+    _finish(outcome)
 
 
 def _orders(call: Invocation) -> None:
     """load the five order tables"""
     channels = MARKETPLACES.only(*call.channel) if call.channel else MARKETPLACES
-    orders.load_orders(call.open_warehouse(), call.open_landing(), channels, call.period)
+    _log_counts(orders.load_orders(call.open_warehouse(), call.open_landing(), channels, call.period).counts)
 
 
 def _restate(call: Invocation) -> None:
@@ -168,20 +190,18 @@ def _costs(call: Invocation) -> None:
 
 def _bulk_costs(call: Invocation) -> None:
     """update product costs from a folder of bulk price workbooks"""
-    workbooks = cost_files.read_cost_folder(call.spark, call.workbooks, cost_files.BULK)
-    if call.store is not None:
-        workbooks = workbooks.where(is_store(call.store))
+    workbooks = cost_files.read_bulk_folder(call.spark, call.workbooks, call.store)
     products.apply_bulk_costs(call.open_warehouse(), workbooks)
 
 
 def _ml_ads(call: Invocation) -> None:
     """load ML ad costs"""
-    ads.refresh_ml_ad_costs(call.open_warehouse(), call.open_landing(), call.period)
+    _log_counts(ads.refresh_ml_ad_costs(call.open_warehouse(), call.open_landing(), call.period))
 
 
 def _shopee_ads(call: Invocation) -> None:
     """load Shopee ad costs"""
-    ads.refresh_shopee_ad_costs(call.open_warehouse(), call.open_landing(), call.period, call.zone)
+    _log_counts(ads.refresh_shopee_ad_costs(call.open_warehouse(), call.open_landing(), call.period, call.zone))
 
 
 def _ad_backfill(call: Invocation) -> None:
@@ -191,7 +211,7 @@ def _ad_backfill(call: Invocation) -> None:
 
 def _billing(call: Invocation) -> None:
     """load monthly operating costs"""
-    billing.refresh_operating_costs(call.open_warehouse(), call.open_landing(), call.period)
+    _log_counts(billing.refresh_operating_costs(call.open_warehouse(), call.open_landing(), call.period))
 
 
 def _stream(call: Invocation) -> None:
@@ -202,7 +222,7 @@ def _stream(call: Invocation) -> None:
 
 def _report(call: Invocation) -> None:
     """compute a report from the stored tables"""
-    call.deliver(REPORTS[call.name](call.open_tables()))
+    call.deliver(REPORTS[call.name](call.open_tables(call.period)))
 
 
 def _audit(call: Invocation) -> None:
@@ -217,11 +237,22 @@ def _query(call: Invocation) -> None:
 
 def _fetch(call: Invocation) -> None:
     """fetch and land the responses that logged runs still lack"""
-    log = fetch_responses(call.open_landing(), Client(call.accounts), call.connections)
-    unfinished = log.where(F.col("outcome") != DONE)
-    if not unfinished.isEmpty():
-        unfinished.show(truncate=False)
-        raise RuntimeError(f"{unfinished.count()} calls did not finish; the next fetch tries them again")
+    _raise_unfinished(fetch_responses(call.open_landing(), Client(call.accounts), call.connections))
+
+
+def _sync(call: Invocation) -> None:
+    """fetch pending runs, and load what came into the nine tables"""
+    pending, send = call.spark.read.parquet(call.pending), partial(send_calls, Client(call.accounts), call.connections)
+    done = sync.sync_runs(call.spark, pending, send, call.input, call.warehouse, call.cost_folder)
+    call.deliver(done.totals)
+    _finish(done.outcome)
+    _raise_unfinished(done.requests)
+
+
+def _fold(call: Invocation) -> None:
+    """fold appended change rows, and print the folders that may now be deleted"""
+    for folder in upkeep.fold_warehouse(call.open_warehouse(), call.min_loads):
+        print(folder)
 
 
 def _publish(call: Invocation) -> None:
@@ -277,7 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("name", choices=STREAMS)
     command.add_argument("--every", help="such as '1 minute'; by default, catch up and stop")
     command.add_argument("--files-per-batch", type=int)
-    job("report", _report, stores, shows).add_argument("name", choices=REPORTS)
+    job("report", _report, stores, dated, shows).add_argument("name", choices=REPORTS)
     job("audit", _audit, reads, stores, shows).add_argument("name", choices=AUDITS)
     command = job("query", _query, shows)
     command.add_argument("function", type=entry_point, help="such as audit.fee_restatements")
@@ -285,6 +316,14 @@ def build_parser() -> argparse.ArgumentParser:
     command = job("fetch", _fetch, reads, connects)
     command.add_argument("--store", help="one store's name; all stores by default")
     command.add_argument("--accounts", type=resolve_name, required=True, metavar="MODULE:FUNCTION")
+    command = job("sync", _sync, costed, connects, shows)
+    command.add_argument("pending", help="a Parquet table of the runs to fetch and load")
+    command.add_argument("--input", required=True, help="the landing folder")
+    command.add_argument("--warehouse", required=True, help="the warehouse folder")
+    command.add_argument("--accounts", type=resolve_name, required=True, metavar="MODULE:FUNCTION")
+    command = job("fold", _fold)
+    command.add_argument("--warehouse", required=True, help="the warehouse folder")
+    command.add_argument("--min-loads", type=int, default=2, help="leave partitions with fewer loads alone")
     target = job("publish", _publish, stores, connects).add_mutually_exclusive_group(required=True)
     target.add_argument("--sqlite", metavar="FOLDER")
     target.add_argument("--mysql", type=resolve_name, metavar="MODULE:FUNCTION")

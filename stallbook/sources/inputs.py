@@ -67,15 +67,9 @@ EXTRACT_RUNS = Input(
         "started_at": "timestamp",
     },
 )
-ORDER_WINDOWS = Input(
-    "order_windows",
-    {
-        "tenant": "string",
-        "run_id": "bigint",
-        "channel_id": "int",
-        "window_from": "timestamp",
-        "window_to": "timestamp",
-    },
+NEWEST_ORDERS = Input(
+    "newest_orders",
+    {"tenant": "string", "run_id": "bigint", "channel_id": "int", "responses": "bigint", "created_at": "timestamp"},
 )
 FETCH_LOG = Input(
     "fetch_log",
@@ -84,8 +78,19 @@ FETCH_LOG = Input(
         "run_id": "bigint",
         "feed": "string",
         "call": "string",
+        "filing": "string",
+        "endpoint": "string",
+        "subject": "string",
+        "date_from": "date",
+        "date_to": "date",
+        "time_from": "timestamp",
+        "time_to": "timestamp",
+        "bill_group": "string",
+        "page_no": "int",
+        "tries": "int",
+        "http_status": "int",
+        "body_chars": "bigint",
         "outcome": "string",
-        "pages": "int",
         "fetch_seq": "bigint",
         "landed_at": "timestamp",
     },
