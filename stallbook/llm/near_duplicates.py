@@ -6,6 +6,7 @@
    near copies of any size with about one comparison per member.
 4. Where a bucket still spans several components, its members are compared across them. A crowded
    bucket, such as boilerplate makes, is first split exactly by its members' rarest shingles.
+   What stays crowded even so is verified in tiles, never pair by pair.
 
 A comparison estimates the similarity from both sketches by maximum likelihood, and verifies on the
 full sets every pair that the estimate does not rule out.
@@ -25,9 +26,10 @@ from stallbook.llm import arrays
 from stallbook.llm.bounded import broadcast_if_small
 from stallbook.llm.columns import WHITE_SPACE
 from stallbook.llm.set_sketch import SetSketch
+from stallbook.llm.tiles import links_in_tiles
 from stallbook.operators.components import connected_components
 from stallbook.operators.joins import lookup
-from stallbook.scratch import stage
+from stallbook.scratch import stage, stage_observing
 
 HASH_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,7 +39,7 @@ class Similarity:
     """When documents are linked, and how such pairs are searched for.
 
     With the defaults, a pair right at the threshold shares no band with a chance of 5e-6 (5e-8 at
-    0.8), and exceeds `max_doubt` with less. `crowded` only chooses between two exact ways.
+    0.8), and exceeds `max_doubt` with less. `crowded` and `tile_size` never change the result.
     """
 
     shingle_words: int = 5
@@ -46,14 +48,19 @@ class Similarity:
     band_size: int = 4
     max_doubt: float = 16.0
     crowded: int = 16
+    tile_size: int = 1 << 18
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.sketch.size % self.band_size:
             raise ValueError("Need a threshold in (0, 1], a word per shingle, and whole bands")
 
+    @property
+    def fraction(self) -> tuple[int, int]:
+        return Fraction(str(self.threshold)).as_integer_ratio()
+
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are linked by such an overlap, in exact integer arithmetic."""
-        top, bottom = Fraction(str(self.threshold)).as_integer_ratio()
+        top, bottom = self.fraction
         return bottom * overlap.cast("long") >= top * (size + other_size - overlap)
 
 
@@ -64,7 +71,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     64-bit hashes. A text with fewer words than a shingle is one shingle. A null or wordless text
     has none and stays alone; long texts are used whole. A pair exactly at the threshold is linked.
     Rows that share an id are one node with the links of all their texts, and each comes back. A row
-    with a null id links nothing, has a null component and is kept. Other columns are ignored.
+    with a null id links nothing, has a null component and is kept. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketched = stage(_sketch(texts, similarity))
@@ -86,8 +94,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     links = confirmed(_pairs_with_centres(buckets)).unionByName(by_id.selectExpr("doc_id", "`group` AS other_id"))
     stars = connected_components(links, [], "doc_id", "other_id")
     members = _follow(buckets.withColumn("group", F.col("doc_id")), stars)
-    entries = _split_crowded(stage(_unsettled(members)), sets, similarity)
-    bridges = confirmed(_pairs_across_groups(stage(entries), similarity))
+    entries = stage(_split_crowded(stage(_unsettled(members)), sets, similarity))
+    is_crowded = F.col("members") > similarity.crowded
+    entries, found = stage_observing(_with_hosts(entries, similarity), crowded=F.count_if(is_crowded))
+    bridges = confirmed(_pairs_across_groups(entries.where(~is_crowded), similarity)).select("group", "other_group")
+    if found["crowded"]:
+        crowd = entries.where(is_crowded)
+        bridges = bridges.union(links_in_tiles(crowd, sets, similarity.fraction, similarity.tile_size))
     merged = connected_components(bridges, [], "group", "other_group")
 
     rows = lookup(sketched.drop("registers"), copies, ["fingerprint"])
@@ -251,20 +264,24 @@ def _split_crowded(entries: DataFrame, sets: DataFrame, similarity: Similarity)
     return by_band.unionByName(by_shingle.where(similarity.reached(reach, size, reach))).drop("members")
 
 
-def _pairs_across_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs within a bucket that are not connected yet, and whose sizes allow a link.
+def _with_hosts(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The entries whose sizes allow a link in their bucket, with its number of such `members` and its `host`.
 
-    One group of each bucket, most likely its largest, starts no pairs, so it never meets itself.
+    That is one of its groups, most likely the largest. It starts no comparisons, so it never meets itself.
     """
     smallest = entries.groupBy("bucket").agg(F.min("size").alias("smallest"))
     can_link = similarity.reached(F.col("reach"), F.col("size"), F.col("smallest"))
-    viable = stage(lookup(entries, smallest, ["bucket"], "left_semi", can_link))
+    viable = lookup(entries, smallest, ["bucket"], "left_semi", can_link)
+    host = F.min(F.struct(F.xxhash64("doc_id"), "group"))["group"].alias("host")
+    return lookup(viable, viable.groupBy("bucket").agg(host, F.count("*").alias("members")), ["bucket"], "inner")
 
-    hosts = viable.groupBy("bucket").agg(F.min_by("group", F.xxhash64("doc_id")).alias("host"))
-    guests = lookup(viable, hosts, ["bucket"], "inner", F.expr("`group` != host")).withColumnsRenamed(
-        {"doc_id": "other_id", "size": "other_size", "group": "other_group", "reach": "other_reach"}
+
+def _pairs_across_groups(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs within a small bucket that are not connected yet, and whose sizes allow a link."""
+    guests = entries.where("`group` != host").selectExpr(
+        "bucket", "doc_id AS other_id", "size AS other_size", "`group` AS other_group", "reach AS other_reach"
     )
     is_new = F.expr("`group` = host OR `group` < other_group")
     may_link = similarity.reached(F.least("reach", "other_reach"), F.col("size"), F.col("other_size"))
-    pairs = lookup(viable, guests, ["bucket"], "inner", is_new & may_link)
+    pairs = lookup(entries, guests, ["bucket"], "inner", is_new & may_link)
     return pairs.select("doc_id", "other_id", "group", "other_group").distinct()

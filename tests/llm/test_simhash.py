@@ -86,7 +86,7 @@ def test_repeated_and_missing_ids_and_clashing_columns(spark):
 
 def test_crowded_buckets_are_split_without_losing_a_link(spark):
     values = sorted(cloud(1, 300, 30, 9) | cloud(2, 150, 8, 8) | cloud(3, 100, 64, 32))
-    signed = table(spark, [(value,) for value in np.array(values, np.uint64).view(np.int64).tolist()], "fingerprint long")
+    signed = table(spark, zip(np.array(values, np.uint64).view(np.int64).tolist()), "fingerprint long")
     tight = SimHash(radius=3, max_bucket=40)
     sizes = tuples_of(simhash._bounded_buckets(signed, tight).groupBy("bucket").count(), "count")
     assert sizes[-1] <= (40,)
