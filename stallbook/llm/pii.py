@@ -11,7 +11,7 @@ import re
 import string
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,9 @@ CUE_WORDS = """
     token key api_key secret password bearer commit address street avenue road lane boulevard
 """.split()
 
+# Numbers that share the cue "year", so that four of them in a row do not pass for a card.
+YEARS = [str(year) for year in range(1800, 2100)]
+
 Span = tuple[str, int, int]
 
 
@@ -58,8 +61,9 @@ def find_pii(docs: DataFrame, tagger: PiiTagger) -> DataFrame:
 
     Spans are sorted by start, then kind (email, ip, card, phone, then the tagger's own), and may
     overlap; a tagged span that lies within a proven one is left out. A null or empty text has none.
-    Texts of any length are tagged whole, each row on its own. Input columns stay, but for one of
-    the added name.
+    Texts of any length are tagged whole, each row on its own; a very long one takes a Python step
+    and some hundred bytes per word. Input columns stay, but for one of the added name, and an empty
+    table gives no rows.
     """
     return docs.withColumn("pii_spans", _over_texts(tagger.spans, SPANS))
 
@@ -91,9 +95,10 @@ class _Tokens:
         self.spans = pieces.where(~is_space[pieces.starts])
 
         plain = self.spans.of(np.minimum(code_points, 127).astype(np.uint8)).cast(pa.large_string())
-        cues = pc.index_in(pc.ascii_trim(pc.ascii_lower(plain), string.punctuation), pa.array(CUE_WORDS))
-        by_shape, cue_names = self.spans.of(shapes).dictionary_encode(), [*CUE_WORDS, ""]
-        both = by_shape.indices.to_numpy() * np.int64(len(cue_names)) + cues.fill_null(len(CUE_WORDS)).to_numpy()
+        cues = pc.index_in(pc.ascii_trim(pc.ascii_lower(plain), string.punctuation), pa.array(CUE_WORDS + YEARS))
+        by_shape, cue_names = self.spans.of(shapes).dictionary_encode(), ["", *CUE_WORDS, "year"]
+        cues = 1 + np.minimum(cues.fill_null(-1).to_numpy(), len(CUE_WORDS))
+        both = by_shape.indices.to_numpy() * np.int64(len(cue_names)) + cues
         by_kind, shape_names = pa.array(both).dictionary_encode(), by_shape.dictionary.to_pylist()
         self._kinds = by_kind.indices.to_numpy()
         self.traits = [
@@ -123,24 +128,30 @@ class _Tokens:
 
 @dataclass(frozen=True)
 class PiiTagger:
-    """Label 0 of the field is ordinary text, and label `i + 1` is `kinds[i]`."""
+    """Label 0 of the field is ordinary text, and label `i + 1` is `kinds[i]`.
+
+    A second field, `borders`, sees only the tagged tokens and labels those that begin a span with 1.
+    """
 
     kinds: list[str]
     trait_ids: dict[str, int]
     crf: ChainCrf
+    borders: ChainCrf
 
     @classmethod
     def fit(cls, texts: list[str], spans: list[list[Span]]) -> PiiTagger:
         tokens = _Tokens(texts)
         kinds = list(dict.fromkeys([*PATTERNS, *sorted(kind for own in spans for kind, _, _ in own)]))
         trait_ids = {name: number for number, name in enumerate(sorted(set().union(*tokens.traits)))}
-        labels = np.zeros(len(tokens.spans.starts), np.int64)
+        labels, begins = np.zeros((2, len(tokens.spans.starts)), np.int64)
         for text, own in enumerate(spans):
             for kind, start, end in own:
-                labels[tokens.touching(text, start, end)] = kinds.index(kind) + 1
-        shape = (len(kinds) + 1, len(NEIGHBOURS) * len(trait_ids))
-        crf = ChainCrf.fit(tokens.features(trait_ids), tokens.spans.offsets, labels, shape, TRAINING_STEPS, l2=0.2)
-        return cls(kinds, trait_ids, crf)
+                covered = tokens.touching(text, start, end)
+                labels[covered], begins[covered][:1] = kinds.index(kind) + 1, 1
+        features, width = tokens.features(trait_ids), len(NEIGHBOURS) * len(trait_ids)
+        crf = ChainCrf.fit(features, tokens.spans.offsets, labels, (len(kinds) + 1, width), TRAINING_STEPS, l2=0.2)
+        runs = _tagged_runs(features, labels, tokens.spans.offsets)
+        return cls(kinds, trait_ids, crf, ChainCrf.fit(*runs, begins[labels > 0], (2, width), TRAINING_STEPS, l2=0.2))
 
     def spans(self, texts: pa.Array) -> pa.ListArray:
         found = self._find(texts)
@@ -173,10 +184,13 @@ class PiiTagger:
         }
 
     def _tag(self, texts: list[str]) -> dict[int, list[Span]]:
-        """The runs of tokens that Viterbi labels alike, without the punctuation around them."""
+        """The spans that Viterbi finds, without the punctuation around them."""
         tokens, tagged = _Tokens(texts), defaultdict(list)
-        labels = self.crf.viterbi(tokens.features(self.trait_ids), tokens.spans.offsets)
-        runs = arrays.Spans.cut(labels != np.roll(labels, 1), tokens.spans.offsets)
+        features = tokens.features(self.trait_ids)
+        labels = self.crf.viterbi(features, tokens.spans.offsets)
+        begins = labels != np.roll(labels, 1)
+        begins[labels > 0] |= self.borders.viterbi(*_tagged_runs(features, labels, tokens.spans.offsets)) == 1
+        runs = arrays.Spans.cut(begins, tokens.spans.offsets)
         runs = runs.where(labels[runs.starts] > 0)
         for number, first, stop in zip(arrays.owners(runs.offsets).tolist(), runs.starts, runs.ends):
             start = int(tokens.spans.starts[first] - tokens.text_offsets[number])
@@ -186,6 +200,13 @@ class PiiTagger:
         return tagged
 
 
+def _tagged_runs(views: list[Features], labels: np.ndarray, offsets: np.ndarray) -> tuple[list[Features], np.ndarray]:
+    """The features of the tagged tokens alone, and offsets that make each run of one label a sequence."""
+    runs = arrays.Spans.cut(labels != np.roll(labels, 1), offsets)
+    lengths = (runs.ends - runs.starts)[labels[runs.starts] > 0]
+    return [replace(view, kinds=view.kinds[labels > 0]) for view in views], arrays.offsets_of(lengths)
+
+
 def _shape_of(character: str) -> int:
     if character.isalpha():
         return ord("X" if character.isupper() else "x")

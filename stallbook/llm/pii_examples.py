@@ -39,6 +39,7 @@ HARMLESS = [
     r"\W \W", r"\W \W \W", r"\W \W \W \W", r"the key", r"a token", r"secret \w", r"password \w", r"name", r"is \W",
     r"at", r"at \W", r"dot", r"the street", r"road", r"call \w", r"card \w", r"number \n", r"\w\n", r"\w\w\w\w",
     r"\n \W \w", r"\n \W \W", r"phone", r"email", r"address", r"+\n", r"\w | \W | \w", r"20\9\9 20\9\9",
+    r"19\9\9 19\9\9 20\9\9 20\9\9", r"20\9\9 20\9\9 20\9\9", r"19\9\9 19\9\9 19\9\9 19\9\9 19\9\9",
 ]
 PROSE = [r"\w", r"\w", r"\w \w", r"\W", r"\W", r"\U", r"\c", r"\c \W"]
 ENDINGS = [".", ",", "!!", ";", "?", "...", "**", "##", "%%", "$$", "&&", " |"]
@@ -51,10 +52,12 @@ def starter_examples(spark: SparkSession, n_rows: int = 2000, seed: int = 0) ->
 
 
 def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    text, spans = "", []
+    text, spans, rest = "", [], []
     for _ in range(chance.randint(1, 14)):
-        kind = chance.choice(list(PERSONAL))
-        forms = chance.choices([PERSONAL[kind], HARMLESS, PROSE], [2, 3, 8])[0]
+        # Personal data often comes in lists of one kind, whose borders have to be learned too.
+        if not rest or chance.random() < 0.8:
+            kind = chance.choice(list(PERSONAL))
+            forms = chance.choices([PERSONAL[kind], HARMLESS, PROSE], [2, 3, 8])[0]
         before, *rest = re.split("[{}]", _fill(chance.choice(forms), chance))
         text += before
         if rest:
