@@ -118,7 +118,11 @@ class Channel(ABC):
         """Payloads with the columns of their supplement, null without one. Completed ones stay as they are."""
         if self.supplement_key is None or "supplement_seq" in orders.columns:
             return orders
-        return lookup(orders, self.supplements(), [*RUN, self.supplement_key])
+        key = [*RUN, self.supplement_key]
+        if self.supplement_key == "order_id":
+            # No two sightings share it, so there is no hot key to split, and the supplements' shuffle is reused.
+            return orders.join(self.supplements(), key, "left")
+        return lookup(orders, self.supplements(), key)
 
     def side_responses(self) -> dict[str, DataFrame]:
         """The keys of responses that only make sense beside a payload with the same keys, by link."""

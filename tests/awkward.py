@@ -326,4 +326,6 @@ def awkward_inputs(inputs: Inputs, seed: int) -> Inputs:
         for product_id, sku in [("A", "old"), ("by hand", "B"), ("padded", " B"), ("C", None)]:
             inputs.product(product_id, sku, writer.one_of(None, Decimal(0), Decimal("4.50")))
     writer.partner_export()
+    for run_id, choice in ((18, "2026-01-01,2026-01-02"), (19, "2026-01-09,2026-02-01")):
+        inputs.run(run_id, "no orders", choice=choice).ml_page().shopee_page(endpoint="order_list")
     return inputs

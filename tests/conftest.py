@@ -1,4 +1,5 @@
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -6,7 +7,7 @@ from stallbook.session import build_session
 from stallbook.warehouse import Warehouse
 from tests.awkward import awkward_inputs
 from tests.builders import Inputs
-from tests.helpers import checking_saved_plans
+from tests.helpers import allowing_stops, checking_saved_plans
 
 
 @pytest.fixture(scope="session")
@@ -14,7 +15,7 @@ def spark():
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "2g",
+            "spark.driver.memory": "4g",
             # The tests run thousands of tiny jobs, which optimising compilation and checksums only slow down.
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
@@ -28,7 +29,8 @@ def spark():
         }
     )
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with allowing_stops():
+        yield session
 
 
 @pytest.fixture
@@ -70,3 +72,25 @@ def ahead(request, spark):
 
         yield start
         pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session")
+def finished_side_by_side(request, spark, awkward, tmp_path_factory):
+    """Runs all selected tests that are marked `side_by_side`. Each mostly waits for tiny Spark jobs."""
+
+    def start(pool, item):
+        folder = tmp_path_factory.mktemp("side-by-side")
+        known = {"spark": spark, "awkward": awkward, "tmp_path": folder, "inputs": Inputs(spark, folder / "landing")}
+        known["warehouse"] = Warehouse(spark, str(folder / "warehouse"))
+        known |= item.callspec.params if hasattr(item, "callspec") else {}
+        return pool.submit(item.function, *(known[name] for name in signature(item.function).parameters))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {item: start(pool, item) for item in request.session.items if request.fixturename in item.fixturenames}
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if finished := pyfuncitem.funcargs.get("finished_side_by_side"):
+        finished[pyfuncitem].result()
+        return True
+    return None

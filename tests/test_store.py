@@ -13,7 +13,17 @@ from stallbook.operators.frames import ddl
 from stallbook.warehouse import Warehouse
 from stallbook.warehouse.pruning import NEAR
 from stallbook.warehouse.tables import Table
-from tests.helpers import Stopped, physical_plan, plans_of, rows_read_by, settings, stopping_at, tuples_of, unreadable
+from tests.helpers import (
+    Stopped,
+    physical_plan,
+    plans_of,
+    rows_read_by,
+    settings,
+    side_by_side,
+    stopping_at,
+    tuples_of,
+    unreadable,
+)
 
 PRICES = Table(
     "prices",
@@ -44,6 +54,7 @@ def stored_files(warehouse, pattern="*"):
     return set(Path(warehouse.folder).glob(f"*/load_no=*/*/*/period={pattern}/*.parquet"))
 
 
+@side_by_side
 def test_a_missing_table_is_created_empty_with_its_schema(spark, warehouse):
     warehouse.stored(PRICES).create()
     created = spark.table(warehouse.stored(PRICES).name)
@@ -172,6 +183,7 @@ def test_a_fold_leaves_unchanged_periods_alone(warehouse, sales):
     assert [(own.load_no, own.period) for own in warehouse.partitions(SALES)] == [(1, "2026-01"), (3, "2026-02")]
 
 
+@side_by_side
 @pytest.mark.parametrize("dated_by", [None, "day"])
 def test_any_mix_of_merges_and_folds_equals_a_dictionary(spark, warehouse, dated_by):
     columns = {"tenant": "string", "id": "int", "first": "int", "day": "date", "last": "int", "value": "int"}
@@ -199,7 +211,7 @@ def test_any_mix_of_merges_and_folds_equals_a_dictionary(spark, warehouse, dated
 
 def test_an_interrupted_merge_leaves_the_table_as_it_was(warehouse, prices):
     warehouse.upsert(PRICES, prices(("a", "x", 1, 1)))
-    with stopping_at("prices"), pytest.raises(Stopped):
+    with stopping_at(warehouse, "prices"), pytest.raises(Stopped):
         warehouse.upsert(PRICES, prices(("a", "x", 2, 2)))
     warehouse.upsert(PRICES, prices(("a", "y", 3, 3)))
     assert tuples_of(warehouse.read(PRICES)) == [("a", "x", 1, 1), ("a", "y", 3, 3)]
@@ -217,6 +229,7 @@ def test_a_merge_that_another_writer_overtook_is_refused(spark, warehouse, price
     assert warehouse.read(PRICES).count() == 1
 
 
+@side_by_side
 def test_progress_is_kept_per_job(spark, warehouse):
     warehouse.record_progress("ads [2026]", 0)
     warehouse.record_progress("ads [2026]", 3)
