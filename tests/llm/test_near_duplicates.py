@@ -1,3 +1,4 @@
+import math
 import random
 from itertools import combinations
 
@@ -68,7 +69,7 @@ def test_groups_equal_comparing_all_pairs(spark, crowded):
     assert tuples_of(found) == all_pairs_groups(texts)
 
 
-def test_pages_of_one_template_are_verified_in_tiles_and_never_as_pairs(spark, monkeypatch):
+def test_pages_of_one_template_are_verified_in_tiles_but_for_small_buckets(spark, monkeypatch):
     chance, words, paired = random.Random(2), prose(7, 400).split(), []
     pages = [
         " ".join(f"{word}{chance.randrange(10)}" if place % 20 == 10 else word for place, word in enumerate(words))
@@ -78,7 +79,7 @@ def test_pages_of_one_template_are_verified_in_tiles_and_never_as_pairs(spark, m
     monkeypatch.setattr(near_duplicates, "_screen", lambda pairs, *rest: paired.append(pairs) or screen(pairs, *rest))
     found = tuples_of(near_duplicate_groups(documents(spark, pages), Similarity(tile_size=30_000)))
     assert found == all_pairs_groups(pages) and 5 < sum(not kept for *_, kept in found) < 100
-    assert paired[-1].count() < len(pages)
+    assert paired[-1].count() < math.comb(len(pages), 2) / 10
 
 
 def test_long_texts_repeated_rows_null_ids_and_extra_columns(spark):
