@@ -48,6 +48,7 @@ def row_chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) ->
     for rows in batches:
         for part in slices_within(byte_lengths(rows["text"]), budget):
             yield rows[part]
+        release_memory()
 
 
 def text_chunks(batches: Iterable[pa.Array], budget: int = CHUNK_BYTES) -> Iterator[pa.Array]:
@@ -55,6 +56,13 @@ def text_chunks(batches: Iterable[pa.Array], budget: int = CHUNK_BYTES) -> Itera
     for texts in batches:
         for part in slices_within(byte_lengths(texts), budget):
             yield texts[part].fill_null("")
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would keep each allocator's peak for good."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:

@@ -111,11 +111,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps, with all their columns.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text, one stays. Only those of a repeated id are shuffled for that.
     """
-    surplus = stage(near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id"))
-    kept = docs.join(surplus, docs["doc_id"] == surplus["doc_id"], "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    by_id = near_duplicate_groups(docs, similarity).groupBy("doc_id", "kept").count()
+    special = stage(by_id.where("NOT kept OR count > 1"))
+
+    def having(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids.select(F.col("doc_id").alias("id")))
+        return docs.join(ids, docs["doc_id"].cast("long").eqNullSafe(ids["id"]), how)
+
+    single, repeated_ids = having(special, "left_anti"), special.where("kept")
+    if repeated_ids.isEmpty():
+        return single
+    return single.union(having(repeated_ids, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

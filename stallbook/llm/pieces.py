@@ -33,7 +33,7 @@ TRAINER_SPEC, MODEL_TYPE, USER_SYMBOLS, SPACE_AS_SUFFIX = 2, 3, 31, 24
 NORMALIZER_SPEC, DUMMY_PREFIX, TRIM_SPACES = 3, 3, 4
 UNIGRAM, BPE = 1, 2
 
-CACHED_PAIRS = 200_000
+CACHED_PAIRS = 80_000
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 EXAMPLE_COLUMNS = "text string, spans array<struct<kind: string, start: long, end: long>>"
@@ -27,8 +28,8 @@ PERSONAL = {
                     r"passport number {X\9\9\9\9\9\9\9\9}", r"CPF {\9\9\9\9\9\9\9\9\9\9\9}"],
     "secret": [r'token = "{\h}"', r"api_key={\k}", r"secret: {\h}", r"Bearer {\k}", r"password: {\w\n}",
                r"password = '{\W\n\w}'", r'key = "{\k}"', r"token={\h}", r"{\k}"],
-    "name": [r"Mr {\W \W}", r"Mrs. {\W}", r"Ms {\W \W}", r"Dr. {\W \W}", r"Dr {\W}", r"Prof. {\W \W}",
-             r"Mr. {\W}", r"Mrs {\W \W}", r"Ms. {\W}", r"my name is {\W \W}", r"Name: {\W \W}"],
+    "name": [r"Mr {\W \W}", r"Mrs. {\W} \w", r"Ms {\W \W}", r"Dr. {\W \W}", r"Dr {\W} \w", r"Prof. {\W \W}",
+             r"Mr. {\W},", r"Mrs {\W \W}", r"Ms. {\W} \w", r"my name is {\W \W}", r"Name: {\W \W}"],
     "address": [r"{\n \W Street}", r"at {\n \W Avenue}", r"{\n \W \W Road}", r"{\n\9 \W Lane}",
                 r"{\n \W \W Street}", r"{\n \W Road}", r"address: {\n \W Boulevard}"],
 }
@@ -48,7 +49,11 @@ ENDINGS = [".", ",", "!!", ";", "?", "...", "**", "##", "%%", "$$", "&&", " |"]
 def starter_examples(spark: SparkSession, n_rows: int = 2000, seed: int = 0) -> DataFrame:
     """Rows of `text` and the `spans` of personal data in it, among random words and harmless numbers."""
     chance = random.Random(seed)
-    return spark.createDataFrame([_example(chance) for _ in range(n_rows)], EXAMPLE_COLUMNS)
+    span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+    example = pa.struct({"text": pa.string(), "spans": pa.list_(span)})
+    rows = pa.array([_example(chance) for _ in range(n_rows)], example)
+    # A Python list would start a second pool of workers on every executor, only to unpickle it.
+    return spark.createDataFrame(pa.Table.from_struct_array(rows))
 
 
 def _example(chance: random.Random) -> tuple[str, list[tuple[str, int, int]]]:

@@ -6,21 +6,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from stallbook.llm.arrays import Spans, byte_lengths, list_array, list_offsets, slices_within
+from stallbook.llm.arrays import Spans, byte_lengths, list_array, list_offsets, release_memory, slices_within
 
 TOKEN_IDS = pa.list_(pa.int32())
-CACHE_BYTES = 64 * 1024 * 1024
+CACHE_BYTES = 16 * 1024 * 1024
 ENCODE_BYTES = 64 * 1024
 
 
 class WordCache:
-    """Remembers the ids of words in two Arrow arrays, and starts afresh at `max_bytes`."""
+    """Remembers the ids of words in two Arrow arrays, and forgets the rarer half at `max_bytes`."""
 
     def __init__(
         self, encode_words: Callable[[list[str]], list[list[int]]], max_bytes: int = CACHE_BYTES
     ) -> None:
         self._encode_words, self._max_bytes = encode_words, max_bytes
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_IDS)
+        self._uses = np.zeros(0, np.int32)
 
     def encode(self, data: np.ndarray, words: Spans) -> pa.ListArray:
         """Each text's ids: those of its words, which are spans of UTF-8 `data`, in order."""
@@ -29,16 +30,18 @@ class WordCache:
         return list_array(list_offsets(word_ids)[words.offsets], word_ids.flatten())
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_IDS)
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
     def _look_up(self, distinct: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         # Arrow builds a hash table on each call, so it is built of the smaller side.
         asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         known = np.flatnonzero(asked >= 0)
         slots = np.full(len(distinct), -1)
         slots[asked[known]] = known
+        self._uses[known] += 1
         unseen = np.flatnonzero(slots < 0)
         slots[unseen] = len(self._words) + np.arange(len(unseen))
         self._learn(distinct.take(unseen))
@@ -52,3 +55,5 @@ class WordCache:
         ]
         self._words = pa.concat_arrays([self._words, words])
         self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._uses = np.pad(self._uses, (0, len(words)))
+        release_memory()
