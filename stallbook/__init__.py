@@ -1,3 +1,3 @@
 """Stallbook: a Spark warehouse for stores that sell on several online marketplaces."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
