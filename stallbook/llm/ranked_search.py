@@ -76,14 +76,13 @@ def rank_documents(
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = sorted(numbers.agg(F.collect_set("block")).first()[0]) or [0]
     classes = union_all(stage(_search(texts, terms.where(F.col("block") == block), top, bm25)) for block in blocks)
-    best_first = Window.partitionBy("item").orderBy(F.desc("score"), "doc_id")
-    return (
-        classes.select("item", "score", F.explode("members").alias("doc_id"))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= top)
-        .join(numbers, "item")
-        .select("key.item_id", "rank", "doc_id", "score")
-    )
+
+    def best(rows: DataFrame, least_id: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("score"), least_id))
+        return rows.withColumn("rank", rank).where(F.col("rank") <= top)
+
+    members = best(classes, F.col("members")[0]).select("item", "score", F.explode("members").alias("doc_id"))
+    return best(members, F.col("doc_id")).join(numbers, "item").select("key.item_id", "rank", "doc_id", "score")
 
 
 def term_bags(texts: DataFrame, vocabulary: pa.Array) -> DataFrame:
