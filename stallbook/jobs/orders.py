@@ -154,8 +154,12 @@ def load_batch(warehouse: Warehouse, batch: OrderBatch) -> None:
 
 def merge_batch(warehouse: Warehouse, batch: OrderBatch, tables: Sequence[Table]) -> None:
     """Merge a saved batch into some of the order tables only, without the checks."""
-    incoming = {table: batch.incoming(table) for table in tables}
-    _merge(warehouse, batch, incoming | {table: materialize(incoming[table]) for table in CHILDREN if table in tables})
+
+    def incoming(table: Table) -> DataFrame:
+        is_reread = table in CHILDREN or (table is FACT_ORDER and warehouse.partitions(table))
+        return materialize(table.conform(batch.incoming(table))) if is_reread else batch.incoming(table)
+
+    _merge(warehouse, batch, {table: incoming(table) for table in tables})
 
 
 def consecutive_batches(batch: OrderBatch, count: int) -> list[OrderBatch]:
