@@ -3,61 +3,83 @@
 The hash of every run of k words is joined to the places where templates have that run. A hit votes
 for its diagonal: its position in the text less its position in the template. A copy of a template
 puts all votes on one diagonal, and each inserted or deleted word moves them to the next. So
-neighbouring diagonals are merged into a span, which is verified by its edit distance in words.
+neighbouring diagonals are merged into a band. There, each diagonal grows into the stretch of text
+that covers most of the template, which is verified by its edit distance in words.
 
-Only votes are shuffled. Each carries the few words after it, so the texts are never joined back.
+Texts are read once, and only votes are kept. Each carries the few words after it, so the texts are
+never joined back.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.columns import computed_once, search_words, text_hash
 from stallbook.llm.license_templates import NAMES, NOTICES, Template
+from stallbook.operators.merge import keep_last
+from stallbook.scratch import stage
 
 DOCUMENT = ("doc_id", "text_hash")
-MAX_TEMPLATE_WORDS = 20_000
-MAX_TOTAL_CHARS = 1_000_000
+BAND = (*DOCUMENT, "template", "band")
 
 # For `levenshtein` to count words, each word is spelled as one character: that of its first place
-# in the template, counted from the start of a long run of CJK characters, or else a question mark.
-FIRST_SYMBOL, NO_SYMBOL = 0x4E00, "?"
+# in the template, counted from the start of Unicode's supplementary planes, or else a question mark.
+FIRST_SYMBOL, NO_SYMBOL = 0x10000, "?"
 
 
-def find_licenses(
-    docs: DataFrame, templates: Sequence[Template] = NAMES + NOTICES, gram_words: int = 4, max_gap: int = 8
-) -> DataFrame:
-    """One row per verified span: `doc_id`, `template` (its index), `label`, `start`, `end`, `score`.
+class LicenseScan(NamedTuple):
+    texts: DataFrame
+    """One row per scanned row: `doc_id`, `text_hash`, `n_words`."""
+    spans: DataFrame
+    """One row per verified span: `doc_id`, `text_hash`, `template` (its index), `label`, `start`, `end`, `score`."""
+
+
+def scan_licenses(
+    docs: DataFrame,
+    templates: Sequence[Template] = NAMES + NOTICES,
+    gram_words: int = 4,
+    max_gap: int = 8,
+    max_total_chars: int = 1_000_000,
+) -> LicenseScan:
+    """Find the templates in every text. They are broadcast, so more than `max_total_chars` are refused.
 
     Positions count `columns.search_words` from 0, end exclusive. `score` is 1 less the span's edit
     distance per template word. A template shorter than `gram_words` is one gram. Diagonals merge
-    if they are at most `max_gap` apart, and never for a template that allows no edit, so that each
-    of its occurrences is a span. Words further than `max_gap` from a vote count as edits.
+    if they are at most `max_gap` apart, and words further than that from a vote count as edits.
+    Every word-for-word copy is a span, whatever surrounds it. An edited one gives way to a span of
+    its band that overlaps it and has fewer edits, or as many and an earlier place.
 
-    Null and empty texts have no spans, and long texts are scanned whole. Templates that fit the
-    same place are all reported. A repeated row adds nothing. Different texts with one `doc_id`, null
-    too, are scanned apart, and a span names its own by `text_hash`. Other columns are ignored.
+    An empty table, and null and empty texts, have no spans, and long texts are scanned whole.
+    Templates that fit the same place are all reported. A repeated row adds no span. Different texts
+    with one `doc_id`, null too, are scanned apart and named by `text_hash`. Other columns are ignored.
     """
+    if not templates or sum(len(template.text) for template in templates) > max_total_chars:
+        raise ValueError(f"Give at least one template, and at most {max_total_chars} characters in all")
     catalogue = _catalogue(docs.sparkSession, templates, gram_words)
-    shortest, longest = catalogue.agg(F.min(F.size("wording")), F.max(F.size("wording"))).first()
-    if not shortest or longest > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Every template needs between 1 and {MAX_TEMPLATE_WORDS} words")
-    votes = _votes(docs, catalogue, min(shortest, gram_words), max_gap)
-    return _verify(_merge_diagonals(votes), catalogue, longest)
+    shortest, longest, most_edits = catalogue.agg(F.min("k"), F.max(F.size("wording")), F.max("max_edits")).first()
+    if not shortest:
+        raise ValueError("Every template needs a word")
+    scanned = stage(_votes(docs, catalogue, shortest, max_gap))
+    texts = scanned.where("template IS NULL").select(*DOCUMENT, F.col("vote.position").cast("long").alias("n_words"))
+    stretches = _grow_stretches(_merge_diagonals(scanned.where("template IS NOT NULL")), most_edits)
+    return LicenseScan(texts, _best_spans(_verify(stretches, catalogue, longest), longest + most_edits))
+
+
+def find_licenses(docs: DataFrame, templates: Sequence[Template] = NAMES + NOTICES, **settings: int) -> DataFrame:
+    """The `spans` of `scan_licenses`, which explains the settings and the odd cases."""
+    return scan_licenses(docs, templates, **settings).spans
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[Template], gram_words: int) -> DataFrame:
-    """The templates as a table that is small enough to broadcast, even with a row per word."""
-    if not templates or sum(len(template.text) for template in templates) > MAX_TOTAL_CHARS:
-        raise ValueError(f"Give at least one template, and at most {MAX_TOTAL_CHARS} characters in all")
     labels, texts, min_scores = (F.lit(list(values)) for values in zip(*templates))
     rows = spark.range(1).select(F.inline(F.arrays_zip(F.lit(list(range(len(templates)))), labels, texts, min_scores)))
     return (
         rows.toDF("template", "label", "text", "min_score")
         .withColumn("wording", search_words("text"))
         .withColumn("k", F.least(F.size("wording"), F.lit(gram_words)))
-        .withColumn("max_edits", F.expr("floor(size(wording) * (1 - CAST(min_score AS decimal(7, 6))))"))
+        .withColumn("max_edits", F.expr("floor(size(wording) * (1 - CAST(min_score AS decimal(7, 6))))").cast("int"))
         .drop("text", "min_score")
     )
 
@@ -69,44 +91,71 @@ def _gram_hash(words: str, position: str, k: Column | int) -> Column:
 def _votes(docs: DataFrame, catalogue: DataFrame, shortest: int, max_gap: int) -> DataFrame:
     """Grams of all lengths are found in one join, whose key is the hash of their first words.
 
+    The position past a text's last word gives a row without a template, which tells the text's length.
     From the explode to the last select all is one generated loop, which never copies a text's words.
     """
     places = catalogue.withColumn("place", F.explode(F.expr("sequence(0, size(wording) - k)"))).select(
         "template",
         "place",
         "k",
-        F.least(F.col("max_edits").cast("int"), F.lit(max_gap)).alias("max_drift"),
+        F.least("max_edits", F.lit(max_gap)).alias("max_drift"),
         _gram_hash("wording", "place", shortest).alias("head"),
         _gram_hash("wording", "place", F.col("k")).alias("gram"),
     )
-    grams = (
-        docs.select("doc_id", text_hash("text").alias("text_hash"), computed_once(search_words("text")).alias("words"))
-        .where(F.size("words") >= shortest)
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)))
-    )
+    words = computed_once(search_words("text")).alias("words")
+    texts = docs.select("doc_id", text_hash("text").alias("text_hash"), words)
+    grams = texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
     same_head = _gram_hash("words", "position", shortest) == F.col("head")
     same_gram = _gram_hash("words", "position", F.col("k")) == F.col("gram")
-    vote = F.struct("position", F.slice("words", F.col("position") + 1, F.col("k") + max_gap).alias("words"))
-    return grams.join(F.broadcast(places), same_head & same_gram).select(
-        *DOCUMENT, "template", "max_drift", F.expr("position - place AS diagonal"), vote.alias("vote")
+    vote = F.struct("position", "place", F.slice("words", F.col("position") + 1, F.col("k") + max_gap).alias("words"))
+    return (
+        grams.join(F.broadcast(places), same_head & same_gram, "left")
+        .where("template IS NOT NULL OR position = size(words)")
+        .select(*DOCUMENT, "template", "max_drift", F.expr("position - place AS diagonal"), vote.alias("vote"))
     )
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """The `votes` of each band of neighbouring diagonals, in text order."""
+    """Each diagonal with its `own` votes in text order, and the `band` that it shares with its neighbours."""
     in_order = Window.partitionBy(*DOCUMENT, "template").orderBy("diagonal")
     is_apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("max_drift")
     return (
         votes.groupBy(*DOCUMENT, "template", "max_drift", "diagonal")
-        .agg(F.collect_set("vote").alias("votes"))
+        .agg(F.sort_array(F.collect_set("vote")).alias("own"))
         .withColumn("starts_band", is_apart)
         .withColumn("band", F.count_if("starts_band").over(in_order))
-        .groupBy(*DOCUMENT, "template", "band")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
     )
 
 
-def _verify(bands: DataFrame, catalogue: DataFrame, longest: int) -> DataFrame:
+def _grow_stretches(diagonals: DataFrame, most_edits: int) -> DataFrame:
+    """The distinct stretches that diagonals grow into: the `votes` from `first_at` to `last_at`.
+
+    A diagonal only grows by votes that lie further out in both the text and the template. So a stray
+    phrase beside a notice, which repeats a place that the notice has itself, never lengthens it.
+    """
+
+    def outermost(edge: Column, outwards: int) -> Column:
+        def steps(vote: Column, axis: str) -> Column:
+            return outwards * (vote[axis] - edge[axis])
+
+        def reach(vote: Column) -> Column:
+            return F.struct(steps(vote, "place"), -steps(vote, "position"), vote["position"].alias("position"))
+
+        beyond = F.filter("near", lambda vote: (steps(vote, "place") > 0) & (steps(vote, "position") > 0))
+        return F.coalesce(F.array_max(F.transform(beyond, reach))["position"], edge["position"])
+
+    nearby = Window.partitionBy(*BAND).orderBy("diagonal").rangeBetween(-most_edits, most_edits)
+    ends = {"first_at": outermost(F.element_at("own", 1), -1), "last_at": outermost(F.element_at("own", -1), 1)}
+    inside = F.filter("near", lambda vote: vote["position"].between(F.col("first_at"), F.col("last_at")))
+    grown = (
+        diagonals.withColumn("near", F.flatten(F.collect_list("own").over(nearby)))
+        .withColumns(ends)
+        .select(*BAND, *ends, "diagonal", F.sort_array(inside).alias("votes"))
+    )
+    return keep_last(grown, [*BAND, *ends], ["size(votes)", "diagonal"])
+
+
+def _verify(stretches: DataFrame, catalogue: DataFrame, longest: int) -> DataFrame:
     votes, symbols = F.col("votes"), NO_SYMBOL + "".join(chr(FIRST_SYMBOL + n) for n in range(longest))
 
     def spell(words: Column) -> Column:
@@ -118,18 +167,25 @@ def _verify(bands: DataFrame, catalogue: DataFrame, longest: int) -> DataFrame:
         return F.rpad(spell(F.slice(vote["words"], 1, length)), length, NO_SYMBOL)
 
     edits = F.levenshtein(F.array_join(F.transform(votes, up_to_next), ""), spell(F.col("wording")))
-    start, end = votes[0]["position"], F.element_at(votes, -1)["position"] + F.col("k")
     return (
-        bands.join(F.broadcast(catalogue), "template")
-        .where(F.abs(end - start - F.size("wording")) <= F.col("max_edits"))
+        stretches.join(F.broadcast(catalogue), "template")
+        .withColumns({"start": F.col("first_at").cast("long"), "end": (F.col("last_at") + F.col("k")).cast("long")})
+        .where(F.abs(F.col("end") - F.col("start") - F.size("wording")) <= F.col("max_edits"))
         .withColumn("edits", computed_once(edits))
         .where("edits <= max_edits")
-        .select(
-            *DOCUMENT,
-            "template",
-            "label",
-            start.cast("long").alias("start"),
-            end.cast("long").alias("end"),
-            (1 - F.col("edits") / F.size("wording")).alias("score"),
-        )
+        .select(*BAND, "label", "start", "end", "edits", (1 - F.col("edits") / F.size("wording")).alias("score"))
+    )
+
+
+def _best_spans(verified: DataFrame, widest: int) -> DataFrame:
+    own = F.struct("edits", "start", "end")
+    nearby = Window.partitionBy(*BAND).orderBy("start").rangeBetween(-widest, widest)
+
+    def beats_own(rival: Column) -> Column:
+        return (rival < own) & (rival["start"] < F.col("end")) & (F.col("start") < rival["end"])
+
+    return (
+        verified.withColumn("rivals", F.collect_list(own).over(nearby))
+        .where((F.col("edits") == 0) | ~F.exists("rivals", beats_own))
+        .select(*DOCUMENT, "template", "label", "start", "end", "score")
     )

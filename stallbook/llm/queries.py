@@ -21,7 +21,6 @@ from stallbook.llm import (
     urls,
 )
 from stallbook.llm.bounded import tokenizer_file
-from stallbook.llm.columns import NON_ALPHANUMERIC, or_empty, text_hash, word_pattern
 from stallbook.llm.license_templates import NAMES, NOTICES
 from stallbook.llm.pii_examples import starter_examples
 from stallbook.llm.pii_patterns import PATTERNS
@@ -64,9 +63,8 @@ def sentencepiece_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's licenses and best match. The `base` columns count only plain license names."""
-    docs = read_table(spark, folder, "documents")
+    texts, spans = licenses.scan_licenses(read_table(spark, folder, "documents"), NAMES + NOTICES)
     is_name = F.col("template") < len(NAMES)
-    spans = licenses.find_licenses(docs, NAMES + NOTICES)
     found = spans.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(
         F.count_if(is_name).alias("n_base"),
         F.min(F.when(is_name, F.col("start"))).alias("first_word"),
@@ -75,10 +73,8 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
         _sorted_list(F.col("label")).alias("labels"),
         F.max("score").alias("score"),
     )
-    n_words = F.regexp_count(or_empty("text"), F.lit(word_pattern(NON_ALPHANUMERIC)))
     return (
-        docs.select("doc_id", text_hash("text").alias("text_hash"), n_words.cast("long").alias("n_words"))
-        .join(found, F.expr("doc_id <=> found_id AND text_hash = found_hash"), "left")
+        texts.join(found, F.expr("doc_id <=> found_id AND text_hash = found_hash"), "left")
         .drop("text_hash", "found_id", "found_hash")
         .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
     )

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from stallbook.llm import queries
@@ -17,6 +19,7 @@ from tests.llm.corpus import (
 
 WORDING = prose(1, 60).split()
 NOTICE = [Template("made-up", " ".join(WORDING))]
+SPANS = "doc_id long, template int, start long, end long"
 
 
 def name_places(text):
@@ -51,6 +54,37 @@ def test_edited_notices_are_found_across_diagonals(spark):
     ]
 
 
+def test_a_verbatim_notice_is_found_among_any_scraps_of_itself(spark):
+    chance, texts, wanted = random.Random(1), [], set()
+    for number, template in enumerate(NOTICES):
+        words = search_words(template.text)
+
+        def scraps():
+            starts = chance.choices(range(len(words)), k=chance.randint(0, 6))
+            return [word for start in starts for word in words[start : start + chance.randint(4, 8)]]
+
+        for before, after in [(words[:5] * 2, []), (words[:5] * 500, words[-4:] * 500)] + [
+            (scraps(), scraps()) for _ in range(20)
+        ]:
+            text = [*before, *words, *after]
+            starts = [start for start in range(len(text)) if text[start : start + len(words)] == words]
+            wanted |= {(len(texts), number, start, start + len(words)) for start in starts}
+            texts.append(" ".join(text))
+    exact = find_licenses(documents(spark, texts), NOTICES).where("score = 1")
+    assert tuples_of(exact, "doc_id", "template", "start", "end") == tuples_of(table(spark, wanted, SPANS))
+
+
+def test_stray_phrases_neither_hide_nor_repeat_a_notice(spark):
+    edited = [*WORDING[:20], "two", "more", *WORDING[20:]]
+    variants = [WORDING[:5] + WORDING, WORDING[:5] * 4 + edited, edited + WORDING[-5:] * 4]
+    found = find_licenses(documents(spark, map(" ".join, variants)), NOTICE)
+    assert tuples_of(found, "doc_id", "start", "end", "score") == [
+        (0, 5, 65, 1.0),
+        (1, 20, 82, 1 - 2 / 60),
+        (2, 0, 62, 1 - 2 / 60),
+    ]
+
+
 def test_every_default_template_finds_itself(spark):
     templates = NAMES + NOTICES
     found = find_licenses(documents(spark, [template.text for template in templates]))
@@ -78,6 +112,8 @@ def test_empty_tables_and_unusable_templates(spark):
     for templates in ([], [Template("wordless", "...")]):
         with pytest.raises(ValueError):
             find_licenses(documents(spark, ["a"]), templates)
+    with pytest.raises(ValueError, match="at most 10 characters"):
+        find_licenses(documents(spark, ["a"]), NOTICE, max_total_chars=10)
 
 
 def test_the_query_counts_every_plain_name(spark, tmp_path):
