@@ -46,6 +46,7 @@ class Landing:
     first_run_id: int | None = None
     run_ranges: tuple[tuple[int, int], ...] | None = None
     overrides: Mapping[Input, DataFrame] = field(default_factory=dict)
+    typed: Mapping[Input, DataFrame] = field(default_factory=dict)
     saved_parses: dict[tuple, DataFrame] | None = field(default=None, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -104,6 +105,10 @@ class Landing:
         """Take some inputs from DataFrames instead of the folder."""
         return replace(self, overrides={**self.overrides, **overrides})
 
+    def with_typed(self, feed: Input, responses: DataFrame) -> Landing:
+        """Let `sources.responses.current_responses` choose among good responses that are parsed already."""
+        return replace(self, typed={**self.typed, feed: responses})
+
     def parsing_once(self) -> Landing:
         """The same inputs, for a job that reads responses several times and quarantines the bad ones.
 

@@ -59,7 +59,10 @@ def current_responses(landing: Landing, feed: Feed, *endpoints: str, **fields: C
     `fields` are read from the `document` before the shuffle, so bodies never cross the network.
     A stream cannot know which response is the last, and gives every good one.
     """
-    good = _parsed(landing, feed, endpoints, fields).where(f"http_status = {HTTP_OK} AND reason IS NULL")
+    if feed in landing.typed:
+        good = _of_endpoints(landing.typed[feed], endpoints)
+    else:
+        good = _parsed(landing, feed, endpoints, fields).where(f"http_status = {HTTP_OK} AND reason IS NULL")
     good = good.selectExpr(*feed.request_key, "fetch_seq", *fields)
     return good if good.isStreaming else keep_last(good, feed.request_key, ["fetch_seq"])
 
@@ -79,22 +82,35 @@ def unusable_responses(landing: Landing, feed: Feed) -> DataFrame:
     return checked_responses(landing, feed).where("reason IS NOT NULL")
 
 
+def typed_responses(responses: DataFrame, feed: Feed, fields: Mapping[str, Column]) -> DataFrame:
+    """Responses with their `reason`, `fields` and envelope columns. Only the bad ones keep their body."""
+    return _typed(responses, fields).withColumns(_addressed(feed))
+
+
 def _parsed(landing: Landing, feed: Feed, endpoints: tuple[str, ...], fields: Mapping[str, Column]) -> DataFrame:
     """Responses with their `reason` and `fields`. Only the bad ones keep their body."""
     key, saved = (feed, endpoints, *fields), landing.saved_parses
     if saved and key in saved:
         return saved[key]
-    responses = landing.read(feed)
-    if endpoints:
-        responses = responses.where(F.col("endpoint").isin(*endpoints))
-    bad_body = F.when(F.isnotnull("reason"), F.col("body"))
-    rows = parse_responses(responses).withColumns({**fields, "body": bad_body}).drop("document")
+    rows = _typed(_of_endpoints(landing.read(feed), endpoints), fields)
     return rows if saved is None else saved.setdefault(key, stage(rows))
 
 
+def _of_endpoints(responses: DataFrame, endpoints: tuple[str, ...]) -> DataFrame:
+    return responses.where(F.col("endpoint").isin(*endpoints)) if endpoints else responses
+
+
+def _typed(responses: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    bad_body = F.when(F.isnotnull("reason"), F.col("body"))
+    return parse_responses(responses).withColumns({**fields, "body": bad_body}).drop("document")
+
+
+def _addressed(feed: Feed) -> dict[str, Column]:
+    return {"feed": F.lit(feed.name), "request": F.to_json(F.struct(*feed.request))}
+
+
 def _as_envelopes(parsed: DataFrame, feed: Feed) -> DataFrame:
-    common = {"feed": F.lit(feed.name), "request": F.to_json(F.struct(*feed.request))}
-    return parsed.withColumns(common).selectExpr(*ENVELOPE_COLUMNS, "reason")
+    return parsed.withColumns(_addressed(feed)).selectExpr(*ENVELOPE_COLUMNS, "reason")
 
 
 def inspect_responses(responses: DataFrame, feed: Feed) -> DataFrame:

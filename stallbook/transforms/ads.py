@@ -134,11 +134,31 @@ def _field(name: str) -> Column:
     return F.when(F.col("endpoint").isin(*endpoints), read())
 
 
+def typed_fields(*endpoints: str) -> dict[str, Column]:
+    """The readers of the typed columns that some endpoints fill; all by default."""
+    wanted = set(endpoints or ML_ENDPOINTS + SHOPEE_ENDPOINTS)
+    return {name: _field(name) for name, (sources, _) in _FIELDS.items() if wanted & set(sources)}
+
+
 def read_responses(landing: Landing, *endpoints: str) -> DataFrame:
     """The current ad responses, of all endpoints by default, with their bodies as typed columns."""
-    wanted = set(endpoints or ML_ENDPOINTS + SHOPEE_ENDPOINTS)
-    fields = {name: _field(name) for name, (sources, _) in _FIELDS.items() if wanted & set(sources)}
-    return current_responses(landing, AD_RESPONSES, *endpoints, **fields)
+    return current_responses(landing, AD_RESPONSES, *endpoints, **typed_fields(*endpoints))
+
+
+def response_section() -> Column:
+    """Which of its run's costs a response can change: a requested day on ML, a campaign on Shopee.
+
+    Null for a list of advertisers or campaigns, which can change them all.
+    """
+    ml_day = F.coalesce(F.col("date_to").cast("string"), F.lit(""))
+    shopee_campaign = F.concat_ws("", F.lit(SHOPEE_PREFIX), "campaign_id")
+    is_ml, is_shopee = F.col("endpoint").isin(*ML_METRIC_ENDPOINTS), F.col("endpoint") == "shopee_campaign_metrics"
+    return F.when(is_ml, ml_day).when(is_shopee, shopee_campaign)
+
+
+def cost_section() -> Column:
+    """The `response_section` that a row of `run_costs` comes from."""
+    return F.coalesce(F.col("request_day").cast("string"), "campaign_id")
 
 
 def advertisers(responses: DataFrame) -> DataFrame:

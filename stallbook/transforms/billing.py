@@ -99,6 +99,23 @@ def _charges() -> Column:
     )
 
 
+def typed_fields() -> dict[str, Column]:
+    """The readers of all that `run_costs` needs from a billing response."""
+    lists_periods = F.col("endpoint") == "periods"
+    return {"keys": F.when(lists_periods, _period_keys()), "charges": F.when(~lists_periods, _charges())}
+
+
+def response_section() -> Column:
+    """The bill whose costs a response can change. Null for a list of periods, which can change all of its run's."""
+    period = F.coalesce(strict_date(F.col("period_key")).cast("string"), F.lit(""))
+    return F.when(F.col("endpoint") != "periods", period)
+
+
+def cost_section() -> Column:
+    """The `response_section` that a row of `run_costs` comes from."""
+    return F.col("metric_date").cast("string")
+
+
 def charge_lists(landing: Landing, *sources: str) -> DataFrame:
     """The current 'summary' or 'details' responses that have `charges`, with their `period`."""
     return (
