@@ -1,11 +1,12 @@
 import random
+import re
 
 import pytest
 
 from stallbook.llm import queries
 from stallbook.llm.license_templates import NAMES, NOTICES, Template
 from stallbook.llm.licenses import find_licenses
-from tests.helpers import TablesIn, data_folder, tuples_of
+from tests.helpers import TablesIn, data_folder, plans_of, tuples_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_runs_no_python,
@@ -116,6 +117,12 @@ def test_empty_tables_and_unusable_templates(spark):
         find_licenses(documents(spark, ["a"]), NOTICE, max_total_chars=10)
 
 
+def test_the_query_scans_the_texts_once_and_without_python(spark):
+    plans = plans_of(spark, lambda: queries.license_labels(spark, data_folder("sf0.001")).toArrow())
+    assert sum(plan.count("documents.parquet") for plan in plans) == 1
+    assert not any(re.search("Python|Pandas|Arrow|RDD", plan) for plan in plans)
+
+
 def test_the_query_counts_every_plain_name(spark, tmp_path):
     texts = [row["text"] for row in TablesIn(data_folder("sf0.001"))["documents"]] + ODD_TEXTS
     texts += ["CC BY cc_by CC cc by by", "mit licenses, MIT\nLICENSE", "gnu general public", "cc by " * 40_000]
