@@ -116,6 +116,11 @@ def drop_low_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return docs.where(F.exists(statistics, lambda own: _rejected_by(own, rules).isNull()))
 
 
+def is_rejected(text: Column, rules: Sequence[Rule]) -> Column:
+    """Whether `judge_quality` would reject a text."""
+    return bind(text_statistics(text), lambda statistics: _rejected_by(statistics, rules).isNotNull())
+
+
 def _fails_base(statistics: Column) -> Column:
     n_words = statistics["n_words"]
     return (n_words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEATED_PERCENT * n_words)

@@ -113,8 +113,9 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow each page's url. The template tree learns from what the pages show."""
-    return urls.filter_urls(read_table(spark, folder, "pages"), urls.looks_like_spam("html"), URL_RULES)
+    """Whether to allow each page's url. The template tree learns from the quality of what the pages show."""
+    learned = quality.fit_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return urls.filter_urls(read_table(spark, folder, "pages"), urls.is_junk_page("html", learned), URL_RULES)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Each host's paths form a tree, which is generalised from the root down. Numbers and ids in a segment
 become wildcards at once. Then, level by level, a branch keeps its own name only if it has enough
 pages and its share of bad ones differs from its siblings'; the others merge into `*`, subtrees and
-all. A template is blocked if its labelled pages, smoothed towards its host's, are mostly bad.
+all. Siblings that stand out alike merge with each other, under a name such as `{ads|*}`. A template
+is blocked if its labelled pages, smoothed towards its host's, are mostly bad.
 
 Only counts are grouped by host, so a host of any size costs one row per task and branch.
 """
@@ -12,16 +13,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.columns import WHITE_SPACE, ascii_lower, bind, or_empty, word_pattern
+from stallbook.llm.columns import ascii_lower, bind, or_empty
+from stallbook.llm.decision_list import Rule
+from stallbook.llm.quality import is_rejected
 from stallbook.operators.joins import lookup
 from stallbook.scratch import stage
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 HEX_ID = r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{8}[0-9A-Fa-f-]{4,}+(?![0-9A-Za-z])"
 COUNTS = ("n_pages", "n_labelled", "n_bad")
+PARENT = ["host", "template"]
+
+# What a page does not show, what surrounds its content, the tags that end a line, and all other markup.
+HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)"
+SURROUNDINGS = r"(?is)<(title|nav|footer)\b.*?(?:</\1>|\z)"
+LINE_BREAK = r"(?i)</?(?:p|br|div|li|tr|h[1-6])\b[^<>]*+>"
+MARKUP = r"<[^<>]*+>|&#?\w++;"
 
 # Words typical of gambling, pharmacy, adult and loan spam.
 SPAM_WORDS = "casino jackpot bets betting viagra cialis pills porn xxx escort payday".split()
@@ -46,23 +56,19 @@ class TreeSettings:
     block_above: float = 0.6
 
 
-def looks_like_spam(html: Column | str, min_words: int = 5, max_symbols_per_word: float = 0.3) -> Column:
-    """A weak label for a page: its visible text is next to empty, full of symbols, or has spam words.
+def is_junk_page(html: Column | str, quality_rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS) -> Column:
+    """A weak label for a page: the fixed or the learned quality rules reject the text of its content.
 
-    It is null for a null page. Single labels may be wrong; a template needs many to be blocked.
+    Those rules pass spam that is written in fluent prose, so showing any of the lower-case `spam_words`
+    counts too. It is null for a null page. Single labels may be wrong; a template needs many to be blocked.
     """
-    hidden = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>"
-    visible = F.regexp_replace(F.regexp_replace(html, hidden, " "), r"&#?\w+;", "")
-
-    def is_bad(text: Column) -> Column:
-        def is_noise(n_words: Column) -> Column:
-            n_symbols = F.regexp_count(text, F.lit("[#*$%|]"))
-            return (n_words < min_words) | (n_symbols > max_symbols_per_word * n_words)
 
-        has_spam_word = F.arrays_overlap(F.split(F.lower(text), "[^a-z]+"), F.lit(SPAM_WORDS))
-        return has_spam_word | bind(F.regexp_count(text, F.lit(word_pattern(WHITE_SPACE))), is_noise)
+    def is_junk(shown: Column) -> Column:
+        content = _plain_text(F.regexp_replace(shown, SURROUNDINGS, " "))
+        has_spam_word = F.arrays_overlap(F.split(F.lower(_plain_text(shown)), "[^a-z]+"), F.lit(list(spam_words)))
+        return has_spam_word | bind(content, lambda text: is_rejected(text, quality_rules))
 
-    return bind(visible, is_bad)
+    return F.when(F.isnotnull(html), bind(F.regexp_replace(html, HIDDEN, " "), is_junk))
 
 
 def filter_urls(
@@ -75,8 +81,8 @@ def filter_urls(
 
     A url that is null or lacks `://` has an empty host and path, which fit no rule. Urls of any
     length are used whole. Of two equal rules the blocking one wins, and a template exactly at the
-    limit is allowed. Repeated rows each count and come back; ids may be null. Other columns are
-    ignored, but for those that `is_bad` reads.
+    limit is allowed. Repeated rows each count and come back; ids may be null. An empty table gives
+    no rows. Other columns are ignored, but for those that `is_bad` reads.
     """
     host, path = (F.regexp_extract(or_empty("url"), HOST_AND_PATH, group) for group in (1, 2))
     parsed = stage(
@@ -96,6 +102,10 @@ def filter_urls(
     )
 
 
+def _plain_text(html: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(html, LINE_BREAK, "\n"), MARKUP, " ")
+
+
 def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     cases = F.when(F.lit(False), F.lit(None).cast("struct<name: string, allow: boolean>"))
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.allow, rule.host)):
@@ -126,27 +136,58 @@ def _grow_tree(parsed: DataFrame, settings: TreeSettings) -> DataFrame:
         steps = shapes.withColumn("segment", F.get("shape", level))
         name = F.when(F.col("segment").isNotNull(), F.coalesce("own_name", F.lit("*")))
         shapes = stage(
-            lookup(steps, _distinct_branches(steps, settings), ["host", "template", "segment"])
+            lookup(steps, _merge_alike(stage(_distinct_branches(steps, settings)), settings), [*PARENT, "segment"])
             .withColumn("template", F.concat_ws("/", "template", name))
             .drop("segment", "own_name")
         )
     return shapes
 
 
+def _z_score(n_bad: Column, n_labelled: Column, other_bad: Column, other_labelled: Column) -> Column:
+    """The two-proportion test of two shares of bad pages. Null if one has no labels, or all labels agree."""
+    own, both = n_labelled.cast("double"), n_labelled + other_labelled
+    pooled = F.try_divide(n_bad + other_bad, both)
+    variance = pooled * (1 - pooled) * F.try_divide(own * other_labelled, both)
+    return F.try_divide(F.abs(n_bad - own * pooled), F.sqrt(variance))
+
+
 def _distinct_branches(steps: DataFrame, settings: TreeSettings) -> DataFrame:
-    """The large branches that are an only child, or fail a two-proportion test against the rest."""
-    branches = _totals(steps.where("segment IS NOT NULL"), "host", "template", "segment")
-    parents = _totals(branches, "host", "template", prefix="parent_")
-    own, rest = F.col("n_labelled").cast("double"), F.col("parent_n_labelled") - F.col("n_labelled")
-    pooled = F.try_divide("parent_n_bad", "parent_n_labelled")
-    variance = pooled * (1 - pooled) * F.try_divide(own * rest, own + rest)
-    z_score = F.try_divide(F.abs(F.col("n_bad") - own * pooled), F.sqrt(variance))
-    stands_out = (F.col("n_pages") == F.col("parent_n_pages")) | (z_score >= settings.min_z_score)
+    """The large branches that are an only child, or differ from the rest of their siblings."""
+    branches = _totals(steps.where("segment IS NOT NULL"), *PARENT, "segment")
+    parents = _totals(branches, *PARENT, prefix="parent_")
+    rest = F.expr("parent_n_bad - n_bad"), F.expr("parent_n_labelled - n_labelled")
+    differs = _z_score(F.col("n_bad"), F.col("n_labelled"), *rest) >= settings.min_z_score
     return (
-        lookup(branches.where(F.col("n_pages") >= settings.min_pages), parents, ["host", "template"], "inner")
-        .where(stands_out)
-        .selectExpr("host", "template", "segment", "segment AS own_name")
+        lookup(branches.where(F.col("n_pages") >= settings.min_pages), parents, PARENT, "inner")
+        .where((F.col("n_pages") == F.col("parent_n_pages")) | differs)
+        .select(*PARENT, "segment", *COUNTS)
+    )
+
+
+def _merge_alike(branches: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Give each branch an `own_name`, which it shares with the siblings that it cannot be told from.
+
+    Siblings are first pooled by their whole percent of bad pages, so that at most 101 pools are sorted
+    however many there are. A pool joins the one before it unless the two differ.
+    """
+    branches = branches.withColumn("percent", F.expr("(100 * n_bad) div greatest(n_labelled, 1)"))
+    by_share = Window.partitionBy(*PARENT).orderBy("percent")
+    of_group = Window.partitionBy(*PARENT, "group")
+    previous = (F.lag(count).over(by_share) for count in ("n_bad", "n_labelled"))
+    first, is_alone = F.min("segment").over(of_group), F.sum("n_branches").over(of_group) == 1
+    pools = (
+        branches.groupBy(*PARENT, "percent")
+        .agg(
+            F.min("segment").alias("segment"),
+            F.count("*").alias("n_branches"),
+            *(F.sum(count).alias(count) for count in COUNTS),
+        )
+        .withColumn("differs", _z_score(F.col("n_bad"), F.col("n_labelled"), *previous) >= settings.min_z_score)
+        .withColumn("group", F.count_if("differs").over(by_share))
+        .withColumn("own_name", F.when(is_alone, first).otherwise(F.format_string("{%s|*}", first)))
+        .select(*PARENT, "percent", "own_name")
     )
+    return lookup(branches, pools, [*PARENT, "percent"]).select(*PARENT, "segment", "own_name")
 
 
 def _score(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
