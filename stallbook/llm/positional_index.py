@@ -2,14 +2,15 @@
 
 The corpus is cut into segments of a few megabytes of whole documents, and a term has one posting
 list in each segment that holds it. So building needs no shuffle, no list outgrows a segment however
-common its term, and a search reads only the lists of the terms it asks for.
+common its term, and a search sends its phrases to the segments instead of moving any of those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays
-from stallbook.llm.bounded import broadcast_if_small
 from stallbook.llm.columns import NON_ALPHANUMERIC, or_empty, text_hash
-from stallbook.operators.frames import union_all
-from stallbook.operators.joins import lookup
+from stallbook.operators.frames import ddl, empty_frame, union_all
+from stallbook.operators.running import preceding_sums
 from stallbook.scratch import stage
 
 SEGMENT_BYTES = 4 * 1024 * 1024
-WORDS_PER_BLOCK = 2_000_000
+WORDS_PER_BLOCK, BYTES_PER_WORD = 2_000_000, 16
 CANDIDATES_AT_ONCE = 1_000_000
 
 # A segment has one row per term, and one row without a term that lists its documents.
@@ -35,16 +35,14 @@ INDEX_COLUMNS = (
     "segment long, term string, frequency long, gaps array<int>, "
     "doc_ids array<long>, text_hashes array<long>, doc_lengths array<long>"
 )
-MATCH_COLUMNS = "phrase_id string, doc_id long, text_hash long, start long, end long"
+MATCH_COLUMNS = {"phrase_id": "string", "doc_id": "long", "text_hash": "long", "start": "long", "end": "long"}
 
 
 class PositionalIndex:
     """The index stored at `path`. Its terms are those of `columns.search_words`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        rows = spark.read.schema(INDEX_COLUMNS).parquet(path)
-        self._postings = rows.where("term IS NOT NULL").select("segment", "term", "frequency", "gaps")
-        self._contents = rows.where("term IS NULL").select("segment", "doc_ids", "text_hashes", "doc_lengths")
+        self._rows = spark.read.schema(INDEX_COLUMNS).parquet(path)
 
     @classmethod
     def build(cls, docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> PositionalIndex:
@@ -61,51 +59,71 @@ class PositionalIndex:
 
     def documents(self) -> DataFrame:
         """`doc_id`, `text_hash` and `n_words` of every indexed row."""
-        return self._contents.select(F.inline(F.arrays_zip("doc_ids", "text_hashes", "doc_lengths"))).toDF(
-            "doc_id", "text_hash", "n_words"
-        )
+        listed = F.inline(F.arrays_zip("doc_ids", "text_hashes", "doc_lengths"))
+        return self._rows.where("term IS NULL").select(listed).toDF("doc_id", "text_hash", "n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
         """Every place where a phrase's `words` stand in order, with at most `slop` others between.
 
         Returns `phrase_id` as text, `doc_id`, `text_hash`, and the word positions `start` and `end`
         (from 0, end exclusive) of the shortest match from each start. Several phrases may share an id.
-        Repeated phrases count once, and a null or empty one matches nothing. Phrases meet the index in
-        blocks of about `words_per_block`, which bounds what a task holds.
+        Repeated phrases count once, and a null or empty one matches nothing, as does an empty table.
+
+        Phrases meet the index in blocks, each in one scan. A block holds `words_per_block` words, or
+        `BYTES_PER_WORD` times as many bytes, and at most one phrase more. It never changes the result.
         """
         if slop < 0:
             raise ValueError("slop cannot be negative")
-        phrases = stage(phrases.select(F.col("phrase_id").cast("string"), "words").distinct())
-        n_blocks = (phrases.agg(F.sum(F.array_size("words"))).first()[0] or 0) // words_per_block + 1
-        block = F.pmod(F.hash("words"), F.lit(n_blocks)).alias("block")
-        asked = phrases.select("*", block, F.posexplode("words").alias("offset", "term"))
-
-        terms = broadcast_if_small(stage(asked.select("term", "block").distinct()))
-        postings = self._postings.join(terms, "term")
-        occurrences = stage(postings.drop("gaps"))
-        plans = _rarest_first(asked, occurrences).withColumn("term", F.col("terms")[0])
-        routed = lookup(plans, occurrences.drop("frequency"), ["term", "block"], "inner").drop("term")
-
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        stored = union_all([postings.drop("frequency"), self._contents.withColumn("block", every_block)])
-
-        def match(segment: pa.Table, plans: pa.Table) -> pa.Table:
-            return _match_segment(segment, plans, slop)
-
-        key = ("segment", "block")
-        return stored.groupBy(*key).cogroup(routed.groupBy(*key)).applyInArrow(match, MATCH_COLUMNS)
-
-
-def _rarest_first(asked: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Each phrase's `terms`, ordered by their frequency in the corpus, and their `offsets` in it."""
-    frequencies = occurrences.groupBy("term", "block").agg(F.sum("frequency").alias("frequency"))
-    step = F.struct(F.coalesce("frequency", F.lit(0)), "offset", "term")
-    return (
-        lookup(asked, frequencies, ["term", "block"])
-        .groupBy("phrase_id", "words", "block")
-        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-        .selectExpr("phrase_id", "block", "steps.term AS terms", "steps.offset AS offsets")
+        found = [self._search_block(block, slop) for block in _in_blocks(phrases, words_per_block)]
+        return union_all([empty_frame(phrases.sparkSession, MATCH_COLUMNS), *found])
+
+    def _search_block(self, phrases: _Phrases, slop: int) -> DataFrame:
+        """Probe each segment in the task that reads it. Only those that two tasks share are shuffled."""
+        columns = ddl(MATCH_COLUMNS)
+        probed = stage(self._rows.mapInArrow(partial(_probe_whole, phrases, slop), f"{columns}, {INDEX_COLUMNS}"))
+        rejoined = stage(
+            probed.where("segment IS NOT NULL")
+            .select(self._rows.columns)
+            .repartition("segment")
+            .sortWithinPartitions("segment")
+            .mapInArrow(partial(_probe_rejoined, phrases, slop), columns)
+        )
+        return probed.where("segment IS NULL").select(*MATCH_COLUMNS).unionByName(rejoined)
+
+
+@dataclass(frozen=True)
+class _Phrases:
+    """A block of phrases, as ragged lists of places in their distinct `terms`."""
+
+    ids: pa.Array
+    terms: pa.Array
+    words: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, block: DataFrame) -> _Phrases:
+        rows = block.select("phrase.*").toArrow()
+        coded = pc.list_flatten(rows["words"]).combine_chunks().dictionary_encode()
+        ids, offsets = rows["phrase_id"].combine_chunks(), arrays.list_offsets(rows["words"])
+        return cls(ids, coded.dictionary, coded.indices.to_numpy(), offsets)
+
+
+def _in_blocks(phrases: DataFrame, words_per_block: int) -> Iterator[_Phrases]:
+    size = f"greatest(size(words), octet_length(concat_ws('', phrase_id, words)) div {BYTES_PER_WORD} + 1)"
+    sized = stage(
+        phrases.select(F.col("phrase_id").cast("string"), "words")
+        .distinct()
+        .where("size(words) > 0 AND words = array_compact(words)")
+        .selectExpr("0 AS all", "struct(phrase_id, words) AS phrase", f"{size} AS size")
     )
+    total = sized.agg(F.sum("size")).first()[0] or 0
+    if total > words_per_block:
+        placed = preceding_sums(sized, ["all"], ["phrase"], start=F.col("size"))
+        blocks = stage(placed.selectExpr("phrase", f"start div {words_per_block} AS block"), "block")
+        for block in sorted(blocks.agg(F.collect_set("block")).first()[0]):
+            yield _Phrases.of(blocks.where(F.col("block") == block))
+    elif total:
+        yield _Phrases.of(sized)
 
 
 def _index_partition(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +166,7 @@ class _Postings:
         self.positions = running[1:] - np.repeat(running[self.offsets[:-1]], self.lengths)
         self._keys = np.append(arrays.owners(self.offsets) << 32 | self.positions, 1 << 62)
 
-    def codes(self, terms: pa.ChunkedArray) -> np.ndarray:
+    def codes(self, terms: pa.Array) -> np.ndarray:
         """The number of each term's list, or -1 if the segment lacks it."""
         return pc.index_in(terms, self.terms).fill_null(-1).to_numpy().astype(np.int64)
 
@@ -161,22 +179,25 @@ class _Postings:
 class _Intersection:
     """Matches many phrases against one segment, with one vectorised probe per word of a phrase."""
 
-    def __init__(self, postings: _Postings, plans: pa.Table, slop: int) -> None:
+    def __init__(self, postings: _Postings, phrases: _Phrases, slop: int) -> None:
+        """Keep the phrases whose terms the segment all holds, and order each one's by their rarity there."""
         self.postings, self.slop = postings, slop
-        bounds = arrays.list_offsets(plans["terms"])
-        self.firsts, self.lengths = bounds[:-1], np.diff(bounds)
-        self.codes = postings.codes(pc.list_flatten(plans["terms"]))
-        self.offsets = pc.list_flatten(plans["offsets"]).to_numpy()
-        self.codes_in_order = self.codes[np.lexsort((self.offsets, arrays.owners(bounds)))]
-
-    def matches(self) -> np.ndarray:
-        """Three rows: the phrase, start and end of each match."""
-        found = [np.empty((3, 0), np.int64)]
+        codes = postings.codes(phrases.terms)[phrases.words]
+        self.possible = np.flatnonzero(np.minimum.reduceat(codes, phrases.offsets[:-1]) >= 0)
+        self.lengths = np.diff(phrases.offsets)[self.possible]
+        self.codes_in_order = codes[arrays.ranges(phrases.offsets[self.possible], self.lengths)]
+        bounds = arrays.offsets_of(self.lengths)
+        self.firsts, phrase = bounds[:-1], arrays.owners(bounds)
+        rarest_first = np.argsort(phrase << 32 | postings.lengths[self.codes_in_order], kind="stable")
+        self.codes, self.offsets = self.codes_in_order[rarest_first], rarest_first - self.firsts[phrase]
+
+    def matches(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The phrase, start and end of each match, in chunks of bounded size."""
         candidates = self.postings.lengths[self.codes[self.firsts]] * (self.slop + 1)
         for part in arrays.slices_within(candidates, CANDIDATES_AT_ONCE):
             seeds = self._seed(np.arange(part.start, part.stop))
-            found.append(self._walk(*self._narrow(*seeds)))
-        return np.concatenate(found, axis=1)
+            phrase, start, end = self._walk(*self._narrow(*seeds))
+            yield self.possible[phrase], start, end
 
     def _seed(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts that each phrase's rarest term allows."""
@@ -209,17 +230,47 @@ class _Intersection:
         return np.stack([phrase, start, end])
 
 
-def _match_segment(segment: pa.Table, plans: pa.Table, slop: int) -> pa.Table:
+def _probe_whole(phrases: _Phrases, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The matches in each segment that is whole here. Of any other, the rows that the phrases need."""
+    types = {"string": pa.string(), "long": pa.int64()}
+    no_matches = pa.schema({name: types[kind] for name, kind in MATCH_COLUMNS.items()}).empty_table()
+    for rows in _segment_runs(batches):
+        needed = rows.filter(pc.or_(rows["term"].is_null(), pc.is_in(rows["term"], phrases.terms)))
+        is_whole = pc.sum(rows["frequency"]) == pc.sum(pc.list_flatten(rows["doc_lengths"]))
+        for part in _match_segment(needed, phrases, slop) if is_whole else [needed]:
+            padded = pa.concat_tables([no_matches, rows.schema.empty_table(), part], promote_options="default")
+            yield from filter(len, padded.to_batches())
+
+
+def _probe_rejoined(phrases: _Phrases, slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _segment_runs(batches):
+        for matches in _match_segment(rows, phrases, slop):
+            yield from matches.to_batches()
+
+
+def _segment_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each run of consecutive rows of one segment."""
+    pieces = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(np.flatnonzero(np.diff(batch["segment"].to_numpy(), prepend=-1, append=-1)))
+    )
+    for _, run in groupby(pieces, lambda piece: piece["segment"][0].as_py()):
+        yield pa.Table.from_batches(run)
+    arrays.release_memory()
+
+
+def _match_segment(segment: pa.Table, phrases: _Phrases, slop: int) -> Iterator[pa.Table]:
     is_posting = segment["term"].is_valid()
     contents = segment.filter(pc.invert(is_posting))
     doc_starts = arrays.offsets_of(pc.list_flatten(contents["doc_lengths"]).to_numpy())
-    phrase, start, end = _Intersection(_Postings(segment.filter(is_posting)), plans, slop).matches()
-    doc = np.searchsorted(doc_starts, start, "right") - 1
-    matches = {
-        "phrase_id": plans["phrase_id"].take(phrase),
-        "doc_id": pc.list_flatten(contents["doc_ids"]).take(doc),
-        "text_hash": pc.list_flatten(contents["text_hashes"]).take(doc),
-        "start": start - doc_starts[doc],
-        "end": end - doc_starts[doc],
-    }
-    return pa.table(matches).filter(end <= doc_starts[doc + 1])
+    for phrase, start, end in _Intersection(_Postings(segment.filter(is_posting)), phrases, slop).matches():
+        doc = np.searchsorted(doc_starts, start, "right") - 1
+        matches = {
+            "phrase_id": phrases.ids.take(phrase),
+            "doc_id": pc.list_flatten(contents["doc_ids"]).take(doc),
+            "text_hash": pc.list_flatten(contents["text_hashes"]).take(doc),
+            "start": start - doc_starts[doc],
+            "end": end - doc_starts[doc],
+        }
+        yield pa.table(matches).filter(end <= doc_starts[doc + 1])

@@ -1,11 +1,13 @@
+import hashlib
 import random
+from collections import defaultdict
 
 import pytest
 
 from stallbook.llm import queries, statements
 from stallbook.llm.decontamination import drop_contaminated, find_contamination, scratch_index
 from stallbook.llm.positional_index import PositionalIndex
-from tests.helpers import assert_rows, data_folder, sql_rows, tuples_of
+from tests.helpers import TablesIn, assert_rows, data_folder, events_of, sql_rows, tuples_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, search_words, table, with_clashes
 
 ITEMS = "item_id long, text string"
@@ -47,6 +49,26 @@ def test_search_equals_trying_every_start(spark, dense, slop, words_per_block):
     )
 
 
+def test_segments_that_tasks_share_give_the_same_matches(spark, dense, tmp_path):
+    texts, index = dense
+    PositionalIndex.build(documents(spark, texts), f"{tmp_path}/whole", segment_bytes=300)
+    rows = spark.read.parquet(f"{tmp_path}/whole")
+    rows.where("segment % 2 = 0").union(rows.where("segment % 2 = 1").repartition(3)).write.parquet(f"{tmp_path}/cut")
+    phrases = table(spark, enumerate([["a", "b"], ["c", "a", "a"], ["one"]]), "phrase_id int, words array<string>")
+    expected = tuples_of(index.search(phrases, slop=1))
+    assert expected and tuples_of(PositionalIndex(spark, f"{tmp_path}/cut").search(phrases, slop=1)) == expected
+
+
+def test_a_search_shuffles_each_phrase_once_and_no_postings(spark, tmp_path):
+    words = prose(1, 60).split()
+    index = PositionalIndex.build(documents(spark, [" ".join(words)] * 40), f"{tmp_path}/index", segment_bytes=1)
+    phrases = table(spark, [(n, words[n : n + 10]) for n in range(50)], "phrase_id int, words array<string>")
+    found = []
+    events = events_of(spark, lambda: found.extend(index.search(phrases).collect()))
+    written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+    assert len(found) == 50 * 40 and sum(task["Shuffle Records Written"] for task in written) < 2 * 50
+
+
 def test_the_index_counts_the_words_of_odd_texts(dense):
     texts, index = dense
     expected = [(n, len(search_words(text))) for n, text in enumerate(texts)]
@@ -113,3 +135,31 @@ def test_the_query_equals_its_sql(spark):
     result = queries.benchmark_contamination(spark, folder)
     assert any(row["contaminated"] for row in expected) and result.columns == list(expected[0])
     assert_rows(result, expected)
+
+
+def test_the_query_equals_looking_up_every_run_of_words(spark):
+    folder, items_of = data_folder("sf0.01"), defaultdict(set)
+    tables = TablesIn(folder)
+    for item in tables["benchmark"]:
+        if words := search_words(item["text"]):
+            for start in range(max(len(words) - 9, 1)):
+                items_of[tuple(words[start : start + 10])].add(str(item["item_id"]))
+    sizes, expected = set(map(len, items_of)), []
+    for doc in tables["documents"]:
+        words, hit, items = search_words(doc["text"]), set(), set()
+        for size in sizes:
+            for start in range(len(words) - size + 1):
+                if quoted := items_of.get(tuple(words[start : start + size])):
+                    hit.update(range(start, start + size))
+                    items |= quoted
+        expected.append(
+            {
+                "doc_id": doc["doc_id"],
+                "n_words": len(words),
+                "n_hit": len(hit),
+                "n_items": len(items),
+                "items_sha256": hashlib.sha256(",".join(sorted(items)).encode()).hexdigest(),
+                "contaminated": bool(hit),
+            }
+        )
+    assert_rows(queries.benchmark_contamination(spark, folder), expected)
