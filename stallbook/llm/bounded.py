@@ -45,13 +45,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def load_per_worker(spark: SparkSession, path: str, load: Callable[[bytes], T]) -> Callable[[], T]:
-    """Send a model file to the executors. Tasks call the result to get `load(content)`.
+def load_per_worker(
+    spark: SparkSession, path: str, load: Callable[[bytes], T], max_bytes: int = BROADCAST_BYTES
+) -> Callable[[], T]:
+    """Send a model file of at most `max_bytes` to the executors. Tasks call the result to get `load(content)`.
 
     Each Python worker loads it once and keeps it between tasks, so its caches stay warm.
     """
-    if Path(path).stat().st_size > BROADCAST_BYTES:
-        raise ValueError(f"{path} is larger than {BROADCAST_BYTES} bytes")
+    if Path(path).stat().st_size > max_bytes:
+        raise ValueError(f"{path} is larger than {max_bytes} bytes")
     shared = spark.sparkContext.broadcast({"content": Path(path).read_bytes()})
 
     def loaded() -> T:

@@ -145,7 +145,8 @@ def format_conversations(
     section last.
 
     A null role or text is empty, and null turns come last. Rows with equal turns are all kept,
-    ordered by role and text. Null ids form one conversation. Other columns are ignored.
+    ordered by role and text. Null ids form one conversation. Other columns are ignored, and an empty
+    table gives no rows.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),

@@ -41,7 +41,8 @@ def find_contamination(
 
     A null or empty text has no words, and texts of any length are searched whole. Repeated items
     count once. An item with a null id gives hits but is not listed. Every row comes back with the
-    hits of its own text, also if its `doc_id` is shared or null. An empty benchmark leaves all clean.
+    hits of its own text, also if its `doc_id` is shared or null. An empty benchmark leaves all clean,
+    and the index of an empty table gives no rows.
     """
     matches = index.search(benchmark_windows(benchmark, window_words), slop)
     found = matches.groupBy(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).agg(

@@ -22,7 +22,6 @@ from stallbook.llm.bounded import lottery
 from stallbook.llm.crf import ChainCrf, Features
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 100
 HASH_BITS = 16
 LONGEST_GRAM = 3
 LEXICON_WORDS = 300
@@ -33,17 +32,20 @@ LATTICE_BYTES = 12 * 1024 * 1024
 PREDICTION = "struct<lang_pred: string, score: double, lang_spans: array<struct<lang: string, start: long, end: long>>>"
 
 
-def fit_language_model(labelled: DataFrame, texts_per_language: int = 300, excerpt_chars: int = 500) -> LanguageModel:
-    """Learn from `text` and `lang`, through a sample that is bounded by the two parameters.
+def fit_language_model(
+    labelled: DataFrame, texts_per_language: int = 300, excerpt_chars: int = 500, max_languages: int = 100
+) -> LanguageModel:
+    """Learn from `text` and `lang`, through a sample that is bounded by the three parameters.
 
     Each language gives at most `texts_per_language` distinct excerpts of `excerpt_chars`, chosen by
     their content alone. Rows with a null language or without a letter are left out. With no other
-    rows, the model calls every text undetermined. More than `MAX_LANGUAGES` are refused.
+    rows, the model calls every text undetermined. More than `max_languages` are refused: fitting takes
+    memory by languages times sampled words, so lower the other two when you raise it.
     """
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"A model can tell at most {MAX_LANGUAGES} languages apart")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("text")).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"Found more than {max_languages} languages; raise max_languages")
     if not sizes:
         return LanguageModel.fit([])
     shares = F.create_map(*(F.lit(part) for lang, n in sizes for part in (lang, 2 * texts_per_language / n)))
@@ -66,7 +68,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     `lang_pred` is the language expected for most words, and `score` the expected share of them. A
     tie goes to the language that sorts first. `lang_spans` are the runs of words in one language, in
     code points with exclusive ends. A text that is null or has no letter is `und`, with score 0 and
-    no spans. Each row is labelled on its own. Input columns stay, but for those of the added names.
+    no spans. Each row is labelled on its own. Input columns stay, but for those of the added names,
+    and an empty table gives no rows. A very long text takes a Python step per word, and its task holds
+    a few numbers for each of its words and each language.
     """
     chunk_bytes = min(arrays.CHUNK_BYTES, LATTICE_BYTES // len(model.languages))
 
@@ -111,7 +115,7 @@ class _Words:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """At most `MAX_LANGUAGES` rows of weights, each of a quarter of a megabyte."""
+    """One row of weights per language, each of a quarter of a megabyte."""
 
     languages: list[str]
     lexicons: list[pa.Array]

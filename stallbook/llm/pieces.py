@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.llm import arrays
-from stallbook.llm.bounded import load_per_worker
+from stallbook.llm.bounded import BROADCAST_BYTES, load_per_worker
 from stallbook.llm.word_cache import WordCache
 
 # Values fixed by the SentencePiece model format: two texts, field numbers and model types.
@@ -36,15 +36,16 @@ UNIGRAM, BPE = 1, 2
 CACHED_PAIRS = 80_000
 
 
-def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str, max_model_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Add the `token_ids` of each `text`, `n_tokens`, and whether they `round_trip` to the text.
 
     The round trip fails where the model's normalizer changes a text, or it holds a literal U+2581.
     A null or empty text has no tokens and round-trips. Texts of any length are encoded whole, each
     row on its own. Of paths with equal scores the one with the longer last piece wins. Input
-    columns stay, but for those of the added names.
+    columns stay, but for those of the added names, and an empty table gives no rows. The model file
+    is broadcast, so one of more than `max_model_bytes` is refused.
     """
-    model = load_per_worker(docs.sparkSession, model_path, PieceModel)
+    model = load_per_worker(docs.sparkSession, model_path, PieceModel, max_model_bytes)
 
     @F.arrow_udf("struct<token_ids: array<int>, n_tokens: long, round_trip: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,13 +61,14 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     return docs.withColumns({name: encoded[name] for name in encode.returnType.names})
 
 
-def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
+def decode_pieces(rows: DataFrame, model_path: str, max_model_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Set `text` to what each row's `token_ids` spell. Other columns stay.
 
     A null or empty list gives an empty text. Control ids spell nothing, null and foreign ids count
     as the unknown piece, and each byte that is not part of a valid character becomes U+FFFD.
+    An empty table gives no rows.
     """
-    model = load_per_worker(rows.sparkSession, model_path, PieceModel)
+    model = load_per_worker(rows.sparkSession, model_path, PieceModel, max_model_bytes)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

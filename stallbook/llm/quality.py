@@ -100,7 +100,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     `base_failed` means fewer than ten words, or more than 20 % of them repeated. `rejected_by` says
     so, or spells out the first learned rule that holds. Null and empty texts are too short, and a
     text exactly at a fixed limit passes. Each row is judged alone on its whole text, repeated rows
-    and null ids too. Other columns are ignored.
+    and null ids too. Other columns are ignored, and an empty table gives no rows.
     """
     statistics = F.col("statistics")
     return (

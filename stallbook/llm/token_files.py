@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from stallbook import files
 from stallbook.llm import arrays
-from stallbook.llm.bounded import load_per_worker
+from stallbook.llm.bounded import BROADCAST_BYTES, load_per_worker
 from stallbook.llm.columns import or_empty
 from stallbook.llm.word_cache import TOKEN_IDS, WordCache
 from stallbook.operators.running import preceding_sums
@@ -57,18 +57,20 @@ def write_token_files(
     end_id: int,
     layout: Layout = Layout(),
     special_tokens_as_text: bool = True,
+    max_model_bytes: int = BROADCAST_BYTES,
 ) -> None:
     """Encode each `text`, append `end_id`, and write all ids in `doc_id` order below `folder`.
 
     The folder must be on storage that executors reach through `pyarrow.fs`, and hold no manifest
     yet. A null or empty text gives just the end id, and long texts are encoded whole. Null ids come
     first; rows with equal ids are all written, ordered by text. No rows give an empty manifest.
-    Other columns are ignored.
+    Other columns are ignored. The tokenizer is broadcast, so one of more than `max_model_bytes` is refused.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    encoder = load_per_worker(spark, tokenizer_path, partial(TextEncoder, as_text=special_tokens_as_text))
+    load = partial(TextEncoder, as_text=special_tokens_as_text)
+    encoder = load_per_worker(spark, tokenizer_path, load, max_model_bytes)
     write = partial(_write_partition, files.as_uri(spark, folder), encoder, end_id, layout)
     written = (
         docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
