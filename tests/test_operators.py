@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stallbook.operators.components import connected_components
 from stallbook.operators.cooccurrence import frequent_pairs
-from stallbook.operators.joins import as_of_join, lookup
+from stallbook.operators.joins import as_of_join, lookup, split_by_keys
 from stallbook.operators.merge import keep_last, upsert
 from stallbook.operators.running import preceding_max, preceding_sums
 from stallbook.operators.similarity import similar_sets
@@ -149,3 +149,14 @@ def test_similarity_join_misses_nothing(spark, threshold):
         for side in sets.values()
     )
     assert tuples_of(similar_sets(left, right, ["store"], threshold).drop("store")) == expected
+
+
+@pytest.mark.parametrize("words", [1, 4096])
+def test_a_split_by_keys_loses_no_row_and_misses_no_match(spark, words):
+    values = [(tenant, number) for tenant in ("a", None) for number in (None, 7, *range(300))]
+    wanted = [("a", None), (None, 7), (None, 7), ("b", 1), *(("a", number) for number in range(0, 300, 10))]
+    rows = spark.createDataFrame(values, "tenant string, number long").coalesce(2)
+    keys = spark.createDataFrame(wanted, "tenant string, number int").coalesce(2)
+    likely, others = map(tuples_of, split_by_keys(rows, keys, words))
+    assert Counter(likely + others) == Counter(values) and not set(others) & set(wanted)
+    assert words == 1 or len(likely) < 40
