@@ -60,6 +60,7 @@ class CatalogTable:
         self.writing, self._registering = threading.Lock(), threading.RLock()
         self._registered: set[Partition] | None = None
         self._first_unseen = 1
+        self._sizes: dict[Partition, int] = {}
 
     def create(self) -> None:
         files.make_folder(self.spark, self.location)
@@ -99,6 +100,12 @@ class CatalogTable:
             f"AND concat_ws('/', {', '.join(PARTITION_COLUMNS)}) IN {_literals(loads)}"
         )
 
+    def size(self, partitions: Collection[Partition]) -> int:
+        """The bytes that some partitions take. Each is measured once, as its files never change."""
+        for partition in set(partitions).difference(self._sizes):
+            self._sizes[partition] = files.size_of(self.spark, f"{self.location}/{partition.path}")
+        return sum(self._sizes[partition] for partition in partitions)
+
     def append(self, load_no: int, kind: str, changes: DataFrame) -> None:
         if files.exists(self.spark, self._folder(load_no)):
             raise FileExistsError(f"{self.location} was written by someone else in the meantime")

@@ -2,27 +2,28 @@
 
 Spark cannot MERGE into Parquet. So a merge appends what is new and marks what is withdrawn, which
 costs as much as the batch, whatever the table's size. Reads apply the table's merge rule to the
-buckets and periods that have several loads, and scan all others plainly. `fold` turns the first
-kind into the second.
+buckets and periods that have several loads, in large ones only to the keys that changed, and scan
+all others plainly. `fold` turns the first kind into the second.
 """
 
 from __future__ import annotations
 
 import threading
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future
 from copy import copy
 from datetime import date
 from typing import Protocol
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook import files
 from stallbook.functions.text import fold_name
 from stallbook.operators.frames import union_all
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, split_by_keys
 from stallbook.operators.merge import change_rows, resolve_changes
 from stallbook.warehouse.catalog import CHANGES, FOLD, CatalogTable, Partition
 from stallbook.warehouse.pruning import NEAR, SERIAL_IDS, reach
@@ -30,6 +31,9 @@ from stallbook.warehouse.tables import PLACE, Table, store_bucket
 
 STORE_BUCKETS = 8
 
+# Scanning a first load twice beats shuffling it once it has this size, and outweighs its changes so many times.
+LARGE_LOAD_BYTES, LARGE_LOAD_RATIO = 32 * 1024 * 1024, 4
+
 Counts = dict[str, Counter]
 """By table name, the rows that merges `received`, how many of those were `written`, and how many `deleted`."""
 
@@ -51,6 +55,7 @@ class Warehouse:
         self._asked_buckets = store_buckets or spark.conf.get("spark.stallbook.storeBuckets", f"{STORE_BUCKETS}")
         self._tables: dict[str, CatalogTable] = {}
         self._tallies: list[Counts] = [defaultdict(Counter)]
+        self._awaited: dict[str, Future] = {}
         self._lock = threading.Lock()
 
     @property
@@ -72,6 +77,12 @@ class Warehouse:
         view._tallies = [*self._tallies, defaultdict(Counter)]
         return view
 
+    def after(self, earlier: Future, tables: Iterable[Table]) -> Warehouse:
+        """The same warehouse, whose merges into `tables` wait until `earlier` is done, and fail if that did."""
+        view = copy(self)
+        view._awaited = self._awaited | {table.name: earlier for table in tables}
+        return view
+
     def stored(self, table: Table) -> CatalogTable:
         with self._lock:
             if table.name not in self._tables:
@@ -89,13 +100,14 @@ class Warehouse:
         partitions = self.partitions(table)
         if not partitions:
             return table.empty(self.spark)
-        rows = self._current(table, partitions)
+        places = wanted = F.lit(True)
         if store is not None:
             tenant = fold_name(F.lit(store))
-            rows = rows.where((rows.store_bucket == store_bucket(tenant, self.store_buckets)) & (rows.tenant == tenant))
+            places = F.col("store_bucket") == store_bucket(tenant, self.store_buckets)
+            wanted = F.col("tenant") == tenant
         if days is not None and table.dated_by:
-            rows = rows.where(table.is_within(*days))
-        return rows.drop(*PLACE)
+            places, wanted = places & table.in_periods_of(*days), wanted & table.is_within(*days)
+        return self._current(table, partitions, places).where(places & wanted).drop(*PLACE)
 
     def read_matching(self, table: Table, scope: DataFrame) -> DataFrame:
         """The rows that match `scope` on its columns, which may include `period`. See `pruning.reach`."""
@@ -124,6 +136,8 @@ class Warehouse:
 
         Only the differences are written. Returns the table's `Counts`.
         """
+        if earlier := self._awaited.get(table.name):
+            earlier.result()
         with self.stored(table).writing:
             partitions, load_no = self.stored(table).catch_up()
             if partitions and scope is not None:
@@ -148,7 +162,8 @@ class Warehouse:
             partitions, load_no = self.stored(table).catch_up()
             loads = Counter(partition.place for partition in partitions)
             if due := [partition for partition in partitions if loads[partition.place] >= min_loads]:
-                self._append(table, load_no, FOLD, self._current(table, due).withColumn("withdrawn", F.lit(False)))
+                rows = self._current(table, due, read_whole=F.lit(True))
+                self._append(table, load_no, FOLD, rows.withColumn("withdrawn", F.lit(False)))
             return retired
 
     def merged_tables(self) -> list[Table]:
@@ -167,14 +182,29 @@ class Warehouse:
     def _progress_folder(self, job: str) -> str:
         return f"{self.folder}/_progress/{quote(job, safe='')}"
 
-    def _current(self, table: Table, partitions: Sequence[Partition]) -> DataFrame:
+    def _current(self, table: Table, partitions: Sequence[Partition], read_whole: Column | None = None) -> DataFrame:
+        """The rows that count. `read_whole` tells the places to be read, unless a search is going to thin them out."""
         loads, scan, parts = Counter(partition.place for partition in partitions), self.stored(table).scan, []
         if settled := [partition for partition in partitions if loads[partition.place] == 1]:
             parts.append(scan(settled))
-        if changed := [partition for partition in partitions if loads[partition.place] > 1]:
-            parts.append(resolve_changes(scan(changed), [*table.key, *PLACE], table.version, table.fixed))
+        if changed := {partition for partition in partitions if loads[partition.place] > 1}:
+            if read_whole is not None and (firsts := self._large_first_loads(table, changed)):
+                later = scan(changed - firsts).where(read_whole)
+                touched, untouched = split_by_keys(scan(firsts), later.select(*table.key))
+                parts.append(untouched)
+                contested = touched.unionByName(later)
+            else:
+                contested = scan(changed)
+            parts.append(resolve_changes(contested, [*table.key, *PLACE], table.version, table.fixed))
         return union_all(parts).selectExpr(*table.stored_columns, *PLACE)
 
+    def _large_first_loads(self, table: Table, partitions: set[Partition]) -> set[Partition]:
+        """Each place's first load, if together they are worth keeping out of a shuffle; else none."""
+        firsts = set({partition.place: partition for partition in sorted(partitions, reverse=True)}.values())
+        least = int(self.spark.conf.get("spark.stallbook.largeLoadBytes", f"{LARGE_LOAD_BYTES}"))
+        size = self.stored(table).size
+        return firsts if size(firsts) >= max(least, LARGE_LOAD_RATIO * size(partitions - firsts)) else set()
+
     def _append(self, table: Table, load_no: int, kind: str, changes: DataFrame) -> int:
         """Rebalancing gives a small partition one file, and splits a large store's between tasks."""
         written = Observation()

@@ -65,10 +65,13 @@ class Table:
             place["period"] = self.period_name()
         return rows.withColumns(place)
 
+    def in_periods_of(self, first: date, last: date) -> Column:
+        """Whether a placed row lies in the periods of these days or between them."""
+        return F.col("period").between(*(day.isoformat()[: self.period] for day in (first, last)))
+
     def is_within(self, first: date, last: date) -> Column:
         """Whether a placed row is dated on these days or between them."""
-        periods = (day.isoformat()[: self.period] for day in (first, last))
-        return F.col("period").between(*periods) & self._day().between(first, last)
+        return self.in_periods_of(first, last) & self._day().between(first, last)
 
     def empty(self, spark: SparkSession) -> DataFrame:
         return empty_frame(spark, self.stored_columns)

@@ -1,6 +1,7 @@
 import random
 import re
 import shutil
+from concurrent.futures import Future
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,6 +16,7 @@ from stallbook.warehouse.pruning import NEAR
 from stallbook.warehouse.tables import Table
 from tests.helpers import (
     Stopped,
+    events_of,
     physical_plan,
     plans_of,
     rows_read_by,
@@ -175,6 +177,54 @@ def test_a_fold_leaves_one_file_that_is_read_without_a_shuffle(warehouse, prices
     assert tuples_of(Warehouse(warehouse.spark, warehouse.folder).read(PRICES)) == expected
 
 
+def test_reading_a_large_table_shuffles_only_its_changed_keys(spark, tmp_path, prices):
+    warehouse = Warehouse(spark, str(tmp_path), store_buckets=64)
+    columns = ("if(id % 2 = 0, 'a', 'b') AS tenant", "string(id) AS sku", "int(id) AS price", "5 AS run_id")
+    warehouse.upsert(PRICES, spark.range(20_000).selectExpr(*columns))
+    warehouse.upsert(PRICES, prices(("a", "0", None, 6), ("a", "2", -1, 4), ("b", "1", -1, 5), ("b", "new", 1, 1)))
+    warehouse.replace(PRICES, prices(("a", "4", 0, 0)).select(*PRICES.key), prices())
+    expected = [("ab"[n % 2], f"{n}", n, 5) for n in range(2, 20_000) if n != 4]
+    expected = sorted([*expected, ("a", "0", None, 6), ("b", "1", -1, 5), ("b", "new", 1, 1)])
+
+    with settings(spark, {"spark.stallbook.largeLoadBytes": "1"}):
+        found = []
+        events = events_of(spark, lambda: found.extend(tuples_of(warehouse.read(PRICES))))
+        written = [event["Task Metrics"]["Shuffle Write Metrics"] for event in events if "Task Metrics" in event]
+        assert found == expected and sum(task["Shuffle Records Written"] for task in written) < 20
+
+        of_b = {path for path in stored_files(warehouse) if pq.ParquetFile(path).read()["tenant"][0].as_py() == "b"}
+        with unreadable(of_b):
+            assert tuples_of(warehouse.read(PRICES, "a")) == [row for row in expected if row[0] == "a"]
+        warehouse.fold(PRICES)
+    assert tuples_of(warehouse.read(PRICES)) == expected
+
+
+def test_a_large_table_keeps_fixed_columns_and_moves_redated_rows(spark, warehouse):
+    columns = {"tenant": "string", "id": "int", "first": "int", "day": "date", "last": "int"}
+    table = Table("dated", ("tenant", "id"), columns, version=("last",), fixed=("first", "day"), dated_by="day")
+    january, february = date(2026, 1, 1), date(2026, 2, 1)
+    opening = spark.range(20_000).selectExpr("'a'", "id", "5", "make_date(2026, int(1 + id % 2), 1)", "5")
+    warehouse.upsert(table, opening.toDF(*columns))
+    reloaded = spark.createDataFrame([("a", 0, 6, february, 6), ("a", 2, 4, february, 4)], ddl(columns))
+    warehouse.upsert(table, reloaded)
+    with settings(spark, {"spark.stallbook.largeLoadBytes": "1"}):
+        whole, month = warehouse.read(table), warehouse.read(table, days=(february, february))
+    assert "bit_or" in physical_plan(whole) and tuples_of(whole) == tuples_of(warehouse.read(table))
+    assert tuples_of(whole.where("id IN (0, 2)")) == [("a", 0, 5, january, 6), ("a", 2, 4, february, 5)]
+    with unreadable(stored_files(warehouse, "2026-01")):
+        assert month.count() == 10_001
+
+
+def test_a_merge_that_waits_for_a_stopped_step_writes_nothing(warehouse, prices, sales):
+    earlier = Future()
+    waiting = warehouse.after(earlier, [PRICES]).counting()
+    waiting.upsert(SALES, sales(("a", "1", None)))
+    earlier.set_exception(Stopped())
+    with pytest.raises(Stopped):
+        waiting.upsert(PRICES, prices(("a", "x", 1, 1)))
+    assert list(warehouse.counts) == ["sales"] and warehouse.read(PRICES).isEmpty()
+
+
 def test_a_fold_leaves_unchanged_periods_alone(warehouse, sales):
     warehouse.upsert(SALES, sales(("a", "1", date(2026, 1, 1)), ("a", "2", date(2026, 2, 1))))
     warehouse.upsert(SALES, sales(("a", "3", date(2026, 2, 2))))
