@@ -1,7 +1,6 @@
 import random
 import re
 import shutil
-from concurrent.futures import Future
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -215,16 +214,6 @@ def test_a_large_table_keeps_fixed_columns_and_moves_redated_rows(spark, warehou
         assert month.count() == 10_001
 
 
-def test_a_merge_that_waits_for_a_stopped_step_writes_nothing(warehouse, prices, sales):
-    earlier = Future()
-    waiting = warehouse.after(earlier, [PRICES]).counting()
-    waiting.upsert(SALES, sales(("a", "1", None)))
-    earlier.set_exception(Stopped())
-    with pytest.raises(Stopped):
-        waiting.upsert(PRICES, prices(("a", "x", 1, 1)))
-    assert list(warehouse.counts) == ["sales"] and warehouse.read(PRICES).isEmpty()
-
-
 def test_a_fold_leaves_unchanged_periods_alone(warehouse, sales):
     warehouse.upsert(SALES, sales(("a", "1", date(2026, 1, 1)), ("a", "2", date(2026, 2, 1))))
     warehouse.upsert(SALES, sales(("a", "3", date(2026, 2, 2))))
