@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.dates import day_start, utc_day
 from stallbook.operators.frames import conform, union_all
+from stallbook.scratch import stage
 
-FILTER_WORDS = 2**19
+# About 1.5 MB when written, which is below the recommended threshold for broadcasts.
+FILTER_WORDS = 2**17
 
 
 def lookup(
@@ -42,16 +44,16 @@ def lookup(
 def split_by_keys(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> tuple[DataFrame, DataFrame]:
     """The rows that may match one of `keys` on its columns, null matching null, and those that surely don't.
 
-    `rows` are not shuffled. The keys become a Bloom filter of at most `words` rows of 64 bits, so the
-    broadcast has that bound however many they are. More keys only put more rows into the first part:
-    by default, about 5 % of the others at five million.
+    The keys are written as a Bloom filter of at most `words` rows of 64 bits. Spark broadcasts it if
+    its files are small enough, and then `rows` are not shuffled. More keys only put more rows into the
+    first part: by default, about 3 % of the others at a million.
     """
     hashed, types = f"xxhash64({', '.join(keys.columns)})", dict(rows.dtypes)
     keys = conform(keys, {name: types[name] for name in keys.columns}, "The keys")
-    word = F.expr(f"pmod(shiftright({hashed}, 18), {words})")
+    word = F.expr(f"int(pmod(shiftright({hashed}, 18), {words}))")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12)))
-    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks"))
-    probed = rows.join(F.broadcast(marks), word == F.col("_word"), "left")
+    marks = stage(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_marks")))
+    probed = rows.join(marks, word == F.col("_word"), "left")
     may_match = F.col("_marks").bitwiseAND(bits).eqNullSafe(bits)
     return probed.where(may_match).drop(*marks.columns), probed.where(~may_match).drop(*marks.columns)
 

@@ -208,7 +208,7 @@ def test_a_large_table_keeps_fixed_columns_and_moves_redated_rows(spark, warehou
     warehouse.upsert(table, reloaded)
     with settings(spark, {"spark.stallbook.largeLoadBytes": "1"}):
         whole, month = warehouse.read(table), warehouse.read(table, days=(february, february))
-    assert "bit_or" in physical_plan(whole) and tuples_of(whole) == tuples_of(warehouse.read(table))
+    assert "_marks" in physical_plan(whole) and tuples_of(whole) == tuples_of(warehouse.read(table))
     assert tuples_of(whole.where("id IN (0, 2)")) == [("a", 0, 5, january, 6), ("a", 2, 4, february, 5)]
     with unreadable(stored_files(warehouse, "2026-01")):
         assert month.count() == 10_001
