@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, shuffled
 from stallbook.scratch import materialize
 
 
@@ -36,11 +36,11 @@ def similar_sets(
     best_case = F.least("left_reach", "right_reach")
     could_match = best_case >= (sizes - best_case) * threshold
     classes = side("right").select(*right_class).distinct()
-    hopeful = lookup(side("left"), classes, key, "inner", could_match)
+    hopeful = lookup(side("left"), shuffled(classes), key, "inner", could_match)
 
     shared = F.size(F.array_intersect("left_words", "right_words"))
     return (
-        lookup(hopeful, side("right"), right_class, "inner", shared >= (sizes - shared) * threshold)
+        lookup(hopeful, shuffled(side("right")), right_class, "inner", shared >= (sizes - shared) * threshold)
         .select(*group, "left_words", "right_words", (shared / (sizes - shared)).alias("similarity"))
         .distinct()
     )
@@ -52,7 +52,7 @@ def _rarest_first(sets: DataFrame, group: Sequence[str]) -> DataFrame:
     frequencies = uses.groupBy(*group, "word").count()
     ordered = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     return (
-        lookup(uses, frequencies, [*group, "word"], "inner")
+        lookup(uses, shuffled(frequencies), [*group, "word"], "inner")
         .groupBy(*sets.columns)
         .agg(ordered.alias("ordered"))
     )

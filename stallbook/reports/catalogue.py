@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import product_sku, words
 from stallbook.operators.components import connected_components
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, shuffled
 from stallbook.operators.similarity import similar_sets
 from stallbook.scratch import materialize
 from stallbook.transforms.products import SKU
@@ -57,7 +57,7 @@ def suggest_skus(tables: TableReader, threshold: Decimal = Decimal("0.6")) -> Da
     offering = candidates.selectExpr(
         "tenant", "listing_id AS match_listing_id", "sku AS suggested_sku", "words AS right_words"
     )
-    matched = lookup(asking, titles, ["tenant", "left_words"], "inner")
-    return lookup(matched, offering, ["tenant", "right_words"], "inner").select(
+    matched = lookup(asking, shuffled(titles), ["tenant", "left_words"], "inner")
+    return lookup(matched, shuffled(offering), ["tenant", "right_words"], "inner").select(
         *DIM_LISTING.key, "match_listing_id", "suggested_sku", "similarity"
     )
