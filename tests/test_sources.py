@@ -156,3 +156,11 @@ def test_a_folder_of_workbooks_names_stores_by_subfolder(spark, tmp_path):
     assert dict(files.dtypes) == COST_FILES.columns
     [(tenant, saved_at)] = tuples_of(files, "tenant", "saved_at")
     assert (tenant, saved_at.timestamp()) == ("loja nova", 86_400)
+
+
+def test_json_lines_can_land_compressed(spark, inputs, tmp_path):
+    rows = inputs.respond("ml_shipments", {"note": "é" * 50_000}, shipment_id="1").landing().read(ML_SHIPMENTS)
+    landing = Landing(spark, str(tmp_path))
+    landing.append(ML_SHIPMENTS, rows, "jsonl", compression="lz4")
+    assert tuples_of(landing.read(ML_SHIPMENTS)) == tuples_of(rows)
+    assert sum(path.stat().st_size for path in (tmp_path / "ml_shipments.jsonl").iterdir()) < 5000
