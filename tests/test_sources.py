@@ -1,6 +1,8 @@
 import json
 import os
 from decimal import Decimal
+from unittest.mock import patch
+from xml.etree import ElementPath
 
 import pytest
 
@@ -8,6 +10,7 @@ from stallbook.sources import cost_files
 from stallbook.sources.inputs import AD_RESPONSES, COST_FILES, EXTRACT_RUNS, ML_SHIPMENTS
 from stallbook.sources.landing import Landing
 from stallbook.sources.responses import current_responses, inspect_feeds
+from stallbook.sources.workbook import read_cost_cells
 from tests.builders import utc, workbook
 from tests.helpers import tuples_of
 
@@ -164,3 +167,14 @@ def test_json_lines_can_land_compressed(spark, inputs, tmp_path):
     landing.append(ML_SHIPMENTS, rows, "jsonl", compression="lz4")
     assert tuples_of(landing.read(ML_SHIPMENTS)) == tuples_of(rows)
     assert sum(path.stat().st_size for path in (tmp_path / "ml_shipments.jsonl").iterdir()) < 5000
+
+
+@pytest.mark.parametrize("shared_strings", [True, False])
+def test_a_longer_workbook_takes_no_more_path_searches(shared_strings):
+    def searches(n_rows):
+        content = workbook([["sku", "custo"], *[[f"S{n}", n] for n in range(n_rows)]], shared_strings)
+        with patch.object(ElementPath, "iterfind", wraps=ElementPath.iterfind) as search:
+            assert read_cost_cells(content, "custo") == ("ok", [(n + 2, f"S{n}", str(n)) for n in range(n_rows)])
+        return search.call_count
+
+    assert searches(100) == searches(1)
