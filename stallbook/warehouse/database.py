@@ -7,6 +7,8 @@ import sqlite3
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any
 from urllib.parse import quote
 
@@ -15,6 +17,11 @@ import pandas as pd
 Connect = Callable[[str], Any]
 """Opens a DB-API connection to the database of a tenant."""
 
+ROWS_PER_TRANSACTION = 100_000
+
+# Holds all pages of a transaction. A cache that overflows makes SQLite wait for the disk before the commit too.
+SQLITE_CACHE_KIB = 64 * 1024
+
 
 @dataclass(frozen=True)
 class SqliteFiles:
@@ -25,7 +32,9 @@ class SqliteFiles:
 
     def __call__(self, tenant: str) -> sqlite3.Connection:
         path = f"{self.folder}/{quote(tenant, safe='')}.sqlite"
-        return sqlite3.connect(path, timeout=self.lock_wait_seconds, isolation_level=None)
+        connection = sqlite3.connect(path, timeout=self.lock_wait_seconds, isolation_level=None)
+        connection.execute(f"PRAGMA cache_size = -{SQLITE_CACHE_KIB}")
+        return connection
 
 
 @contextmanager
@@ -52,12 +61,20 @@ def run_per_store(
 
 
 def upsert_rows(
-    connect: Connect, begin: str, upserts: Mapping[str, str], batches: Iterator[pd.DataFrame]
+    connect: Connect, begin: str, creates: Sequence[str], upserts: Mapping[str, str], batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    """Write (tenant, table_name, cells) rows, in one transaction per store and batch."""
-    for batch in batches:
-        for tenant, store_rows in batch.groupby("tenant"):
+    """Write sorted (tenant, table_name, cells) rows. Each transaction starts with the statements `creates`.
+
+    Every commit waits for the disk, so a store gets one per `ROWS_PER_TRANSACTION`, wherever batches end.
+    """
+    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    row_count = 0
+    for tenant, store_rows in groupby(rows, itemgetter(0)):
+        while chunk := list(islice(store_rows, ROWS_PER_TRANSACTION)):
             with _transaction(connect, begin, tenant) as cursor:
-                for table_name, rows in store_rows.groupby("table_name"):
-                    cursor.executemany(upserts[table_name], [tuple(row) for row in rows["cells"]])
-        yield pd.DataFrame({"row_count": [len(batch)]})
+                for statement in creates:
+                    cursor.execute(statement)
+                for table_name, table_rows in groupby(chunk, itemgetter(1)):
+                    cursor.executemany(upserts[table_name], [cells.tolist() for _, _, cells in table_rows])
+            row_count += len(chunk)
+    yield pd.DataFrame({"row_count": [row_count]})

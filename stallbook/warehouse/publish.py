@@ -46,6 +46,7 @@ class Dialect:
     key_text: str
     on_conflict: str
     new_value: str
+    creates_in_transaction: bool = False
 
     def create(self, table: Table) -> str:
         types = {"string": "TEXT", "timestamp": "DATETIME(6)"}
@@ -81,6 +82,7 @@ SQLITE = Dialect(
     key_text="TEXT",
     on_conflict="ON CONFLICT ({}) DO UPDATE SET",
     new_value="excluded.{}",
+    creates_in_transaction=True,
 )
 
 
@@ -103,7 +105,10 @@ def publish(
         step = partial(database.run_per_store, connect, dialect.begin, [*statements, counts])
         return materialize(stores.mapInPandas(step, "tenant string, table_name string, row_count long"))
 
-    run_everywhere([dialect.create(table) for table in stored])
+    creates = [dialect.create(table) for table in stored]
+    if not dialect.creates_in_transaction:
+        run_everywhere(creates)
+        creates = []
 
     # Ranges give a task few databases to talk to, and still split a large store between tasks.
     order = ["tenant", "table_name", "cells"]
@@ -112,7 +117,7 @@ def publish(
         union_all(_as_cells(table, rows, stamp) for table, rows in stored.items())
         .repartitionByRange(connections, *order)
         .sortWithinPartitions(*order)
-        .mapInPandas(partial(database.upsert_rows, connect, dialect.begin, upserts), "row_count long")
+        .mapInPandas(partial(database.upsert_rows, connect, dialect.begin, creates, upserts), "row_count long")
     )
     return run_everywhere([_sweep(table, stamp) for table in _REPLACED_WITHIN])
 

@@ -7,7 +7,7 @@ from stallbook.warehouse import tables as t
 from stallbook.warehouse.database import SqliteFiles
 from stallbook.warehouse.publish import MYSQL, SQLITE, publish
 from tests.builders import utc
-from tests.helpers import tuples_of
+from tests.helpers import settings, tuples_of
 
 
 class GivenTables:
@@ -73,3 +73,12 @@ def test_mysql_statements():
         "publication = VALUES(publication)"
     )
     assert "order_id VARCHAR(255) COLLATE utf8mb4_0900_bin" in MYSQL.create(t.FACT_ORDER)
+
+
+def test_a_small_store_is_created_and_filled_in_one_commit(spark, tmp_path):
+    orders = [{"tenant": tenant, "order_id": f"{n}"} for tenant in "ab" for n in range(25)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        counts = publish(GivenTables(spark, fact_order=orders), SqliteFiles(str(tmp_path)), SQLITE, connections=1)
+    assert tuples_of(counts.where("row_count > 0")) == [("a", "fact_order", 25), ("b", "fact_order", 25)]
+    # These bytes of the header count the commits that changed a file.
+    assert [int.from_bytes(path.read_bytes()[24:28]) for path in tmp_path.glob("*.sqlite")] == [1, 1]
