@@ -15,7 +15,7 @@ from stallbook.jobs.orders import load_batch, parse_new_orders, parsed_orders
 from stallbook.jobs.products import merge_sold_products, refresh_products
 from stallbook.jobs.withdrawals import withdraw_untaken
 from stallbook.operators.frames import union_all
-from stallbook.operators.joins import lookup
+from stallbook.operators.joins import lookup, shuffled
 from stallbook.scratch import materialize, stage
 from stallbook.session import alongside
 from stallbook.sources.inputs import EXTRACT_RUNS, RUN
@@ -98,7 +98,8 @@ def restate_orders(
     in_reach = F.col("created_at").between(shift_days("as_of", -days), F.col("as_of"))
     parse_new_orders(warehouse, landing, channels)
     latest = parsed_orders(warehouse, landing, channels).latest
-    restated = latest.transform(lambda rows: _with_as_of(rows, landing, as_of).where(in_reach).drop("as_of")).ready()
+    recent = latest.transform(lambda rows: _with_as_of(rows, landing, as_of).where(in_reach).drop("as_of")).saved()
+    restated = OrderBatch(recent.payloads, latest=recent)
     load_batch(warehouse, restated)
     if with_products:
         refresh_products(warehouse, landing, restated.listings)
@@ -214,7 +215,7 @@ def _with_actions(before: DataFrame, after: DataFrame, restated: DataFrame) -> D
         .otherwise("changed")
     )
     return (
-        after.join(restated.select(*ORDER, "run_id"), ORDER, "left")
-        .join(before.select(*ORDER, state.alias("state_before")), ORDER, "left")
+        after.join(shuffled(restated.select(*ORDER, "run_id")), ORDER, "left")
+        .join(shuffled(before.select(*ORDER, state.alias("state_before"))), ORDER, "left")
         .select(*FACT_ORDER.columns, action.alias("action"))
     )

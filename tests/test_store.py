@@ -285,3 +285,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_large_scope_is_not_broadcast_however_small_its_estimate(spark, warehouse, prices):
+    warehouse.upsert(PRICES, prices(("a", "7", 1, 1), ("a", "x", 1, 1)))
+    numbers = spark.range(1).selectExpr("explode(sequence(id, id + 150000)) AS number")
+    matching = warehouse.read_matching(PRICES, numbers.selectExpr("'a' AS tenant", "string(number) AS sku"))
+    assert "BroadcastHashJoin" not in physical_plan(matching)
+    assert tuples_of(matching, "sku") == [("7",)]
