@@ -2,6 +2,7 @@ import random
 import re
 import shutil
 from datetime import date
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -293,3 +294,15 @@ def test_a_large_scope_is_not_broadcast_however_small_its_estimate(spark, wareho
     matching = warehouse.read_matching(PRICES, numbers.selectExpr("'a' AS tenant", "string(number) AS sku"))
     assert "BroadcastHashJoin" not in physical_plan(matching)
     assert tuples_of(matching, "sku") == [("7",)]
+
+
+def test_rows_that_are_one_per_key_are_only_shuffled_to_their_partitions(spark, warehouse, prices, sales):
+    loads = {
+        PRICES: (prices(("a", "x", 1, 1)), prices(("a", "x", 2, 2))),
+        SALES: (sales(("a", "1", date(2026, 1, 1))), sales(("a", "1", date(2026, 2, 1)))),
+    }
+    for table, (first, second) in loads.items():
+        plans = plans_of(spark, partial(warehouse.upsert, table, first, one_per_key=True))
+        assert len(re.findall(r"\bExchange ", "".join(plans))) == 1
+        warehouse.upsert(table, second, one_per_key=True)
+        assert tuples_of(warehouse.read(table)) == tuples_of(second)
