@@ -12,11 +12,12 @@ Documents run on across sequences, but not across files. The Parquet table `mani
 in order. Every task attempt writes under names of its own, and only finished attempts are listed.
 """
 
+import string
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, count
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -125,7 +126,8 @@ class TextEncoder:
     """A tokenizer of the tokenizers library, sped up by a word cache where that changes no id.
 
     The byte-level pre-tokenizer always cuts before a white space character that a visible one
-    follows, whatever stands around them. Texts for other tokenizers are passed on whole.
+    follows, and between a letter or digit and a punctuation mark, whatever stands around them.
+    Texts for other tokenizers are passed on whole.
     """
 
     def __init__(self, content: bytes, as_text: bool = True) -> None:
@@ -133,7 +135,8 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         tokenizer.encode_special_tokens = as_text
-        self.largest_id = max(tokenizer.get_vocab().values())
+        vocabulary, model = tokenizer.get_vocab(), tokenizer.model
+        self.largest_id = max(vocabulary.values())
 
         added, splitter = tokenizer.get_added_tokens_decoder().values(), tokenizer.pre_tokenizer
         self._cuts_at_spaces = (
@@ -145,16 +148,48 @@ class TextEncoder:
         )
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*SPACE_LEADS, *(one.content.encode()[0] for one in added)]] = False
-        self._cache = WordCache(self._encode_whole)
+        self._ends_word, self._is_mark = np.zeros((2, 256), bool)
+        self._ends_word[list((string.ascii_letters + string.digits).encode())] = True
+        self._is_mark[list(string.punctuation.encode())] = True
+        # An added token is never cut, and one that must stand alone takes an underscore for a letter.
+        self._is_mark[[*b"_", *"".join(one.content for one in added).encode()]] = False
+
+        spells_every_byte = (
+            isinstance(model, tokenizers.models.BPE)
+            and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(model.token_to_id, tokenizers.pre_tokenizers.ByteLevel.alphabet())
+            and all(one.content.isascii() for one in added)
+        )
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache = WordCache(self._encode_joined if spells_every_byte else self._encode_whole)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._cuts_at_spaces:
             return pa.array(self._encode_whole(texts.to_pylist()), TOKEN_IDS)
         data, offsets = arrays.flat_bytes(texts)
+        before = self._leading_spaces(data, offsets)
+        marks = np.flatnonzero(self._is_mark[data])
+        before[marks] = self._ends_word[data[marks - 1]]
+        return self._cache.encode(data, arrays.Spans.cut(before, offsets))
+
+    def _leading_spaces(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Marks each space or line break that a visible character of the same text follows."""
         goes_on = np.append(self._starts_word[data], False)
         goes_on[offsets] = False
-        before = ((data == ord(" ")) | (data == ord("\n"))) & goes_on[1:]
-        return self._cache.encode(data, arrays.Spans.cut(before, offsets))
+        return ((data == ord(" ")) | (data == ord("\n"))) & goes_on[1:]
+
+    def _encode_joined(self, words: list[str]) -> pa.ListArray:
+        """Each word's ids. Those with a leading space are encoded as one text, and parted by token lengths.
+
+        The library has a high cost per text, and deals a batch of several out to a thread per core of the
+        machine, which the other tasks already occupy. So it gets few texts, and one at a time.
+        """
+        data, offsets = arrays.flat_bytes(pa.array(words, pa.large_string()))
+        firsts = np.union1d(0, np.flatnonzero(~self._leading_spaces(data, offsets)[offsets[:-1]]))
+        texts = ("".join(words[start:end]) for start, end in pairwise([*firsts.tolist(), len(words)]))
+        ids = np.fromiter(chain.from_iterable(self._encode_whole([text])[0] for text in texts), np.int32)
+        return arrays.list_array(np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _encode_whole(self, texts: list[str]) -> list[list[int]]:
         return [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

@@ -17,7 +17,7 @@ class WordCache:
     """Remembers the ids of words in two Arrow arrays, and forgets the rarer half at `max_bytes`."""
 
     def __init__(
-        self, encode_words: Callable[[list[str]], list[list[int]]], max_bytes: int = CACHE_BYTES
+        self, encode_words: Callable[[list[str]], list[list[int]] | pa.ListArray], max_bytes: int = CACHE_BYTES
     ) -> None:
         self._encode_words, self._max_bytes = encode_words, max_bytes
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], TOKEN_IDS)
